@@ -14,6 +14,7 @@ from touchledger.plans import (
     heuristics,
     ingest,
     journeys,
+    maintenance,
     phases,
     predictions,
     reports,
@@ -44,6 +45,7 @@ JOB_MODULES = (
     credit,
     sessions,
     costs,
+    maintenance,
     stages,
 )
 

@@ -9,6 +9,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from touchledger.catalog import Job, jobs
 from touchledger.functions.calendar import DateRange, day_number
 from touchledger.session import build_session
@@ -60,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. Returns 0, or 1 if the job refused its input; bad arguments exit with 2."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    name, folder, save_to, save_as, shown = (options.pop(key) for key in ("job", "folder", "save_to", "save_as", "show"))
+    name, folder, save_to, save_as, shown = map(options.pop, ("job", "folder", "save_to", "save_as", "show"))
     try:
         DateRange(options.get("start_date"), options.get("end_date"))
     except ValueError as error:
@@ -70,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("touchledger").setLevel(logging.INFO)
     try:
         result = jobs()[name](build_session(), folder, **options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 1
 

@@ -23,8 +23,3 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which the optimizer would choose a join strategy. It runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether the files of a stored table are under the session's limit for broadcast joins."""
-    return estimated_bytes(stored) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -29,6 +29,10 @@ def sum_or_zero(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
+def array_sum(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def ratio_or_null(dividend: Column | str, divisor: Column | str) -> Column:
     """The quotient, or null when the divisor is 0 apart from noise."""
     return F.when(snap(divisor) != 0, F.try_divide(dividend, divisor))

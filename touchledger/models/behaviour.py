@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.calendar import SECONDS_PER_DAY
 from touchledger.functions.numeric import as_column, is_set, or_zero, sum_or_zero
+from touchledger.operators.events import first_visit
 from touchledger.operators.ordered import Fold, Span
 from touchledger.operators.timelines import is_session, session_rows, sessions_so_far, user_timelines
 from touchledger.sources.schemas import FLAGS
@@ -22,9 +23,8 @@ def flag_pattern() -> Column:
 
 def session_outcomes(sessions: DataFrame, conversions: DataFrame, within_seconds: int = SECONDS_PER_DAY) -> DataFrame:
     """Each session with its channel, flags and its user's history, and whether an order ``followed`` in time."""
-    timelines = user_timelines(
-        sessions.select("*", flag_pattern()), conversions, "channel_name", "flags", "session_second", "conversion_second"
-    ).fold(
+    columns = ("channel_name", "flags", "session_second", "conversion_second")
+    timelines = user_timelines(sessions.select("*", flag_pattern()), conversions, *columns).fold(
         visits=sessions_so_far(),
         orders=Fold(F.sum, (~is_session()).cast("int"), Span.SO_FAR),
         next_order=Fold(F.min, "conversion_second", Span.AFTER),
@@ -45,18 +45,21 @@ def user_snapshots(sessions: DataFrame, conversions: DataFrame, day: int, horizo
     """Each user seen before an epoch day: first channel, recency, visits and orders, and the ``revenue`` to come."""
     now = day * SECONDS_PER_DAY
     visitors = sessions.where(F.col("session_second") < now).groupBy("user_id").agg(
-        F.min_by("channel_name", F.struct("session_second", "session_id")).alias("first_channel"),
+        first_visit()["channel_name"].alias("first_channel"),
         F.count("*").alias("visits"),
-        F.floor((now - F.max("session_second")) / SECONDS_PER_DAY).alias("idle_days"),
+        F.max("session_second").alias("last_visit"),
     )
     ahead = F.col("conversion_second") - now
     buyers = conversions.where(ahead < horizon_days * SECONDS_PER_DAY).groupBy("user_id").agg(
-        F.count_if(ahead < 0).alias("orders"), sum_or_zero(F.when(ahead >= 0, F.col("revenue"))).alias("revenue")
+        F.count_if(ahead < 0).alias("orders"),
+        F.max(F.when(ahead < 0, F.col("conversion_second"))).alias("last_order"),
+        sum_or_zero(F.when(ahead >= 0, F.col("revenue"))).alias("revenue"),
     )
     return visitors.join(buyers, "user_id", "left").select(
         "user_id",
         "first_channel",
-        doubling_band("idle_days", 5).alias("idle_band"),
+        doubling_band(F.floor((now - F.col("last_visit")) / SECONDS_PER_DAY), 5).alias("idle_band"),
+        F.coalesce(F.col("last_order") <= F.col("last_visit"), F.lit(True)).alias("still_looking"),
         doubling_band("visits", 6).alias("visit_band"),
         doubling_band("orders", 3).alias("order_band"),
         or_zero("revenue").alias("revenue"),

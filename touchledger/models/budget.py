@@ -22,7 +22,9 @@ def best_budgets(channels: DataFrame, max_factor: float) -> DataFrame:
         raise ValueError(f"max_factor must be at least 1, not {max_factor}")
     channels = materialize(channels)
     factor = _budget_factor(F.lit(_balancing_level(channels, max_factor)), max_factor)
-    return channels.withColumns({"new_cost": F.col("cost") * factor, "expected_revenue": F.col("ihc_revenue") * F.sqrt(factor)})
+    return channels.withColumns(
+        {"new_cost": F.col("cost") * factor, "expected_revenue": F.col("ihc_revenue") * F.sqrt(factor)}
+    )
 
 
 def _squared_roas() -> Column:

@@ -1,81 +1,107 @@
-"""The extra orders that a paid channel causes, estimated by coarsened exact matching.
+"""The extra orders that a channel causes, estimated by coarsened exact matching.
 
-A user's first visit in the study period decides their group: exposed to that visit's channel if it is a paid one,
-and a control if it is not. Fixing the group at that moment keeps a purchase from causing its own exposure. Users
-are compared only with controls who came in the same week and had a like history before it. What the history does
-not show, such as intent, still biases the estimate; it is a screen for where to run an experiment.
+A user is exposed to a channel if they had a session on it in the study period, before their first order in it; an
+order thus cannot cause its own exposure. They are compared with users who were not exposed, but had a like history
+before the period and a like number of sessions on other channels during it. Intent that none of this shows still
+biases the estimate, so it is a screen for where to run an experiment, not a substitute for one.
 """
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.calendar import SECONDS_PER_DAY
-from touchledger.functions.numeric import sum_or_zero
+from touchledger.functions.numeric import or_zero, sum_or_zero
 from touchledger.models.behaviour import doubling_band
-from touchledger.operators.ordered import Fold
-from touchledger.operators.timelines import is_session, user_timelines
+from touchledger.operators.skew import lookup
 from touchledger.scratch import materialize
 
-STRATUM = ["week", "visit_band", "idle_band", "order_band"]
-
+_HISTORY = ["visit_band", "idle_band", "order_band"]
+_STRATUM = [*_HISTORY, "activity"]
+_MOMENTS = ("users", "orders", "squares")
+_TOP_ACTIVITY_BAND = 4
 _Z_95 = NormalDist().inv_cdf(0.975)
 
 
-def study_users(sessions: DataFrame, conversions: DataFrame, first_day: int, last_day: int, follow_days: int) -> DataFrame:
-    """Each user with a visit between two epoch days: its channel, their stratum, and the ``orders`` after it."""
-    opens, closes = first_day * SECONDS_PER_DAY, (last_day + 1) * SECONDS_PER_DAY - 1
-    second = F.col("session_second")
-    visit = F.when(second.between(opens, closes), F.struct(second, "event_id", "channel_name"))
-    timelines = user_timelines(sessions, conversions, "channel_name", "session_second", "conversion_second")
-    events = timelines.fold(entry=Fold(F.min, visit)).rows().where(F.isnotnull("entry"))
+def study_exposures(sessions: DataFrame, conversions: DataFrame, first_day: int, days: int) -> DataFrame:
+    """One row per user and channel they were exposed to, or with a null channel for their other sessions.
 
-    entered = F.col("entry.session_second")
-    users = events.groupBy("user_id", entered.alias("entered"), F.col("entry.channel_name").alias("channel_name")).agg(
-        F.count_if(is_session() & (second < entered)).alias("visits"),
-        F.max(F.when(second < entered, second)).alias("last_seen"),
-        F.count_if(F.col("conversion_second") <= entered).alias("earlier_orders"),
-        F.count_if((F.col("conversion_second") - entered).between(1, follow_days * SECONDS_PER_DAY)).alias("orders"),
+    Each row has the user's history, ``orders`` in the period, and bands of ``all_activity`` and of
+    ``other_activity`` apart from the row's channel. One row of each user ``stands_for_user``.
+    """
+    opens, closes = first_day * SECONDS_PER_DAY, (first_day + days) * SECONDS_PER_DAY
+    visited, ordered = F.col("session_second"), F.col("conversion_second")
+    buyers = conversions.where(ordered < closes).groupBy("user_id").agg(
+        F.count_if(ordered < opens).alias("earlier_orders"),
+        F.count_if(ordered >= opens).alias("orders"),
+        F.min(F.when(ordered >= opens, ordered)).alias("first_order"),
+    )
+    channel = F.when(visited >= opens, F.col("channel_name")).alias("channel_name")
+    exposures = (
+        lookup(sessions.where(visited < closes), buyers, "user_id", "left", spread_by="session_id")
+        .where(F.isnull("first_order") | (visited < F.col("first_order")))
+        .groupBy("user_id", "earlier_orders", "orders", channel)
+        .agg(
+            F.count_if(visited >= opens).alias("touches"),
+            F.count_if(visited < opens).alias("visits"),
+            F.max(F.when(visited < opens, visited)).alias("last_seen"),
+        )
     )
-    week = 7 * SECONDS_PER_DAY
-    return users.select(
+    user = Window.partitionBy("user_id")
+    all_touches = F.sum("touches").over(user)
+    idle_weeks = F.floor((opens - F.max("last_seen").over(user)) / (7 * SECONDS_PER_DAY))
+    return exposures.select(
         "channel_name",
-        F.floor((F.col("entered") - opens) / week).alias("week"),
-        doubling_band("visits", 3).alias("visit_band"),
-        doubling_band(F.floor((F.col("entered") - F.col("last_seen")) / week), 1).alias("idle_band"),
+        (F.row_number().over(user.orderBy("channel_name")) == 1).alias("stands_for_user"),
+        doubling_band(F.sum("visits").over(user), 3).alias("visit_band"),
+        doubling_band(idle_weeks, 1).alias("idle_band"),
         doubling_band("earlier_orders", 1).alias("order_band"),
-        "orders",
+        doubling_band(all_touches, _TOP_ACTIVITY_BAND).alias("all_activity"),
+        doubling_band(all_touches - F.col("touches"), _TOP_ACTIVITY_BAND).alias("other_activity"),
+        or_zero("orders").alias("orders"),
     )
 
 
-def matched_effects(users: DataFrame, paid_channels: DataFrame) -> DataFrame:
-    """Per paid channel, the orders of its matched users against what their controls lead one to expect."""
-    moments = [F.sum(F.col("orders") ** power).alias(name) for power, name in enumerate(["users", "orders", "squares"])]
-    cells = materialize(users.groupBy("channel_name", *STRATUM).agg(*moments))
-    controls = cells.join(paid_channels, "channel_name", "left_anti").groupBy(STRATUM).agg(
-        F.sum("users").alias("controls"),
-        (F.sum("orders") / F.sum("users")).alias("control_mean"),
-        (F.sum("squares") / F.sum("users")).alias("control_squares"),
+def matched_effects(exposures: DataFrame) -> DataFrame:
+    """Per channel, the orders of its matched users against what their controls lead one to expect.
+
+    A channel's controls in a stratum are all its users less the exposed ones, so no user is ever listed under a
+    channel that they did not see. Exposed users in a stratum without controls stay unmatched.
+    """
+    powers = [F.sum(F.col("orders") ** power).alias(name) for power, name in enumerate(_MOMENTS)]
+    cells = materialize(exposures.groupBy(exposures.drop("orders").columns).agg(*powers))
+    exposed = cells.where(F.isnotnull("channel_name"))
+
+    def moments(rows: DataFrame, name: str, activity: str, *keys: str) -> DataFrame:
+        totals = F.struct(*(F.sum(moment).alias(moment) for moment in _MOMENTS)).alias(name)
+        return rows.groupBy(*keys, *_HISTORY, F.col(activity).alias("activity")).agg(totals)
+
+    strata = (
+        moments(exposed, "treated", "other_activity", "channel_name")
+        .join(moments(cells.where("stands_for_user"), "everyone", "all_activity"), _STRATUM, "left")
+        .join(moments(exposed, "exposed", "all_activity", "channel_name"), ["channel_name", *_STRATUM], "left")
     )
-    size, matched = F.col("users"), F.isnotnull("controls")
-    own_variance = F.col("squares") - F.col("orders") ** 2 / size
-    control_variance = size**2 * (F.col("control_squares") - F.col("control_mean") ** 2) / F.col("controls")
-    compared = cells.join(paid_channels, "channel_name", "left_semi").join(controls, STRATUM, "left")
-    channels = compared.groupBy("channel_name").agg(
-        F.sum(size).cast("long").alias("exposed_users"),
-        sum_or_zero(F.when(matched, size)).cast("long").alias("matched_users"),
-        sum_or_zero(F.when(matched, F.col("orders"))).cast("long").alias("orders"),
-        F.sum(size * F.col("control_mean")).alias("expected_orders"),
-        F.sum(own_variance + control_variance).alias("variance"),
+    users, orders = F.col("treated.users"), F.col("treated.orders")
+    all_users, all_orders, all_squares = (F.col(f"everyone.{moment}") for moment in _MOMENTS)
+    controls = all_users - or_zero("exposed.users")
+    control_mean = F.try_divide(all_orders - or_zero("exposed.orders"), controls)
+    # A few users show too little of their variance, so the whole stratum's is taken as its floor.
+    stratum_variance = all_squares / all_users - (all_orders / all_users) ** 2
+    own_variance = F.greatest(F.col("treated.squares") / users - (orders / users) ** 2, stratum_variance)
+    channels = strata.groupBy("channel_name").agg(
+        F.sum(users).cast("long").alias("exposed_users"),
+        sum_or_zero(F.when(controls > 0, users)).cast("long").alias("matched_users"),
+        sum_or_zero(F.when(controls > 0, orders)).cast("long").alias("orders"),
+        F.sum(users * control_mean).alias("expected_orders"),
+        F.sum(users * own_variance + users**2 * F.try_divide(stratum_variance, controls)).alias("variance"),
     )
     extra = F.col("orders") - F.col("expected_orders")
     margin = _Z_95 * F.sqrt(F.greatest("variance", F.lit(0.0)))
-    return channels.withColumns(
-        {
-            "incremental_orders": extra,
-            "incremental_low": extra - margin,
-            "incremental_high": extra + margin,
-            "lift": F.try_divide(extra, "expected_orders"),
-        }
-    ).drop("variance")
+    estimates = {
+        "incremental_orders": extra,
+        "incremental_low": extra - margin,
+        "incremental_high": extra + margin,
+        "lift": F.try_divide(extra, "expected_orders"),
+    }
+    return channels.withColumns(estimates).drop("variance")

@@ -3,7 +3,7 @@
 Revenue is a baseline (level, trend and weekday) plus, for each channel, a non-negative multiple of its
 *pressure*: its spend carried over from day to day and passed through a saturating curve. Spark reduces sessions and
 orders to one value per day and channel. The regression on that small matrix picks carry-over and saturation by
-their error on the last days, which it holds out.
+their error on days that it holds out in turn.
 """
 
 from dataclasses import dataclass
@@ -21,9 +21,9 @@ MIN_DAYS = 21
 CARRY_OVERS = (0.0, 0.2, 0.4, 0.6, 0.8)
 # The stock of spend, in multiples of the channel's mean, at which it has half its greatest effect.
 HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0)
-RIDGE_PENALTIES = (0.1, 1.0)
+RIDGE_PENALTIES = (0.01, 0.1, 1.0, 10.0)
 
-_HOLDOUT_SHARE = 0.2
+_STRETCHES = 5
 _MAX_SWEEPS = 1_000
 _RESULT_DDL = (
     "channel_name STRING, is_pooled BOOLEAN, cost DOUBLE, revenue DOUBLE, roas DOUBLE, marginal_roas DOUBLE, "
@@ -92,11 +92,15 @@ def _daily_series(spend: DataFrame, revenue: DataFrame, max_channels: int) -> tu
 
 
 def _holdout_error(series: DailySeries, carry_over: float, half_saturation: float, penalty: float) -> float:
-    cut = round(len(series.days) * (1 - _HOLDOUT_SHARE))
-    baseline, pressure = series.baseline(), series.pressure(carry_over, half_saturation)
-    effects, levels = _regress(baseline[:cut], pressure[:cut], series.revenue[:cut], penalty)
-    misses = baseline[cut:] @ levels + pressure[cut:] @ effects - series.revenue[cut:]
-    return round(float(np.abs(misses).sum() / (np.abs(series.revenue[cut:]).sum() or 1.0)), 9)
+    """Neighbouring days share their carry-over, so whole stretches are held out rather than single days."""
+    baseline, pressure, revenue = series.baseline(), series.pressure(carry_over, half_saturation), series.revenue
+    stretches = np.arange(len(revenue)) * _STRETCHES // len(revenue)
+    error = 0.0
+    for stretch in range(_STRETCHES):
+        held = stretches == stretch
+        effects, levels = _regress(baseline[~held], pressure[~held], revenue[~held], penalty)
+        error += np.abs(baseline[held] @ levels + pressure[held] @ effects - revenue[held]).sum()
+    return round(float(error / (np.abs(revenue).sum() or 1.0)), 9)
 
 
 def _regress(

@@ -1,9 +1,19 @@
 """Journeys reduced to their mix of channels. Many journeys share one, and iterating models visit each once."""
 
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
+
+from touchledger.frames import literal_frame
+from touchledger.operators.timelines import channel_probes, channel_touches
+from touchledger.scratch import materialize
 
-from touchledger.operators.timelines import journey_channel_counts
+MAX_INLINED_CHANNELS = 500
 
 
 def journey_mixes(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -11,7 +21,8 @@ def journey_mixes(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
 
     A mix lists each ``channel_name`` of the journey, in order, with its ``share`` of the sessions.
     """
-    journeys = journey_channel_counts(sessions, conversions).groupBy("conv_id").agg(
+    touched = channel_touches(sessions, conversions, channel_probes(sessions, conversions)).where(F.col("touches") > 0)
+    journeys = touched.groupBy("conv_id").agg(
         F.sum("touches").alias("journey_length"),
         F.sort_array(F.collect_list(F.struct("channel_name", "touches"))).alias("counts"),
     )
@@ -27,3 +38,35 @@ def journey_mixes(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
 def distinct_mixes(journeys: DataFrame) -> DataFrame:
     """Each ``mix_id`` and ``mix`` with its number of ``journeys``."""
     return journeys.groupBy("mix_id", "mix").agg(F.count("*").alias("journeys"))
+
+
+@dataclass(frozen=True)
+class ChannelValues:
+    """A model's state between two iterations: a computed ``table`` of ``channel_name`` and ``value``.
+
+    With the usual few dozen channels it is also ``inlined`` in the plan, so that an iteration is one scan of the
+    mixes. Beyond ``MAX_INLINED_CHANNELS`` it stays on shared storage and is joined.
+    """
+
+    table: DataFrame
+    inlined: Column | None
+
+    @classmethod
+    def of(cls, values: DataFrame) -> ChannelValues:
+        rows = values.take(MAX_INLINED_CHANNELS + 1)
+        if len(rows) > MAX_INLINED_CHANNELS:
+            return cls(materialize(values), None)
+        inlined = F.from_json(F.lit(json.dumps(dict(rows))), MapType(StringType(), values.schema["value"].dataType))
+        return cls(literal_frame(values.sparkSession, rows, values.schema.toDDL()), inlined)
+
+    def attach(self, mixes: DataFrame) -> DataFrame:
+        """The mixes with ``parts``: the ``channel_name``, ``share`` and ``value`` of each of their channels."""
+
+        def valued(part: Column) -> Column:
+            return part.withField("value", self.inlined[part["channel_name"]])
+
+        if self.inlined is not None:
+            return mixes.withColumn("parts", F.transform("mix", valued))
+        joined = mixes.select("mix_id", F.inline("mix")).join(self.table, "channel_name")
+        parts = joined.groupBy("mix_id").agg(F.collect_list(F.struct("channel_name", "share", "value")).alias("parts"))
+        return mixes.join(parts, "mix_id")

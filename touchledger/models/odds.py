@@ -44,7 +44,13 @@ class OddsModel:
     @property
     def spec(self) -> TableSpec:
         """The table that holds this model's fitted effects for any number of conversion types."""
-        columns = {"conv_type_id": "STRING", "layer": "STRING", "level": "STRING", "trials": "BIGINT", "effect": "DOUBLE"}
+        columns = {
+            "conv_type_id": "STRING",
+            "layer": "STRING",
+            "level": "STRING",
+            "trials": "BIGINT",
+            "effect": "DOUBLE",
+        }
         return TableSpec(self.name, columns, key=("conv_type_id", "layer", "level"))
 
     def fit(self, rows: DataFrame, outcome: Column) -> DataFrame:
@@ -70,7 +76,9 @@ class OddsModel:
         effects = cells.select("trials", F.inline(F.array(entries))).groupBy("layer", "level").agg(
             F.sum("trials").alias("trials"), F.max("effect").alias("effect")
         )
-        return effects.union(literal_frame(rows.sparkSession, [(_OVERALL, "", all_trials, overall)], effects.schema.toDDL()))
+        return effects.union(
+            literal_frame(rows.sparkSession, [(_OVERALL, "", all_trials, overall)], effects.schema.toDDL())
+        )
 
     def predict(self, rows: DataFrame, effects: DataFrame, name: str) -> DataFrame:
         """``rows`` with their probability under the fitted ``effects`` as the column ``name``."""

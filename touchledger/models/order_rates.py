@@ -1,12 +1,15 @@
 """Orders per session for each channel, by expectation maximisation."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.frames import fits_broadcast
-from touchledger.functions.numeric import or_zero
-from touchledger.models.mixes import distinct_mixes, journey_mixes
+from touchledger.frames import union_all
+from touchledger.functions.numeric import array_sum, sums
+from touchledger.models.mixes import ChannelValues, distinct_mixes, journey_mixes
 from touchledger.scratch import materialize
+from touchledger.session import concurrently
 
 
 def order_rates(sessions: DataFrame, conversions: DataFrame, iterations: int) -> DataFrame:
@@ -17,20 +20,19 @@ def order_rates(sessions: DataFrame, conversions: DataFrame, iterations: int) ->
     """
     if iterations < 1:
         raise ValueError(f"at least one iteration is needed, not {iterations}")
-    channels = materialize(sessions.groupBy("channel_name").agg(F.count("*").alias("sessions")))
-    mixes = distinct_mixes(journey_mixes(sessions, conversions))
-    parts = materialize(mixes.select("mix_id", "journeys", F.inline("mix")).join(channels, "channel_name"))
-
-    def credit(rated_parts: DataFrame) -> DataFrame:
-        pull = F.col("share") * F.col("rate")
-        orders = F.col("journeys") * pull / F.sum(pull).over(Window.partitionBy("mix_id"))
-        shared = rated_parts.select("channel_name", "sessions", orders.alias("orders"))
-        return shared.groupBy("channel_name", "sessions").agg(F.sum("orders").alias("orders"))
+    channels, mixes = concurrently(
+        sessions.sparkSession,
+        partial(materialize, sessions.groupBy("channel_name").agg(F.count("*").alias("sessions"))),
+        partial(materialize, distinct_mixes(journey_mixes(sessions, conversions))),
+    )
+    total_pull = array_sum(F.transform("parts", lambda part: part["share"] * part["value"]))
+    orders = (F.col("orders_per_pull") * F.col("share") * F.col("value")).alias("orders")
 
-    rate = (F.col("orders") / F.col("sessions")).alias("rate")
-    credited = credit(parts.withColumn("rate", F.lit(1.0)))
-    for _ in range(iterations - 1):
-        rates = credited.select("channel_name", rate)
-        credited = credit(parts.join(F.broadcast(rates) if fits_broadcast(channels) else rates, "channel_name"))
-    every_channel = channels.join(credited.drop("sessions"), "channel_name", "left")
-    return every_channel.withColumn("orders", or_zero("orders")).select("*", rate)
+    rated = channels.withColumn("rate", F.lit(1.0))
+    for _ in range(iterations):
+        rates = ChannelValues.of(rated.select("channel_name", F.col("rate").alias("value")))
+        pulled = rates.attach(mixes).withColumn("orders_per_pull", F.col("journeys") / total_pull)
+        credit = pulled.select("orders_per_pull", F.inline("parts")).select("channel_name", orders)
+        totals = union_all([channels, credit]).groupBy("channel_name").agg(*sums("sessions", "orders"))
+        rated = totals.withColumn("rate", F.col("orders") / F.col("sessions"))
+    return rated

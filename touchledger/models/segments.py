@@ -1,7 +1,7 @@
 """K-means over journeys' channel mixes.
 
 It starts from the grouping by main channel, which every step can only improve, so it needs no random seed and
-does not depend on partitioning. Mixes and centres stay sparse tables, as labels are free text of any number.
+does not depend on partitioning. Mixes stay sparse, as labels are free text of any number.
 """
 
 from dataclasses import dataclass
@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.numeric import sum_or_zero
+from touchledger.functions.numeric import array_sum, sum_or_zero
+from touchledger.models.mixes import ChannelValues
 from touchledger.scratch import materialize
 
 # The search ends once no more than this share of journeys would still change segment.
-UNSETTLED_SHARE = 0.01
+UNSETTLED_SHARE = 0.02
 MAX_ITERATIONS = 100
 
 
@@ -25,72 +26,94 @@ class Segmentation:
     profiles: DataFrame
 
 
+@dataclass(frozen=True)
+class _Assignment:
+    """Mixes with their ``segment``; the journeys in each; the segments of several mixes; the journeys that moved."""
+
+    members: DataFrame
+    sizes: list[int]
+    divisible: list[int]
+    moved: int
+
+
 def segment_mixes(mixes: DataFrame, count: int) -> Segmentation:
     """Divide ``distinct_mixes`` into ``count`` segments, all of them used if there are enough mixes."""
     if count < 1:
         raise ValueError(f"at least one segment is needed, not {count}")
-    proposed = _by_main_channel(materialize(mixes), count)
+    proposed = _tally(_by_main_channel(materialize(mixes), count), count)
     for _ in range(MAX_ITERATIONS):
-        members, sizes = _fill_empty_segments(proposed, count)
-        centres = materialize(_centres(members, sizes))
-        proposed = materialize(_to_nearest_centre(members, centres, sizes))
-        [(moved,)] = proposed.where("moved").agg(sum_or_zero("journeys")).collect()
-        if moved <= UNSETTLED_SHARE * sum(sizes):
+        current = _fill_empty_segments(proposed)
+        centres = ChannelValues.of(_centres(current))
+        proposed = _tally(materialize(_to_nearest_centre(current, centres)), count)
+        if proposed.moved <= UNSETTLED_SHARE * sum(current.sizes):
             break
-    coordinates = centres.select("channel_name", F.posexplode("centre").alias("segment", "share"))
-    profiles = coordinates.where(F.col("share") > 0).withColumn("journeys", F.get(F.lit(sizes), "segment"))
-    return Segmentation(members.select("mix_id", "segment"), profiles)
+    shares = centres.table.select("channel_name", F.posexplode("value").alias("segment", "share"))
+    profiles = shares.where(F.col("share") > 0).withColumn("journeys", F.get(F.lit(current.sizes), "segment"))
+    return Segmentation(current.members.select("mix_id", "segment"), profiles)
+
+
+def _tally(members: DataFrame, count: int) -> _Assignment:
+    moved = sum_or_zero(F.when(F.col("moved"), F.col("journeys")))
+    used = members.groupBy("segment").agg(F.sum("journeys"), F.count("*"), moved).collect()
+    sizes = {segment: journeys for segment, journeys, _, _ in used}
+    return _Assignment(
+        members,
+        sizes=[sizes.get(segment, 0) for segment in range(count)],
+        divisible=[segment for segment, _, mixes, _ in used if mixes > 1],
+        moved=sum(journeys for *_, journeys in used),
+    )
 
 
 def _by_main_channel(mixes: DataFrame, count: int) -> DataFrame:
     """One segment for each of the most common main channels, and a last one for all others."""
-    main = F.array_min(F.transform("mix", lambda part: F.struct((1 - part["share"]).alias("rest"), part.alias("part"))))
-    led = mixes.withColumns({"main_channel": main["part"]["channel_name"], "distance": main["rest"]})
-    ranked = led.groupBy("main_channel").agg(F.sum("journeys").alias("journeys")).orderBy(F.desc("journeys"), "main_channel")
+
+    def by_rest(part: Column) -> Column:
+        return F.struct((1 - part["share"]).alias("rest"), part["channel_name"].alias("name"))
+
+    main = F.array_min(F.transform("mix", by_rest))
+    led = mixes.withColumns({"main_channel": main["name"], "distance": main["rest"], "moved": F.lit(False)})
+    followings = led.groupBy("main_channel").agg(F.sum("journeys").alias("journeys"))
     segment = F.lit(count - 1)
-    for number, leader in enumerate(ranked.take(count - 1)):
+    for number, leader in enumerate(followings.orderBy(F.desc("journeys"), "main_channel").take(count - 1)):
         segment = F.when(F.col("main_channel") == leader.main_channel, number).otherwise(segment)
     return led.withColumn("segment", segment)
 
 
-def _fill_empty_segments(members: DataFrame, count: int) -> tuple[DataFrame, list[int]]:
-    """Give each empty segment the worst-fitting mix that another can spare. Also returns all journey counts."""
-    while True:
-        used = members.groupBy("segment").agg(F.sum("journeys").alias("journeys"), F.count("*").alias("mixes")).collect()
-        journeys = {row.segment: row.journeys for row in used}
-        sizes = [journeys.get(segment, 0) for segment in range(count)]
-        can_spare = [row.segment for row in used if row.mixes > 1]
-        if all(sizes) or not can_spare:
-            return members, sizes
-        outlier = members.where(F.col("segment").isin(can_spare)).orderBy(F.desc("distance"), "mix_id").select("mix_id").first()
-        segment = F.when(F.col("mix_id") == outlier.mix_id, sizes.index(0)).otherwise(F.col("segment"))
-        members = members.withColumn("segment", segment)
+def _fill_empty_segments(assignment: _Assignment) -> _Assignment:
+    """Give each empty segment the worst-fitting mix that another can spare."""
+    while 0 in assignment.sizes and assignment.divisible:
+        spare = assignment.members.where(F.col("segment").isin(assignment.divisible))
+        [outlier] = spare.orderBy(F.desc("distance"), "mix_id").select("mix_id").first()
+        segment = F.when(F.col("mix_id") == outlier, assignment.sizes.index(0)).otherwise(F.col("segment"))
+        assignment = _tally(assignment.members.withColumn("segment", segment), len(assignment.sizes))
+    return assignment
 
 
-def _centres(members: DataFrame, sizes: list[int]) -> DataFrame:
+def _centres(assignment: _Assignment) -> DataFrame:
     """Per channel, its mean share in every segment."""
     weight = F.col("share") * F.col("journeys")
-    means = [sum_or_zero(F.when(F.col("segment") == segment, weight)) / max(size, 1) for segment, size in enumerate(sizes)]
-    return members.select("segment", "journeys", F.inline("mix")).groupBy("channel_name").agg(F.array(means).alias("centre"))
+    means = [
+        sum_or_zero(F.when(F.col("segment") == segment, weight)) / max(size, 1)
+        for segment, size in enumerate(assignment.sizes)
+    ]
+    parts = assignment.members.select("segment", "journeys", F.inline("mix"))
+    return parts.groupBy("channel_name").agg(F.array(means).alias("value"))
 
 
-def _to_nearest_centre(members: DataFrame, centres: DataFrame, sizes: list[int]) -> DataFrame:
+def _to_nearest_centre(assignment: _Assignment, centres: ChannelValues) -> DataFrame:
     """The members in the segment of their nearest centre, with their ``distance`` and whether they ``moved``."""
-    [norms] = centres.agg(*(sum_or_zero(F.get("centre", segment) ** 2) for segment in range(len(sizes)))).collect()
+    segments = range(len(assignment.sizes))
+    norms = centres.table.agg(*(sum_or_zero(F.get("value", segment) ** 2) for segment in segments)).first()
 
     def option(segment: int) -> Column:
-        share = F.col("share")
-        squared_distance = norms[segment] + F.sum(share * (share - 2 * F.get("centre", segment)))
+        own_channels = F.transform("parts", lambda part: part["share"] * (part["share"] - 2 * part["value"][segment]))
         # Rounding lets noise in the sums break no tie; a tie leaves the mix where it is.
         return F.struct(
-            F.round(squared_distance, 12).alias("distance"),
+            F.rint((norms[segment] + array_sum(own_channels)) * 1e12).alias("distance"),
             (F.col("segment") != segment).alias("moved"),
             F.lit(segment).alias("segment"),
         )
 
-    options = [option(segment) for segment, size in enumerate(sizes) if size] or [option(0)]
-    parts = members.select("mix_id", "journeys", "segment", F.inline("mix")).join(centres, "channel_name")
-    compared = parts.groupBy("mix_id", "journeys", "segment").agg(
-        F.collect_list(F.struct("channel_name", "share")).alias("mix"), F.array_min(F.array(options)).alias("nearest")
-    )
+    options = [option(segment) for segment in segments if assignment.sizes[segment]] or [option(0)]
+    compared = centres.attach(assignment.members).withColumn("nearest", F.array_min(F.array(options)))
     return compared.select("mix_id", "journeys", "mix", "nearest.*")

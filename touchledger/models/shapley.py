@@ -20,7 +20,9 @@ def count_channel_sets(sessions: DataFrame, conversions: DataFrame, players: Seq
     touches = sessions.select("user_id", player.alias("player"), session_datetime()).where(F.col("player") > 0)
     debuts = touches.groupBy("user_id", "player").agg(F.min("session_datetime").alias("debut"))
     first_orders = conversions.groupBy("user_id").agg(F.min(conversion_datetime()).alias("first_order"))
-    counted = debuts.join(first_orders, "user_id", "left").where(F.isnull("first_order") | (F.col("debut") < F.col("first_order")))
+    counted = debuts.join(first_orders, "user_id", "left").where(
+        F.isnull("first_order") | (F.col("debut") < F.col("first_order"))
+    )
     users = counted.groupBy("user_id").agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("player") - 1)).alias("members"),
         F.bool_or(F.isnotnull("first_order")).alias("bought"),

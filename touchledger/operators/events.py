@@ -46,6 +46,12 @@ def timed_conversions(conversions: DataFrame) -> DataFrame:
     return real.withColumn("conversion_second", epoch_second("conv_date", "conv_time"))
 
 
+def first_visit(condition: Column | None = None) -> Column:
+    """An aggregate: time, id and channel of the earliest timed session, among those that meet the condition."""
+    visit = F.struct("session_second", "session_id", "channel_name")
+    return F.min(visit if condition is None else F.when(condition, visit))
+
+
 def on_real_days(rows: DataFrame, date: str = "date") -> DataFrame:
     """The rows with a real date, and its epoch day as ``day``."""
     return rows.where(is_real_date(date)).withColumn("day", epoch_day(date))

@@ -9,7 +9,6 @@ running totals and the nearest earlier or later row.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
@@ -25,7 +24,7 @@ from touchledger.session import hot_key_rows
 
 _SLICE = "_slice"
 _ALL = "_all"
-_SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_SLICE = 8
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -45,12 +44,10 @@ class Span(Enum):
     AFTER = auto()
 
     def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        group = Window.partitionBy(*keys)
-        if self is Span.ALL:
-            return group
-        # Spark recomputes a frame that ends with the group for every row; a reversed order keeps it linear.
-        ordered = group.orderBy(*map(F.desc if self is Span.AFTER else F.asc, order))
-        return ordered.rowsBetween(Window.unboundedPreceding, 0 if self is Span.SO_FAR else -1)
+        # Spark recomputes a frame that runs from a row to the group's end for every row; reversed, it is linear.
+        ordered = Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if self is Span.AFTER else order))
+        last_row = {Span.ALL: Window.unboundedFollowing, Span.SO_FAR: Window.currentRow}.get(self, -1)
+        return ordered.rowsBetween(Window.unboundedPreceding, last_row)
 
 
 @dataclass(frozen=True)
@@ -79,7 +76,9 @@ class OrderedGroups:
     sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> OrderedGroups:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
+    ) -> OrderedGroups:
         """Group ``rows``. Unless ``hot`` is given, they are sampled for hot values of the first key."""
         hot = HotKeys.of(rows, keys[0]) if hot is None else hot
         return cls.from_parts(hot.others(rows), hot.only(rows) if hot else None, keys, order)
@@ -92,7 +91,8 @@ class OrderedGroups:
         if hot is None:
             return cls(keys, order, ordinary)
         stored = materialize(hot)
-        return cls(keys, order, ordinary, _cut_into_slices(stored, stored.count(), [*keys, *order]))
+        count = stored.count()
+        return cls(keys, order, ordinary, _cut_into_slices(stored, count, [*keys, *order]) if count else None)
 
     @classmethod
     def single(cls, rows: DataFrame, order: Sequence[str]) -> OrderedGroups:
@@ -112,7 +112,9 @@ class OrderedGroups:
 
     def fold(self, **folds: Fold) -> OrderedGroups:
         """Add one column per fold. Folds that are asked for together share a pass over the hot rows."""
-        whole = self.whole.withColumns({name: fold.over(self.keys, self.order) for name, fold in folds.items()})
+        # Totals alone need no order. Beside running folds they take it too, to share one window operator.
+        order = self.order if any(fold.span is not Span.ALL for fold in folds.values()) else ()
+        whole = self.whole.withColumns({name: fold.over(self.keys, order) for name, fold in folds.items()})
         return replace(self, whole=whole, sliced=None if self.sliced is None else self._fold_slices(folds))
 
     def numbered(self, position: str, size: str) -> OrderedGroups:
@@ -127,7 +129,7 @@ class OrderedGroups:
         return replace(self, whole=change(self.whole), sliced=None if self.sliced is None else change(self.sliced))
 
     def _fold_slices(self, folds: dict[str, Fold]) -> DataFrame:
-        one_slice = [*self.keys, _SLICE]
+        one_slice = [_SLICE, *self.keys]
         subtotals, carried, results = [], {}, {}
         for name, fold in folds.items():
             carry = f"_carried_{name}"
@@ -146,19 +148,16 @@ class OrderedGroups:
 def _cut_into_slices(rows: DataFrame, count: int, columns: Sequence[str]) -> DataFrame:
     """Number ranges of about equal size in the order of ``columns``.
 
-    The boundaries come from a sample of bounded size and enter the plan as a literal. Unlike the partitions of
+    The boundaries come from a sample of bounded size and enter the plan as literals. Unlike the partitions of
     ``repartitionByRange``, a row's slice is thus the same in every pass and after every retry.
     """
-    slices = parts_for(rows.sparkSession, count)
+    depth = (parts_for(rows.sparkSession, count) - 1).bit_length()
     places = rows.select(*columns)
-    sample = sorted(places.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(count, 1)), seed=0).collect())
-    stride = max(1, math.ceil(len(sample) / slices))
-    cuts = [row.asDict() for row in sample[stride::stride]]
-    boundaries = F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema))
-    place = F.struct(*columns)
-
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(boundaries, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    steps = [2**power for power in reversed(range(max(1, len(cuts).bit_length())))]
-    return rows.withColumn(_SLICE, F.aggregate(F.lit(steps), F.lit(0), bisect))
+    sample = sorted(places.sample(min(1.0, 2**depth * _SAMPLES_PER_SLICE / max(count, 1)), seed=0).collect())
+    sliced = rows.withColumn(_SLICE, F.lit(0))
+    # A binary search with one projection per level, which Spark compiles; a lambda would be interpreted.
+    for level in range(depth if sample else 0):
+        midpoints = [sample[len(sample) * (2 * index + 1) >> (level + 1)].asDict() for index in range(2**level)]
+        midpoint = F.get(F.from_json(F.lit(json.dumps(midpoints)), ArrayType(places.schema)), _SLICE)
+        sliced = sliced.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(midpoint <= F.struct(*columns), 1).otherwise(0))
+    return sliced

@@ -8,8 +8,10 @@ never negative and sums to 1 per journey.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -154,6 +156,12 @@ class PhaseModel:
     weights: Mapping[str, float]
     rules: Mapping[str, Rule]
 
+    @property
+    def fingerprint(self) -> str:
+        """A short text that differs between models that score differently."""
+        settings = [(self.weights[phase], *astuple(self.rules[phase])) for phase in PHASES]
+        return hashlib.sha256(json.dumps(settings).encode()).hexdigest()[:16]
+
     def score(self, sessions: DataFrame, conversions: DataFrame, *columns: str) -> DataFrame:
         """``conv_id``, ``session_id``, ``ihc`` and further ``columns`` for every conversion's whole journey."""
         journeys = numbered_journeys(sessions, conversions, *MODEL_INPUTS, *columns)

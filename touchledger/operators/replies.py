@@ -1,14 +1,16 @@
 """Reading the logged replies of an outside scorer.
 
 A reply is accepted if its status is 200 and its body is one whole JSON object whose ``value`` is an array. A
-failed reply adds nothing and removes nothing. Bodies are parsed where they are read, and only those of failed
-replies are ever shuffled.
+failed reply adds nothing and removes nothing. Repeated replies are dropped after parsing, so that no
+shuffle by id has to carry the bodies.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.frames import estimated_bytes
 from touchledger.operators.merge import latest_per_key, missing_values
+from touchledger.session import parallelism
 from touchledger.sources.schemas import CREDIT, TableSpec
 
 # What the scorer's status codes mean, besides 200.
@@ -26,6 +28,15 @@ QUARANTINE = TableSpec(
 _BODY_SCHEMA = "ARRAY<STRUCT<value: ARRAY<STRING>, end_of_body: STRING>>"
 _ENTRY_SCHEMA = "conversion_id STRING, session_id STRING, ihc DOUBLE"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BYTES_WORTH_A_SPLIT = 32 * 2**20
+
+
+def _on_all_cores(replies: DataFrame) -> DataFrame:
+    """Bodies compress so well that a log too small to split can still take long to parse; deal it out first."""
+    tasks = parallelism(replies.sparkSession)
+    if replies.isStreaming or estimated_bytes(replies) > tasks * _BYTES_WORTH_A_SPLIT:
+        return replies
+    return replies.repartition(tasks)
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -35,7 +46,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     marker = F.xxhash64("body").cast("string")
     framed = F.concat(F.lit("["), "body", F.lit(',{"end_of_body":"'), marker, F.lit('"}]'))
     succeeded = F.col("status_code") == 200
-    parsed = replies.withColumn("parts", F.when(succeeded, F.from_json(framed, _BODY_SCHEMA, _STRICT_JSON)))
+    parts = F.when(succeeded, F.from_json(framed, _BODY_SCHEMA, _STRICT_JSON))
+    parsed = _on_all_cores(replies).withColumn("parts", parts)
     is_whole = (F.size("parts") == 2) & (F.get("parts", 1)["end_of_body"] == marker)
     with_entries = parsed.withColumn("entries", F.when(is_whole, F.get("parts", 0)["value"])).drop("parts")
 
@@ -60,7 +72,8 @@ def reply_items(replies: DataFrame) -> DataFrame:
     )
     failed = F.col("outcome") != "ok"
     items = exploded.where(failed | F.isnotnull("index"))
-    fields = items.withColumn("entry", F.from_json("text", _ENTRY_SCHEMA, _STRICT_JSON)).select("*", "entry.*")
+    # As a generator, the parse is not copied into every later filter on its fields.
+    fields = items.select("*", F.inline(F.array(F.from_json("text", _ENTRY_SCHEMA, _STRICT_JSON))))
     reason = F.when(failed, F.col("outcome")).otherwise(missing_values(["conversion_id", "session_id", "ihc"]))
     return fields.select(
         "response_id",

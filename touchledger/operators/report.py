@@ -114,7 +114,9 @@ class Ledger:
         sessions, costs = (rows.join(touched, "session_id", "left_semi") for rows in (self.sessions, self.costs))
         credit = lookup(self.credit, touched, "session_id", "left_semi", spread_by="conv_id")
         pairs = side_by_side(credit.select(*CREDIT.columns), updates.select(*CREDIT.columns), CREDIT.key)
-        changes = pairs.select(*CREDIT.key, F.isnull("old").alias("is_new"), (F.col("new.ihc") - or_zero("old.ihc")).alias("ihc"))
+        changes = pairs.select(
+            *CREDIT.key, F.isnull("old").alias("is_new"), (F.col("new.ihc") - or_zero("old.ihc")).alias("ihc")
+        )
         revenue = self.conversions.select("conv_id", "revenue")
         valued = HotKeys.of(updates, "conv_id").lookup(changes, revenue, "left", spread_by="session_id")
         per_session = valued.select("*", credited_revenue()).groupBy("session_id").agg(

@@ -17,20 +17,21 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.frames import estimated_bytes, literal_frame, union_all
-from touchledger.session import hot_key_rows, parallelism
+from touchledger.session import hot_key_rows, hot_key_share, parallelism
 
 # Bounds the list that is collected and broadcast. A key that misses it holds under 1/10,000 of the work and is
 # processed like any ordinary key.
 MAX_HOT_KEYS = 10_000
 MAX_PARTS = 16_384
 
-_PARTS_PER_TASK = 8
-_PARTS_PER_HOT_KEY = 4
+# Pieces are hashed to tasks, which evens out only if each task gets many.
+_PARTS_PER_TASK = 32
+_PARTS_PER_HOT_KEY = 32
 # Expected sample rows of a key that is just hot. Pairs need more, as either factor alone may be small.
-_ROW_SAMPLES = 256
-_PAIR_SAMPLES = 16_384
+_ROW_SAMPLES = 128
+_PAIR_SAMPLES = 8_192
 # An input that is smaller than one hot key is not worth sampling.
-_TYPICAL_ROW_BYTES = 32
+_TYPICAL_ROW_BYTES = 24
 
 
 def parts_for(spark: SparkSession, rows: float) -> int:
@@ -40,8 +41,9 @@ def parts_for(spark: SparkSession, rows: float) -> int:
 
 
 def _heaviest(key: str, sides: Sequence[DataFrame], samples: int) -> list[Row]:
-    """The keys whose estimated row counts on all sides multiply to a hot number, with those counts."""
-    threshold = hot_key_rows(sides[0].sparkSession)
+    """The hot keys with their estimated row count on each side. A key's work is the product of those counts."""
+    spark = sides[0].sparkSession
+    threshold = hot_key_rows(spark)
     if all(estimated_bytes(side) < threshold * _TYPICAL_ROW_BYTES for side in sides):
         return []
     rate = min(1.0, samples / threshold)
@@ -55,8 +57,14 @@ def _heaviest(key: str, sides: Sequence[DataFrame], samples: int) -> list[Row]:
         for number, name in enumerate(names)
     ]
     work = math.prod(map(F.col, names))
-    counted = sample.where(F.isnotnull(key)).groupBy(key).agg(*estimates)
-    return counted.where(work > threshold).orderBy(work.desc()).limit(MAX_HOT_KEYS).collect()
+    counted = sample.where(F.isnotnull(key)).rollup(key).agg(*estimates).where(work > threshold)
+    found = counted.orderBy(F.isnotnull(key), work.desc()).limit(1 + MAX_HOT_KEYS).collect()
+    if not found:
+        return []
+    (_, *all_rows), *large = found
+    all_work = max(sum(all_rows), sum(math.prod(counts) for _, *counts in large))
+    fair_share = all_work * hot_key_share(spark)
+    return [row for row in large if math.prod(row[1:]) > fair_share]
 
 
 @dataclass(frozen=True)
@@ -118,9 +126,8 @@ class HotKeys:
         if not self:
             return left.join(right, self.key)
         cell = [self.key, "_left_piece", "_right_piece"]
-        cells = sum(left_parts * right_parts for left_parts, right_parts in self.grid.values())
         # A fixed count keeps adaptive execution from merging cells whose input is small and whose output is not.
-        tasks = max(parallelism(self.spark), min(cells, _PARTS_PER_TASK * parallelism(self.spark)))
+        tasks = parallelism(self.spark)
         left_cells = self._with_parts(left).select(
             *left.columns,
             _own_piece(left_id, "_left_parts").alias("_left_piece"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from touchledger.frames import union_all
 from touchledger.operators.events import conversion_datetime, session_datetime
 from touchledger.operators.ordered import Fold, OrderedGroups, Span
-from touchledger.operators.skew import HotKeys
+from touchledger.operators.skew import HotKeys, lookup
 
 # False sorts first, so a conversion precedes the sessions of its own second: they are not part of its journey.
 _EVENT_ORDER = ("moment", "is_session", "event_id")
@@ -57,11 +57,6 @@ def _event_if(condition: Column, fields: tuple[Column | str, ...]) -> Column:
     return F.when(condition, F.struct(*_EVENT_ORDER, *fields))
 
 
-def first_session(*fields: Column | str) -> Fold:
-    """The user's first session, from that session on, as a struct of ``event_id`` and ``fields``."""
-    return Fold(F.min, _event_if(is_session(), fields), Span.SO_FAR)
-
-
 def latest_before(condition: Column, *fields: Column | str) -> Fold:
     """The nearest earlier event that meets the condition, as a struct of ``event_id`` and ``fields``."""
     return Fold(F.max, _event_if(condition, fields), Span.BEFORE)
@@ -94,22 +89,22 @@ def journey_channels(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     debuts = sessions.groupBy("user_id", "channel_name").agg(
         F.min(F.struct(session_datetime(), "session_id")).alias("debut")
     )
-    seen = HotKeys.of(conversions, "user_id").lookup(conversions, debuts, spread_by="conv_id")
+    seen = lookup(conversions, debuts, "user_id", spread_by="conv_id")
     return seen.where(F.col("debut.session_datetime") < conversion_datetime())
 
 
+def channel_probes(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Each conversion with every ``channel_name`` on which its user was ever seen."""
+    return lookup(conversions, sessions.select("user_id", "channel_name").distinct(), "user_id", spread_by="conv_id")
+
+
 def channel_touches(sessions: DataFrame, conversions: DataFrame, probes: DataFrame, *columns: str) -> DataFrame:
     """For each probe, the number of ``touches`` that its user had on its channel before its time.
 
-    Probes are rows of ``journey_channels``, possibly moved in time. The result has ``conv_id``,
+    Probes are rows of ``channel_probes``, possibly moved in time. The result has ``conv_id``,
     ``channel_name``, ``touches`` and the probe's ``columns``.
     """
     hot = HotKeys.of(_events(sessions, conversions, ()), "user_id")
     events = _events(sessions, probes, ("channel_name", *columns))
     counted = OrderedGroups.of(events, ["user_id", "channel_name"], _EVENT_ORDER, hot).fold(touches=sessions_so_far())
     return conversion_rows(counted).select("conv_id", "channel_name", "touches", *columns)
-
-
-def journey_channel_counts(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """``conv_id``, ``channel_name`` and the number of ``touches`` that the channel has in that journey."""
-    return channel_touches(sessions, conversions, journey_channels(sessions, conversions))

@@ -32,7 +32,8 @@ def count_transitions(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
 
     arrival = step(F.coalesce("previous.state", F.lit(START)), F.col("state"))
     leaves_without_order = F.col("visits") == F.col("events")
-    steps = F.when(leaves_without_order, F.array(arrival, step(F.col("state"), F.lit(EXIT)))).otherwise(F.array(arrival))
+    departure = step(F.col("state"), F.lit(EXIT))
+    steps = F.when(leaves_without_order, F.array(arrival, departure)).otherwise(F.array(arrival))
     return on_path.select(F.inline(steps)).groupBy("from_state", "to_state").agg(F.count("*").alias("transitions"))
 
 

@@ -46,7 +46,7 @@ class AttributionRun:
     """Publishes credit and then the report under ``output_dir``.
 
     Each step replaces its table in one commit, so a run that stops leaves complete tables behind. The commits
-    carry ``run_id``: started again with the same id and dates, the run skips the steps that it had finished.
+    carry ``run_id``: started again with the same id, dates and model, the run skips the steps that it had finished.
     Without an id, every step is done afresh.
     """
 
@@ -63,7 +63,7 @@ class AttributionRun:
         self.dates = dates
         self.credit = Table(inputs.spark, output_dir, CREDIT).create_if_absent()
         self.report = Table(inputs.spark, output_dir, REPORT).create_if_absent()
-        self._label = run_id and f"{run_id} from {dates.start or 'the start'} to {dates.end or 'the end'}"
+        self._label = run_id and f"{run_id} over {dates.start or ''}..{dates.end or ''} with model {model.fingerprint}"
 
     def publish_credit(self) -> None:
         if not self.credit.was_written_by(self._label):
@@ -178,7 +178,9 @@ def rescore_stale_journeys(
     """
     inputs = Inputs(spark, data_dir)
     table = Table(spark, output_dir or scratch_path(spark), CREDIT)
-    _, model = concurrently(spark, partial(table.create_if_absent, inputs.credit), partial(load_model, inputs, rule_set))
+    _, model = concurrently(
+        spark, partial(table.create_if_absent, inputs.credit), partial(load_model, inputs, rule_set)
+    )
     stored = table.read()
 
     origins = materialize(_journey_origins(inputs, stored))

@@ -1,7 +1,6 @@
 """Checks that tell whether the inputs, the credit and the report can be trusted."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchledger.frames import union_all
 from touchledger.functions.calendar import SECONDS_PER_DAY, day_text, monday_of
 from touchledger.functions.numeric import is_set, sums
-from touchledger.operators.events import conversion_datetime, timed_conversions, timed_sessions
-from touchledger.operators.ordered import Fold, Span
+from touchledger.operators.events import conversion_datetime, first_visit, timed_conversions, timed_sessions
 from touchledger.operators.report import credit_details, credited_revenue, with_cost
-from touchledger.operators.timelines import first_session, is_session, user_timelines
+from touchledger.operators.skew import lookup
+from touchledger.scratch import materialize
 from touchledger.sources.inputs import Inputs
 
 
@@ -26,7 +27,9 @@ def new_vs_repeat_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = inputs.conversions.join(new, "conv_id", "left").fillna("repeat", ["customer_type"])
     credit = credit_details(inputs.credit, inputs.sessions.drop("user_id"), orders)
     return credit.groupBy("channel_name", "customer_type").agg(
-        F.count_distinct("conv_id").alias("conversions"), F.count_distinct("user_id").alias("customers"), *_credit_sums()
+        F.count_distinct("conv_id").alias("conversions"),
+        F.count_distinct("user_id").alias("customers"),
+        *_credit_sums(),
     )
 
 
@@ -36,30 +39,46 @@ def view_through_credit(spark: SparkSession, data_dir: str, *, recent_seconds: i
     sessions = timed_sessions(inputs.sessions).drop("user_id")
     credit = credit_details(inputs.credit, sessions, timed_conversions(inputs.conversions))
     is_recent = (F.col("conversion_second") - F.col("session_second")).between(1, recent_seconds)
-    interaction = F.when(~is_set("impression_interaction"), "click").when(is_recent, "recent_view").otherwise("other_view")
+    is_click = ~is_set("impression_interaction")
+    interaction = F.when(is_click, "click").when(is_recent, "recent_view").otherwise("other_view")
     return credit.groupBy("channel_name", interaction.alias("interaction")).agg(
-        F.count_distinct("session_id").alias("sessions"), F.count_distinct("conv_id").alias("conversions"), *_credit_sums()
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("conv_id").alias("conversions"),
+        *_credit_sums(),
     )
 
 
 def acquisition_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow users by first channel and first week, to see when their revenue pays back what they cost."""
+    """Follow users by first channel and first week, to see when their revenue pays back what they cost.
+
+    Sessions are first added up per user and week, so no user has more rows than the calendar has weeks.
+    """
     inputs = Inputs(spark, data_dir)
 
-    def with_week(rows: DataFrame, second: str) -> DataFrame:
-        return rows.withColumn("week", monday_of(F.floor(F.col(second) / SECONDS_PER_DAY).cast("int")))
-
-    sessions = with_week(with_cost(timed_sessions(inputs.sessions), inputs.costs), "session_second")
-    conversions = with_week(timed_conversions(inputs.conversions), "conversion_second")
-    timelines = user_timelines(sessions, conversions, "channel_name", "week", "cost", "revenue")
-    events = timelines.fold(first=first_session("channel_name", "week")).rows().where(F.isnotnull("first"))
-    weeks = events.groupBy(F.col("first.channel_name").alias("channel_name"), F.col("first.week").alias("first_week"), "week").agg(
-        F.count_if(is_session() & (F.col("event_id") == F.col("first.event_id"))).alias("arrivals"),
-        F.count_if(~is_session()).alias("orders"),
-        *sums("revenue", "cost"),
+    def week_of(second: str) -> Column:
+        return monday_of(F.floor(F.col(second) / SECONDS_PER_DAY).cast("int"))
+
+    user_weeks = materialize(
+        with_cost(timed_sessions(inputs.sessions), inputs.costs)
+        .groupBy("user_id", week_of("session_second").alias("week"))
+        .agg(first_visit().alias("first"), *sums("cost"))
+        .withColumn("first", F.min("first").over(Window.partitionBy("user_id")))
+        .select("user_id", "first.channel_name", F.col("first.session_second").alias("arrived"), "week", "cost")
+    )
+    is_first_week = F.col("week") == week_of("arrived")
+    users = user_weeks.where(is_first_week).drop("week", "cost")
+    orders = (
+        lookup(timed_conversions(inputs.conversions), users, "user_id", spread_by="conv_id")
+        .where(F.col("conversion_second") > F.col("arrived"))
+        .withColumn("week", week_of("conversion_second"))
+    )
+    cohort_weeks = (
+        union_all([user_weeks.withColumn("arrives", is_first_week), orders])
+        .groupBy("channel_name", week_of("arrived").alias("first_week"), "week")
+        .agg(F.count_if("arrives").alias("arrivals"), F.count("conv_id").alias("orders"), *sums("revenue", "cost"))
     )
     so_far = Window.partitionBy("channel_name", "first_week").orderBy("week")
-    return weeks.select(
+    return cohort_weeks.select(
         "channel_name",
         day_text(F.col("first_week")).alias("cohort_week"),
         ((F.col("week") - F.col("first_week")) / 7).cast("int").alias("week_number"),
@@ -76,19 +95,21 @@ def engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     Each step must come no earlier than the one before, but may happen on any channel.
     """
     inputs = Inputs(spark, data_dir)
+    sessions = timed_sessions(inputs.sessions)
+
+    def earliest(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("user_id").agg(F.min("session_second").alias(name))
+
+    held = earliest(sessions.where(is_set("holder_engagement")), "held_at")
+    closers = lookup(sessions.where(is_set("closer_engagement")), held, "user_id", spread_by="session_id")
+    closing = earliest(closers.where(F.col("session_second") >= F.col("held_at")), "closing_at")
     paid_orders = timed_conversions(inputs.conversions).where(F.col("revenue") > 0)
-    timelines = user_timelines(
-        timed_sessions(inputs.sessions), paid_orders, "channel_name", "holder_engagement", "closer_engagement"
-    )
-    moment = F.col("moment")
-    events = timelines.fold(held_at=Fold(F.min, F.when(is_set("holder_engagement"), moment))).rows()
-    users = events.groupBy("user_id").agg(
-        F.min(F.when(is_session(), F.struct("moment", "event_id", "channel_name")))["channel_name"].alias("channel_name"),
-        F.min("held_at").alias("held_at"),
-        F.min(F.when(is_set("closer_engagement") & (moment >= F.col("held_at")), moment)).alias("closing_at"),
-        F.max(F.when(~is_session(), moment)).alias("last_order_at"),
-    )
-    return users.where(F.isnotnull("channel_name")).groupBy("channel_name").agg(
+    last_orders = paid_orders.groupBy("user_id").agg(F.max("conversion_second").alias("last_order_at"))
+
+    users = sessions.groupBy("user_id").agg(first_visit()["channel_name"].alias("channel_name"))
+    for step in (held, closing, last_orders):
+        users = users.join(step, "user_id", "left")
+    return users.groupBy("channel_name").agg(
         F.count("*").alias("users"),
         F.count("held_at").alias("held"),
         F.count("closing_at").alias("closing"),

@@ -43,7 +43,8 @@ SELECT channel_name, cohort_week::VARCHAR AS cohort_week, week_number, cohort_us
 FROM weeks WINDOW so_far AS (PARTITION BY channel_name, cohort_week ORDER BY week_number)"""
 
 ENGAGEMENT_FUNNEL_SQL = f"""
-WITH held AS (SELECT user_id, min(session_second) AS held_at FROM {TIMED_SESSIONS} WHERE holder_engagement = 1 GROUP BY ALL),
+WITH held AS (
+    SELECT user_id, min(session_second) AS held_at FROM {TIMED_SESSIONS} WHERE holder_engagement = 1 GROUP BY ALL),
 closing AS (
     SELECT user_id, min(session_second) AS closing_at FROM {TIMED_SESSIONS} JOIN held USING (user_id)
     WHERE closer_engagement = 1 AND session_second >= held_at GROUP BY ALL),

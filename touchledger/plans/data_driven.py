@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.functions.calendar import day_number
-from touchledger.functions.numeric import or_zero, snap, sums
-from touchledger.models.incrementality import matched_effects, study_users
+from touchledger.functions.calendar import day_number, epoch_day
+from touchledger.functions.numeric import snap, sums
+from touchledger.models.incrementality import matched_effects, study_exposures
 from touchledger.models.markov import removal_effects
 from touchledger.models.media_mix import fit_media_mix
 from touchledger.models.mixes import distinct_mixes, journey_mixes
@@ -14,7 +14,7 @@ from touchledger.models.segments import segment_mixes
 from touchledger.models.shapley import shapley_values
 from touchledger.operators.events import on_real_days, timed_conversions, timed_sessions
 from touchledger.operators.phase_model import known_channels
-from touchledger.operators.report import daily_spend
+from touchledger.operators.report import daily_spend, with_cost
 from touchledger.operators.skew import lookup
 from touchledger.operators.transitions import count_transitions
 from touchledger.scratch import materialize, scratch_path
@@ -72,25 +72,18 @@ def media_mix_model(spark: SparkSession, data_dir: str, *, max_channels: int = 1
 
 
 def channel_incrementality(
-    spark: SparkSession, data_dir: str, *, start_date: str | None = None, follow_days: int = 7
+    spark: SparkSession, data_dir: str, *, start_date: str = "2023-09-01", days: int = 30
 ) -> DataFrame:
-    """Estimate the extra paid orders that each paid channel causes, with a 95% interval.
+    """Estimate the extra paying orders that each paid channel caused in a period, with a 95% interval.
 
-    Users who arrived through the channel are compared with similar users who arrived unpaid. The study runs from
-    ``start_date``, by default once a third of all sessions are history, until ``follow_days`` before the data ends.
+    Users who saw the channel are compared with similar users who did not. A channel is paid if it had spend in
+    the period, and that ``cost`` is given beside the estimate.
     """
-    first_day = None if start_date is None else day_number(start_date)
+    first_day = day_number(start_date)
     inputs = Inputs(spark, data_dir)
-    spend = materialize(on_real_days(daily_spend(inputs.sessions, inputs.costs)))
-    [(one_third, last_day)] = spend.agg(
-        or_zero(F.percentile("day", 1 / 3, F.col("sessions"))).cast("int"), or_zero(F.max("day"))
-    ).collect()
-    paid_channels = spend.groupBy("channel_name").agg(*sums("cost")).where(snap("cost") > 0)
-    users = study_users(
-        timed_sessions(inputs.sessions),
-        timed_conversions(inputs.conversions).where(F.col("revenue") > 0),
-        one_third if first_day is None else first_day,
-        last_day - follow_days,
-        follow_days,
-    )
-    return matched_effects(users, paid_channels)
+    sessions = timed_sessions(inputs.sessions)
+    paying_orders = timed_conversions(inputs.conversions).where(F.col("revenue") > 0)
+    in_period = sessions.where(epoch_day("event_date").between(first_day, first_day + days - 1))
+    spend = with_cost(in_period, inputs.costs).groupBy("channel_name").agg(*sums("cost"))
+    effects = matched_effects(study_exposures(sessions, paying_orders, first_day, days))
+    return spend.where(snap("cost") > 0).join(effects, "channel_name")

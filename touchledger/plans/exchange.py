@@ -91,7 +91,10 @@ def classify_scoring_responses(spark: SparkSession, data_dir: str, *, output_dir
     """Give each reply its outcome, and set the failed ones aside with their bodies."""
     parsed = parse_replies(Inputs(spark, data_dir).replies)
     accepted = F.col("outcome") == "ok"
-    slim = {"entries": F.when(accepted, F.size("entries")).otherwise(0).cast("long"), "body": F.when(~accepted, F.col("body"))}
+    slim = {
+        "entries": F.when(accepted, F.size("entries")).otherwise(0).cast("long"),
+        "body": F.when(~accepted, F.col("body")),
+    }
     classified = materialize(parsed.withColumns(slim).distinct())
     failed = classified.where(~accepted).select(*FAILED_REPLIES.columns)
     Table(spark, output_dir or scratch_path(spark), FAILED_REPLIES).replace(failed)

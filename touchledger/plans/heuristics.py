@@ -14,11 +14,11 @@ from touchledger.operators.ordered import Fold, Span
 from touchledger.operators.report import credited_revenue, with_cost
 from touchledger.operators.scorers import ENDS_SHARE, MIDDLE_SHARE, Scorer, apply_scorer, position_based
 from touchledger.operators.timelines import (
+    channel_probes,
     channel_touches,
     conversion_rows,
     earliest_after,
     is_session,
-    journey_channels,
     latest_before,
     session_rows,
     sessions_so_far,
@@ -147,7 +147,9 @@ def attribution_model_comparison(spark: SparkSession, data_dir: str) -> DataFram
         for model in models
     ]
     stacked = channels.select("channel_name", "cost", F.inline(F.array(per_model)))
-    return stacked.select("model", "channel_name", "orders", "revenue", "cost", ratio_or_null("revenue", "cost").alias("roas"))
+    return stacked.select(
+        "model", "channel_name", "orders", "revenue", "cost", ratio_or_null("revenue", "cost").alias("roas")
+    )
 
 
 def lookback_window_sensitivity(
@@ -161,15 +163,19 @@ def lookback_window_sensitivity(
     inputs = Inputs(spark, data_dir)
     sessions, conversions = timed_sessions(inputs.sessions), timed_conversions(inputs.conversions)
     windows = sorted(set(lookback_days))
-    probes = journey_channels(sessions, conversions).withColumn("days_back", F.explode(F.lit([0, *windows])))
+    probes = channel_probes(sessions, conversions).withColumn("days_back", F.explode(F.lit([0, *windows])))
     moved = probes.withColumn("conv_date", day_text(epoch_day("conv_date") - F.col("days_back")))
     counted = channel_touches(sessions, conversions, moved, "days_back", "revenue")
 
     def before(days: int) -> Column:
         return F.max(F.when(F.col("days_back") == days, F.col("touches")))
 
-    inside = [F.struct(F.lit(days).alias("lookback_days"), (before(0) - before(days)).alias("touches")) for days in windows]
-    per_channel = counted.repartition("conv_id").groupBy("conv_id", "channel_name", "revenue").agg(F.array(inside).alias("inside"))
+    inside = [
+        F.struct(F.lit(days).alias("lookback_days"), (before(0) - before(days)).alias("touches")) for days in windows
+    ]
+    # One shuffle by order serves both the grouping and the window below.
+    by_order = counted.repartition("conv_id")
+    per_channel = by_order.groupBy("conv_id", "channel_name", "revenue").agg(F.array(inside).alias("inside"))
     touched = per_channel.select("*", F.inline("inside")).drop("inside").where(F.col("touches") > 0)
     share = F.col("touches") / F.sum("touches").over(Window.partitionBy("conv_id", "lookback_days"))
     return touched.withColumn("ihc", share).groupBy("lookback_days", "channel_name").agg(

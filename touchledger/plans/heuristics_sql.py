@@ -15,10 +15,12 @@ FROM (SELECT *, conversion_second - session_second AS seconds_before,
 
 LAST_NON_DIRECT_ATTRIBUTION_SQL = f"""
 WITH chosen AS (
-    SELECT conv_id, session_id, channel_name, channel_name <> 'Direct Traffic' AND impression_interaction <> 1 AS is_click
+    SELECT conv_id, session_id, channel_name,
+           channel_name <> 'Direct Traffic' AND impression_interaction <> 1 AS is_click
     FROM {journeys()} QUALIFY row_number() OVER (PARTITION BY conv_id ORDER BY is_click DESC, p DESC) = 1)
 SELECT conv_id, session_id, channel_name,
-       CASE is_click WHEN TRUE THEN 'non_direct_click' WHEN FALSE THEN 'fallback' ELSE 'no_journey' END AS basis, revenue
+       CASE is_click WHEN TRUE THEN 'non_direct_click' WHEN FALSE THEN 'fallback' ELSE 'no_journey' END AS basis,
+       revenue
 FROM conversions LEFT JOIN chosen USING (conv_id)"""
 
 JOURNEYS_SINCE_LAST_ORDER_SQL = f"""
@@ -33,14 +35,16 @@ WITH credit AS (
            unnest([(p = 1)::DOUBLE, (p = n)::DOUBLE, 1 / n, {_POSITION_CREDIT}]) AS ihc
     FROM {journeys()}),
 channels AS (
-    SELECT channel_name, coalesce(sum(cost), 0) AS cost, unnest(['first_touch', 'last_touch', 'linear', 'position']) AS model
+    SELECT channel_name, coalesce(sum(cost), 0) AS cost,
+           unnest(['first_touch', 'last_touch', 'linear', 'position']) AS model
     FROM session_sources LEFT JOIN session_costs USING (session_id) GROUP BY channel_name)
 SELECT *, CASE WHEN {snap("cost")} <> 0 THEN revenue / cost END AS roas
 FROM (SELECT model, channel_name, coalesce(sum(ihc), 0) AS orders, coalesce(sum(ihc * revenue), 0) AS revenue, cost
       FROM channels LEFT JOIN credit USING (model, channel_name) GROUP BY ALL)"""
 
 LOOKBACK_WINDOW_SENSITIVITY_SQL = f"""
-SELECT lookback_days, channel_name, count(DISTINCT conv_id) AS journeys, sum(ihc) AS orders, sum(ihc * revenue) AS revenue
+SELECT lookback_days, channel_name, count(DISTINCT conv_id) AS journeys, sum(ihc) AS orders,
+       sum(ihc * revenue) AS revenue
 FROM (SELECT *, 1 / count(*) OVER (PARTITION BY lookback_days, conv_id) AS ihc
       FROM (SELECT *, unnest([1, 7, 30, 90]) AS lookback_days FROM {journeys(IS_TIMED)})
       WHERE conversion_second - session_second <= lookback_days * 86400)

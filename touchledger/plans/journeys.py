@@ -145,7 +145,9 @@ def channel_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     journeys = journey_channels(inputs.sessions, inputs.conversions).groupBy("conv_id").agg(
         F.sort_array(F.collect_list("channel_name")).alias("channels"), F.max("revenue").alias("revenue")
     )
-    sets = materialize(journeys.groupBy("channels").agg(F.count("*").alias("journeys"), F.sum("revenue").alias("revenue")))
+    sets = materialize(
+        journeys.groupBy("channels").agg(F.count("*").alias("journeys"), F.sum("revenue").alias("revenue"))
+    )
     members = sets.select("*", F.posexplode("channels").alias("index", "channel_a"))
     partners = F.slice("channels", F.col("index") + 2, F.size("channels"))
     pairs = members.withColumn("channel_b", F.explode(partners)).groupBy("channel_a", "channel_b").agg(
@@ -159,4 +161,6 @@ def channel_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     all_journeys = sets.agg(F.sum("journeys")).scalar()
     lift = F.col("journeys_both") / F.col("journeys_a") * all_journeys / F.col("journeys_b")
     counted = pairs.join(singles("a"), "channel_a").join(singles("b"), "channel_b")
-    return counted.select("channel_a", "channel_b", "journeys_both", "journeys_a", "journeys_b", "revenue", lift.alias("lift"))
+    return counted.select(
+        "channel_a", "channel_b", "journeys_both", "journeys_a", "journeys_b", "revenue", lift.alias("lift")
+    )

@@ -35,7 +35,8 @@ WITH paths AS (
     USING (user_id)
     WHERE first_order IS NULL OR session_datetime < first_order
     GROUP BY user_id, first_order)
-SELECT from_state, to_state, count(*) AS transitions, count(*) / sum(count(*)) OVER (PARTITION BY from_state) AS probability
+SELECT from_state, to_state, count(*) AS transitions,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_state) AS probability
 FROM (SELECT unnest(states[:-2]) AS from_state, unnest(states[2:]) AS to_state FROM paths)
 GROUP BY from_state, to_state"""
 

@@ -23,7 +23,9 @@ PROPENSITY = OddsModel(
     "conversion_propensity_model", {**_KIND_LAYERS, "history": ["visit_band", "order_band"]}, prior_trials=100
 )
 REPURCHASE = OddsModel(
-    "customer_value_model", {"recency": ["idle_band"], "visits": ["visit_band"], "orders": ["order_band"]}, prior_trials=20
+    "customer_value_model",
+    {"recency": ["still_looking", "idle_band"], "visits": ["visit_band"], "orders": ["order_band"]},
+    prior_trials=20,
 )
 
 

@@ -136,7 +136,9 @@ def rolling_channel_kpis(spark: SparkSession, data_dir: str, *, days: int = 7) -
     active = on_real_days(Ledger.of(Inputs(spark, data_dir)).per_channel_day())
     by_day = Window.partitionBy("channel_name").orderBy("day")
     last_quiet_day = F.coalesce(F.lead("day").over(by_day) - 1, "day")
-    stretches = active.select("channel_name", F.col("day").alias("active_day"), last_quiet_day.alias("until"), *_MEASURES)
+    stretches = active.select(
+        "channel_name", F.col("day").alias("active_day"), last_quiet_day.alias("until"), *_MEASURES
+    )
     calendar = stretches.withColumn("day", F.explode(F.sequence("active_day", "until")))
 
     def rolling(name: str) -> Column:

@@ -20,9 +20,9 @@ CHANNEL_REPORT_SQL = with_kpis(report())
 
 CHANNEL_REPORT_EXPORT_SQL = CHANNEL_REPORT_SQL
 
-CHANNEL_REPORT_COST_ONCE_SQL = with_kpis(
-    f"SELECT channel_name, date, cost, {cents('ihc')} AS ihc, {cents('ihc_revenue')} AS ihc_revenue FROM {channel_days()}"
-)
+CHANNEL_REPORT_COST_ONCE_SQL = with_kpis(f"""
+SELECT channel_name, date, cost, {cents("ihc")} AS ihc, {cents("ihc_revenue")} AS ihc_revenue
+FROM {channel_days()}""")
 
 DROPPED_CHANNEL_DAYS_SQL = f"""
 SELECT channel_name, date,
@@ -38,7 +38,8 @@ FROM session_sources LEFT JOIN session_costs USING (session_id) LEFT JOIN {STORE
 DAILY_CHANNEL_METRICS_SQL = f"""
 SELECT channel_name, date, sessions AS visits, conversions, ihc, ihc_revenue, journey_cost AS cost
 FROM {channel_days()}
-JOIN (SELECT channel_name, date, count(DISTINCT conversion_id) AS conversions FROM ({ATTRIBUTED_SESSIONS_SQL}) GROUP BY ALL)
+JOIN (SELECT channel_name, date, count(DISTINCT conversion_id) AS conversions
+      FROM ({ATTRIBUTED_SESSIONS_SQL}) GROUP BY ALL)
 USING (channel_name, date)"""
 
 CHANNEL_REPORT_CHANGES_SQL = f"""
@@ -47,7 +48,8 @@ SELECT channel_name, date,
        o.cost AS old_cost, n.cost AS new_cost, o.ihc AS old_ihc, n.ihc AS new_ihc,
        o.ihc_revenue AS old_ihc_revenue, n.ihc_revenue AS new_ihc_revenue
 FROM ({report()}) o FULL JOIN ({report(MERGED_CREDIT)}) n USING (channel_name, date)
-WHERE change <> 'updated' OR greatest(abs(o.cost - n.cost), abs(o.ihc - n.ihc), abs(o.ihc_revenue - n.ihc_revenue)) > 1e-6"""
+WHERE change <> 'updated'
+   OR greatest(abs(o.cost - n.cost), abs(o.ihc - n.ihc), abs(o.ihc_revenue - n.ihc_revenue)) > 1e-6"""
 
 CHANNEL_PERIOD_ROLLUP_SQL = f"""
 WITH periods AS (

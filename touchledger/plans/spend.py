@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.calendar import day_number, day_text
-from touchledger.functions.numeric import or_zero, ratio_or_null, snap, sum_or_zero, sums
+from touchledger.functions.numeric import array_sum, or_zero, ratio_or_null, snap, sum_or_zero, sums
 from touchledger.models.budget import best_budgets
 from touchledger.operators.events import conversion_datetime, on_real_days, session_datetime
 from touchledger.operators.report import CHANNEL_DAY, Ledger, daily_spend, with_cost
@@ -75,11 +75,8 @@ def channel_spend_forecast(spark: SparkSession, data_dir: str, *, first_date: st
     def cost_at(days_ahead: Column) -> Column:
         return or_zero(F.try_element_at("costs", days_ahead))
 
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
     def recent_mean(history: str) -> Column:
-        return total(F.slice(history, -_BASELINE_DAYS, _BASELINE_DAYS)) / _BASELINE_DAYS
+        return array_sum(F.slice(history, -_BASELINE_DAYS, _BASELINE_DAYS)) / _BASELINE_DAYS
 
     series = (
         channels.where(F.col("since") < first_day)
@@ -88,8 +85,8 @@ def channel_spend_forecast(spark: SparkSession, data_dir: str, *, first_date: st
         .withColumn("calm", F.transform("history", lambda cost: F.greatest(F.least(cost, "ceiling"), F.lit(0.0))))
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(_FORECAST_DAYS - 1))))
     )
-    same_weekday = total(F.filter("calm", lambda _, index: index % 7 == F.col("ahead") % 7))
-    weeks_worth = F.try_divide(same_weekday, total(F.col("calm")) / history_days)
+    same_weekday = array_sum(F.filter("calm", lambda _, index: index % 7 == F.col("ahead") % 7))
+    weeks_worth = F.try_divide(same_weekday, array_sum("calm") / history_days)
     weekday_factor = (weeks_worth + _SEASON_PRIOR_WEEKS) / (_SEASON_WEEKS + _SEASON_PRIOR_WEEKS)
     return series.select(
         "channel_name",

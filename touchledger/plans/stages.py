@@ -112,14 +112,17 @@ def training_order(
 ) -> DataFrame:
     """Show the records of a training export, numbered as they would stand in its files."""
     journeys = select_sampled_journeys(spark, data_dir, fraction=fraction, seed=seed)
-    numbered = OrderedGroups.single(journeys, TRAINING_FILE_ORDER).fold(record_number=Fold(F.sum, F.lit(1), Span.SO_FAR))
+    numbered = OrderedGroups.single(journeys, TRAINING_FILE_ORDER).fold(
+        record_number=Fold(F.sum, F.lit(1), Span.SO_FAR)
+    )
     return numbered.rows().select("record_number", *TRAINING.columns)
 
 
 def exclude_training_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the journey rows that are left to score once the training set is taken out."""
     inputs = Inputs(spark, data_dir)
-    return journey_pairs(inputs.sessions, outside_training(inputs.conversions, inputs.training)).select(journey_record())
+    pairs = journey_pairs(inputs.sessions, outside_training(inputs.conversions, inputs.training))
+    return pairs.select(journey_record())
 
 
 def assign_batches(spark: SparkSession, data_dir: str, *, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:

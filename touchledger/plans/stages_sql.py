@@ -34,7 +34,8 @@ CONVERSION_DATETIME_SQL = f"SELECT conv_id, user_id, conversion_datetime FROM {O
 CONVERSION_FLAG_SQL = "SELECT conv_id, revenue, CAST(revenue > 0 AS INTEGER) AS conversion FROM conversions"
 
 CALENDAR_DATE_SQL = f"""
-SELECT session_id, event_date, CASE WHEN {real_date("event_date")} THEN try_cast(event_date AS DATE) END AS calendar_date
+SELECT session_id, event_date,
+       CASE WHEN {real_date("event_date")} THEN try_cast(event_date AS DATE) END AS calendar_date
 FROM session_sources"""
 
 SESSION_DATE_WINDOW_SQL = f"""

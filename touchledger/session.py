@@ -9,11 +9,15 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS_SETTING = "spark.touchledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
+HOT_KEY_SHARE_SETTING = "spark.touchledger.hotKeyShare"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterations and micro-batches repeat their plans; these let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -25,10 +29,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which one key's work is spread over several tasks."""
+    """The number of rows up to which one key's work is never spread over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def hot_key_share(spark: SparkSession) -> float:
+    """The share of all work up to which one key's is never spread: by default, what any task has to do anyway."""
+    return float(spark.conf.get(HOT_KEY_SHARE_SETTING, str(1 / parallelism(spark))))
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a wide stage should have on this cluster."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -37,7 +37,9 @@ def write_json_arrays(rows: DataFrame, path: str, order: Sequence[str], fields:
     if stored.isEmpty():
         text = literal_frame(rows.sparkSession, [("[]",)], "line STRING")
     else:
-        records = stored.orderBy(*order).select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("line"))
+        records = stored.orderBy(*order).select(
+            F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("line")
+        )
         text = records.mapInArrow(punctuate, "line STRING")
     text.write.option("maxRecordsPerFile", 0).text(path)
 

@@ -70,7 +70,9 @@ def stream_channel_traffic(
     sessions = timed_sessions(job.feed(SESSION_FEED)).dropna(subset=["session_id", "channel_name"])
     hour_start = F.concat("event_date", F.lit(" "), F.substring("event_time", 1, 2), F.lit(":00:00"))
     measures = F.array(F.lit("sessions"), *(F.when(is_set(flag), name) for name, flag in _TRAFFIC_FLAGS.items()))
-    sightings = sessions.select("channel_name", hour_start.alias("hour_start"), "session_id", F.explode(measures).alias("measure"))
+    sightings = sessions.select(
+        "channel_name", hour_start.alias("hour_start"), "session_id", F.explode(measures).alias("measure")
+    )
     counts = sightings.dropna().dropDuplicates().groupBy(*HOURLY_TRAFFIC.key).agg(
         *(F.count_if(F.col("measure") == name).alias(name) for name in ("sessions", *_TRAFFIC_FLAGS))
     )
@@ -101,7 +103,9 @@ def stream_user_touch_state(
     touch = F.struct(session_datetime().alias("seen"), "session_id", F.col("channel_name").alias("channel"))
     closer = is_set("closer_engagement").cast("int")
     job.run(usable.select("user_id", "session_id", "feed_id", touch.alias("touch"), closer.alias("closer")), merge)
-    ends = [F.col(f"{end}.{field}").alias(f"{end}_{field}") for end in ("first", "last") for field in ("seen", "channel")]
+    ends = [
+        F.col(f"{end}.{field}").alias(f"{end}_{field}") for end in ("first", "last") for field in ("seen", "channel")
+    ]
     return users.read().select("user_id", "sessions", "closer_sessions", *ends)
 
 
@@ -112,9 +116,8 @@ def _users_after(users: DataFrame, sessions: DataFrame, changes: DataFrame) -> D
     the last one is corrected, since the row does not say which comes next.
     """
 
-    def summary(count: Column, closers: Column) -> list[Column]:
-        touch = F.col("touch")
-        return [F.col("user_id"), count.alias("sessions"), closers.alias("closer_sessions"), touch.alias("first"), touch.alias("last")]
+    def summary(rows: DataFrame, count: Column, closers: Column, touch: Column) -> DataFrame:
+        return rows.select("user_id", count, closers, touch, touch).toDF(*USER_TOUCHES.columns)
 
     corrected = changes.groupBy("user_id").agg(F.min("old.touch").alias("earliest"), F.max("old.touch").alias("latest"))
     known = users.join(corrected, "user_id")
@@ -124,8 +127,8 @@ def _users_after(users: DataFrame, sessions: DataFrame, changes: DataFrame) -> D
     )
     parts = [
         known.where(~loses_an_end).select(*USER_TOUCHES.columns),
-        recounted.withColumn("touch", F.when(F.isnull("changes"), F.col("touch"))).select(summary(F.lit(1), F.col("closer"))),
-        changes.select(summary(F.isnull("old").cast("int"), F.col("closer") - or_zero("old.closer"))),
+        summary(recounted, F.lit(1), F.col("closer"), F.when(F.isnull("changes"), F.col("touch"))),
+        summary(changes, F.isnull("old").cast("int"), F.col("closer") - or_zero("old.closer"), F.col("touch")),
     ]
     return union_all(parts).groupBy("user_id").agg(
         *sums("sessions", "closer_sessions"), F.min("first").alias("first"), F.max("last").alias("last")
@@ -154,7 +157,9 @@ def stream_visit_bursts(
         stored = bursts.read().join(touches.select("user_id").distinct(), "user_id", "left_semi")
         bursts.patch(merge_bursts(points.unionByName(stored)), label)
 
-    usable = timed_sessions(job.feed(SESSION_FEED)).select("user_id", "session_id", session_datetime(), "session_second")
+    usable = timed_sessions(job.feed(SESSION_FEED)).select(
+        "user_id", "session_id", session_datetime(), "session_second"
+    )
     job.run(usable.dropna().dropDuplicates(["user_id", "session_id", "session_second"]), merge)
     return bursts.read().drop("start_second", "end_second")
 
