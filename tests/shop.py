@@ -182,6 +182,8 @@ def awkward_shop(seed: int) -> Shop:
     sessions = [make.session(f"s{number}") for number in range(420)]
     orders = [make.order(make.mostly(f"c{number}", [f"{number:05}"], 0.2)) for number in range(90)]
     orders.append(("c-stranger", "stranger", "2023-08-30", "12:00:00", 5.0))
+    orders.append(("c-shouted", " U7", "2023-08-30", "12:00:00", 5.0))
+    sessions += [(f"twin{number}", *row[1:]) for number, row in enumerate(sessions[:4] + sessions[:1] * 16)]
 
     credit = [("c-unknown", "s1", 0.5), ("c-unknown", "s-unknown", 0.5), (orders[0][0], "s-unknown", 0.1)]
     credit.append(("c-stranger", "s2", 1.0))

@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
 from tests.shop import ODD_LABELS
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, session_settings
 from touchledger.frames import literal_frame
 from touchledger.plans.ingest import SOURCE_TABLES, load_extracts
 from touchledger.plans.training import inspect_training_files
@@ -38,7 +38,7 @@ def test_every_value_survives_each_file_format(spark, values):
     rows = [(text, number, amount, text) for number, (text, amount) in enumerate(values)]
     notes, folder = literal_frame(spark, rows, NOTES.ddl), scratch_path(spark)
     write_csv(notes, f"{folder}/csv")
-    write_json_arrays(notes, f"{folder}/json", ["number"], notes.columns)
+    write_json_arrays(notes, f"{folder}/json", notes.columns)
     single = write_single_csv(notes, folder, "notes.csv", ["number"])
     for back in (
         read_csv(spark, f"{folder}/csv", NOTES),
@@ -73,7 +73,7 @@ def test_extracts_load_unchanged(spark, awkward_dir, tmp_path, output_dir):
     for spec in SOURCE_TABLES:
         write_csv(original.read(spec), f"{tmp_path}/{spec.name}.csv")
     counts = load_extracts(spark, str(tmp_path), output_dir=output_dir)
-    assert_rows(counts, [("session_sources", 420), ("conversions", 91), ("session_costs", 330)])
+    assert_rows(counts, [("session_sources", 440), ("conversions", 92), ("session_costs", 330)])
     for spec in SOURCE_TABLES:
         assert_rows(Inputs(spark, output_dir).read(spec), original.read(spec))
 
@@ -110,8 +110,17 @@ def test_training_records_are_counted_and_checked(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("count", [1, 8, 9])
+def test_long_arrays_go_on_in_further_files(spark, output_dir, count):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        write_json_arrays(spark.range(count, 0, -1), output_dir, ["id"], ["id"], records_per_file=4)
+    arrays = [json.loads(file.read_text()) for file in sorted(Path(output_dir).glob("part-*"))]
+    assert max(map(len, arrays)) <= 4
+    assert [record["id"] for array in arrays for record in array] == list(range(1, count + 1))
+
+
 def test_no_rows_are_written_as_an_empty_array(spark, output_dir):
-    write_json_arrays(literal_frame(spark, [], TRAINING.ddl), output_dir, ["conversion_id"], list(TRAINING.columns))
+    write_json_arrays(literal_frame(spark, [], TRAINING.ddl), output_dir, list(TRAINING.columns), ["conversion_id"])
     assert [json.loads(file.read_text()) for file in Path(output_dir).glob("part-*")] == [[]]
     records = inspect_training_files(spark, output_dir)
     assert records.columns == [*TRAINING.columns, "copies", "is_complete"] and records.isEmpty()

@@ -11,13 +11,20 @@ from pyspark.errors import StreamingQueryException
 from tests.shop import FEED_START, Shop, awkward_shop, golden_shop, reply_body, write_parquet
 from tests.support import assert_matches_sql, assert_rows, stated_sql
 from touchledger.operators.replies import QUARANTINE
+from touchledger.plans.attribution import score_journeys
+from touchledger.plans.reports import channel_report
 from touchledger.sources.inputs import Inputs
 from touchledger.sources.schemas import CONVERSION_FEED, COST_FEED, REPLIES, SESSION_FEED
 from touchledger.sources.tables import Table
 from touchledger.sources.versions import VersionedFolder
 from touchledger.streaming.costs import stream_session_cost_match
 from touchledger.streaming.credit import stream_attribution_upsert, stream_channel_report, stream_conversion_journeys
-from touchledger.streaming.sessions import stream_channel_traffic, stream_user_touch_state, stream_visit_bursts
+from touchledger.streaming.sessions import (
+    HOURLY_TRAFFIC,
+    stream_channel_traffic,
+    stream_user_touch_state,
+    stream_visit_bursts,
+)
 
 FEEDS = (REPLIES, SESSION_FEED, CONVERSION_FEED, COST_FEED)
 STREAMS = [
@@ -78,7 +85,7 @@ def test_shuffled_deliveries_and_a_crash_after_every_commit_change_nothing(spark
             try:
                 inbox.catch_up()
                 break
-            except StreamingQueryException as error:
+            except (RuntimeError, StreamingQueryException) as error:
                 assert "the cluster is gone" in str(error)
     assert committed
 
@@ -97,6 +104,27 @@ def test_an_older_reply_that_arrives_late_loses(spark, tmp_path):
     assert_rows(Table(spark, inbox.output_dir, QUARANTINE).read(), [(3, 0, 1, "no_value", None)])
 
 
+def test_the_live_report_starts_over_when_a_batch_job_has_replaced_the_credit(spark, tmp_path):
+    folder = golden_shop().write(tmp_path / "output")
+    inbox = Inbox(spark, stream_channel_report, folder, tmp_path)
+    inbox.deliver(REPLIES, (1, 1, FEED_START, 200, reply_body(("c1", "s1", 0.2)))).catch_up()
+    score_journeys(spark, folder, output_dir=folder)
+    report = inbox.deliver(REPLIES, (2, 1, FEED_START, 200, reply_body(("c2", "s6", 0.3)))).catch_up()
+    assert_rows(report, channel_report(spark, folder))
+
+
+def test_a_replay_takes_several_batches_and_can_be_followed_by_an_inbox(spark, tmp_path):
+    history = [session_delivery(number, f"s{number}", "10:00:00") for number in range(6)]
+    data_dir = Shop().add(SESSION_FEED, *history).write(tmp_path)
+    inbox = Inbox(spark, stream_channel_traffic, data_dir, tmp_path)
+    stream_channel_traffic(spark, data_dir, output_dir=inbox.output_dir)
+    assert Table(spark, inbox.output_dir, HOURLY_TRAFFIC).was_written_by("channel_traffic batch 2")
+    assert any(Path(inbox.output_dir).rglob("*.changelog"))
+
+    traffic = inbox.deliver(SESSION_FEED, history[0], session_delivery(7, "s7", "10:59:59", closer=1)).catch_up()
+    assert_rows(traffic, [("Referral", "2023-09-01 10:00:00", 7, 0, 1, 0)])
+
+
 def test_a_late_touch_joins_two_bursts(spark, empty_dir, tmp_path):
     inbox = Inbox(spark, stream_visit_bursts, empty_dir, tmp_path)
     times = ["10:00:00", "11:00:00", "11:30:01"]

@@ -121,7 +121,9 @@ def test_maintenance_creates_purges_and_lists_tables(spark, tmp_path):
 
     folder = golden_shop().write(tmp_path)
     channel_report_refresh(spark, folder, output_dir=folder)
-    assert row_counts(ensure_tables(spark, folder)) == {CREDIT.name: (0, 0, 0), REPORT.name: (5, 1, 0)}
+    assert row_counts(ensure_tables(spark, folder)) == {REPORT.name: (5, 1, 0)}
+    assert Table(spark, folder, CREDIT).read().count() == 11
+    assert row_counts(ensure_tables(spark, f"{folder}/new")) == {CREDIT.name: (0, 0, 0), REPORT.name: (0, 0, 0)}
     assert row_counts(purge_table(spark, folder, table=REPORT.name))[REPORT.name] == (0, 0, 1)
     with pytest.raises(ValueError):
         purge_table(spark, folder, table="session_sources")

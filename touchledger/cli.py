@@ -72,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("touchledger").setLevel(logging.INFO)
     try:
         result = jobs()[name](build_session(), folder, **options)
-    except (ValueError, AnalysisException) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 1
 

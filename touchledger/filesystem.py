@@ -48,6 +48,8 @@ class Location:
 
     def publish_as(self, target: Location) -> None:
         """Give this finished file its public name in one step, taking over from an earlier edition."""
+        if not target.exists() and self._fs.rename(self._hadoop_path, target._hadoop_path):
+            return
         options = self._hadoop_class("Options$Rename")
         overwrite = self.spark.sparkContext._gateway.new_array(options, 1)
         overwrite[0] = options.OVERWRITE

@@ -23,3 +23,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which the optimizer would choose a join strategy. It runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer finds these rows small enough to broadcast in a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -70,12 +70,12 @@ def journey_record() -> list[Column]:
 
 
 def mark_journeys(conversions: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The conversions with ``has_journey``, which only takes each user's earliest session to decide."""
+    """The conversions with ``has_journey``, which only takes the time their user was ``first_seen``."""
     earliest = sessions.groupBy("user_id").agg(F.min(session_datetime()).alias("first_seen"))
     marked = lookup(conversions, earliest, "user_id", "left", spread_by="conv_id")
     has_journey = F.coalesce(F.col("first_seen") < conversion_datetime(), F.lit(False))
-    return marked.select(*conversions.columns, has_journey.alias("has_journey"))
+    return marked.select(*conversions.columns, "first_seen", has_journey.alias("has_journey"))
 
 
 def conversions_with_journey(conversions: DataFrame, sessions: DataFrame) -> DataFrame:
-    return mark_journeys(conversions, sessions).where("has_journey").drop("has_journey")
+    return mark_journeys(conversions, sessions).where("has_journey").select(conversions.columns)

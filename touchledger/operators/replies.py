@@ -32,9 +32,9 @@ _BYTES_WORTH_A_SPLIT = 32 * 2**20
 
 
 def _on_all_cores(replies: DataFrame) -> DataFrame:
-    """Bodies compress so well that a log too small to split can still take long to parse; deal it out first."""
+    """Bodies compress so well that a log or batch too small to split can take long to parse; deal it out first."""
     tasks = parallelism(replies.sparkSession)
-    if replies.isStreaming or estimated_bytes(replies) > tasks * _BYTES_WORTH_A_SPLIT:
+    if not replies.isStreaming and estimated_bytes(replies) > tasks * _BYTES_WORTH_A_SPLIT:
         return replies
     return replies.repartition(tasks)
 

@@ -50,6 +50,7 @@ class Ledger:
     """Sessions with their costs and their credit for orders.
 
     Credit and costs of unknown sessions are ignored. Credit for an unknown order counts, but earns no revenue.
+    Credit that carries its order's ``revenue`` is not joined with the orders again.
     """
 
     sessions: DataFrame
@@ -133,6 +134,8 @@ class Ledger:
         return union_all([channel_days, differences]).groupBy(CHANNEL_DAY).agg(*sums(*measures))
 
     def _credit_with_revenue(self) -> DataFrame:
+        if "revenue" in self.credit.columns:
+            return self.credit
         revenue = self.conversions.select("conv_id", "revenue")
         return lookup(self.credit, revenue, "conv_id", "left", spread_by="session_id")
 

@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.frames import estimated_bytes, literal_frame, union_all
+from touchledger.frames import estimated_bytes, literal_frame, union_all, will_be_broadcast
 from touchledger.session import hot_key_rows, hot_key_share, parallelism
 
 # Bounds the list that is collected and broadcast. A key that misses it holds under 1/10,000 of the work and is
@@ -159,5 +159,7 @@ def _every_piece(parts: str) -> Column:
 
 
 def lookup(many: DataFrame, one: DataFrame, key: str, how: str = "inner", *, spread_by: str) -> DataFrame:
-    """``HotKeys.lookup`` with the hot keys of ``many`` itself."""
+    """``HotKeys.lookup`` with the hot keys of ``many`` itself. A broadcast join shuffles nothing and needs none."""
+    if how != "right" and will_be_broadcast(one):
+        return many.join(one, key, how)
     return HotKeys.of(many, key).lookup(many, one, how, spread_by=spread_by)

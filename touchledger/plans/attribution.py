@@ -27,11 +27,14 @@ from touchledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# A run keeps each order's revenue beside its credit, which spares the report a shuffle by order.
+_SCORED_CREDIT = replace(CREDIT, columns={**CREDIT.columns, "revenue": "DOUBLE"})
+
 
 def model_credit(inputs: Inputs, model: PhaseModel, dates: DateRange = DateRange()) -> DataFrame:
-    """Credit for the journeys outside the training set. The dates limit both orders and their sessions."""
+    """Credit and ``revenue`` for the journeys outside the training set. The dates limit orders and sessions."""
     conversions = outside_training(conversions_within(inputs.conversions, dates), inputs.training)
-    return model.score(sessions_within(inputs.sessions, dates), conversions)
+    return model.score(sessions_within(inputs.sessions, dates), conversions, "revenue")
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,7 @@ class AttributionRun:
         self.inputs = inputs
         self.model = model
         self.dates = dates
-        self.credit = Table(inputs.spark, output_dir, CREDIT).create_if_absent()
+        self.credit = Table(inputs.spark, output_dir, _SCORED_CREDIT).create_if_absent()
         self.report = Table(inputs.spark, output_dir, REPORT).create_if_absent()
         self._label = run_id and f"{run_id} over {dates.start or ''}..{dates.end or ''} with model {model.fingerprint}"
 
@@ -77,6 +80,10 @@ class AttributionRun:
             ledger = replace(Ledger.of(self.inputs, self.credit.read()), sessions=sessions)
             self.report.replace(ledger.report(), self._label)
 
+    def is_finished(self) -> bool:
+        """Whether storage records that this very run has published both its tables."""
+        return self.credit.was_written_by(self._label) and self.report.was_written_by(self._label)
+
     def execute(self) -> RunSummary:
         self.publish_credit()
         self.publish_report()
@@ -165,7 +172,7 @@ def score_journeys(
     model = load_model(inputs, rule_set, conversion_type)
     table = Table(spark, output_dir or scratch_path(spark), CREDIT).create_if_absent()
     with scratch_scope(spark):
-        return table.replace(model_credit(inputs, model))
+        return table.replace(model_credit(inputs, model).drop("revenue"))
 
 
 def rescore_stale_journeys(
@@ -226,7 +233,10 @@ def attribution_backfill(
 
     def run_month(month: str) -> DataFrame:
         run = AttributionRun(inputs, model, f"{output_dir}/months/{month}", DateRange.month(month), run_id)
-        run.execute()
+        if run.is_finished():
+            log.info("%s was finished before", month)
+        else:
+            run.execute()
         return with_kpis(run.report.read()).withColumn("month", F.lit(month))
 
     reports = concurrently(spark, *(partial(run_month, month) for month in months), at_once=months_at_once)

@@ -11,8 +11,9 @@ from touchledger.functions.numeric import snap, sum_or_zero, sums
 from touchledger.operators.batching import DEFAULT_BATCH_SIZE
 from touchledger.operators.events import conversion_datetime, session_datetime
 from touchledger.operators.journeys import mark_journeys
+from touchledger.operators.ordered import Fold, OrderedGroups
 from touchledger.operators.phase_model import known_channels
-from touchledger.operators.report import CREDIT_BAND, credit_details, with_cost
+from touchledger.operators.report import CHANNEL_DAY, CREDIT_BAND, credit_details, with_cost
 from touchledger.operators.skew import lookup
 from touchledger.operators.timelines import journey_lengths
 from touchledger.operators.training import DEFAULT_FRACTION, mark_training, sample_size, training_ids
@@ -84,6 +85,44 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sessions that repeat another under a second id, and so draw credit and cost twice.
+
+    Of sessions that agree in all but their id, the one with the least id counts as the original.
+    """
+    inputs = Inputs(spark, data_dir)
+    content = F.struct(*inputs.sessions.drop("session_id").columns)
+    sessions = inputs.sessions.withColumn("fingerprint", F.md5(F.to_json(content)))
+    # Counting alone aggregates by hash; the few repeated groups are then ordered by themselves.
+    repeated = materialize(sessions.groupBy("fingerprint").count().where(F.col("count") > 1))
+    twins = materialize(lookup(sessions, repeated, "fingerprint", "left_semi", spread_by="session_id"))
+    grouped = OrderedGroups.of(twins, ["fingerprint"], ["session_id"]).fold(original_id=Fold(F.min, "session_id"))
+    copies = grouped.rows().where(F.col("session_id") != F.col("original_id"))
+    return with_cost(copies, inputs.costs).select("session_id", "original_id", "user_id", *CHANNEL_DAY, "cost")
+
+
+def unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders that no channel gets credit for because they have no journey, each with the likely reason.
+
+    The buyer's sessions all came later, or are stored under an id that differs in case or outer spaces (given as
+    ``probable_user_id``), or do not exist.
+    """
+    inputs = Inputs(spark, data_dir)
+    loose_id = F.lower(F.trim("user_id")).alias("loose_id")
+    orders = materialize(mark_journeys(inputs.conversions, inputs.sessions).where(~F.col("has_journey")))
+    spellings = inputs.sessions.select("user_id").distinct().groupBy(loose_id).agg(F.min("user_id").alias("spelling"))
+    matched = lookup(orders.select("*", loose_id), spellings, "loose_id", "left", spread_by="conv_id")
+    is_known = F.isnotnull("first_seen")
+    reason = F.when(is_known, "sessions_came_later").when(F.isnotnull("spelling"), "id_spelt_differently")
+    return matched.select(
+        "conv_id",
+        "user_id",
+        "revenue",
+        reason.otherwise("no_sessions").alias("reason"),
+        F.when(~is_known, F.col("spelling")).alias("probable_user_id"),
+    )
+
+
 def channel_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find labels that split the report or miss the model's rules, and the known channel each probably means."""
     inputs = Inputs(spark, data_dir)

@@ -47,6 +47,24 @@ ANTI JOIN {journeys()} USING (conv_id, session_id)
 UNION ALL SELECT DISTINCT 'training_without_conversion', conversion_id, NULL
 FROM training_data WHERE conversion_id IS NOT NULL AND conversion_id NOT IN (SELECT conv_id FROM conversions)"""
 
+DUPLICATE_SESSIONS_SQL = """
+SELECT session_id, min(session_id) OVER twins AS original_id, user_id, channel_name, event_date AS date,
+       coalesce(cost, 0) AS cost
+FROM session_sources LEFT JOIN session_costs USING (session_id)
+WINDOW twins AS (PARTITION BY user_id, event_date, event_time, channel_name, holder_engagement, closer_engagement,
+                              impression_interaction)
+QUALIFY session_id <> original_id"""
+
+UNMATCHED_ORDERS_SQL = f"""
+SELECT conv_id, user_id, revenue,
+       CASE WHEN is_known THEN 'sessions_came_later' WHEN spelling IS NULL THEN 'no_sessions'
+            ELSE 'id_spelt_differently' END AS reason,
+       CASE WHEN NOT is_known THEN spelling END AS probable_user_id
+FROM (SELECT *, user_id IN (SELECT user_id FROM session_sources) AS is_known,
+             (SELECT min(s.user_id) FROM session_sources s
+              WHERE lower(trim(s.user_id, ' ')) = lower(trim(c.user_id, ' '))) AS spelling
+      FROM conversions c ANTI JOIN {journeys()} USING (conv_id))"""
+
 RUN_COUNTS_SQL = f"""
 WITH totals AS (
     SELECT count(DISTINCT conv_id) AS journeys, count(*) AS journey_rows,

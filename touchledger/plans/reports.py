@@ -11,8 +11,17 @@ from touchledger.functions.calendar import day_text, monday_of
 from touchledger.functions.numeric import or_zero, sums
 from touchledger.operators.events import on_real_days
 from touchledger.operators.merge import side_by_side
+from touchledger.operators.ordered import Fold, OrderedGroups
 from touchledger.operators.replies import reply_items, winning_entries
-from touchledger.operators.report import CHANNEL_DAY, Ledger, exact_kpis, omission_reason, report_rows, with_kpis
+from touchledger.operators.report import (
+    CHANNEL_DAY,
+    Ledger,
+    credit_details,
+    exact_kpis,
+    omission_reason,
+    report_rows,
+    with_kpis,
+)
 from touchledger.operators.skew import lookup
 from touchledger.scratch import materialize, scratch_path, scratch_scope
 from touchledger.session import concurrently
@@ -58,6 +67,20 @@ def channel_report_cost_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_kpis(Ledger.of(Inputs(spark, data_dir)).report(band=None, cost_once=True))
 
 
+def channel_report_whole_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report every channel-day with the stored credit repaired, so that each credited order counts exactly once.
+
+    A journey that was scored in pieces holds several orders' worth of credit, and one that lost rows less than one.
+    Here the positive credit of known orders and sessions is rescaled to sum to 1 per order. Cost counts once.
+    """
+    inputs = Inputs(spark, data_dir)
+    known = credit_details(inputs.credit.where(F.col("ihc") > 0), inputs.sessions.drop("user_id"), inputs.conversions)
+    usable = materialize(known.select("conv_id", "session_id", "ihc", "revenue"))
+    totalled = OrderedGroups.of(usable, ["conv_id"], ["session_id"]).fold(total=Fold(F.sum, "ihc")).rows()
+    repaired = totalled.withColumn("ihc", F.col("ihc") / F.col("total"))
+    return with_kpis(Ledger.of(inputs, repaired).report(band=None, cost_once=True))
+
+
 def dropped_channel_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the channel-days that the report's credit band hides, with the reason and what goes missing."""
     judged = Ledger.of(Inputs(spark, data_dir)).per_channel_day().withColumn("reason", omission_reason())

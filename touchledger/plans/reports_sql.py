@@ -13,6 +13,7 @@ from touchledger.plans.common_sql import (
 )
 
 _EXACT_KPIS = f"{ratio_or_zero('cost', 'ihc')} AS cpo, {ratio_or_zero('ihc_revenue', 'cost')} AS roas"
+_COST_ONCE = f"channel_name, date, cost, {cents('ihc')} AS ihc, {cents('ihc_revenue')} AS ihc_revenue"
 
 CHANNEL_REPORT_REFRESH_SQL = report()
 
@@ -20,9 +21,14 @@ CHANNEL_REPORT_SQL = with_kpis(report())
 
 CHANNEL_REPORT_EXPORT_SQL = CHANNEL_REPORT_SQL
 
-CHANNEL_REPORT_COST_ONCE_SQL = with_kpis(f"""
-SELECT channel_name, date, cost, {cents("ihc")} AS ihc, {cents("ihc_revenue")} AS ihc_revenue
-FROM {channel_days()}""")
+CHANNEL_REPORT_COST_ONCE_SQL = with_kpis(f"SELECT {_COST_ONCE} FROM {channel_days()}")
+
+_REPAIRED_CREDIT = f"""(
+    SELECT conv_id, session_id, ihc / sum(ihc) OVER (PARTITION BY conv_id) AS ihc
+    FROM {STORED_CREDIT} SEMI JOIN session_sources USING (session_id) SEMI JOIN conversions USING (conv_id)
+    WHERE ihc > 0)"""
+
+CHANNEL_REPORT_WHOLE_ORDERS_SQL = with_kpis(f"SELECT {_COST_ONCE} FROM {channel_days(_REPAIRED_CREDIT)}")
 
 DROPPED_CHANNEL_DAYS_SQL = f"""
 SELECT channel_name, date,

@@ -9,6 +9,7 @@ from touchledger.operators.events import timed_conversions, timed_sessions
 from touchledger.operators.journeys import journey_pairs
 from touchledger.operators.ordered import OrderedGroups
 from touchledger.scratch import scratch_path
+from touchledger.session import parallelism
 from touchledger.sources.inputs import Inputs
 from touchledger.sources.schemas import TableSpec
 from touchledger.sources.tables import Table
@@ -31,12 +32,17 @@ def _user() -> Column:
     return F.xxhash64("user_id")
 
 
+def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary per task of the cluster rather than per file keeps the final merge from growing with the data."""
+    return Inputs(spark, data_dir).sessions.coalesce(parallelism(spark))
+
+
 def approx_channel_reach(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Estimate how many different users each channel reaches per day, per month and overall.
 
     One HyperLogLog sketch per channel and day is published, and all periods are answered from those alone.
     """
-    sessions = Inputs(spark, data_dir).sessions.where(is_real_date("event_date"))
+    sessions = _sessions(spark, data_dir).where(is_real_date("event_date"))
     days = sessions.groupBy("channel_name", F.col("event_date").alias("date")).agg(
         F.count("*").alias("sessions"), F.hll_sketch_agg(_user(), SKETCH_LOG_SIZE).alias("user_sketch")
     )
@@ -58,7 +64,7 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sessions are reduced to one Theta sketch per channel, and each row of the result intersects two of them.
     """
-    sessions = Inputs(spark, data_dir).sessions
+    sessions = _sessions(spark, data_dir)
     sketches = sessions.groupBy("channel_name").agg(F.theta_sketch_agg(_user(), SKETCH_LOG_SIZE).alias("sketch"))
     channels = OrderedGroups.single(sketches, ["channel_name"]).numbered("number", "channels").rows()
 
@@ -98,7 +104,7 @@ def approx_heavy_users(spark: SparkSession, data_dir: str, *, one_in: int = 1000
 
     A frequent-items summary names a bounded number of candidates, missing none, and only those are counted.
     """
-    users = Inputs(spark, data_dir).sessions.select("user_id")
+    users = _sessions(spark, data_dir).select("user_id")
     total = users.count()
     [(frequent,)] = users.freqItems(["user_id"], support=1 / (2 * one_in)).collect()
     candidates = F.broadcast(literal_frame(spark, [(user,) for user in frequent], "user_id STRING"))

@@ -5,11 +5,11 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchledger.functions.calendar import day_number, day_text
+from touchledger.functions.calendar import day_number, day_text, epoch_day, is_real_date
 from touchledger.functions.numeric import array_sum, or_zero, ratio_or_null, snap, sum_or_zero, sums
 from touchledger.models.budget import best_budgets
 from touchledger.operators.events import conversion_datetime, on_real_days, session_datetime
-from touchledger.operators.report import CHANNEL_DAY, Ledger, daily_spend, with_cost
+from touchledger.operators.report import CHANNEL_DAY, Ledger, credit_details, credited_revenue, daily_spend, with_cost
 from touchledger.operators.skew import HotKeys
 from touchledger.sources.inputs import Inputs
 
@@ -42,6 +42,24 @@ def unconverted_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_days.withColumn("unconverted_share", ratio_or_null("unconverted_cost", "cost"))
 
 
+def revenue_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days after a session each channel's credited revenue comes in.
+
+    The report books revenue on the session's day, so recent days look worse than they will. ``cumulative_share``
+    says how much of a day's final revenue is known after ``days_later`` days.
+    """
+    inputs = Inputs(spark, data_dir)
+    sessions = inputs.sessions.where(is_real_date("event_date")).drop("user_id")
+    credit = credit_details(inputs.credit, sessions, inputs.conversions.where(is_real_date("conv_date")))
+    days_later = epoch_day("conv_date") - epoch_day("event_date")
+    by_delay = credit.where(days_later >= 0).groupBy("channel_name", days_later.alias("days_later")).agg(
+        F.sum(credited_revenue()).alias("ihc_revenue")
+    )
+    channel = Window.partitionBy("channel_name")
+    so_far = F.sum("ihc_revenue").over(channel.orderBy("days_later"))
+    return by_delay.withColumn("cumulative_share", ratio_or_null(so_far, F.sum("ihc_revenue").over(channel)))
+
+
 def spend_anomalies(spark: SparkSession, data_dir: str, *, factor: float = 2.0) -> DataFrame:
     """Flag the days on which a channel's spend jumps or collapses against its median of the four weeks before."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,6 @@
 """What the spend analyses with an exact result return, in DuckDB SQL."""
 
-from touchledger.plans.common_sql import REAL_CHANNEL_DAYS, journeys, snap, valued_sessions
+from touchledger.plans.common_sql import REAL_CHANNEL_DAYS, STORED_CREDIT, journeys, real_date, snap, valued_sessions
 
 UNCONVERTED_SPEND_SQL = f"""
 SELECT *, CASE WHEN {snap("cost")} <> 0 THEN unconverted_cost / cost END AS unconverted_share
@@ -10,6 +10,17 @@ FROM (SELECT channel_name, event_date AS date, count(*) AS sessions, coalesce(su
       FROM (SELECT *, session_id NOT IN (SELECT session_id FROM {journeys()}) AS unconverted FROM session_sources)
       LEFT JOIN session_costs USING (session_id) GROUP BY ALL)"""
 
+REVENUE_MATURITY_SQL = f"""
+WITH delays AS (
+    SELECT channel_name, (try_cast(conv_date AS DATE) - try_cast(event_date AS DATE))::INTEGER AS days_later,
+           sum(ihc * revenue) AS ihc_revenue
+    FROM {STORED_CREDIT} JOIN conversions USING (conv_id) JOIN session_sources USING (session_id)
+    WHERE {real_date("event_date")} AND {real_date("conv_date")} AND conv_date >= event_date GROUP BY ALL)
+SELECT *, CASE WHEN {snap("sum(ihc_revenue) OVER channel")} <> 0
+               THEN sum(ihc_revenue) OVER (channel ORDER BY days_later) / sum(ihc_revenue) OVER channel
+          END AS cumulative_share
+FROM delays WINDOW channel AS (PARTITION BY channel_name)"""
+
 SPEND_ANOMALIES_SQL = f"""
 WITH days AS {REAL_CHANNEL_DAYS},
 judged AS (

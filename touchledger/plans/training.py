@@ -58,7 +58,7 @@ def training_set_export(
         draw = draw_journeys(inputs.sessions, inputs.conversions, fraction, seed)
         records = journey_pairs(inputs.sessions, draw.conversions).select(journey_record())
         with target.replacing() as path:
-            write_json_arrays(records, path, TRAINING_FILE_ORDER, list(TRAINING.columns))
+            write_json_arrays(records, path, list(TRAINING.columns), TRAINING_FILE_ORDER)
     log.info("drew %d of %d journeys into %s", draw.size, draw.population, path)
     return read_json_arrays(spark, path, TRAINING)
 

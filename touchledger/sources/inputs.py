@@ -25,10 +25,7 @@ class Inputs:
     data_dir: str
 
     def read(self, spec: TableSpec) -> DataFrame:
-        published = Table(self.spark, self.data_dir, spec)
-        if published.version:
-            return published.read()
-        return self.spark.read.schema(spec.ddl).parquet(f"{self.data_dir}/{spec.name}.parquet")
+        return Table(self.spark, self.data_dir, spec).read()
 
     @cached_property
     def sessions(self) -> DataFrame:

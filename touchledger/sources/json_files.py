@@ -11,8 +11,17 @@ from touchledger.frames import literal_frame
 from touchledger.scratch import materialize
 from touchledger.sources.schemas import TableSpec
 
+# Readers parse an array in one piece, so its length must not grow with the data.
+RECORDS_PER_FILE = 100_000
 
-def write_json_arrays(rows: DataFrame, path: str, order: Sequence[str], fields: Sequence[str]) -> None:
+
+def write_json_arrays(
+    rows: DataFrame,
+    path: str,
+    fields: Sequence[str],
+    order: Sequence[str] = (),
+    records_per_file: int = RECORDS_PER_FILE,
+) -> None:
     """Write a new folder of arrays with one record per line, in ``order`` within and across the files.
 
     Records stream through to their file, so an array is never held in memory. No rows give one empty array.
@@ -22,26 +31,27 @@ def write_json_arrays(rows: DataFrame, path: str, order: Sequence[str], fields:
         def lines(texts: pa.Array) -> pa.RecordBatch:
             return pa.record_batch([texts], names=["line"])
 
-        yield lines(pa.array(["["]))
-        at_start = True
+        closing, in_file = lines(pa.array(["]"])), 0
         for batch in batches:
             records = batch.column(0).cast(pa.string())
-            if at_start and len(records):
-                yield lines(records[:1])
-                records, at_start = records[1:], False
-            yield lines(pc.binary_join_element_wise(",", records, ""))
-        yield lines(pa.array(["]"]))
+            while len(records):
+                prefix, piece = (",", records[: records_per_file - in_file]) if in_file else ("[", records[:1])
+                yield lines(pc.binary_join_element_wise(prefix, piece, ""))
+                records, in_file = records[len(piece) :], (in_file + len(piece)) % records_per_file
+                if not in_file:
+                    yield closing
+        if in_file:
+            yield closing
 
     # A global sort reads its input twice: once to find the ranges and once to fill them.
-    stored = materialize(rows)
+    stored = materialize(rows) if order else rows
     if stored.isEmpty():
         text = literal_frame(rows.sparkSession, [("[]",)], "line STRING")
     else:
-        records = stored.orderBy(*order).select(
-            F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("line")
-        )
-        text = records.mapInArrow(punctuate, "line STRING")
-    text.write.option("maxRecordsPerFile", 0).text(path)
+        ordered = stored.orderBy(*order) if order else stored
+        record = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+        text = ordered.select(record.alias("line")).mapInArrow(punctuate, "line STRING")
+    text.write.option("maxRecordsPerFile", records_per_file + 1).text(path)
 
 
 def read_json_arrays(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

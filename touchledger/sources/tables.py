@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchledger.filesystem import Location
 from touchledger.frames import literal_frame, union_all
 from touchledger.sources.constraints import require_integrity
 from touchledger.sources.schemas import TableSpec
@@ -18,12 +19,17 @@ MAX_PATCHES = 16
 
 
 class Table(VersionedFolder):
-    """The table ``spec`` under the folder ``root``. It takes one writer at a time and any number of readers."""
+    """The table ``spec`` under the folder ``root``. It takes one writer at a time and any number of readers.
+
+    Until something is published, a plain ``<name>.parquet`` in the same folder serves as its first version.
+    """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         super().__init__(spark, f"{root}/{spec.name}")
         self.spec = spec
         self._patch_key = list(spec.replaced_by or spec.key)
+        if self.version is None and Location(spark, f"{self.path}.parquet").exists():
+            self.version = Version([f"../{spec.name}.parquet"])
 
     def create_if_absent(self, initial_rows: DataFrame | None = None) -> Self:
         """Create the table, empty or from ``initial_rows``. An existing table keeps the rows it has."""

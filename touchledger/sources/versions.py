@@ -53,11 +53,14 @@ class VersionedFolder:
         return f"{_DATA_PREFIX}{uuid4().hex}"
 
     def path_of(self, folder: str) -> str:
+        """Folders are named relative to this location, so that it can be moved as a whole."""
+        if folder.startswith("../"):
+            return f"{self.path.rpartition('/')[0]}/{folder.removeprefix('../')}"
         return f"{self.path}/{folder}"
 
     def current(self) -> Version:
         if self.version is None:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
+            raise FileNotFoundError(f"there is no data at {self.path}")
         return self.version
 
     def current_path(self) -> str:

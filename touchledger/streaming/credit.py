@@ -84,19 +84,20 @@ def stream_channel_report(
 ) -> DataFrame:
     """Keep the credit table and the channel report with CPO and ROAS current as replies stream in.
 
-    The report is built in full once. After that, each batch adds its differences to the unrounded totals of the
-    channel-days, from which the report is published again. Sessions, costs and orders must stand still meanwhile.
+    The report is built in full at the start, unless the tables are as the last batch left them. After that, each
+    batch adds its differences to the unrounded totals of the channel-days, from which the report is published
+    again. Sessions, costs and orders must stand still meanwhile.
     """
     job = StreamJob(spark, "channel_report", data_dir, output_dir, inbox_dir, every)
     credit, replies = concurrently(spark, partial(_live_credit, job), partial(job.feed, REPLIES))
-    initial_totals = Ledger.of(job.inputs, credit.read()).per_channel_day().select(*CHANNEL_DAY_TOTALS.columns)
-    totals = job.table(CHANNEL_DAY_TOTALS, initial_totals)
-    quarantine = job.table(QUARANTINE)
+    totals, report, quarantine = map(job.table, (CHANNEL_DAY_TOTALS, REPORT_WITH_KPIS, QUARANTINE))
 
     def current_report() -> DataFrame:
         return with_kpis(report_rows(totals.read()))
 
-    report = job.table(REPORT_WITH_KPIS, current_report())
+    if not all(table.was_written_by(credit.current().label) for table in (totals, report)):
+        totals.replace(Ledger.of(job.inputs, credit.read()).per_channel_day().select(*CHANNEL_DAY_TOTALS.columns))
+        report.replace(current_report())
 
     def merge(items: DataFrame, label: str) -> None:
         updates = materialize(_credit_updates(credit, items))

@@ -5,18 +5,27 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchledger.filesystem import Location
 from touchledger.scratch import materialize, scratch_path, scratch_scope
+from touchledger.session import parallelism
 from touchledger.sources.inputs import Inputs
 from touchledger.sources.schemas import TableSpec
 from touchledger.sources.tables import Table
 from touchledger.sources.versions import VersionedFolder
 
-REPLAY_BATCHES = 3
+MIN_REPLAY_BATCHES = 3
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A backlog is worked off in batches of about this much input per task.
+_BYTES_PER_TASK = 64 * 2**20
+# Without a watermark, state only grows. It is kept on disk, and each batch saves only its changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -51,12 +60,16 @@ class StreamJob:
 
     def feed(self, spec: TableSpec) -> DataFrame:
         """The deliveries of one feed as a stream with the declared schema."""
-        reader = self.spark.readStream.schema(spec.ddl)
+        reader, tasks = self.spark.readStream.schema(spec.ddl), parallelism(self.spark)
+        # By default, Spark skips files that are a week older than the newest it has seen.
+        reader = reader.option("maxFileAge", "36500d")
         if self._inbox_dir:
-            return reader.parquet(f"{self._inbox_dir}/{spec.name}")
+            # A pattern, unlike a folder, lets the same checkpoint go on from a replay, and may match nothing yet.
+            inbox = f"{self._inbox_dir}/{spec.name}/*.parquet"
+            return reader.option("maxBytesPerTrigger", tasks * _BYTES_PER_TASK).parquet(inbox)
         path = self._replay_files(spec)
         files = sum(name.endswith(".parquet") for name in Location(self.spark, path).names())
-        return reader.option("maxFilesPerTrigger", math.ceil(files / REPLAY_BATCHES)).parquet(path)
+        return reader.option("maxFilesPerTrigger", max(1, min(tasks, files // MIN_REPLAY_BATCHES))).parquet(path)
 
     def run(self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
         """Call ``handle`` with each batch of ``rows`` and a label that a replay of that batch has again.
@@ -70,7 +83,7 @@ class StreamJob:
                 handle(materialize(batch, self.spark), f"{self.name} batch {batch_id}")
 
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**self._trigger)
-        with _state_on_disk(self.spark):
+        with _state_defaults(self.spark):
             query = writer.option("checkpointLocation", f"{self._state_dir}/checkpoint").start()
         try:
             query.awaitTermination()
@@ -78,24 +91,35 @@ class StreamJob:
             query.stop()
 
     def _replay_files(self, spec: TableSpec) -> str:
-        """The stored feed cut into files by time of arrival. It is cut once, so a restart meets the same files."""
+        """The stored feed cut into files in its stored order. It is cut once, so a restart meets the same files."""
         replay = VersionedFolder(self.spark, f"{self._state_dir}/replay/{spec.name}")
         if replay.version is None:
             stored = self.inputs.read(spec)
-            files = REPLAY_BATCHES * max(1, stored.rdd.getNumPartitions())
+            rows_per_file = math.ceil(stored.count() / MIN_REPLAY_BATCHES)
             with replay.replacing() as path:
-                stored.repartitionByRange(files, "received_at", stored.columns[0]).write.parquet(path)
+                stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         return replay.current_path()
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Run it in update mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate reduces them before the shuffle, and
+    a row is new as long as the first batch that had it is also the last.
+    """
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    sightings = stamped.groupBy(rows.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return sightings.where("is_new").drop("is_new")
+
+
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Without a watermark, state only grows; keep it in RocksDB unless the session names another store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB_STATE_STORE)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts. Those that the user has set are left alone."""
+    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_DEFAULTS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

@@ -7,9 +7,10 @@ from touchledger.frames import union_all
 from touchledger.functions.numeric import is_set, or_zero, sums
 from touchledger.operators.events import session_datetime, timed_sessions
 from touchledger.operators.merge import latest_per_key, newer_rows
+from touchledger.operators.skew import lookup
 from touchledger.scratch import materialize
 from touchledger.sources.schemas import SESSION_FEED, TableSpec
-from touchledger.streaming.runner import StreamJob
+from touchledger.streaming.runner import StreamJob, first_sightings
 
 BURST_GAP_SECONDS = 1800
 
@@ -73,10 +74,14 @@ def stream_channel_traffic(
     sightings = sessions.select(
         "channel_name", hour_start.alias("hour_start"), "session_id", F.explode(measures).alias("measure")
     )
-    counts = sightings.dropna().dropDuplicates().groupBy(*HOURLY_TRAFFIC.key).agg(
-        *(F.count_if(F.col("measure") == name).alias(name) for name in ("sessions", *_TRAFFIC_FLAGS))
-    )
-    job.run(counts, traffic.patch, "update")
+
+    def add(news: DataFrame, label: str) -> None:
+        hour, counters = list(HOURLY_TRAFFIC.key), ("sessions", *_TRAFFIC_FLAGS)
+        added = news.groupBy(hour).agg(*(F.count_if(F.col("measure") == name).alias(name) for name in counters))
+        so_far = traffic.read().join(added, hour, "left_semi")
+        traffic.patch(so_far.unionByName(added).groupBy(hour).agg(*sums(*counters)), label)
+
+    job.run(first_sightings(sightings.dropna()), add, "update")
     return traffic.read()
 
 
@@ -120,9 +125,10 @@ def _users_after(users: DataFrame, sessions: DataFrame, changes: DataFrame) -> D
         return rows.select("user_id", count, closers, touch, touch).toDF(*USER_TOUCHES.columns)
 
     corrected = changes.groupBy("user_id").agg(F.min("old.touch").alias("earliest"), F.max("old.touch").alias("latest"))
-    known = users.join(corrected, "user_id")
+    known = materialize(users.join(corrected, "user_id"))
     loses_an_end = F.col("earliest").eqNullSafe(F.col("first")) | F.col("latest").eqNullSafe(F.col("last"))
-    recounted = sessions.join(known.where(loses_an_end), "user_id", "left_semi").join(
+    to_recount = known.where(loses_an_end).select("user_id")
+    recounted = lookup(sessions, to_recount, "user_id", "left_semi", spread_by="session_id").join(
         changes.select(*USER_SESSIONS.key, F.lit(True).alias("changes")), list(USER_SESSIONS.key), "left"
     )
     parts = [
@@ -160,7 +166,7 @@ def stream_visit_bursts(
     usable = timed_sessions(job.feed(SESSION_FEED)).select(
         "user_id", "session_id", session_datetime(), "session_second"
     )
-    job.run(usable.dropna().dropDuplicates(["user_id", "session_id", "session_second"]), merge)
+    job.run(first_sightings(usable.dropna()), merge, "update")
     return bursts.read().drop("start_second", "end_second")
 
 
