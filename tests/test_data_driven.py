@@ -11,9 +11,7 @@ import pytest
 
 from tests.shop import CHANNELS, Shop
 from tests.support import assert_rows, sql_rows
-from touchledger.models import mixes
-from touchledger.models.markov import removal_effects
-from touchledger.operators.transitions import count_transitions
+from touchledger.models import markov, mixes
 from touchledger.plans.common_sql import ORDERS, SESSIONS, journeys
 from touchledger.plans.data_driven import (
     SEGMENT_PROFILES,
@@ -25,7 +23,6 @@ from touchledger.plans.data_driven import (
     shapley_attribution,
 )
 from touchledger.plans.journeys_sql import CHANNEL_TRANSITIONS_SQL
-from touchledger.sources.inputs import Inputs
 from touchledger.sources.tables import Table
 
 
@@ -42,7 +39,7 @@ def channel_limit(request, monkeypatch):
     monkeypatch.setattr(mixes, "MAX_INLINED_CHANNELS", request.param)
 
 
-def test_removal_effects_equal_walking_each_reduced_chain(spark, awkward_dir):
+def test_removal_effects_equal_walking_each_reduced_chain(spark, awkward_dir, monkeypatch):
     steps = sql_rows(awkward_dir, CHANNEL_TRANSITIONS_SQL)
 
     def chance_to_convert(removed: str | None) -> float:
@@ -60,8 +57,9 @@ def test_removal_effects_equal_walking_each_reduced_chain(spark, awkward_dir):
     expected = [(channel, effect, orders * effect / sum(effects.values())) for channel, effect in effects.items()]
     assert_rows(markov_removal_attribution(spark, awkward_dir), expected)
 
-    inputs = Inputs(spark, awkward_dir)
-    assert_rows(removal_effects(count_transitions(inputs.sessions, inputs.conversions), max_dense_states=0), expected)
+    monkeypatch.setattr(markov, "MAX_DENSE_STATES", 0)
+    monkeypatch.setattr(markov, "TILE_SIZE", 7)
+    assert_rows(markov_removal_attribution(spark, awkward_dir), expected)
 
 
 def test_no_channel_has_an_effect_where_nobody_converts(spark, tmp_path):

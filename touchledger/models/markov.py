@@ -5,29 +5,38 @@ reaching the channel times that of converting from it, and all three follow from
 between states. One solve thus serves every channel.
 """
 
+from functools import partial
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.frames import literal_frame, union_all
-from touchledger.functions.numeric import or_zero, sum_or_zero
+from touchledger.functions.numeric import or_zero, sum_or_zero, sums
+from touchledger.models.tiles import Tiling
+from touchledger.operators.ordered import Fold, OrderedGroups, Span
 from touchledger.operators.transitions import CHANNEL_PREFIX, CONVERSION, START, with_probability
-from touchledger.scratch import materialize
+from touchledger.scratch import checkpoint, materialize
+from touchledger.session import concurrently
 
-# Up to this many states, the matrix is at most 8 MB and is inverted in memory.
-MAX_DENSE_STATES = 1_000
+# Up to this many states, the matrix is at most 32 MB and is inverted in memory.
+MAX_DENSE_STATES = 2_000
+TILE_SIZE = 1_024
 
+_START_NUMBER, _CONVERSION_NUMBER = 0, 1
 _NEGLIGIBLE = 1e-9
 _UNFINISHED_WALKS = 1e-13
 _VISITS_DDL = "state STRING, from_start DOUBLE, from_itself DOUBLE, converts DOUBLE"
 
 
-def removal_effects(transitions: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def removal_effects(transitions: DataFrame) -> DataFrame:
     """``channel_name``, its ``removal_effect`` and its part of the ``orders``, from ``count_transitions``."""
     steps = materialize(with_probability(transitions))
     converting = F.when(F.col("to_state") == CONVERSION, F.col("transitions"))
     [(states, orders)] = steps.agg(F.count_distinct("from_state"), sum_or_zero(converting)).collect()
-    visits = _visits_by_inversion(steps) if states <= max_dense_states else _visits_by_squaring(steps)
+    visits = _visits_by_inversion(steps) if states <= MAX_DENSE_STATES else _visits_by_squaring(steps)
 
     overall = visits.where(F.col("state") == START).agg(F.max("converts")).scalar()
     effect = F.try_divide(F.col("from_start") / F.col("from_itself") * F.col("converts"), overall)
@@ -41,41 +50,46 @@ def removal_effects(transitions: DataFrame, max_dense_states: int = MAX_DENSE_ST
 
 def _visits_by_inversion(steps: DataFrame) -> DataFrame:
     """Per state: the expected visits to it from the start and from itself, and its chance to convert."""
-    edges = steps.select("from_state", "to_state", "probability").collect()
-    states = sorted({START, CONVERSION, *(edge.to_state for edge in edges)})
-    index = {state: number for number, state in enumerate(states)}
-    matrix = np.zeros((len(states), len(states)))
-    for source, target, probability in edges:
-        matrix[index[source], index[target]] = probability
-    visits = np.linalg.inv(np.eye(len(states)) - matrix)
-    rows = zip(states, visits[index[START]], visits.diagonal(), visits[:, index[CONVERSION]])
+    edges = steps.toArrow()
+    states = sorted({START, CONVERSION, *edges["to_state"].unique().to_pylist()})
+    sources, targets = (pc.index_in(edges[end], pa.array(states)).to_numpy() for end in ("from_state", "to_state"))
+    matrix = np.eye(len(states))
+    matrix[sources, targets] -= edges["probability"].to_numpy()
+    visits = np.linalg.inv(matrix)
+    rows = zip(states, visits[states.index(START)], visits.diagonal(), visits[:, states.index(CONVERSION)])
     return literal_frame(steps.sparkSession, rows, _VISITS_DDL)
 
 
 def _visits_by_squaring(steps: DataFrame) -> DataFrame:
-    """The same for any number of states, by sparse matrix products that each double the length of the walks."""
-
-    def summed(entries: DataFrame) -> DataFrame:
-        return materialize(entries.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-
-    def followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
-        legs = first.toDF("source", "via", "there").join(second.toDF("via", "target", "onward"), "via")
-        return legs.select("source", "target", (F.col("there") * F.col("onward")).alias("weight"))
-
-    stride = steps.select("from_state", "to_state", "probability").toDF("source", "target", "weight")
-    visits = stride.select("source", F.col("source").alias("target"), F.lit(1.0).alias("weight")).distinct()
-    while stride.agg(sum_or_zero("weight")).first()[0] > _UNFINISHED_WALKS:
-        visits = summed(visits.union(followed_by(visits, stride)))
-        stride = summed(followed_by(stride, stride))
-
-    def entries(condition, state: str, name: str) -> DataFrame:
-        return visits.where(condition).select(F.col(state).alias("state"), F.col("weight").alias(name))
-
-    parts = union_all(
-        [
-            entries(F.col("source") == START, "target", "from_start"),
-            entries(F.col("source") == F.col("target"), "source", "from_itself"),
-            entries(F.col("target") == CONVERSION, "source", "converts"),
-        ]
-    )
-    return materialize(parts.groupBy("state").agg(*(sum_or_zero(name).alias(name) for name in parts.columns[1:])))
+    """The same on the cluster: adding up the powers of the matrix, each product doubling the longest walk."""
+    labels = OrderedGroups.single(steps.select(F.col("from_state").alias("state")).distinct(), ["state"])
+    counted = labels.fold(number=Fold(F.sum, F.lit(1), Span.SO_FAR)).rows()
+    number = F.when(F.col("state") == START, _START_NUMBER).otherwise(F.col("number") + 1)
+    conversion = literal_frame(steps.sparkSession, [(CONVERSION, _CONVERSION_NUMBER)], "state STRING, number BIGINT")
+    states = materialize(counted.select("state", number.alias("number")).union(conversion))
+
+    tiling, placed = Tiling(TILE_SIZE), steps
+    for end, axis in (("from_state", "row"), ("to_state", "column")):
+        placed = placed.join(states.toDF(end, axis), end)
+    stride = checkpoint(tiling.pack(placed.select("row", "column", F.col("probability").alias("value"))))
+    walks = stride
+    while stride.agg(sum_or_zero("total")).first()[0] > _UNFINISHED_WALKS:
+        walks, stride = concurrently(
+            steps.sparkSession,
+            partial(checkpoint, tiling.multiply(walks, stride, walks)),
+            partial(checkpoint, tiling.multiply(stride, stride)),
+        )
+
+    row, column = F.col("tile_row"), F.col("tile_column")
+    cells = tiling.unpack(walks.where((row == 0) | (column == 0) | (row == column)))
+
+    def visits(condition: Column, state: str, name: str) -> DataFrame:
+        return cells.where(condition).select(F.col(state).alias("number"), F.col("value").alias(name))
+
+    parts = [
+        visits(F.col("row") == _START_NUMBER, "column", "from_start"),
+        visits(F.col("row") == F.col("column"), "row", "returns"),
+        visits(F.col("column") == _CONVERSION_NUMBER, "row", "converts"),
+    ]
+    totals = union_all(parts).groupBy("number").agg(*sums("from_start", "returns", "converts"))
+    return materialize(states.join(totals, "number").withColumn("from_itself", 1 + F.col("returns")))

@@ -1,0 +1,64 @@
+"""Square matrices too large for one machine, as DataFrames of dense tiles. An absent tile is all zeros.
+
+A row holds ``tile_row``, ``tile_column`` and the tile's ``values``, row by row. Spark brings the tiles together and
+NumPy does the arithmetic within each.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from touchledger.frames import union_all
+
+_PLACE = ["tile_row", "tile_column"]
+_TILE_DDL = "tile_row BIGINT, tile_column BIGINT, values ARRAY<DOUBLE>, total DOUBLE"
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """Operations on matrices whose tiles have ``size`` rows and columns. Each tile also carries its ``total``."""
+
+    size: int
+
+    def pack(self, entries: DataFrame) -> DataFrame:
+        """Tiles from ``row``, ``column`` and ``value``, numbered from 0."""
+        size = self.size
+
+        def fill(place: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+            tile = np.zeros((size, size))
+            tile[cells["row"] % size, cells["column"] % size] = cells["value"]
+            return pd.DataFrame([(*place, tile.ravel(), tile.sum())])
+
+        placed = entries.withColumns({f"tile_{axis}": F.floor(F.col(axis) / size) for axis in ("row", "column")})
+        return placed.groupBy(_PLACE).applyInPandas(fill, _TILE_DDL)
+
+    def unpack(self, tiles: DataFrame) -> DataFrame:
+        """``row``, ``column`` and ``value`` of every cell of the tiles."""
+
+        def coordinate(axis: str, within_tile: Column) -> Column:
+            return (F.col(f"tile_{axis}") * self.size + within_tile).alias(axis)
+
+        cell = F.col("cell")
+        cells = tiles.select(*_PLACE, F.posexplode("values").alias("cell", "value"))
+        row, column = coordinate("row", F.floor(cell / self.size)), coordinate("column", cell % self.size)
+        return cells.select(row, column, "value")
+
+    def multiply(self, left: DataFrame, right: DataFrame, *plus: DataFrame) -> DataFrame:
+        """The product of two matrices, with any further ones added."""
+        size = self.size
+
+        def accumulate(place: tuple, terms: pd.DataFrame) -> pd.DataFrame:
+            tile = np.zeros((size, size))
+            for values, factor in zip(terms["values"], terms["factor"]):
+                term = values.reshape(size, size)
+                tile += term if factor is None else term @ factor.reshape(size, size)
+            return pd.DataFrame([(*place, tile.ravel(), tile.sum())])
+
+        rows = left.select("tile_row", F.col("tile_column").alias("via"), "values")
+        columns = right.select(F.col("tile_row").alias("via"), "tile_column", F.col("values").alias("factor"))
+        # Mostly empty tiles look tiny on disk, so the optimizer must not go by their size and broadcast them.
+        terms = union_all([rows.hint("merge").join(columns, "via"), *plus]).select(*_PLACE, "values", "factor")
+        return terms.groupBy(_PLACE).applyInPandas(accumulate, _TILE_DDL)

@@ -13,6 +13,7 @@ HOT_KEY_SHARE_SETTING = "spark.touchledger.hotKeyShare"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterations and micro-batches repeat their plans; these let them reuse the compiled code.
