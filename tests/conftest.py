@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.shop import Shop, awkward_shop, golden_shop
-from tests.support import session_settings
-from touchledger.session import HOT_KEY_ROWS_SETTING, HOT_KEY_SHARE_SETTING, build_session
+from tests.support import EAGER_SPLITTING, session_settings
+from touchledger.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the zone, so the tests run in one with daylight saving time.
         "spark.sql.session.timeZone": "America/Santiago",
@@ -62,7 +63,5 @@ def output_dir(tmp_path) -> str:
 
 @pytest.fixture
 def eager_splitting(spark) -> Iterator[None]:
-    """Plan as on a large cluster: keys of a dozen rows are hot, and nothing is small enough to broadcast."""
-    settings = {HOT_KEY_ROWS_SETTING: "12", HOT_KEY_SHARE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, EAGER_SPLITTING):
         yield

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.shop import TABLES
 from touchledger.catalog import Job
+from touchledger.session import HOT_KEY_ROWS_SETTING, HOT_KEY_SHARE_SETTING
+
+# Plan as on a large cluster: keys of a dozen rows are hot, and nothing is small enough to broadcast.
+EAGER_SPLITTING = {HOT_KEY_ROWS_SETTING: "12", HOT_KEY_SHARE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @contextmanager

@@ -1,11 +1,14 @@
 """The command line."""
 
+import json
 from pathlib import Path
 
 import pytest
 
 from touchledger.catalog import jobs
 from touchledger.cli import build_parser, main
+from touchledger.operators.phase_model import PHASES
+from touchledger.sources.schemas import CONVERSIONS, SESSIONS
 
 
 def test_help_lists_every_job():
@@ -38,3 +41,20 @@ def test_a_refusal_is_reported_in_one_line(spark, golden_dir, tmp_path, capsys):
     assert "rule set 'absent'" in capsys.readouterr().err
     assert main(["customer_journeys", str(tmp_path)]) == 1
     assert "session_sources" in capsys.readouterr().err
+
+
+def test_a_new_shop_gets_from_plain_files_to_its_report(spark, tmp_path):
+    rule = {"rule_set": "default", "direction": "any_session", "receive_threshold": 0}
+    rules = [{**rule, "phase": phase, "redistribution_channel_labels": []} for phase in PHASES]
+    files = {
+        "session_sources.csv": f"{','.join(SESSIONS.columns)}\ns1,u,2023-08-01,10:00:00,Mail,0,1,0\n",
+        "conversions.csv": f"{','.join(CONVERSIONS.columns)}\n007,u,2023-08-02,10:00:00,9\n",
+        "session_costs.csv": "session_id,cost\ns1,1.5\n",
+        "redistribution_rules.json": json.dumps(rules),
+        "training_data.json": '[{"conversion_id": "7"}]',
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    assert main(["attribution_run", str(tmp_path), "--output-dir", str(tmp_path)]) == 0
+    report = (tmp_path / "exports" / "channel_reporting.csv").read_text()
+    assert report.splitlines()[1:] == ["Mail,2023-08-01,1.5,1.0,9.0,1.5,6.0"]

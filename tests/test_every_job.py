@@ -1,30 +1,44 @@
-"""What holds for all jobs: they agree with their SQL statement, split or not, and cope with no data at all."""
+"""What holds for all jobs: they agree with their SQL statement, split or not, and cope with no data at all.
+
+A job on a few hundred rows keeps one core busy, so the selected cases run side by side, each in its own session.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.shop import CHANNELS
-from tests.support import assert_matches_sql, assert_rows, stated_sql
+from tests.support import EAGER_SPLITTING, assert_matches_sql, assert_rows, session_settings, stated_sql
 from touchledger.catalog import jobs
 
-TABLE_JOBS = {name: job for name, job in jobs().items() if "data_dir" in job.__annotations__}
-STATED_JOBS = {name: job for name, job in TABLE_JOBS.items() if stated_sql(job)}
+JOBS = {name: job for name, job in jobs().items() if "data_dir" in job.__annotations__}
+CASES = [
+    (data, name) for data in ("shop", "awkward", "empty") for name in JOBS if stated_sql(JOBS[name]) or data == "empty"
+]
 ROWS_WITHOUT_DATA = {"shapley_attribution": [(channel, 0, 0.0) for channel in CHANNELS]}
 
 
-@pytest.mark.parametrize("job", STATED_JOBS.values(), ids=STATED_JOBS)
-def test_agrees_with_sql_on_shop_data(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), small_dir, stated_sql(job))
+def check(spark: SparkSession, name: str, data_dir: str, settings: dict[str, str]) -> None:
+    job = JOBS[name]
+    with session_settings(spark, settings):
+        result = job(spark, data_dir)
+        if stated_sql(job):
+            assert_matches_sql(result, data_dir, stated_sql(job))
+        else:
+            assert_rows(result, ROWS_WITHOUT_DATA.get(name, []))
 
 
-@pytest.mark.parametrize("job", STATED_JOBS.values(), ids=STATED_JOBS)
-def test_agrees_with_sql_on_awkward_data_with_hot_keys_split(spark, awkward_dir, eager_splitting, job):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, stated_sql(job))
+@pytest.fixture(scope="module")
+def checks(request, spark, small_dir, awkward_dir, empty_dir) -> Iterator[dict[tuple[str, str], Future]]:
+    setups = {"shop": (small_dir, {}), "awkward": (awkward_dir, EAGER_SPLITTING), "empty": (empty_dir, {})}
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(data, name): pool.submit(check, spark.newSession(), name, *setups[data]) for data, name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", TABLE_JOBS.values(), ids=TABLE_JOBS)
-def test_copes_with_empty_tables(spark, empty_dir, job):
-    result = job(spark, empty_dir)
-    if stated_sql(job):
-        assert_matches_sql(result, empty_dir, stated_sql(job))
-    else:
-        assert_rows(result, ROWS_WITHOUT_DATA.get(job.__name__, []))
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_the_result_is_the_stated_one(checks, case):
+    checks[case].result()

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import session_settings
+from tests.support import assert_rows, session_settings
 from touchledger.functions.calendar import DateRange
 from touchledger.plans.attribution import model_credit
 from touchledger.plans.heuristics import (
@@ -20,6 +20,7 @@ from touchledger.plans.sketches import approx_audience_overlap
 from touchledger.plans.stages import attribution_records
 from touchledger.plans.training import load_model
 from touchledger.sources.inputs import Inputs
+from touchledger.sources.schemas import CONVERSIONS, RULES, SESSIONS, TRAINING
 
 
 @pytest.fixture
@@ -73,3 +74,15 @@ def test_channel_pairs_come_from_an_equi_join(spark, small_dir, plan_of):
 
 def test_each_body_and_each_entry_is_parsed_once(spark, small_dir, plan_of):
     assert plan_of(attribution_records(spark, small_dir)).count("from_json") == 2
+
+
+def test_catalog_tables_bucketed_by_user_are_scored_without_any_shuffle(spark, small_dir, tmp_path, plan_of):
+    files, catalog = Inputs(spark, small_dir), Inputs(spark, "catalog:shop")
+    spark.sql(f"CREATE DATABASE shop LOCATION '{tmp_path}'")
+    for spec in (SESSIONS, CONVERSIONS):
+        files.read(spec).write.bucketBy(4, "user_id").saveAsTable(f"shop.{spec.name}")
+    for spec in (TRAINING, RULES):
+        files.read(spec).write.saveAsTable(f"shop.{spec.name}")
+    credit = load_model(catalog).score(catalog.sessions, catalog.conversions)
+    assert "Exchange" not in plan_of(credit)
+    assert_rows(credit, load_model(files).score(files.sessions, files.conversions))

@@ -91,8 +91,8 @@ def load_model(
     """The model for a run: with the weights stored in the data folder, or else freshly fitted ones."""
 
     def weights() -> dict[str, float]:
-        table = Table(inputs.spark, inputs.data_dir, PHASE_WEIGHTS)
-        stored = table.read().where(F.col("conv_type_id") == conversion_type).take(len(PHASES)) if table.version else []
+        table = inputs.find(PHASE_WEIGHTS)
+        stored = [] if table is None else table.where(F.col("conv_type_id") == conversion_type).take(len(PHASES))
         return {row.phase: row.weight for row in stored} or phase_weights(count_phase_journeys(inputs.training))
 
     return PhaseModel(*concurrently(inputs.spark, weights, partial(load_rules, inputs.rules, rule_set)))

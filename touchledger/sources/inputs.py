@@ -4,28 +4,56 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from touchledger.filesystem import Location
 from touchledger.sources import schemas
+from touchledger.sources.csv_files import read_csv
 from touchledger.sources.json_files import read_json_arrays
 from touchledger.sources.schemas import TableSpec
 from touchledger.sources.tables import Table
 from touchledger.sources.versions import VersionedFolder
 
 TRAINING_SET_FOLDER = "training_set"
+CATALOG_PREFIX = "catalog:"
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads ``<name>.parquet`` under ``data_dir``, unless a job has published a table of that name there.
+    """The tables in ``data_dir``, which is a folder or ``catalog:<database>``.
 
-    Jobs therefore chain when they are given their data folder as ``output_dir``.
+    In a folder, a table that a job has published comes first, so jobs chain when they are given their data folder
+    as ``output_dir``. Otherwise it is ``<name>.parquet``, ``<name>.csv`` or the JSON arrays in ``<name>.json``.
+    Catalog tables keep their partitions and buckets, which can spare a job its largest shuffles.
     """
 
     spark: SparkSession
     data_dir: str
 
+    def find(self, spec: TableSpec) -> DataFrame | None:
+        """The table, or ``None`` if there is none of that name."""
+        if self._database:
+            name = f"{self._database}.{spec.name}"
+            declared = [F.col(column).cast(sql_type) for column, sql_type in spec.columns.items()]
+            return self.spark.table(name).select(declared) if self.spark.catalog.tableExists(name) else None
+        table = Table(self.spark, self.data_dir, spec)
+        if table.version:
+            return table.read()
+        for suffix, reader in ((".csv", read_csv), (".json", read_json_arrays)):
+            if Location(self.spark, table.path + suffix).exists():
+                return reader(self.spark, table.path + suffix, spec)
+        return None
+
     def read(self, spec: TableSpec) -> DataFrame:
-        return Table(self.spark, self.data_dir, spec).read()
+        rows = self.find(spec)
+        if rows is None:
+            raise FileNotFoundError(f"there is no table {spec.name} in {self.data_dir}")
+        return rows
+
+    @property
+    def _database(self) -> str | None:
+        location = str(self.data_dir)
+        return location.removeprefix(CATALOG_PREFIX) if location.startswith(CATALOG_PREFIX) else None
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -54,7 +82,8 @@ class Inputs:
     @cached_property
     def training(self) -> DataFrame:
         """The training set that was last exported to this folder, or else the ``training_data`` table."""
-        exported = VersionedFolder(self.spark, f"{self.data_dir}/{TRAINING_SET_FOLDER}")
-        if exported.version:
-            return read_json_arrays(self.spark, exported.current_path(), schemas.TRAINING)
+        if not self._database:
+            exported = VersionedFolder(self.spark, f"{self.data_dir}/{TRAINING_SET_FOLDER}")
+            if exported.version:
+                return read_json_arrays(self.spark, exported.current_path(), schemas.TRAINING)
         return self.read(schemas.TRAINING)

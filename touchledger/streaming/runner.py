@@ -1,6 +1,5 @@
 """What all streaming jobs share: their sources, their tables and their checkpoints."""
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.filesystem import Location
+from touchledger.frames import estimated_bytes
 from touchledger.scratch import materialize, scratch_path, scratch_scope
 from touchledger.session import parallelism
 from touchledger.sources.inputs import Inputs
@@ -18,7 +18,7 @@ from touchledger.sources.versions import VersionedFolder
 MIN_REPLAY_BATCHES = 3
 
 # A backlog is worked off in batches of about this much input per task.
-_BYTES_PER_TASK = 64 * 2**20
+_BYTES_PER_TASK = 32 * 2**20
 # Without a watermark, state only grows. It is kept on disk, and each batch saves only its changes.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -91,13 +91,13 @@ class StreamJob:
             query.stop()
 
     def _replay_files(self, spec: TableSpec) -> str:
-        """The stored feed cut into files in its stored order. It is cut once, so a restart meets the same files."""
+        """The stored feed dealt out evenly into files. That is done once, so a restart meets the same files."""
         replay = VersionedFolder(self.spark, f"{self._state_dir}/replay/{spec.name}")
         if replay.version is None:
             stored = self.inputs.read(spec)
-            rows_per_file = math.ceil(stored.count() / MIN_REPLAY_BATCHES)
+            files = MIN_REPLAY_BATCHES * (1 + estimated_bytes(stored) // (MIN_REPLAY_BATCHES * _BYTES_PER_TASK))
             with replay.replacing() as path:
-                stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+                stored.repartition(files).write.parquet(path)
         return replay.current_path()
 
 
