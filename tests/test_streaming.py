@@ -1,9 +1,12 @@
 """Streams reach the same tables whatever the order of arrival, and wherever they are stopped."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 from itertools import count
 from pathlib import Path
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -125,6 +128,23 @@ def test_a_replay_takes_several_batches_and_can_be_followed_by_an_inbox(spark, t
     assert_rows(traffic, [("Referral", "2023-09-01 10:00:00", 7, 0, 1, 0)])
 
 
+def test_a_running_stream_picks_up_new_files_for_a_shop_without_stored_credit(spark, tmp_path):
+    inbox = Inbox(spark, partial(stream_attribution_upsert, every="1 second"), str(tmp_path), tmp_path)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inbox.catch_up)
+        while not spark.streams.active and not running.done():
+            sleep(0.1)
+        for query in spark.streams.active:
+            write_parquet(
+                REPLIES, [(1, 1, FEED_START, 200, reply_body(("c", "s", 1.0)))], tmp_path / "new" / "1.parquet"
+            )
+            inbox.folder.mkdir()
+            (tmp_path / "new").rename(inbox.folder / REPLIES.name)
+            query.processAllAvailable()
+            query.stop()
+        assert_rows(running.result(), [("c", "s", 1.0, 1)])
+
+
 def test_a_late_touch_joins_two_bursts(spark, empty_dir, tmp_path):
     inbox = Inbox(spark, stream_visit_bursts, empty_dir, tmp_path)
     times = ["10:00:00", "11:00:00", "11:30:01"]

@@ -92,6 +92,18 @@ def test_patches_replace_by_key_count_once_and_get_compacted(spark, output_dir,
     assert_rows(table.read(), [("a", "x", 11, None), *OLD_ROWS[1:], ("c", "x", 2, None)])
 
 
+def test_small_patches_are_folded_without_rewriting_a_large_table(spark, output_dir, stock, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
+    bulk = [("bulk", str(number), number, None) for number in range(5000)]
+    table = Table(spark, output_dir, STOCK).create_if_absent(stock(*OLD_ROWS, *bulk))
+    [base] = table.current().folders
+    table.patch(stock(("a", "x", 10, None), ("c", "x", 1, None)), "first")
+    table.patch(stock(), "second", replacing=stock(OLD_ROWS[1], ("c", "x", 1, None)))
+    table.patch(stock(("a", "x", 11, None)), "third")
+    assert table.current().folders[0] == base and len(table.current().folders) == 2
+    assert_rows(Table(spark, output_dir, STOCK).read(), [("a", "x", 11, None), OLD_ROWS[2], *bulk])
+
+
 def test_a_patch_can_replace_a_group_by_fewer_rows_or_none(spark, output_dir, table, stock):
     by_shop = Table(spark, output_dir, TableSpec(STOCK.name, STOCK.columns, STOCK.key, STOCK.nullable, ("shop",)))
     by_shop.patch(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.frames import literal_frame
-from touchledger.functions.numeric import or_zero, sums
+from touchledger.functions.numeric import or_zero, snap, sums
 from touchledger.scratch import materialize
 from touchledger.sources.schemas import TableSpec
 
@@ -74,7 +74,7 @@ class OddsModel:
             for layer in self.layers
         ]
         effects = cells.select("trials", F.inline(F.array(entries))).groupBy("layer", "level").agg(
-            F.sum("trials").alias("trials"), F.max("effect").alias("effect")
+            F.sum("trials").alias("trials"), snap(F.max("effect")).alias("effect")
         )
         return effects.union(
             literal_frame(rows.sparkSession, [(_OVERALL, "", all_trials, overall)], effects.schema.toDDL())

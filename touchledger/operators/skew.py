@@ -138,7 +138,10 @@ class HotKeys:
             _every_piece("_left_parts").alias("_left_piece"),
             _own_piece(right_id, "_right_parts").alias("_right_piece"),
         )
-        return left_cells.repartition(tasks, *cell).join(right_cells.repartition(tasks, *cell), cell).drop(*cell[1:])
+        # The optimizer's estimate leaves the copies out, so it must not broadcast on that.
+        strategy = "shuffle_hash" if will_be_broadcast(right) else "merge"
+        pairs = left_cells.repartition(tasks, *cell).join(right_cells.repartition(tasks, *cell).hint(strategy), cell)
+        return pairs.drop("_left_piece", "_right_piece")
 
     @cached_property
     def _table(self) -> DataFrame:

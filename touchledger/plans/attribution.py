@@ -186,7 +186,7 @@ def rescore_stale_journeys(
     inputs = Inputs(spark, data_dir)
     table = Table(spark, output_dir or scratch_path(spark), CREDIT)
     _, model = concurrently(
-        spark, partial(table.create_if_absent, inputs.credit), partial(load_model, inputs, rule_set)
+        spark, partial(table.create_if_absent, inputs.find(CREDIT)), partial(load_model, inputs, rule_set)
     )
     stored = table.read()
 

@@ -115,13 +115,15 @@ def batches_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the scorer's replies into the credit table: insert new pairs, replace known ones, keep the rest.
 
-    An absent table starts as a copy of the stored credit. Returns the merged rows with their ``origin``.
+    An absent table starts as a copy of the stored credit, if any. Returns the merged rows with their ``origin``.
     """
     inputs = Inputs(spark, data_dir)
     output_dir = output_dir or scratch_path(spark)
     table = Table(spark, output_dir, CREDIT)
     with scratch_scope(spark):
         _, items = concurrently(
-            spark, partial(table.create_if_absent, inputs.credit), partial(screen_replies, inputs.replies, output_dir)
+            spark,
+            partial(table.create_if_absent, inputs.find(CREDIT)),
+            partial(screen_replies, inputs.replies, output_dir),
         )
         return table.replace(upsert(table.read(), winning_entries(items), CREDIT.key))

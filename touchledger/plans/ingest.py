@@ -65,7 +65,7 @@ def merge_feed(
     )
     deliveries = inputs.read(feed).withColumn("reason", missing_values(spec.required))
     rejected = deliveries.where(F.isnotnull("reason")).distinct()
-    concurrently(spark, partial(table.create_if_absent, inputs.read(spec)), partial(quarantine.replace, rejected))
+    concurrently(spark, partial(table.create_if_absent, inputs.find(spec)), partial(quarantine.replace, rejected))
     winners = latest_per_key(
         deliveries.where(F.isnull("reason")).select("feed_id", *spec.columns), spec.key, ["feed_id"]
     )

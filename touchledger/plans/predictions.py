@@ -94,7 +94,7 @@ def customer_value_prediction(
     examples = materialize(earlier.drop("user_id", "first_channel"))
     bought = snap("revenue") > 0
     effects = materialize(REPURCHASE.fit(examples, bought))
-    buyer_value = examples.where(bought).agg(or_zero(F.avg("revenue"))).scalar()
+    buyer_value = examples.where(bought).agg(or_zero(snap(F.avg("revenue")))).scalar()
     users = REPURCHASE.predict(user_snapshots(sessions, conversions, day, horizon_days), effects, "chance")
     return users.select(
         "user_id",

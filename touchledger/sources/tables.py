@@ -46,17 +46,7 @@ class Table(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them after later versions are published."""
-        version = self.current()
-        if not version.removals:
-            return self._scan(version.folders)
-        age = {folder: F.lit(number) for number, folder in enumerate(version.folders)}
-        rows = union_all(self._scan([folder]).withColumn("_added", age[folder]) for folder in version.folders)
-        removed = union_all(
-            self._scan([keys]).select(*self._patch_key, age[folder].alias("_removed"))
-            for folder, keys in version.removals.items()
-        )
-        superseded = [*(rows[name] == removed[name] for name in self._patch_key), rows["_added"] < removed["_removed"]]
-        return rows.join(removed, superseded, "left_anti").drop("_added")
+        return self._rows_of(self.current())
 
     def was_written_by(self, label: str | None) -> bool:
         """Whether the current version carries ``label``."""
@@ -84,8 +74,8 @@ class Table(VersionedFolder):
     def patch(self, rows: DataFrame, label: str, replacing: DataFrame | None = None) -> None:
         """Add ``rows`` in place of the stored rows with their keys, or with the keys in ``replacing``.
 
-        Only the change is written, and the whole table once in ``MAX_PATCHES`` times. The caller answers for
-        unique keys. Repeating the last patch, as told by ``label``, does nothing.
+        Only the change is written, and the caller answers for unique keys. Repeating the last patch, as told by
+        ``label``, does nothing.
         """
         if self.was_written_by(label):
             return
@@ -96,7 +86,30 @@ class Table(VersionedFolder):
             removals[folder] = folder if replacing is None else self._write(replacing.select(self._patch_key))
         self.commit(Version([*before.folders, folder], removals, label))
         if len(removals) >= MAX_PATCHES:
-            self.replace(self.read(), label)
+            self._compact()
+
+    def _compact(self) -> None:
+        """Fold the patches into one. The rows beneath are rewritten only once the patches have grown as large."""
+        version = self.current()
+        base, *patches = version.folders
+        if estimated_bytes(self._scan(patches)) >= estimated_bytes(self._scan([base])):
+            self.replace(self.read(), version.label)
+            return
+        merged = self._write(self._rows_of(Version(patches, version.removals)))
+        keys = self._write(self._scan(list(version.removals.values())).select(self._patch_key).distinct())
+        self.commit(Version([base, merged], {merged: keys}, version.label))
+
+    def _rows_of(self, version: Version) -> DataFrame:
+        if not version.removals:
+            return self._scan(version.folders)
+        age = {folder: F.lit(number) for number, folder in enumerate(version.folders)}
+        rows = union_all(self._scan([folder]).withColumn("_added", age[folder]) for folder in version.folders)
+        removed = union_all(
+            self._scan([keys]).select(*self._patch_key, age[folder].alias("_removed"))
+            for folder, keys in version.removals.items()
+        )
+        superseded = [*(rows[name] == removed[name] for name in self._patch_key), rows["_added"] < removed["_removed"]]
+        return rows.join(removed, superseded, "left_anti").drop("_added")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         declared = [F.col(name).cast(sql_type) for name, sql_type in self.spec.columns.items()]

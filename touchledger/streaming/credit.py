@@ -38,7 +38,9 @@ ORDER_CREDIT = TableSpec(
 
 
 def _live_credit(job: StreamJob) -> Table:
-    return job.table(LIVE_CREDIT, job.inputs.credit.withColumns(dict.fromkeys(ENTRY_VERSION, F.lit(None))))
+    """Rows that were stored without an entry read as having none."""
+    job.table(CREDIT, job.inputs.find(CREDIT))
+    return job.table(LIVE_CREDIT)
 
 
 def _credit_updates(credit: Table, items: DataFrame) -> DataFrame:
