@@ -119,6 +119,13 @@ def test_long_arrays_go_on_in_further_files(spark, output_dir, count):
     assert [record["id"] for array in arrays for record in array] == list(range(1, count + 1))
 
 
+def test_files_written_by_several_tasks_continue_each_other(spark, output_dir):
+    write_json_arrays(spark.range(22_000, 0, -1), output_dir, ["id"], ["id"], records_per_file=3_000)
+    files = sorted(Path(output_dir).glob("part-*"))
+    assert len({file.name.split("-")[1] for file in files}) > 1
+    assert [record["id"] for file in files for record in json.loads(file.read_text())] == list(range(1, 22_001))
+
+
 def test_no_rows_are_written_as_an_empty_array(spark, output_dir):
     write_json_arrays(literal_frame(spark, [], TRAINING.ddl), output_dir, list(TRAINING.columns), ["conversion_id"])
     assert [json.loads(file.read_text()) for file in Path(output_dir).glob("part-*")] == [[]]

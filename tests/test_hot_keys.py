@@ -12,7 +12,7 @@ from touchledger.frames import literal_frame
 from touchledger.operators.journeys import journey_groups
 from touchledger.operators.ordered import Fold, OrderedGroups, Span
 from touchledger.operators.skew import HotKeys
-from touchledger.session import HOT_KEY_ROWS_SETTING
+from touchledger.session import HOT_KEY_ROWS_SETTING, parallelism
 
 AGGREGATES = {
     F.sum: sum,
@@ -100,6 +100,13 @@ def test_a_key_within_its_tasks_fair_share_is_left_whole(spark):
         assert set(HotKeys.of(spark.range(30_000).select(key.alias("key")), "key").grid) == {"a third"}
 
 
+def test_a_few_orders_can_make_a_busy_user_hot(spark):
+    sessions = spark.range(400_000).select(F.when(F.col("id") % 20 < 2, F.col("id") % 20).otherwise(F.col("id")))
+    orders = literal_frame(spark, [(0,), (0,), (0,), (0,), (1,)], "key BIGINT")
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "50000"}):
+        assert set(HotKeys.of_pairs(sessions.toDF("key"), orders, "key").grid) == {0}
+
+
 def test_a_huge_journey_within_one_second_is_cut_into_small_slices(spark):
     sessions = spark.range(60_000).select(
         F.col("id").cast("string").alias("session_id"),
@@ -117,3 +124,12 @@ def test_a_huge_journey_within_one_second_is_cut_into_small_slices(spark):
     sizes = [row["count"] for row in journeys.sliced.groupBy("_slice").count().collect()]
     assert journeys.whole.isEmpty()
     assert sum(sizes) == 20_000 and max(sizes) < 500
+
+
+def test_no_task_gets_much_more_than_its_share_of_a_hot_key(spark):
+    rows = spark.range(40_000).select(F.lit("bot").alias("key"), "id")
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "10000"}):
+        numbered = OrderedGroups.of(rows, ["key"], ["id"]).numbered("position", "size").rows()
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("position") == F.col("id") + 1))
+    loads = [load for _, load in per_task.collect()]
+    assert sum(loads) == 40_000 and max(loads) < 1.5 * 40_000 / parallelism(spark)

@@ -8,23 +8,23 @@ running totals and the nearest earlier or later row.
 
 from __future__ import annotations
 
-import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from touchledger.functions.numeric import or_zero
-from touchledger.operators.skew import HotKeys, parts_for
+from touchledger.operators.skew import HotKeys
 from touchledger.scratch import materialize
-from touchledger.session import hot_key_rows
+from touchledger.session import hot_key_rows, parallelism
+from touchledger.slices import SLICE, cut_into_slices
 
-_SLICE = "_slice"
 _ALL = "_all"
-_SAMPLES_PER_SLICE = 8
+_SLICES_PER_HOT_KEY = 8
+_MAX_SLICES_PER_TASK = 32
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -67,13 +67,15 @@ class Fold:
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered by ``order``, which are text or integers and never null.
 
-    ``whole`` holds the groups that fit a task and ``sliced`` the rest, if there are any.
+    ``whole`` holds the groups that fit a task and ``sliced`` the rest, if there are any. The slices are
+    ``dealt_out`` to the tasks by the first fold that needs them sorted.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     whole: DataFrame
     sliced: DataFrame | None = None
+    dealt_out: bool = False
 
     @classmethod
     def of(
@@ -92,7 +94,7 @@ class OrderedGroups:
             return cls(keys, order, ordinary)
         stored = materialize(hot)
         count = stored.count()
-        return cls(keys, order, ordinary, _cut_into_slices(stored, count, [*keys, *order]) if count else None)
+        return cls(keys, order, ordinary, _sliced(stored, count, [*keys, *order]) if count else None)
 
     @classmethod
     def single(cls, rows: DataFrame, order: Sequence[str]) -> OrderedGroups:
@@ -101,63 +103,57 @@ class OrderedGroups:
         count = stored.count()
         if count <= hot_key_rows(rows.sparkSession):
             return cls([_ALL], order, stored)
-        return cls([_ALL], order, stored.limit(0), _cut_into_slices(stored, count, order))
+        return cls([_ALL], order, stored.limit(0), _sliced(stored, count, order))
 
     def with_columns(self, **columns: Column) -> OrderedGroups:
         """Add or replace columns that depend on their own row only."""
-        return self._map(lambda rows: rows.withColumns(columns))
+        return self.transform(lambda rows: rows.withColumns(columns))
 
-    def where(self, condition: Column) -> OrderedGroups:
-        return self._map(lambda rows: rows.where(condition))
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        """Apply a step that treats each row by itself and keeps its columns, such as a filter or a lookup."""
+        return replace(self, whole=change(self.whole), sliced=None if self.sliced is None else change(self.sliced))
 
     def fold(self, **folds: Fold) -> OrderedGroups:
         """Add one column per fold. Folds that are asked for together share a pass over the hot rows."""
         # Totals alone need no order. Beside running folds they take it too, to share one window operator.
         order = self.order if any(fold.span is not Span.ALL for fold in folds.values()) else ()
         whole = self.whole.withColumns({name: fold.over(self.keys, order) for name, fold in folds.items()})
-        return replace(self, whole=whole, sliced=None if self.sliced is None else self._fold_slices(folds))
+        if self.sliced is None:
+            return replace(self, whole=whole)
+        sliced = self.sliced
+        if order and not self.dealt_out:
+            # One key's rows compress so well that adaptive execution would merge hashed slices into one task again.
+            sliced = sliced.repartitionById(parallelism(sliced.sparkSession), SLICE)
+        folded = self._fold_slices(sliced, folds)
+        return replace(self, whole=whole, sliced=folded, dealt_out=self.dealt_out or bool(order))
 
     def numbered(self, position: str, size: str) -> OrderedGroups:
         """Add each row's position in its group, from 1, and the size of the group."""
         return self.fold(**{position: Fold(F.sum, F.lit(1), Span.SO_FAR), size: Fold(F.sum, F.lit(1))})
 
     def rows(self) -> DataFrame:
-        rows = self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(_SLICE))
+        rows = self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(SLICE))
         return rows.drop(_ALL)
 
-    def _map(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
-        return replace(self, whole=change(self.whole), sliced=None if self.sliced is None else change(self.sliced))
-
-    def _fold_slices(self, folds: dict[str, Fold]) -> DataFrame:
-        one_slice = [_SLICE, *self.keys]
+    def _fold_slices(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+        one_slice = [SLICE, *self.keys]
         subtotals, carried, results = [], {}, {}
         for name, fold in folds.items():
             carry = f"_carried_{name}"
             other_slices = Span.BEFORE if fold.span is Span.SO_FAR else fold.span
             subtotals.append(fold.aggregate(fold.value).alias(carry))
-            carried[carry] = Fold(fold.aggregate, carry, other_slices).over(self.keys, [_SLICE])
+            carried[carry] = Fold(fold.aggregate, carry, other_slices).over(self.keys, [SLICE])
             if fold.span is Span.ALL:
                 results[name] = F.col(carry)
             else:
                 results[name] = _COMBINE[fold.aggregate](fold.over(one_slice, self.order), F.col(carry))
         # Stored, or each further fold would hold the plan of this one twice.
         carries = materialize(self.sliced.groupBy(one_slice).agg(*subtotals).withColumns(carried))
-        return self.sliced.join(carries, one_slice).withColumns(results).drop(*carried)
+        return sliced.join(carries, one_slice).withColumns(results).drop(*carried)
 
 
-def _cut_into_slices(rows: DataFrame, count: int, columns: Sequence[str]) -> DataFrame:
-    """Number ranges of about equal size in the order of ``columns``.
-
-    The boundaries come from a sample of bounded size and enter the plan as literals. Unlike the partitions of
-    ``repartitionByRange``, a row's slice is thus the same in every pass and after every retry.
-    """
-    depth = (parts_for(rows.sparkSession, count) - 1).bit_length()
-    places = rows.select(*columns)
-    sample = sorted(places.sample(min(1.0, 2**depth * _SAMPLES_PER_SLICE / max(count, 1)), seed=0).collect())
-    sliced = rows.withColumn(_SLICE, F.lit(0))
-    # A binary search with one projection per level, which Spark compiles; a lambda would be interpreted.
-    for level in range(depth if sample else 0):
-        midpoints = [sample[len(sample) * (2 * index + 1) >> (level + 1)].asDict() for index in range(2**level)]
-        midpoint = F.get(F.from_json(F.lit(json.dumps(midpoints)), ArrayType(places.schema)), _SLICE)
-        sliced = sliced.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(midpoint <= F.struct(*columns), 1).otherwise(0))
-    return sliced
+def _sliced(rows: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
+    """Cut the rows so that all tasks get equally many slices, each far smaller than a hot key."""
+    tasks = parallelism(rows.sparkSession)
+    per_task = math.ceil(count * _SLICES_PER_HOT_KEY / (hot_key_rows(rows.sparkSession) * tasks))
+    return cut_into_slices(rows, count, order, tasks * min(per_task, _MAX_SLICES_PER_TASK))

@@ -27,33 +27,35 @@ MAX_PARTS = 16_384
 # Pieces are hashed to tasks, which evens out only if each task gets many.
 _PARTS_PER_TASK = 32
 _PARTS_PER_HOT_KEY = 32
-# Expected sample rows of a key that is just hot. Pairs need more, as either factor alone may be small.
+# Expected sample rows of a key that is just hot. Pairs need more, as the sampled factor may be small.
 _ROW_SAMPLES = 128
 _PAIR_SAMPLES = 8_192
 # An input that is smaller than one hot key is not worth sampling.
 _TYPICAL_ROW_BYTES = 24
 
 
-def parts_for(spark: SparkSession, rows: float) -> int:
+def _parts_for(spark: SparkSession, rows: float) -> int:
     """Into how many pieces to cut that many rows of hot keys."""
     wanted = math.ceil(rows * _PARTS_PER_HOT_KEY / hot_key_rows(spark))
     return max(1, min(wanted, _PARTS_PER_TASK * parallelism(spark), MAX_PARTS))
 
 
 def _heaviest(key: str, sides: Sequence[DataFrame], samples: int) -> list[Row]:
-    """The hot keys with their estimated row count on each side. A key's work is the product of those counts."""
+    """The hot keys with their row count on each side. A key's work is the product of those counts.
+
+    Only the first side is sampled. A sample of the second would miss the few rows that double or triple the work.
+    """
     spark = sides[0].sparkSession
     threshold = hot_key_rows(spark)
     if all(estimated_bytes(side) < threshold * _TYPICAL_ROW_BYTES for side in sides):
         return []
     rate = min(1.0, samples / threshold)
-    sample = union_all(
-        side.select(key, F.lit(number).alias("side")).sample(rate, seed=number) for number, side in enumerate(sides)
-    )
+    first, *others = (side.select(key, F.lit(number).alias("side")) for number, side in enumerate(sides))
+    sample = union_all([first.sample(rate, seed=0), *others])
     names = [f"rows_{number}" for number in range(len(sides))]
     # A single sampled row shows that the key exists, not that it is frequent.
     estimates = [
-        (F.greatest(F.count_if(F.col("side") == number) - 1, F.lit(0)) / rate + 1).alias(name)
+        (F.greatest(F.count_if(F.col("side") == number) - 1, F.lit(0)) / (1 if number else rate) + 1).alias(name)
         for number, name in enumerate(names)
     ]
     work = math.prod(map(F.col, names))
@@ -80,7 +82,7 @@ class HotKeys:
     def of(cls, rows: DataFrame, key: str) -> HotKeys:
         """The keys with very many rows. This scans ``key``, so pass rows that are cheap to read."""
         spark = rows.sparkSession
-        grid = {value: (parts_for(spark, count), 1) for value, count in _heaviest(key, [rows], _ROW_SAMPLES)}
+        grid = {value: (_parts_for(spark, count), 1) for value, count in _heaviest(key, [rows], _ROW_SAMPLES)}
         return cls(spark, key, dict(rows.dtypes)[key], grid)
 
     @classmethod
@@ -89,7 +91,7 @@ class HotKeys:
         spark = left.sparkSession
         grid = {}
         for value, left_rows, right_rows in _heaviest(key, [left, right], _PAIR_SAMPLES):
-            cells = parts_for(spark, left_rows * right_rows)
+            cells = _parts_for(spark, left_rows * right_rows)
             left_parts = min(cells, math.ceil(math.sqrt(cells * left_rows / right_rows)))
             grid[value] = (left_parts, math.ceil(cells / left_parts))
         return cls(spark, key, dict(left.dtypes)[key], grid)
@@ -98,12 +100,12 @@ class HotKeys:
         return bool(self.grid)
 
     def only(self, rows: DataFrame) -> DataFrame:
-        """The rows of the hot keys."""
-        return rows.join(self._table, self.key, "left_semi")
+        """The rows of the hot keys. As a filter, this reaches the scans beneath any join or grouping by the key."""
+        return rows.where(self._is_hot)
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
-        return rows.join(self._table, self.key, "left_anti") if self else rows
+        return rows.where(F.isnull(self.key) | ~self._is_hot) if self else rows
 
     def lookup(self, many: DataFrame, one: DataFrame, how: str = "inner", *, spread_by: str) -> DataFrame:
         """Join ``many`` with a table that has one row, or a few, per key.
@@ -143,6 +145,10 @@ class HotKeys:
         pairs = left_cells.repartition(tasks, *cell).join(right_cells.repartition(tasks, *cell).hint(strategy), cell)
         return pairs.drop("_left_piece", "_right_piece")
 
+    @cached_property
+    def _is_hot(self) -> Column:
+        return F.col(self.key).isin(list(self.grid))
+
     @cached_property
     def _table(self) -> DataFrame:
         ddl = f"{self.key} {self.key_type}, _left_parts INT, _right_parts INT"

@@ -10,7 +10,7 @@ from touchledger.models.odds import OddsModel
 from touchledger.operators.events import timed_conversions, timed_sessions
 from touchledger.operators.journeys import journey_groups
 from touchledger.operators.ordered import Fold
-from touchledger.operators.phase_model import DEFAULT_CONVERSION_TYPE
+from touchledger.operators.phase_model import DEFAULT_CONVERSION_TYPE, MODEL_INPUTS
 from touchledger.scratch import materialize, scratch_path
 from touchledger.sources.inputs import Inputs
 from touchledger.sources.tables import Table
@@ -52,8 +52,9 @@ def learned_attribution(
     sessions, conversions = timed_sessions(inputs.sessions), timed_conversions(inputs.conversions)
     fitted = SESSION_EFFECTS.fit(session_outcomes(sessions, conversions), F.col("followed"))
     effects = _store(SESSION_EFFECTS, fitted, output_dir, conversion_type)
-    rated = SESSION_EFFECTS.predict(sessions.select("*", flag_pattern()), effects, "effect")
-    journeys = journey_groups(rated, conversions, "effect").fold(total=Fold(F.sum, "effect")).rows()
+    kinds = journey_groups(sessions, conversions, *MODEL_INPUTS).with_columns(flags=flag_pattern())
+    rated = kinds.transform(lambda rows: SESSION_EFFECTS.predict(rows, effects, "effect"))
+    journeys = rated.fold(total=Fold(F.sum, "effect")).rows()
     return journeys.select("conv_id", "session_id", "effect", (F.col("effect") / F.col("total")).alias("ihc"))
 
 

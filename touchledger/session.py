@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS_SETTING = "spark.touchledger.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 250_000
+DEFAULT_HOT_KEY_ROWS = 500_000
 HOT_KEY_SHARE_SETTING = "spark.touchledger.hotKeyShare"
 
 _SESSION_DEFAULTS = {

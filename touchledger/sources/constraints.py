@@ -1,5 +1,8 @@
 """Checks of required columns, keys and formats, none of which Parquet enforces."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +47,18 @@ def count_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def require_integrity(rows: DataFrame, spec: TableSpec) -> int:
     """Raise unless the key is unique and the required columns are filled. Returns the number of rows."""
-    counters = _integrity_counters(spec)
-    [(row_count, *violations)] = rows.agg(F.count("*"), *counters.values()).collect()
-    broken = [f"{rule}({column}): {count}" for (rule, column), count in zip(counters, violations) if count]
-    if broken:
-        raise ConstraintViolation(f"{spec.name} breaks its constraints: {', '.join(broken)}")
+    [(row_count, sound_rows)] = rows.agg(F.count("*"), _count_sound_rows(spec)).collect()
+    if sound_rows < row_count:
+        counters = _integrity_counters(spec)
+        [violations] = rows.agg(*counters.values()).collect()
+        if broken := [f"{rule}({column}): {count}" for (rule, column), count in zip(counters, violations) if count]:
+            raise ConstraintViolation(f"{spec.name} breaks its constraints: {', '.join(broken)}")
     return row_count
+
+
+def _count_sound_rows(spec: TableSpec) -> Column:
+    """A lower bound on the complete rows with different keys, for which only twelve bytes per row are shuffled."""
+    is_complete = reduce(and_, map(F.isnotnull, spec.required), F.lit(True))
+    if not spec.key:
+        return F.count_if(is_complete)
+    return F.count_distinct(F.when(is_complete, F.xxhash64(*spec.key)), F.hash(*spec.key))

@@ -1,19 +1,23 @@
 """JSON files that each hold one array of records, the form in which training sets are exchanged."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchledger.frames import literal_frame
 from touchledger.scratch import materialize
+from touchledger.session import parallelism
+from touchledger.slices import SLICE, cut_into_slices
 from touchledger.sources.schemas import TableSpec
 
 # Readers parse an array in one piece, so its length must not grow with the data.
 RECORDS_PER_FILE = 100_000
 
+_RECORDS_WORTH_A_TASK = 5_000
+_ARRIVAL = "_arrival"
+
 
 def write_json_arrays(
     rows: DataFrame,
@@ -24,34 +28,27 @@ def write_json_arrays(
 ) -> None:
     """Write a new folder of arrays with one record per line, in ``order`` within and across the files.
 
-    Records stream through to their file, so an array is never held in memory. No rows give one empty array.
+    Each task sorts one slice of the records and streams it to its files. No rows give one empty array.
     """
-
-    def punctuate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def lines(texts: pa.Array) -> pa.RecordBatch:
-            return pa.record_batch([texts], names=["line"])
-
-        closing, in_file = lines(pa.array(["]"])), 0
-        for batch in batches:
-            records = batch.column(0).cast(pa.string())
-            while len(records):
-                prefix, piece = (",", records[: records_per_file - in_file]) if in_file else ("[", records[:1])
-                yield lines(pc.binary_join_element_wise(prefix, piece, ""))
-                records, in_file = records[len(piece) :], (in_file + len(piece)) % records_per_file
-                if not in_file:
-                    yield closing
-        if in_file:
-            yield closing
-
-    # A global sort reads its input twice: once to find the ranges and once to fill them.
-    stored = materialize(rows) if order else rows
-    if stored.isEmpty():
-        text = literal_frame(rows.sparkSession, [("[]",)], "line STRING")
+    if not order:
+        rows, order = rows.withColumn(_ARRIVAL, F.monotonically_increasing_id()), [_ARRIVAL]
+    stored = materialize(rows)
+    if count := stored.count():
+        tasks = min(parallelism(rows.sparkSession), math.ceil(count / _RECORDS_WORTH_A_TASK))
+        sliced = cut_into_slices(stored, count, order, tasks).repartitionById(tasks, SLICE)
+        lines = sliced.select(_array_line(fields, order, records_per_file))
     else:
-        ordered = stored.orderBy(*order) if order else stored
-        record = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-        text = ordered.select(record.alias("line")).mapInArrow(punctuate, "line STRING")
-    text.write.option("maxRecordsPerFile", records_per_file + 1).text(path)
+        lines = literal_frame(rows.sparkSession, [("[]",)], "line STRING")
+    lines.write.option("maxRecordsPerFile", records_per_file).text(path)
+
+
+def _array_line(fields: Sequence[str], order: Sequence[str], records_per_file: int) -> Column:
+    """A record with the bracket or comma that its place in its file calls for."""
+    in_order = Window.partitionBy(SLICE).orderBy(*order)
+    place = (F.row_number().over(in_order) - 1) % records_per_file
+    is_last = (place == records_per_file - 1) | F.lead(order[0]).over(in_order).isNull()
+    record = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return F.concat(F.when(place == 0, "[\n").otherwise(""), record, F.when(is_last, "\n]").otherwise(","))
 
 
 def read_json_arrays(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

@@ -32,12 +32,12 @@ class Table(VersionedFolder):
             self.version = Version([f"../{spec.name}.parquet"])
 
     def create_if_absent(self, initial_rows: DataFrame | None = None) -> Self:
-        """Create the table, empty or from ``initial_rows``. An existing table keeps the rows it has."""
+        """Create the table, empty or as a plain copy of ``initial_rows``. An existing table keeps its rows."""
         if self.version is None:
             if initial_rows is None:
                 self.purge()
             else:
-                self.replace(initial_rows)
+                self.commit(Version([self._write(self._conform(initial_rows))]))
         return self
 
     def purge(self) -> None:
@@ -71,7 +71,14 @@ class Table(VersionedFolder):
         others = self.read().where(F.col(column) != value)
         return self.replace(others.unionByName(rows.withColumn(column, F.lit(value)))).where(F.col(column) == value)
 
-    def patch(self, rows: DataFrame, label: str, replacing: DataFrame | None = None) -> None:
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add ``rows`` to a table without a key, such as a log. Returns them as stored."""
+        before = self.current()
+        folder = self._write(self._conform(rows))
+        self.commit(Version([*before.folders, folder], before.removals, label))
+        return self._scan([folder])
+
+    def patch(self, rows: DataFrame, label: str | None = None, replacing: DataFrame | None = None) -> None:
         """Add ``rows`` in place of the stored rows with their keys, or with the keys in ``replacing``.
 
         Only the change is written, and the caller answers for unique keys. Repeating the last patch, as told by
