@@ -6,6 +6,7 @@ import pytest
 
 from tests.shop import UNPAID, Shop, golden_shop, reply_body
 from tests.support import assert_rows, sql_rows
+from touchledger.operators.batching import journey_aligned_batches
 from touchledger.operators.replies import QUARANTINE
 from touchledger.plans.exchange import (
     FAILED_REPLIES,
@@ -16,6 +17,7 @@ from touchledger.plans.exchange import (
     scoring_request_export,
 )
 from touchledger.plans.stages_sql import EXCLUDE_TRAINING_JOURNEYS_SQL
+from touchledger.sources.inputs import Inputs
 from touchledger.sources.schemas import CREDIT
 from touchledger.sources.tables import Table
 
@@ -59,6 +61,13 @@ def test_new_requests_replace_the_earlier_ones(spark, golden_dir, output_dir):
     assert_rows(Table(spark, output_dir, REQUESTS).read().select("batch_id", "row_count"), [(1, 10), (2, 1)])
 
 
+def test_aligned_batches_cut_only_journeys_too_long_for_one_request(spark, golden_dir):
+    inputs = Inputs(spark, golden_dir)
+    batched = journey_aligned_batches(inputs.sessions, inputs.conversions, batch_size=1, max_rows=3)
+    placed = batched.where("conversion_id IN ('c1', 'c2')").select("conversion_id", "batch_id")
+    assert_rows(placed, [("c1", 1), ("c1", 1), ("c2", 3), ("c2", 4), ("c2", 5), ("c2", 6)])
+
+
 def test_only_one_whole_object_with_an_array_is_accepted(spark, tmp_path, output_dir):
     shop = Shop().reply(100, ' {"end_of_body": {"a": 1}, "value" : [null, 1]}\n')
     for number, body in enumerate(NOT_ONE_OBJECT_WITH_AN_ARRAY):
@@ -78,14 +87,11 @@ def test_a_bad_entry_is_quarantined_and_spoils_no_other(spark, tmp_path, output_
     entries = [1, None, [entry(1)], entry("0.5"), entry(True), entry({"ihc": 3}), {"ihc": 1}, entry(1), entry(1e-30)]
     data_dir = Shop().reply(5, json.dumps({"value": entries})).reply(6, "busy", status=429).write(tmp_path)
     assert_rows(
-        flatten_scoring_responses(spark, data_dir, output_dir=output_dir), [
-            (5, 8, 1, "007", "s", 1.0),
-            (5, 9, 1, "007", "s", 1e-30),
-        ]
+        flatten_scoring_responses(spark, data_dir, output_dir=output_dir),
+        [(5, 8, 1, "007", "s", 1.0), (5, 9, 1, "007", "s", 1e-30)],
     )
-    reasons = [
-        "missing conversion_id, session_id, ihc"
-    ] * 3 + ["missing ihc"] * 3 + ["missing conversion_id, session_id"]
+    no_ids = "missing conversion_id, session_id"
+    reasons = [f"{no_ids}, ihc"] * 3 + ["missing ihc"] * 3 + [no_ids]
     assert_rows(
         Table(spark, output_dir, QUARANTINE).read().select("response_id", "entry_number", "reason"),
         [(6, 0, "unexpected"), *((5, number, reason) for number, reason in enumerate(reasons, start=1))],

@@ -89,6 +89,15 @@ def test_the_threshold_is_met_to_nine_decimals_or_the_giver_keeps_its_share(spar
     assert_rows(shares.select("session_id", "share_after"), zip(["s1", "s2"], after))
 
 
+def test_a_shop_without_rules_of_its_own_gets_the_standard_ones(spark, tmp_path):
+    rules = load_rules(Inputs(spark, str(tmp_path)).rules)
+    assert [(rule.direction, rule.receive_threshold, len(rule.channels)) for rule in rules.values()] == [
+        (Direction.EARLIER, 0, 16),
+        (Direction.ANY, 0, 16),
+        (Direction.LATER, 0.1, 3),
+    ]
+
+
 def test_an_incomplete_or_misspelt_rule_set_is_refused(spark, tmp_path):
     shop = Shop().add(RULES, *(("misspelt", phase, "sideways", 0.0, []) for phase in PHASES))
     rules = Inputs(spark, shop.write(tmp_path)).rules

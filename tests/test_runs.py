@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.shop import golden_shop, reply_body
+from tests.shop import FEED_START, golden_shop, reply_body
 from tests.support import assert_matches_sql, assert_rows, rows_of
 from touchledger.plans import attribution
 from touchledger.plans.attribution import (
@@ -14,12 +14,14 @@ from touchledger.plans.attribution import (
     attribution_backfill,
     attribution_run,
     attribution_run_from_responses,
-    rescore_stale_journeys,
+    score_journeys,
 )
 from touchledger.plans.attribution_sql import ATTRIBUTION_BACKFILL_SQL, ATTRIBUTION_RUN_SQL, SCORE_JOURNEYS_SQL
+from touchledger.plans.ingest import conversion_feed_merge, session_feed_merge
 from touchledger.plans.reports import channel_report_refresh
+from touchledger.plans.rescoring import rescore_after_feeds, rescore_stale_journeys
 from touchledger.sources.inputs import Inputs
-from touchledger.sources.schemas import CREDIT, REPORT
+from touchledger.sources.schemas import CONVERSION_FEED, CREDIT, REPORT, SESSION_FEED
 from touchledger.sources.tables import Table
 
 
@@ -50,11 +52,12 @@ def test_either_date_can_be_given_alone(spark, golden_dir, output_dir, bounds, j
 
 
 @pytest.mark.parametrize(
-    "options", [
+    "options",
+    [
         {"start_date": "2023-8-1"},
         {"start_date": "2023-09-02", "end_date": "2023-09-01"},
         {"rule_set": "absent"},
-    ]
+    ],
 )
 def test_bad_arguments_are_refused_before_anything_is_written(spark, golden_dir, output_dir, options):
     with pytest.raises(ValueError):
@@ -118,3 +121,15 @@ def test_only_stale_journeys_are_scored_again_and_only_once(spark, tmp_path, out
     assert_rows(
         rescore_stale_journeys(spark, data_dir, output_dir=output_dir), first.withColumn("origin", F.lit("kept"))
     )
+
+
+def test_rescoring_the_users_in_the_feeds_equals_scoring_everyone_after_the_merge(spark, tmp_path):
+    moved_to_another_user = (1, FEED_START, "s8", "u5", "2023-08-31", "07:00:00", "Display Ads", 0, 0, 0)
+    new_order = (1, FEED_START, "c9", "u2", "2023-09-01", "00:00:00", 5.0)
+    folder = golden_shop().add(SESSION_FEED, moved_to_another_user).add(CONVERSION_FEED, new_order).write(tmp_path)
+    for job in (score_journeys, rescore_after_feeds, session_feed_merge, conversion_feed_merge):
+        job(spark, folder, output_dir=folder)
+    table = Table(spark, folder, CREDIT)
+    assert_rows(table.read(), score_journeys(spark, folder))
+    written = spark.read.parquet(table.path_of(table.current().folders[-1]))
+    assert_rows(written.select("conv_id").distinct(), [("c8",), ("c9",)])

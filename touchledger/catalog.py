@@ -18,6 +18,7 @@ from touchledger.plans import (
     phases,
     predictions,
     reports,
+    rescoring,
     sketches,
     spend,
     stages,
@@ -31,6 +32,7 @@ JOB_MODULES = (
     ingest,
     training,
     attribution,
+    rescoring,
     reports,
     exchange,
     audits,

@@ -6,11 +6,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.operators.journeys import journey_record
+from touchledger.operators.journeys import RECORD_INPUTS, journey_record, numbered_journeys
 from touchledger.operators.ordered import Fold, OrderedGroups, Span
 from touchledger.operators.phase_model import Rule
 
 DEFAULT_BATCH_SIZE = 100
+# A request is built and sent in one piece, so a longer journey is cut in any case.
+MAX_WHOLE_JOURNEY_ROWS = 50_000
 
 
 def batch_of(row_number: Column, batch_size: int) -> Column:
@@ -23,11 +25,29 @@ def batch_of(row_number: Column, batch_size: int) -> Column:
 def fixed_size_batches(pairs: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Journey records with ``row_number`` and ``batch_id``, cut after every ``batch_size`` rows.
 
-    A cut may fall inside a journey; see ``unsplit_batches`` for a scorer that needs them whole.
+    A cut may fall inside a journey; see ``journey_aligned_batches`` for a scorer that needs them whole.
     """
     batch_id = batch_of(F.col("row_number"), batch_size)
-    records = OrderedGroups.single(pairs.select(journey_record()), ["conversion_id", "session_datetime", "session_id"])
-    return records.fold(row_number=Fold(F.sum, F.lit(1), Span.SO_FAR)).rows().withColumn("batch_id", batch_id)
+    return _in_sending_order(pairs.select(journey_record())).withColumn("batch_id", batch_id)
+
+
+def journey_aligned_batches(
+    sessions: DataFrame,
+    conversions: DataFrame,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    max_rows: int = MAX_WHOLE_JOURNEY_ROWS,
+) -> DataFrame:
+    """Like ``fixed_size_batches``, but a journey of up to ``max_rows`` rows stays in the batch where it starts."""
+    rows_behind_start = F.when(F.col("journey_length") <= max_rows, F.col("position") - 1).otherwise(0)
+    batch_id = batch_of(F.col("row_number") - rows_behind_start, batch_size)
+    journeys = numbered_journeys(sessions, conversions, *RECORD_INPUTS).rows()
+    records = _in_sending_order(journeys.select(*journey_record(), "position", "journey_length"))
+    return records.withColumn("batch_id", batch_id).drop("position", "journey_length")
+
+
+def _in_sending_order(records: DataFrame) -> DataFrame:
+    everything = OrderedGroups.single(records, ["conversion_id", "session_datetime", "session_id"])
+    return everything.fold(row_number=Fold(F.sum, F.lit(1), Span.SO_FAR)).rows()
 
 
 def unsplit_batches(lengths: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -44,7 +64,7 @@ def unsplit_batches(lengths: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) ->
 
 
 def scoring_requests(batched: DataFrame, rules: Mapping[str, Rule], conversion_type: str) -> DataFrame:
-    """One JSON request per batch of ``fixed_size_batches``: its rows in order, and the redistribution rules."""
+    """One JSON request per batch of numbered journey records: its rows in order, and the redistribution rules."""
     settings = {
         phase: {
             "direction": rule.direction,

@@ -42,7 +42,7 @@ def journey_groups(sessions: DataFrame, conversions: DataFrame, *columns: str) -
     """Journeys as groups ordered by session time and id, holding their ids and the given ``columns``."""
     hot = HotKeys.of_pairs(sessions, conversions, "user_id")
     sessions, conversions = _with_datetimes(sessions, conversions)
-    kept = [*_JOURNEY_KEY, *_JOURNEY_ORDER, *columns]
+    kept = list(dict.fromkeys([*_JOURNEY_KEY, *_JOURNEY_ORDER, *columns]))
     ordinary = hot.others(sessions).join(hot.others(conversions), "user_id").where(_precedes()).select(kept)
     heavy = _pair_up(hot, hot.only(sessions), hot.only(conversions)).select(kept) if hot else None
     return OrderedGroups.from_parts(ordinary, heavy, _JOURNEY_KEY, _JOURNEY_ORDER)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.sources.schemas import TableSpec
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key, the row with the highest ``version``. Rows that tie must be copies of each other.
@@ -54,3 +56,9 @@ def missing_values(required: Sequence[str]) -> Column:
     """A reason such as ``missing user_id, revenue`` for a row with nulls in required columns, else null."""
     names = F.concat_ws(", ", *(F.when(F.isnull(name), name) for name in required))
     return F.when(names != "", F.concat(F.lit("missing "), names))
+
+
+def winning_deliveries(feed: DataFrame, table: TableSpec) -> DataFrame:
+    """The rows that a feed brings to its table: each key's latest delivery among those that lack no required value."""
+    complete = feed.dropna(subset=table.required).select("feed_id", *table.columns)
+    return latest_per_key(complete, table.key, ["feed_id"]).drop("feed_id")

@@ -1,4 +1,4 @@
-"""The attribution run, from sessions and orders to the exported channel report, and its upkeep."""
+"""The attribution run, from sessions and orders to the exported channel report."""
 
 import logging
 from dataclasses import dataclass, replace
@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from touchledger.frames import literal_frame, union_all
 from touchledger.functions.calendar import DateRange, is_real_date
-from touchledger.operators.events import conversion_datetime, conversions_within, session_datetime, sessions_within
+from touchledger.operators.events import conversions_within, sessions_within
 from touchledger.operators.phase_model import DEFAULT_CONVERSION_TYPE, DEFAULT_RULE_SET, PhaseModel
 from touchledger.operators.replies import winning_entries
-from touchledger.operators.report import Ledger, credit_details, with_kpis
-from touchledger.operators.skew import lookup
-from touchledger.operators.timelines import journey_lengths
+from touchledger.operators.report import Ledger, with_kpis
 from touchledger.operators.training import outside_training
 from touchledger.plans.exchange import screen_replies
 from touchledger.plans.reports import export_report
@@ -175,44 +173,6 @@ def score_journeys(
         return table.replace(model_credit(inputs, model).drop("revenue"))
 
 
-def rescore_stale_journeys(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, rule_set: str = DEFAULT_RULE_SET
-) -> DataFrame:
-    """Update the credit table by scoring only the journeys that are new or whose sessions have changed.
-
-    A conversion whose stored rows name exactly its journey keeps them. Every other journey is scored whole, and
-    rows that belong to no journey outside the training set go. ``origin`` is kept, rescored or new.
-    """
-    inputs = Inputs(spark, data_dir)
-    table = Table(spark, output_dir or scratch_path(spark), CREDIT)
-    _, model = concurrently(
-        spark, partial(table.create_if_absent, inputs.find(CREDIT)), partial(load_model, inputs, rule_set)
-    )
-    stored = table.read()
-
-    origins = materialize(_journey_origins(inputs, stored))
-    is_kept = F.col("origin") == "kept"
-    stale = inputs.conversions.join(origins.where(~is_kept), "conv_id")
-    kept = lookup(stored, origins.where(is_kept), "conv_id", spread_by="session_id")
-    return table.replace(kept.unionByName(model.score(inputs.sessions, stale, "origin")))
-
-
-def _journey_origins(inputs: Inputs, stored: DataFrame) -> DataFrame:
-    """``conv_id`` and ``origin`` of every journey to score, decided by counting rather than by building it.
-
-    Stored rows are unique, so they equal a journey if all of them lie in it and they are as many.
-    """
-    buyers = inputs.conversions.withColumnRenamed("user_id", "buyer_id")
-    in_journey = (F.col("user_id") == F.col("buyer_id")) & (session_datetime() < conversion_datetime())
-    tallies = credit_details(stored, inputs.sessions, buyers, "left").groupBy("conv_id").agg(
-        F.count("*").alias("stored_rows"), F.count_if(in_journey).alias("matching_rows")
-    )
-    lengths = journey_lengths(inputs.sessions, outside_training(inputs.conversions, inputs.training))
-    complete = (F.col("stored_rows") == F.col("journey_length")) & (F.col("matching_rows") == F.col("journey_length"))
-    origin = F.when(F.isnull("stored_rows"), "new").when(complete, "kept").otherwise("rescored")
-    return lengths.join(tallies, "conv_id", "left").select("conv_id", origin.alias("origin"))
-
-
 def attribution_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -1,14 +1,6 @@
 """What the attribution runs return, in DuckDB SQL."""
 
-from touchledger.plans.common_sql import (
-    IN_EXAMPLE_DATES,
-    IS_TIMED,
-    STORED_CREDIT,
-    WINNING_ENTRIES,
-    model_credit,
-    report,
-    with_kpis,
-)
+from touchledger.plans.common_sql import IN_EXAMPLE_DATES, IS_TIMED, WINNING_ENTRIES, model_credit, report, with_kpis
 
 SCORE_JOURNEYS_SQL = f"SELECT * FROM {model_credit()}"
 
@@ -25,13 +17,3 @@ ATTRIBUTION_RUN_FROM_RESPONSES_SQL = with_kpis(report(WINNING_ENTRIES))
 ATTRIBUTION_BACKFILL_SQL = f"""
 SELECT left(date, 7) AS month, *
 FROM ({with_kpis(report(model_credit(f"{IS_TIMED} AND left(event_date, 7) = left(conv_date, 7)")))})"""
-
-RESCORE_STALE_JOURNEYS_SQL = f"""
-WITH fresh AS {model_credit()},
-origins AS (
-    SELECT conv_id, CASE WHEN s.ids IS NULL THEN 'new' WHEN s.ids = f.ids THEN 'kept' ELSE 'rescored' END AS origin
-    FROM (SELECT conv_id, list(session_id ORDER BY session_id) AS ids FROM fresh GROUP BY conv_id) f
-    LEFT JOIN (SELECT conv_id, list(session_id ORDER BY session_id) AS ids FROM {STORED_CREDIT} GROUP BY conv_id) s
-    USING (conv_id))
-SELECT conv_id, session_id, CASE WHEN origin = 'kept' THEN s.ihc ELSE fresh.ihc END AS ihc, origin
-FROM fresh JOIN origins USING (conv_id) LEFT JOIN {STORED_CREDIT} s USING (conv_id, session_id)"""

@@ -1,4 +1,4 @@
-"""Working with an outside scorer: the requests to send it, and what to make of its logged replies."""
+"""Working with an outside scorer: writing its requests, sending them, and what to make of its replies."""
 
 import logging
 from functools import partial
@@ -6,7 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.operators.batching import DEFAULT_BATCH_SIZE, fixed_size_batches, scoring_requests, unsplit_batches
+from touchledger.frames import literal_frame
+from touchledger.functions.numeric import or_zero
+from touchledger.operators.batching import (
+    DEFAULT_BATCH_SIZE,
+    batch_of,
+    fixed_size_batches,
+    journey_aligned_batches,
+    scoring_requests,
+    unsplit_batches,
+)
 from touchledger.operators.journeys import journey_pairs
 from touchledger.operators.merge import upsert
 from touchledger.operators.phase_model import DEFAULT_CONVERSION_TYPE, DEFAULT_RULE_SET, load_rules
@@ -25,6 +34,7 @@ from touchledger.scratch import materialize, scratch_path, scratch_scope
 from touchledger.session import concurrently
 from touchledger.sources.inputs import Inputs
 from touchledger.sources.schemas import CREDIT, REPLIES, TableSpec
+from touchledger.sources.scorer_endpoint import Endpoint, fetch_replies, http_endpoint, with_retries
 from touchledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -58,14 +68,52 @@ def scoring_request_export(
     batch_size: int = DEFAULT_BATCH_SIZE,
     rule_set: str = DEFAULT_RULE_SET,
     conversion_type: str = DEFAULT_CONVERSION_TYPE,
+    keep_journeys_whole: bool = False,
 ) -> DataFrame:
-    """Cut the journeys outside the training set into batches and publish one JSON request for each."""
+    """Cut the journeys outside the training set into batches and publish one JSON request for each.
+
+    With ``keep_journeys_whole``, a batch runs over rather than end inside a journey that fits one request.
+    """
     inputs = Inputs(spark, data_dir)
     rules = load_rules(inputs.rules, rule_set)
     table = Table(spark, output_dir or scratch_path(spark), REQUESTS)
     with scratch_scope(spark):
-        pairs = journey_pairs(inputs.sessions, outside_training(inputs.conversions, inputs.training))
-        return table.replace(scoring_requests(fixed_size_batches(pairs, batch_size), rules, conversion_type))
+        conversions = outside_training(inputs.conversions, inputs.training)
+        if keep_journeys_whole:
+            batched = journey_aligned_batches(inputs.sessions, conversions, batch_size)
+        else:
+            batched = fixed_size_batches(journey_pairs(inputs.sessions, conversions), batch_size)
+        return table.replace(scoring_requests(batched, rules, conversion_type))
+
+
+def send_scoring_requests(
+    spark: SparkSession,
+    output_dir: str,
+    *,
+    url: str | None = None,
+    key_variable: str | None = None,
+    connections: int = 4,
+    attempts: int = 3,
+    endpoint: Endpoint | None = None,
+) -> DataFrame:
+    """Send the exported requests that have no usable reply yet to a scorer, and log what it answers.
+
+    The scorer is at ``url``, or is your own ``endpoint``. Calling this again sends only the batches that failed, and
+    a new export starts a new log. Returns the number of new replies per outcome.
+    """
+    if (url is None) == (endpoint is None):
+        raise ValueError("give the scorer's url or an endpoint, but not both")
+    scorer = with_retries(endpoint or http_endpoint(url, key_variable), attempts)
+    requests, replies = Table(spark, output_dir, REQUESTS), Table(spark, output_dir, REPLIES)
+    export = f"replies to {requests.current().folders[0]}"
+    logged = replies.read() if replies.was_written_by(export) else literal_frame(spark, [], REPLIES.ddl)
+
+    answered = parse_replies(logged).where(F.col("outcome") == "ok").select("batch_id")
+    fetched = fetch_replies(requests.read().join(answered, "batch_id", "left_anti"), scorer, connections)
+    [(last_id,)] = logged.agg(or_zero(F.max("response_id"))).collect()
+    store = replies.append if replies.was_written_by(export) else replies.replace
+    new = store(fetched.withColumn("response_id", last_id + F.col("batch_id")), export)
+    return parse_replies(new).groupBy("outcome").agg(F.count("*").alias("replies"))
 
 
 def whole_journey_batches(spark: SparkSession, data_dir: str, *, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -78,6 +126,23 @@ def whole_journey_batches(spark: SparkSession, data_dir: str, *, batch_size: int
     return unsplit_batches(lengths, batch_size)
 
 
+def split_journeys(spark: SparkSession, data_dir: str, *, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """List the journeys that batches of a fixed size cut into pieces, to see what a batch size costs in accuracy.
+
+    A scorer gives each piece a whole order, so the report would overstate revenue by ``excess_revenue``.
+    """
+    placed = whole_journey_batches(spark, data_dir, batch_size=batch_size)
+    pieces = batch_of(F.col("first_row") + F.col("journey_rows") - 1, batch_size) - F.col("batch_id") + 1
+    revenue = Inputs(spark, data_dir).conversions.select(F.col("conv_id").alias("conversion_id"), "revenue")
+    return placed.where(pieces > 1).join(revenue, "conversion_id").select(
+        "conversion_id",
+        "journey_rows",
+        F.col("batch_id").alias("first_batch_id"),
+        pieces.alias("pieces"),
+        ((pieces - 1) * F.col("revenue")).alias("excess_revenue"),
+    )
+
+
 def screen_replies(replies: DataFrame, output_dir: str) -> DataFrame:
     """Parse the replies once, publish what is unusable as the quarantine, and return all ``reply_items``."""
     items = materialize(reply_items(replies))

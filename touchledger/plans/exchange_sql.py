@@ -8,6 +8,13 @@ SELECT conv_id AS conversion_id, count(*) AS journey_rows, min(number) AS first_
 FROM (SELECT conv_id, row_number() OVER (ORDER BY conv_id, p) AS number FROM {journeys(f"NOT {IN_TRAINING}")})
 GROUP BY conv_id"""
 
+SPLIT_JOURNEYS_SQL = f"""
+SELECT conv_id AS conversion_id, count(*) AS journey_rows, min(batch_id) AS first_batch_id,
+       count(DISTINCT batch_id) AS pieces, (pieces - 1) * any_value(revenue) AS excess_revenue
+FROM (SELECT conv_id, revenue, (row_number() OVER (ORDER BY conv_id, p) + 99) // 100 AS batch_id
+      FROM {journeys(f"NOT {IN_TRAINING}")})
+GROUP BY conv_id HAVING pieces > 1"""
+
 CLASSIFY_SCORING_RESPONSES_SQL = f"""
 SELECT response_id, batch_id, status_code,
        CASE WHEN accepted THEN 'ok' ELSE CASE status_code

@@ -1,4 +1,4 @@
-"""Getting data into the input tables: CSV extracts at first, then feeds of late rows and corrections."""
+"""Getting data into the input tables: CSV extracts or a database file at first, then feeds of late rows and corrections."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchledger.frames import literal_frame, union_all
 from touchledger.functions.calendar import calendar_date
 from touchledger.functions.numeric import or_zero, sum_or_zero
-from touchledger.operators.merge import latest_per_key, missing_values, upsert
+from touchledger.operators.merge import missing_values, upsert, winning_deliveries
 from touchledger.scratch import scratch_path
 from touchledger.session import concurrently
 from touchledger.sources.csv_files import read_csv
@@ -19,10 +19,12 @@ from touchledger.sources.schemas import (
     CONVERSIONS,
     COST_FEED,
     COSTS,
+    CREDIT,
     SESSION_FEED,
     SESSIONS,
     TableSpec,
 )
+from touchledger.sources.sqlite_files import read_sqlite, table_names
 from touchledger.sources.tables import Table
 
 SOURCE_TABLES = (SESSIONS, CONVERSIONS, COSTS)
@@ -36,11 +38,25 @@ def load_extracts(
     Each extract is a file or folder named ``<table>.csv``. A repeated key or a missing required value in any of
     them refuses the whole load. Returns the number of rows per table.
     """
-    output_dir = output_dir or scratch_path(spark)
-    tables = [Table(spark, output_dir, spec) for spec in SOURCE_TABLES]
     line_end = "\r\n" if windows_line_ends else "\n"
-    extracts = [read_csv(spark, f"{extracts_dir}/{spec.name}.csv", spec, line_end) for spec in SOURCE_TABLES]
-    checked = concurrently(spark, *(partial(table.stage, rows) for table, rows in zip(tables, extracts)))
+    extracts = [(spec, read_csv(spark, f"{extracts_dir}/{spec.name}.csv", spec, line_end)) for spec in SOURCE_TABLES]
+    return _load_together(spark, extracts, output_dir or scratch_path(spark))
+
+
+def load_database(spark: SparkSession, database_file: str, *, output_dir: str | None = None) -> DataFrame:
+    """Fill the session, conversion and cost tables from a SQLite file, and the credit table if the file has one.
+
+    Every executor must find the file under the same path. It is only read, and checked as CSV extracts are.
+    """
+    specs = [*SOURCE_TABLES, *([CREDIT] if CREDIT.name in table_names(database_file) else [])]
+    contents = [(spec, read_sqlite(spark, database_file, spec)) for spec in specs]
+    return _load_together(spark, contents, output_dir or scratch_path(spark))
+
+
+def _load_together(spark: SparkSession, contents: Sequence[tuple[TableSpec, DataFrame]], output_dir: str) -> DataFrame:
+    """Write and check all the tables before publishing any."""
+    tables = [Table(spark, output_dir, spec) for spec, _ in contents]
+    checked = concurrently(spark, *(partial(table.stage, rows) for table, (_, rows) in zip(tables, contents)))
     for table, version in zip(tables, checked):
         table.commit(version)
     counts = [(table.spec.name, table.current().row_count) for table in tables]
@@ -66,10 +82,7 @@ def merge_feed(
     deliveries = inputs.read(feed).withColumn("reason", missing_values(spec.required))
     rejected = deliveries.where(F.isnotnull("reason")).distinct()
     concurrently(spark, partial(table.create_if_absent, inputs.find(spec)), partial(quarantine.replace, rejected))
-    winners = latest_per_key(
-        deliveries.where(F.isnull("reason")).select("feed_id", *spec.columns), spec.key, ["feed_id"]
-    )
-    return table.replace(upsert(table.read(), winners, spec.key, remember))
+    return table.replace(upsert(table.read(), winning_deliveries(deliveries, spec), spec.key, remember))
 
 
 def session_feed_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

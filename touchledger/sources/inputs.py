@@ -1,5 +1,6 @@
 """The input tables of a data folder, each read with its declared schema."""
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -7,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.filesystem import Location
+from touchledger.frames import literal_frame
 from touchledger.sources import schemas
 from touchledger.sources.csv_files import read_csv
 from touchledger.sources.json_files import read_json_arrays
 from touchledger.sources.schemas import TableSpec
+from touchledger.sources.standard_rules import STANDARD_RULES
 from touchledger.sources.tables import Table
 from touchledger.sources.versions import VersionedFolder
 
+log = logging.getLogger(__name__)
+
 TRAINING_SET_FOLDER = "training_set"
 CATALOG_PREFIX = "catalog:"
 
@@ -77,7 +82,12 @@ class Inputs:
 
     @cached_property
     def rules(self) -> DataFrame:
-        return self.read(schemas.RULES)
+        """The shop's own redistribution rules, or else the standard ones."""
+        own = self.find(schemas.RULES)
+        if own is not None:
+            return own
+        log.info("there is no table %s in %s, so the standard rules apply", schemas.RULES.name, self.data_dir)
+        return literal_frame(self.spark, STANDARD_RULES, schemas.RULES.ddl)
 
     @cached_property
     def training(self) -> DataFrame:
