@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tests.support import assert_rows, session_settings
 from touchledger.functions.calendar import DateRange
+from touchledger.operators.merge import rows_matching
 from touchledger.plans.attribution import model_credit
 from touchledger.plans.heuristics import (
     attribution_model_comparison,
@@ -20,7 +21,8 @@ from touchledger.plans.sketches import approx_audience_overlap
 from touchledger.plans.stages import attribution_records
 from touchledger.plans.training import load_model
 from touchledger.sources.inputs import Inputs
-from touchledger.sources.schemas import CONVERSIONS, RULES, SESSIONS, TRAINING
+from touchledger.sources.schemas import CONVERSIONS, CREDIT, RULES, SESSIONS, TRAINING
+from touchledger.sources.tables import Table
 
 
 @pytest.fixture
@@ -76,6 +78,14 @@ def test_each_body_and_each_entry_is_parsed_once(spark, small_dir, plan_of):
     assert plan_of(attribution_records(spark, small_dir)).count("from_json") == 2
 
 
+def test_a_patched_table_is_narrowed_before_it_meets_its_patches(spark, small_dir, output_dir, plan_of):
+    credit = Inputs(spark, small_dir).credit
+    table = Table(spark, output_dir, CREDIT).create_if_absent(credit)
+    table.patch(credit.where("ihc = 1"))
+    plan = plan_of(rows_matching(table, credit.where("ihc > 0.5").select("session_id")))
+    assert plan.index("LeftAnti") < plan.index("LeftSemi")
+
+
 def test_catalog_tables_bucketed_by_user_are_scored_without_any_shuffle(spark, small_dir, tmp_path, plan_of):
     files, catalog = Inputs(spark, small_dir), Inputs(spark, "catalog:shop")
     spark.sql(f"CREATE DATABASE shop LOCATION '{tmp_path}'")

@@ -102,6 +102,15 @@ def test_a_backfill_resumes_with_the_unfinished_months(spark, golden_dir, output
     assert sorted(Path(output_dir, "months", "2023-08").rglob("*")) == august
 
 
+def test_a_long_backfill_stages_its_months_and_gives_the_same_reports(spark, tmp_path):
+    shop = golden_shop().trained("c3").order("alone in its month", "u1", "2022-12-31 00:00:00")
+    for month in ("2023-01", "2023-02"):
+        shop.session(month, "u9", f"{month}-10 10:00:00", cost=2.5).order(month, "u9", f"{month}-28 10:00:00")
+        shop.session(f"{month} untimed", "u9", f"{month}-10 unknown", cost=1.0)
+    data_dir = shop.write(tmp_path)
+    assert_matches_sql(attribution_backfill(spark, data_dir), data_dir, ATTRIBUTION_BACKFILL_SQL)
+
+
 def test_a_failed_reply_costs_only_its_own_batch(spark, tmp_path, output_dir, caplog):
     shop = golden_shop().reply(1, reply_body(("c7", "s8", 1.0))).reply(2, reply_body(("c7", "s8", 0.5)), status=206)
     data_dir = shop.reply(3, None, status=None).write(tmp_path)

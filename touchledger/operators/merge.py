@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.operators.skew import lookup
 from touchledger.sources.schemas import TableSpec
+from touchledger.sources.tables import Table
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -27,12 +29,23 @@ def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
     return _packed(old, key, "old").join(_packed(new, key, "new"), list(key), "full")
 
 
+def rows_matching(table: Table, keys: DataFrame) -> DataFrame:
+    """The table's rows that agree with a row of ``keys``, which has the table's whole key or any one column.
+
+    While the keys are few, the table is scanned but not shuffled.
+    """
+    wanted = keys.distinct()
+    if rest_of_key := [name for name in table.spec.key if name not in keys.columns]:
+        return table.read(lambda rows: lookup(rows, wanted, *keys.columns, "left_semi", spread_by=rest_of_key[-1]))
+    return table.read(lambda rows: rows.join(wanted, keys.columns, "left_semi"))
+
+
 def newer_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The incoming rows that are new or have a higher version than the stored ones, which ``old`` holds.
 
-    The stored rows are first narrowed to the incoming keys, which takes no shuffle while those are few.
+    Any version is higher than null.
     """
-    rivals = _packed(stored.join(incoming, list(key), "left_semi"), key, "old")
+    rivals = _packed(stored, key, "old")
     is_newer = F.struct(*version) > F.struct(*(f"old.{name}" for name in version))
     return incoming.join(rivals, list(key), "left").where(F.isnull("old") | is_newer)
 

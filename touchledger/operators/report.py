@@ -25,8 +25,8 @@ CREDIT_BAND: Band = (0.0, 2.0)
 
 
 def with_cost(sessions: DataFrame, costs: DataFrame) -> DataFrame:
-    """The sessions with their ``date`` and ``cost``; a missing or null cost is 0."""
-    priced = sessions.join(costs, "session_id", "left")
+    """The sessions with their ``date`` and ``cost``; a missing or null cost is 0. Sessions that have one keep it."""
+    priced = sessions if "cost" in sessions.columns else sessions.join(costs, "session_id", "left")
     return priced.withColumns({"date": F.col("event_date"), "cost": or_zero("cost")})
 
 

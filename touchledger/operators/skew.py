@@ -32,6 +32,8 @@ _ROW_SAMPLES = 128
 _PAIR_SAMPLES = 8_192
 # An input that is smaller than one hot key is not worth sampling.
 _TYPICAL_ROW_BYTES = 24
+# A broadcast join leaves a hot key's rows spread over the scan's tasks, which can bear this many matches for each.
+_HARMLESS_FAN_OUT = 4
 
 
 def _parts_for(spark: SparkSession, rows: float) -> int:
@@ -71,12 +73,16 @@ def _heaviest(key: str, sides: Sequence[DataFrame], samples: int) -> list[Row]:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of one column, each with the number of pieces to cut a join's two sides into."""
+    """The hot values of one column, each with the number of pieces to cut a join's two sides into.
+
+    ``fan_out`` is the greatest number of rows that any of them has on the right side.
+    """
 
     spark: SparkSession
     key: str
     key_type: str
     grid: dict[object, tuple[int, int]]
+    fan_out: float = 1
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> HotKeys:
@@ -89,12 +95,13 @@ class HotKeys:
     def of_pairs(cls, left: DataFrame, right: DataFrame, key: str) -> HotKeys:
         """The keys that yield very many rows in a many-to-many join, cut so that the least is copied."""
         spark = left.sparkSession
-        grid = {}
+        grid, fan_out = {}, 1
         for value, left_rows, right_rows in _heaviest(key, [left, right], _PAIR_SAMPLES):
             cells = _parts_for(spark, left_rows * right_rows)
             left_parts = min(cells, math.ceil(math.sqrt(cells * left_rows / right_rows)))
             grid[value] = (left_parts, math.ceil(cells / left_parts))
-        return cls(spark, key, dict(left.dtypes)[key], grid)
+            fan_out = max(fan_out, right_rows)
+        return cls(spark, key, dict(left.dtypes)[key], grid, fan_out)
 
     def __bool__(self) -> bool:
         return bool(self.grid)
@@ -125,7 +132,7 @@ class HotKeys:
 
     def pair_up(self, left: DataFrame, right: DataFrame, *, left_id: str, right_id: str) -> DataFrame:
         """A many-to-many inner join that runs each hot key as a grid of tasks."""
-        if not self:
+        if not self or (self.fan_out <= _HARMLESS_FAN_OUT and will_be_broadcast(right)):
             return left.join(right, self.key)
         cell = [self.key, "_left_piece", "_right_piece"]
         # A fixed count keeps adaptive execution from merging cells whose input is small and whose output is not.

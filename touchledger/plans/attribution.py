@@ -1,10 +1,11 @@
 """The attribution run, from sessions and orders to the exported channel report."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.frames import literal_frame, union_all
@@ -12,7 +13,7 @@ from touchledger.functions.calendar import DateRange, is_real_date
 from touchledger.operators.events import conversions_within, sessions_within
 from touchledger.operators.phase_model import DEFAULT_CONVERSION_TYPE, DEFAULT_RULE_SET, PhaseModel
 from touchledger.operators.replies import winning_entries
-from touchledger.operators.report import Ledger, with_kpis
+from touchledger.operators.report import Ledger, with_cost, with_kpis
 from touchledger.operators.training import outside_training
 from touchledger.plans.exchange import screen_replies
 from touchledger.plans.reports import export_report
@@ -20,13 +21,14 @@ from touchledger.plans.training import load_model
 from touchledger.scratch import materialize, scratch_path, scratch_scope
 from touchledger.session import concurrently
 from touchledger.sources.inputs import Inputs
-from touchledger.sources.schemas import CREDIT, REPORT, REPORT_WITH_KPIS
+from touchledger.sources.schemas import CONVERSIONS, CREDIT, REPORT, REPORT_WITH_KPIS, SESSIONS, TRAINING
 from touchledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 # A run keeps each order's revenue beside its credit, which spares the report a shuffle by order.
 _SCORED_CREDIT = replace(CREDIT, columns={**CREDIT.columns, "revenue": "DOUBLE"})
+_MAX_MONTHS_WITHOUT_STAGING = 4
 
 
 def model_credit(inputs: Inputs, model: PhaseModel, dates: DateRange = DateRange()) -> DataFrame:
@@ -191,19 +193,47 @@ def attribution_backfill(
     output_dir = output_dir or scratch_path(spark)
     months, model = concurrently(spark, partial(_order_months, inputs), partial(load_model, inputs, rule_set))
 
-    def run_month(month: str) -> DataFrame:
-        run = AttributionRun(inputs, model, f"{output_dir}/months/{month}", DateRange.month(month), run_id)
-        if run.is_finished():
-            log.info("%s was finished before", month)
-        else:
-            run.execute()
-        return with_kpis(run.report.read()).withColumn("month", F.lit(month))
+    def run_of(month: str, tables: Inputs = inputs) -> AttributionRun:
+        return AttributionRun(tables, model, f"{output_dir}/months/{month}", DateRange.month(month), run_id)
 
-    reports = concurrently(spark, *(partial(run_month, month) for month in months), at_once=months_at_once)
+    unfinished = [month for month in months if not run_of(month).is_finished()]
+    log.info("%d of %d months are still to do", len(unfinished), len(months))
+    with scratch_scope(spark):
+        runs = [run_of(month, tables) for month, tables in _monthly_inputs(inputs, unfinished).items()]
+        concurrently(spark, *(run.execute for run in runs), at_once=months_at_once)
+    reports = [with_kpis(run_of(month).report.read()).withColumn("month", F.lit(month)) for month in months]
     return union_all([literal_frame(spark, [], f"month STRING, {REPORT_WITH_KPIS.ddl}"), *reports])
 
 
+def _month_of(date: str) -> Column:
+    return F.when(is_real_date(date), F.substring(date, 1, 7)).alias("month")
+
+
 def _order_months(inputs: Inputs) -> list[str]:
     """The months with an order on a real date; the calendar bounds their number."""
-    dates = inputs.conversions.select("conv_date").where(is_real_date("conv_date"))
-    return sorted(month for (month,) in dates.select(F.substring("conv_date", 1, 7)).distinct().collect())
+    months = inputs.conversions.select(_month_of("conv_date")).distinct()
+    return sorted(month for (month,) in months.collect() if month)
+
+
+def _monthly_inputs(inputs: Inputs, months: Sequence[str]) -> dict[str, Inputs]:
+    """What each month's run reads.
+
+    Costs and training ids have no date, so every run would join all of them. For a long history, they are joined
+    once instead, and the result is stored by month.
+    """
+    if len(months) <= _MAX_MONTHS_WITHOUT_STAGING:
+        return dict.fromkeys(months, inputs)
+
+    def by_month(rows: DataFrame, date: str) -> DataFrame:
+        return materialize(rows.select("*", _month_of(date)).where(F.col("month").isin(months)), partition_by="month")
+
+    staged = {
+        SESSIONS.name: by_month(with_cost(inputs.sessions, inputs.costs), "event_date"),
+        CONVERSIONS.name: by_month(outside_training(inputs.conversions, inputs.training), "conv_date"),
+    }
+
+    def inputs_of(month: str) -> Inputs:
+        tables = {name: rows.where(F.col("month") == month).drop("month") for name, rows in staged.items()}
+        return replace(inputs, given={**tables, TRAINING.name: inputs.training.limit(0)})
+
+    return {month: inputs_of(month) for month in months}

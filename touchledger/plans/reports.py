@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.calendar import day_text, monday_of
-from touchledger.functions.numeric import or_zero, sums
+from touchledger.functions.numeric import sums
 from touchledger.operators.events import on_real_days
 from touchledger.operators.merge import side_by_side
 from touchledger.operators.ordered import Fold, OrderedGroups
@@ -17,12 +17,12 @@ from touchledger.operators.report import (
     CHANNEL_DAY,
     Ledger,
     credit_details,
+    credited_revenue,
     exact_kpis,
     omission_reason,
     report_rows,
     with_kpis,
 )
-from touchledger.operators.skew import lookup
 from touchledger.scratch import materialize, scratch_path, scratch_scope
 from touchledger.session import concurrently
 from touchledger.sources.csv_files import read_csv, write_single_csv
@@ -95,18 +95,13 @@ def attributed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_channel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show visits, orders touched, credit, revenue and cost of every channel-day, unfiltered and unrounded."""
     inputs = Inputs(spark, data_dir)
-    placed = lookup(inputs.credit, inputs.sessions, "session_id", spread_by="conv_id")
-    touched = placed.groupBy("channel_name", F.col("event_date").alias("date")).agg(
-        F.count_distinct("conv_id").alias("conversions")
+    visits = inputs.sessions.groupBy("channel_name", F.col("event_date").alias("date")).agg(
+        F.count("*").alias("visits")
     )
-    return Ledger.of(inputs).per_channel_day().join(touched, CHANNEL_DAY, "left").select(
-        *CHANNEL_DAY,
-        F.col("sessions").alias("visits"),
-        or_zero("conversions").alias("conversions"),
-        "ihc",
-        "ihc_revenue",
-        F.col("journey_cost").alias("cost"),
+    totals = Ledger.of(inputs).entries().select("*", credited_revenue()).groupBy(CHANNEL_DAY).agg(
+        F.count_distinct("conversion_id").alias("conversions"), *sums("ihc", "ihc_revenue", "cost")
     )
+    return visits.join(totals, CHANNEL_DAY, "left")
 
 
 def channel_report_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

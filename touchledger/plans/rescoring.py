@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchledger.frames import union_all
 from touchledger.functions.numeric import or_zero
 from touchledger.operators.events import conversion_datetime, session_datetime
-from touchledger.operators.merge import winning_deliveries
+from touchledger.operators.merge import rows_matching, winning_deliveries
 from touchledger.operators.phase_model import DEFAULT_RULE_SET
 from touchledger.operators.report import credit_details
 from touchledger.operators.skew import lookup
@@ -82,7 +82,7 @@ def rescore_after_feeds(
         changes = [(inputs.sessions, new_sessions, "session_id"), (inputs.conversions, new_orders, "conv_id")]
         users = materialize(union_all(_old_and_new_owners(*change) for change in changes).distinct())
         sessions, orders = concurrently(spark, *(partial(_merged_rows_of, users, *change) for change in changes))
-        outdated = lookup(table.read(), orders.select("conv_id"), "conv_id", "left_semi", spread_by="session_id")
+        outdated = rows_matching(table, orders.select("conv_id"))
         table.patch(model.score(sessions, outside_training(orders, inputs.training)), replacing=outdated)
     return table.read()
 

@@ -1,7 +1,8 @@
 """The input tables of a data folder, each read with its declared schema."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +30,18 @@ class Inputs:
 
     In a folder, a table that a job has published comes first, so jobs chain when they are given their data folder
     as ``output_dir``. Otherwise it is ``<name>.parquet``, ``<name>.csv`` or the JSON arrays in ``<name>.json``.
-    Catalog tables keep their partitions and buckets, which can spare a job its largest shuffles.
+    Catalog tables keep their partitions and buckets, which can spare a job its largest shuffles. DataFrames that
+    are ``given`` by table name stand in for the stored tables.
     """
 
     spark: SparkSession
     data_dir: str
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def find(self, spec: TableSpec) -> DataFrame | None:
         """The table, or ``None`` if there is none of that name."""
+        if spec.name in self.given:
+            return self.given[spec.name]
         if self._database:
             name = f"{self._database}.{spec.name}"
             declared = [F.col(column).cast(sql_type) for column, sql_type in spec.columns.items()]

@@ -1,7 +1,7 @@
 """Keyed Parquet tables that are checked before they are published."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 
 MAX_PATCHES = 16
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class Table(VersionedFolder):
     """The table ``spec`` under the folder ``root``. It takes one writer at a time and any number of readers.
@@ -44,9 +46,12 @@ class Table(VersionedFolder):
         """Publish a version without rows."""
         self.commit(Version(row_count=0))
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing them after later versions are published."""
-        return self._rows_of(self.current())
+    def read(self, narrow: Narrowing | None = None) -> DataFrame:
+        """The current rows. The DataFrame keeps showing them after later versions are published.
+
+        ``narrow`` picks the wanted rows before they are joined with the patches, which Spark would not do by itself.
+        """
+        return self._rows_of(self.current(), narrow)
 
     def was_written_by(self, label: str | None) -> bool:
         """Whether the current version carries ``label``."""
@@ -106,11 +111,12 @@ class Table(VersionedFolder):
         keys = self._write(self._scan(list(version.removals.values())).select(self._patch_key).distinct())
         self.commit(Version([base, merged], {merged: keys}, version.label))
 
-    def _rows_of(self, version: Version) -> DataFrame:
+    def _rows_of(self, version: Version, narrow: Narrowing | None = None) -> DataFrame:
+        narrow = narrow or (lambda rows: rows)
         if not version.removals:
-            return self._scan(version.folders)
+            return narrow(self._scan(version.folders))
         age = {folder: F.lit(number) for number, folder in enumerate(version.folders)}
-        rows = union_all(self._scan([folder]).withColumn("_added", age[folder]) for folder in version.folders)
+        rows = narrow(union_all(self._scan([folder]).withColumn("_added", age[folder]) for folder in version.folders))
         removed = union_all(
             self._scan([keys]).select(*self._patch_key, age[folder].alias("_removed"))
             for folder, keys in version.removals.items()

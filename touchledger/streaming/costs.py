@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.frames import union_all
+from touchledger.operators.merge import rows_matching
 from touchledger.operators.ordered import Fold, OrderedGroups, Span
-from touchledger.operators.skew import HotKeys, lookup
+from touchledger.operators.skew import HotKeys
 from touchledger.scratch import materialize
 from touchledger.session import concurrently
 from touchledger.sources.schemas import COST_FEED, SESSION_FEED, TableSpec
@@ -65,9 +66,8 @@ def stream_session_cost_match(
 
     def rematch(batch: DataFrame, label: str) -> None:
         log.patch(batch.distinct(), label)
-        session_ids = batch.select("session_id").distinct()
-        touched = lookup(log.read(), session_ids, "session_id", "left_semi", spread_by="feed_id")
-        matches.patch(latest_cost_nearby(materialize(touched)), label)
+        touched = materialize(rows_matching(log, batch.select("session_id")))
+        matches.patch(latest_cost_nearby(touched), label)
 
     both = union_all(concurrently(spark, partial(deliveries, SESSION_FEED), partial(deliveries, COST_FEED)))
     job.run(both.where(F.isnotnull("session_id")).select(*DELIVERIES.columns), rematch)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.operators.journeys import journey_groups
-from touchledger.operators.merge import latest_per_key, newer_rows
+from touchledger.operators.merge import latest_per_key, newer_rows, rows_matching
 from touchledger.operators.ordered import Fold
 from touchledger.operators.replies import ENTRY_VERSION, QUARANTINE, rejected_items, reply_items, winning_entries
-from touchledger.operators.report import Ledger, credited_revenue, report_rows, with_kpis
+from touchledger.operators.report import Ledger, credited_revenue, report_rows, with_cost, with_kpis
 from touchledger.scratch import materialize
 from touchledger.session import concurrently
 from touchledger.sources.schemas import CONVERSION_FEED, CONVERSIONS, CREDIT, REPLIES, REPORT_WITH_KPIS, TableSpec
@@ -43,10 +43,9 @@ def _live_credit(job: StreamJob) -> Table:
     return job.table(LIVE_CREDIT)
 
 
-def _credit_updates(credit: Table, items: DataFrame) -> DataFrame:
+def _credit_updates(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """A batch's winning entries, less those that a later reply has already overtaken."""
-    replied = credit.read().where(F.isnotnull("response_id"))
-    return newer_rows(winning_entries(items), replied, CREDIT.key, ENTRY_VERSION).drop("old")
+    return newer_rows(winners, stored.where(F.isnotnull("response_id")), CREDIT.key, ENTRY_VERSION).drop("old")
 
 
 def stream_attribution_upsert(
@@ -65,12 +64,12 @@ def stream_attribution_upsert(
     credit, replies = concurrently(spark, partial(_live_credit, job), partial(job.feed, REPLIES))
     quarantine = job.table(QUARANTINE)
 
+    def upsert(items: DataFrame, label: str) -> None:
+        winners = materialize(winning_entries(items))
+        credit.patch(_credit_updates(rows_matching(credit, winners.select(*CREDIT.key)), winners), label)
+
     def merge(items: DataFrame, label: str) -> None:
-        concurrently(
-            spark,
-            partial(quarantine.patch, rejected_items(items), label),
-            partial(credit.patch, _credit_updates(credit, items), label),
-        )
+        concurrently(spark, partial(upsert, items, label), partial(quarantine.patch, rejected_items(items), label))
 
     job.run(reply_items(replies), merge)
     return credit.read().drop("entry_number")
@@ -91,27 +90,32 @@ def stream_channel_report(
     again. Sessions, costs and orders must stand still meanwhile.
     """
     job = StreamJob(spark, "channel_report", data_dir, output_dir, inbox_dir, every)
-    credit, replies = concurrently(spark, partial(_live_credit, job), partial(job.feed, REPLIES))
+    priced = with_cost(job.inputs.sessions, job.inputs.costs).select("session_id", "channel_name", "event_date", "cost")
+    sessions, credit, replies = concurrently(
+        spark, partial(materialize, priced), partial(_live_credit, job), partial(job.feed, REPLIES)
+    )
     totals, report, quarantine = map(job.table, (CHANNEL_DAY_TOTALS, REPORT_WITH_KPIS, QUARANTINE))
+    ledger_of = partial(Ledger, sessions, job.inputs.costs, job.inputs.conversions)
 
     def current_report() -> DataFrame:
         return with_kpis(report_rows(totals.read()))
 
     if not all(table.was_written_by(credit.current().label) for table in (totals, report)):
-        totals.replace(Ledger.of(job.inputs, credit.read()).per_channel_day().select(*CHANNEL_DAY_TOTALS.columns))
+        totals.replace(ledger_of(credit.read()).per_channel_day().select(*CHANNEL_DAY_TOTALS.columns))
         report.replace(current_report())
 
     def merge(items: DataFrame, label: str) -> None:
-        updates = materialize(_credit_updates(credit, items))
-        # The differences need the credit as it was before this batch, so the totals are committed first.
-        if not totals.was_written_by(label):
-            totals.replace(Ledger.of(job.inputs, credit.read()).channel_days_after(totals.read(), updates), label)
-        concurrently(
+        winners, stored, _ = concurrently(
             spark,
-            partial(credit.patch, updates, label),
+            partial(materialize, winning_entries(items)),
+            partial(materialize, rows_matching(credit, items.select("session_id"))),
             partial(quarantine.patch, rejected_items(items), label),
-            partial(report.replace, current_report(), label),
         )
+        updates = materialize(_credit_updates(stored, winners))
+        # The differences need the credit as it was before this batch, so the totals are committed first.
+        if not totals.was_written_by(label):
+            totals.replace(ledger_of(stored).channel_days_after(totals.read(), updates), label)
+        concurrently(spark, partial(credit.patch, updates, label), partial(report.replace, current_report(), label))
 
     job.run(reply_items(replies), merge)
     return report.read()

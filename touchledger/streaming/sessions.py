@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from touchledger.frames import union_all
 from touchledger.functions.numeric import is_set, or_zero, sums
 from touchledger.operators.events import session_datetime, timed_sessions
-from touchledger.operators.merge import latest_per_key, newer_rows
-from touchledger.operators.skew import lookup
+from touchledger.operators.merge import latest_per_key, newer_rows, rows_matching
 from touchledger.scratch import materialize
 from touchledger.sources.schemas import SESSION_FEED, TableSpec
+from touchledger.sources.tables import Table
 from touchledger.streaming.runner import StreamJob, first_sightings
 
 BURST_GAP_SECONDS = 1800
@@ -78,7 +78,7 @@ def stream_channel_traffic(
     def add(news: DataFrame, label: str) -> None:
         hour, counters = list(HOURLY_TRAFFIC.key), ("sessions", *_TRAFFIC_FLAGS)
         added = news.groupBy(hour).agg(*(F.count_if(F.col("measure") == name).alias(name) for name in counters))
-        so_far = traffic.read().join(added, hour, "left_semi")
+        so_far = rows_matching(traffic, news.select(hour))
         traffic.patch(so_far.unionByName(added).groupBy(hour).agg(*sums(*counters)), label)
 
     job.run(first_sightings(sightings.dropna()), add, "update")
@@ -99,9 +99,10 @@ def stream_user_touch_state(
 
     def merge(deliveries: DataFrame, label: str) -> None:
         latest = latest_per_key(deliveries, USER_SESSIONS.key, ["feed_id"])
-        changes = materialize(newer_rows(latest, sessions.read(), USER_SESSIONS.key, ["feed_id"]))
+        stored = rows_matching(sessions, deliveries.select(*USER_SESSIONS.key))
+        changes = materialize(newer_rows(latest, stored, USER_SESSIONS.key, ["feed_id"]))
         # The users follow from the sessions as they were before this batch, so they are committed first.
-        users.patch(_users_after(users.read(), sessions.read(), changes), label)
+        users.patch(_users_after(users, sessions, changes), label)
         sessions.patch(changes.drop("old"), label)
 
     usable = timed_sessions(job.feed(SESSION_FEED)).dropna(subset=["session_id", "user_id", "channel_name"])
@@ -114,7 +115,7 @@ def stream_user_touch_state(
     return users.read().select("user_id", "sessions", "closer_sessions", *ends)
 
 
-def _users_after(users: DataFrame, sessions: DataFrame, changes: DataFrame) -> DataFrame:
+def _users_after(users: Table, sessions: Table, changes: DataFrame) -> DataFrame:
     """The new rows of the users whose sessions change.
 
     A user's row is normally combined with the changes alone. Their stored sessions are read only if the first or
@@ -125,10 +126,10 @@ def _users_after(users: DataFrame, sessions: DataFrame, changes: DataFrame) -> D
         return rows.select("user_id", count, closers, touch, touch).toDF(*USER_TOUCHES.columns)
 
     corrected = changes.groupBy("user_id").agg(F.min("old.touch").alias("earliest"), F.max("old.touch").alias("latest"))
-    known = materialize(users.join(corrected, "user_id"))
+    known = materialize(rows_matching(users, changes.select("user_id")).join(corrected, "user_id"))
     loses_an_end = F.col("earliest").eqNullSafe(F.col("first")) | F.col("latest").eqNullSafe(F.col("last"))
     to_recount = known.where(loses_an_end).select("user_id")
-    recounted = lookup(sessions, to_recount, "user_id", "left_semi", spread_by="session_id").join(
+    recounted = rows_matching(sessions, to_recount).join(
         changes.select(*USER_SESSIONS.key, F.lit(True).alias("changes")), list(USER_SESSIONS.key), "left"
     )
     parts = [
@@ -160,7 +161,7 @@ def stream_visit_bursts(
     def merge(touches: DataFrame, label: str) -> None:
         moment, second = F.col("session_datetime"), F.col("session_second")
         points = touches.select("user_id", moment, moment, F.lit(1), second, second).toDF(*BURSTS.columns)
-        stored = bursts.read().join(touches.select("user_id").distinct(), "user_id", "left_semi")
+        stored = rows_matching(bursts, touches.select("user_id"))
         bursts.patch(merge_bursts(points.unionByName(stored)), label)
 
     usable = timed_sessions(job.feed(SESSION_FEED)).select(
