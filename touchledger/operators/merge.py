@@ -40,14 +40,15 @@ def rows_matching(table: Table, keys: DataFrame) -> DataFrame:
     return table.read(lambda rows: rows.join(wanted, keys.columns, "left_semi"))
 
 
-def newer_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The incoming rows that are new or have a higher version than the stored ones, which ``old`` holds.
+def revisions(stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """``side_by_side``, with ``new`` only where its version is higher than the stored one, or none is stored."""
+    old, new = (F.struct(*(f"{side}.{name}" for name in version)) for side in ("old", "new"))
+    return side_by_side(stored, incoming, key).withColumn("new", F.when(new > old, F.col("new")))
 
-    Any version is higher than null.
-    """
-    rivals = _packed(stored, key, "old")
-    is_newer = F.struct(*version) > F.struct(*(f"old.{name}" for name in version))
-    return incoming.join(rivals, list(key), "left").where(F.isnull("old") | is_newer)
+
+def revised_rows(compared: DataFrame) -> DataFrame:
+    """The new rows among ``revisions``, each with what it replaces as ``old``."""
+    return compared.where(F.isnotnull("new")).select("*", "new.*").drop("new")
 
 
 def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], remember: Sequence[str] = ()) -> DataFrame:

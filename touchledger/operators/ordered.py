@@ -131,6 +131,10 @@ class OrderedGroups:
         """Add each row's position in its group, from 1, and the size of the group."""
         return self.fold(**{position: Fold(F.sum, F.lit(1), Span.SO_FAR), size: Fold(F.sum, F.lit(1))})
 
+    def stored(self) -> OrderedGroups:
+        """Write the hot rows down as they are, or every further fold sorts them again for the earlier ones."""
+        return self if self.sliced is None else replace(self, sliced=materialize(self.sliced), dealt_out=False)
+
     def rows(self) -> DataFrame:
         rows = self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(SLICE))
         return rows.drop(_ALL)

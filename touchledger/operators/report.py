@@ -5,15 +5,15 @@ A session counts on its own date, not on that of the order. Labels and dates are
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.frames import union_all
 from touchledger.functions.numeric import or_zero, ratio_or_zero, round_cents, snap, sums
-from touchledger.operators.merge import side_by_side
 from touchledger.operators.skew import HotKeys, lookup
+from touchledger.scratch import materialize
 from touchledger.sources.inputs import Inputs
 from touchledger.sources.schemas import CREDIT
 
@@ -106,28 +106,25 @@ class Ledger:
     def report(self, band: Band | None = CREDIT_BAND, cost_once: bool = False) -> DataFrame:
         return report_rows(self.per_channel_day(), band, cost_once)
 
-    def channel_days_after(self, channel_days: DataFrame, updates: DataFrame) -> DataFrame:
-        """Bring this ledger's ``per_channel_day`` totals up to date with credit rows that are to be upserted.
+    def channel_days_after(self, channel_days: DataFrame, revisions: DataFrame) -> DataFrame:
+        """Bring ``per_channel_day`` totals up to date by adding only what changes in the credit.
 
-        Only the sessions that the updates name are looked at, however large the ledger is.
+        ``revisions`` holds all credit rows of the sessions concerned, with their ``old`` and ``new`` values side by
+        side. While those sessions are few, the others are scanned but not shuffled.
         """
-        touched = updates.select("session_id").distinct()
-        sessions, costs = (rows.join(touched, "session_id", "left_semi") for rows in (self.sessions, self.costs))
-        credit = lookup(self.credit, touched, "session_id", "left_semi", spread_by="conv_id")
-        pairs = side_by_side(credit.select(*CREDIT.columns), updates.select(*CREDIT.columns), CREDIT.key)
-        changes = pairs.select(
-            *CREDIT.key, F.isnull("old").alias("is_new"), (F.col("new.ihc") - or_zero("old.ihc")).alias("ihc")
-        )
-        revenue = self.conversions.select("conv_id", "revenue")
-        valued = HotKeys.of(updates, "conv_id").lookup(changes, revenue, "left", spread_by="session_id")
-        per_session = valued.select("*", credited_revenue()).groupBy("session_id").agg(
+        change = F.col("new.ihc") - or_zero("old.ihc")
+        changes = revisions.select(*CREDIT.key, F.isnull("old").alias("is_new"), change.alias("ihc"))
+        valued = replace(self, credit=changes)._credit_with_revenue().select("*", credited_revenue())
+        per_session = valued.groupBy("session_id").agg(
+            F.count("ihc").alias("changes"),
             F.count_if("is_new").alias("credit_rows"),
             F.bool_and("is_new").alias("had_no_credit"),
             *sums("ihc", "ihc_revenue"),
         )
+        concerned = self.sessions.join(materialize(per_session.where(F.col("changes") > 0)), "session_id")
         # A session without credit was already charged once.
         extra_charges = F.col("credit_rows") - F.col("had_no_credit").cast("int")
-        differences = with_cost(sessions, costs).join(per_session, "session_id").select(
+        differences = with_cost(concerned, self.costs).select(
             *CHANNEL_DAY, (F.col("cost") * extra_charges).alias("journey_cost"), "credit_rows", "ihc", "ihc_revenue"
         )
         measures = channel_days.drop(*CHANNEL_DAY).columns

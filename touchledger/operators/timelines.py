@@ -8,7 +8,7 @@ rather than with their product.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.frames import union_all
+from touchledger.frames import union_all, will_be_broadcast
 from touchledger.operators.events import conversion_datetime, session_datetime
 from touchledger.operators.ordered import Fold, OrderedGroups, Span
 from touchledger.operators.skew import HotKeys, lookup
@@ -44,6 +44,22 @@ def user_timelines(sessions: DataFrame, conversions: DataFrame, *columns: str) -
     return OrderedGroups.of(_events(sessions, conversions, columns), ["user_id"], _EVENT_ORDER)
 
 
+def buyer_timelines(sessions: DataFrame, conversions: DataFrame, *columns: str) -> OrderedGroups:
+    """``user_timelines`` for questions about journeys, to which users who never bought add nothing."""
+    events = _events(_without_non_buyers(sessions, conversions), conversions, columns)
+    return OrderedGroups.of(events, ["user_id"], _EVENT_ORDER, _hot_users(sessions, conversions))
+
+
+def _hot_users(sessions: DataFrame, conversions: DataFrame) -> HotKeys:
+    return HotKeys.of(_events(sessions, conversions, ()), "user_id")
+
+
+def _without_non_buyers(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Most users never buy. Their sessions are left out where that takes no shuffle of its own."""
+    buyers = conversions.select("user_id")
+    return sessions.join(buyers, "user_id", "left_semi") if will_be_broadcast(buyers) else sessions
+
+
 def is_session() -> Column:
     return F.col("is_session")
 
@@ -77,7 +93,7 @@ def session_rows(timelines: OrderedGroups) -> DataFrame:
 
 def journey_lengths(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """``conv_id`` and ``journey_length`` of every conversion that has a journey."""
-    counted = user_timelines(sessions, conversions).fold(journey_length=sessions_so_far())
+    counted = buyer_timelines(sessions, conversions).fold(journey_length=sessions_so_far())
     return conversion_rows(counted).where(F.col("journey_length") > 0).select("conv_id", "journey_length")
 
 
@@ -86,7 +102,7 @@ def journey_channels(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
 
     ``debut`` orders a journey's channels by first appearance.
     """
-    debuts = sessions.groupBy("user_id", "channel_name").agg(
+    debuts = _without_non_buyers(sessions, conversions).groupBy("user_id", "channel_name").agg(
         F.min(F.struct(session_datetime(), "session_id")).alias("debut")
     )
     seen = lookup(conversions, debuts, "user_id", spread_by="conv_id")
@@ -95,7 +111,8 @@ def journey_channels(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
 
 def channel_probes(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Each conversion with every ``channel_name`` on which its user was ever seen."""
-    return lookup(conversions, sessions.select("user_id", "channel_name").distinct(), "user_id", spread_by="conv_id")
+    channels = _without_non_buyers(sessions, conversions).select("user_id", "channel_name").distinct()
+    return lookup(conversions, channels, "user_id", spread_by="conv_id")
 
 
 def channel_touches(sessions: DataFrame, conversions: DataFrame, probes: DataFrame, *columns: str) -> DataFrame:
@@ -104,7 +121,7 @@ def channel_touches(sessions: DataFrame, conversions: DataFrame, probes: DataFra
     Probes are rows of ``channel_probes``, possibly moved in time. The result has ``conv_id``,
     ``channel_name``, ``touches`` and the probe's ``columns``.
     """
-    hot = HotKeys.of(_events(sessions, conversions, ()), "user_id")
-    events = _events(sessions, probes, ("channel_name", *columns))
+    hot = _hot_users(sessions, conversions)
+    events = _events(_without_non_buyers(sessions, conversions), probes, ("channel_name", *columns))
     counted = OrderedGroups.of(events, ["user_id", "channel_name"], _EVENT_ORDER, hot).fold(touches=sessions_so_far())
     return conversion_rows(counted).select("conv_id", "channel_name", "touches", *columns)

@@ -13,8 +13,9 @@ from touchledger.operators.journeys import journey_groups
 from touchledger.operators.ordered import Fold, Span
 from touchledger.operators.report import credited_revenue, with_cost
 from touchledger.operators.scorers import ENDS_SHARE, MIDDLE_SHARE, Scorer, apply_scorer, position_based
+from touchledger.operators.skew import lookup
 from touchledger.operators.timelines import (
-    channel_probes,
+    buyer_timelines,
     channel_touches,
     conversion_rows,
     earliest_after,
@@ -22,7 +23,6 @@ from touchledger.operators.timelines import (
     latest_before,
     session_rows,
     sessions_so_far,
-    user_timelines,
 )
 from touchledger.sources.inputs import Inputs
 
@@ -64,7 +64,8 @@ def last_non_direct_attribution(
     """Give each order to the buyer's last click that was not direct traffic, or else to their last session."""
     inputs = Inputs(spark, data_dir)
     is_click = is_session() & (F.col("channel_name") != direct_channel) & ~is_set("impression_interaction")
-    timelines = user_timelines(inputs.sessions, inputs.conversions, "channel_name", "impression_interaction", "revenue")
+    columns = ("channel_name", "impression_interaction", "revenue")
+    timelines = buyer_timelines(inputs.sessions, inputs.conversions, *columns)
     orders = conversion_rows(
         timelines.fold(click=latest_before(is_click, "channel_name"), visit=latest_before(is_session(), "channel_name"))
     )
@@ -82,7 +83,7 @@ def last_non_direct_attribution(
 def journeys_since_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share each order equally among the sessions since the buyer's last order, so none is credited twice."""
     inputs = Inputs(spark, data_dir)
-    timelines = user_timelines(inputs.sessions, inputs.conversions, "revenue").fold(visits=sessions_so_far())
+    timelines = buyer_timelines(inputs.sessions, inputs.conversions, "revenue").fold(visits=sessions_so_far())
     between_orders = timelines.fold(
         used_up=Fold(F.max, F.when(~is_session(), F.col("visits")), Span.BEFORE),
         next_order=earliest_after(~is_session(), "visits", "revenue"),
@@ -118,7 +119,7 @@ def attribution_model_comparison(spark: SparkSession, data_dir: str) -> DataFram
     and an order hands its last-touch part straight to the channel before it.
     """
     inputs = Inputs(spark, data_dir)
-    timelines = user_timelines(inputs.sessions, inputs.conversions, "channel_name", "revenue").fold(
+    timelines = buyer_timelines(inputs.sessions, inputs.conversions, "channel_name", "revenue").fold(
         visits=sessions_so_far(), previous=latest_before(is_session(), "channel_name")
     )
     visits = F.col("visits")
@@ -163,12 +164,17 @@ def lookback_window_sensitivity(
     inputs = Inputs(spark, data_dir)
     sessions, conversions = timed_sessions(inputs.sessions), timed_conversions(inputs.conversions)
     windows = sorted(set(lookback_days))
-    probes = channel_probes(sessions, conversions).withColumn("days_back", F.explode(F.lit([0, *windows])))
+    debuts = sessions.groupBy("user_id", "channel_name").agg(F.min("session_second").alias("debut"))
+    probes = (
+        lookup(conversions, debuts, "user_id", spread_by="conv_id")
+        .withColumn("days_back", F.explode(F.lit([0, *windows])))
+        .where(F.col("days_back") < (F.col("conversion_second") - F.col("debut")) / SECONDS_PER_DAY)
+    )
     moved = probes.withColumn("conv_date", day_text(epoch_day("conv_date") - F.col("days_back")))
     counted = channel_touches(sessions, conversions, moved, "days_back", "revenue")
 
     def before(days: int) -> Column:
-        return F.max(F.when(F.col("days_back") == days, F.col("touches")))
+        return or_zero(F.max(F.when(F.col("days_back") == days, F.col("touches"))))
 
     inside = [
         F.struct(F.lit(days).alias("lookback_days"), (before(0) - before(days)).alias("touches")) for days in windows

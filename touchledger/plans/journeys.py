@@ -9,11 +9,11 @@ from touchledger.operators.events import timed_conversions, timed_sessions
 from touchledger.operators.journeys import RECORD_INPUTS, journey_groups, journey_pairs, journey_record
 from touchledger.operators.ordered import Fold, OrderedGroups, Span
 from touchledger.operators.timelines import (
+    buyer_timelines,
     conversion_rows,
     journey_channels,
     journey_lengths,
     sessions_so_far,
-    user_timelines,
 )
 from touchledger.operators.transitions import count_transitions, with_probability
 from touchledger.scratch import materialize
@@ -90,7 +90,7 @@ def _run_between(spark: SparkSession, query: str, tables: dict[str, DataFrame],
 def journey_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show orders, revenue and time to purchase by the number of sessions before the order."""
     inputs = Inputs(spark, data_dir)
-    timelines = user_timelines(
+    timelines = buyer_timelines(
         timed_sessions(inputs.sessions),
         timed_conversions(inputs.conversions),
         "session_second",

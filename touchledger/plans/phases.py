@@ -32,7 +32,7 @@ def phase_credit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _before_and_after(inputs: Inputs, phase: str, rule_set: str) -> DataFrame:
     rule = load_rules(inputs.rules, rule_set)[phase]
-    moved = redistribute(with_phase_shares(_journeys(inputs), [phase]), {phase: rule})
+    moved = redistribute(with_phase_shares(_journeys(inputs).stored(), [phase]), {phase: rule})
     return moved.rows().select(
         F.col("conv_id").alias("conversion_id"),
         "session_id",

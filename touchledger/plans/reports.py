@@ -27,7 +27,7 @@ from touchledger.scratch import materialize, scratch_path, scratch_scope
 from touchledger.session import concurrently
 from touchledger.sources.csv_files import read_csv, write_single_csv
 from touchledger.sources.inputs import Inputs
-from touchledger.sources.schemas import REPORT, REPORT_WITH_KPIS
+from touchledger.sources.schemas import CREDIT, REPORT, REPORT_WITH_KPIS
 from touchledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -110,13 +110,13 @@ def channel_report_changes(spark: SparkSession, data_dir: str, *, output_dir: st
     ledger = Ledger.of(inputs)
     table = Table(spark, output_dir or scratch_path(spark), REPORT).create_if_absent()
     with scratch_scope(spark):
-        totals, updates = concurrently(
+        totals, revisions = concurrently(
             spark,
             partial(materialize, ledger.per_channel_day()),
-            partial(materialize, winning_entries(reply_items(inputs.replies))),
+            partial(materialize, side_by_side(inputs.credit, winning_entries(reply_items(inputs.replies)), CREDIT.key)),
         )
         before = table.replace(report_rows(totals))
-        after = table.replace(report_rows(ledger.channel_days_after(totals, updates)))
+        after = table.replace(report_rows(ledger.channel_days_after(totals, revisions)))
 
     old, new = F.col("old"), F.col("new")
     moved = reduce(or_, (F.abs(new[name] - old[name]) > _CHANGE_TOLERANCE for name in _MEASURES))

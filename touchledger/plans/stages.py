@@ -91,6 +91,11 @@ def journey_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return journey_pairs(inputs.sessions, inputs.conversions).select(journey_record())
 
 
+def training_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show all journey rows as a training file would hold them, which is without the session's own time."""
+    return journey_records(spark, data_dir).select(*TRAINING.columns)
+
+
 def sample_conversions(
     spark: SparkSession, data_dir: str, *, fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -50,6 +50,11 @@ JOURNEY_JOIN_SQL = f"SELECT conv_id, session_id, user_id, session_datetime, conv
 
 JOURNEY_RECORDS_SQL = f"SELECT {JOURNEY_FIELDS} FROM {journeys()}"
 
+TRAINING_RECORDS_SQL = f"""
+SELECT conversion_id, session_id, timestamp, channel_label, holder_engagement, closer_engagement, conversion,
+       impression_interaction
+FROM ({JOURNEY_RECORDS_SQL})"""
+
 EXCLUDE_TRAINING_JOURNEYS_SQL = f"SELECT {JOURNEY_FIELDS} FROM {journeys(f'NOT {IN_TRAINING}')}"
 
 ASSIGN_BATCHES_SQL = f"""

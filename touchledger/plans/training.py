@@ -20,7 +20,7 @@ from touchledger.operators.phase_model import (
     load_rules,
     phase_weights,
 )
-from touchledger.operators.timelines import is_session, session_rows, user_timelines
+from touchledger.operators.timelines import buyer_timelines, is_session, session_rows
 from touchledger.operators.training import DEFAULT_FRACTION, DEFAULT_SEED, draw_journeys, outside_training
 from touchledger.scratch import materialize, scratch_path, scratch_scope
 from touchledger.session import concurrently
@@ -105,7 +105,7 @@ def training_holdout_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     trained = inputs.training.select("conversion_id", "session_id", "channel_label").dropna().distinct()
-    timelines = user_timelines(inputs.sessions, outside_training(inputs.conversions, inputs.training), "channel_name")
+    timelines = buyer_timelines(inputs.sessions, outside_training(inputs.conversions, inputs.training), "channel_name")
     scored = session_rows(timelines.fold(scored_rows=Fold(F.sum, (~is_session()).cast("int"), Span.AFTER)))
     sides = [
         trained.select("channel_label", F.lit(1).alias("training_rows")),

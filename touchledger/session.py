@@ -8,7 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS_SETTING = "spark.touchledger.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+# Up to about this size, one task gets through a key sooner than the extra stages of splitting it do.
+DEFAULT_HOT_KEY_ROWS = 1_000_000
 HOT_KEY_SHARE_SETTING = "spark.touchledger.hotKeyShare"
 
 _SESSION_DEFAULTS = {

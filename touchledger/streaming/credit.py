@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.operators.journeys import journey_groups
-from touchledger.operators.merge import latest_per_key, newer_rows, rows_matching
+from touchledger.operators.merge import latest_per_key, revised_rows, revisions, rows_matching
 from touchledger.operators.ordered import Fold
 from touchledger.operators.replies import ENTRY_VERSION, QUARANTINE, rejected_items, reply_items, winning_entries
 from touchledger.operators.report import Ledger, credited_revenue, report_rows, with_cost, with_kpis
@@ -43,9 +43,9 @@ def _live_credit(job: StreamJob) -> Table:
     return job.table(LIVE_CREDIT)
 
 
-def _credit_updates(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """A batch's winning entries, less those that a later reply has already overtaken."""
-    return newer_rows(winners, stored.where(F.isnotnull("response_id")), CREDIT.key, ENTRY_VERSION).drop("old")
+def _credit_revisions(credit: Table, items: DataFrame, *matching: str) -> DataFrame:
+    """A batch's winning entries beside the stored rows that agree with any entry in the ``matching`` columns."""
+    return revisions(rows_matching(credit, items.select(*matching)), winning_entries(items), CREDIT.key, ENTRY_VERSION)
 
 
 def stream_attribution_upsert(
@@ -64,12 +64,11 @@ def stream_attribution_upsert(
     credit, replies = concurrently(spark, partial(_live_credit, job), partial(job.feed, REPLIES))
     quarantine = job.table(QUARANTINE)
 
-    def upsert(items: DataFrame, label: str) -> None:
-        winners = materialize(winning_entries(items))
-        credit.patch(_credit_updates(rows_matching(credit, winners.select(*CREDIT.key)), winners), label)
-
     def merge(items: DataFrame, label: str) -> None:
-        concurrently(spark, partial(upsert, items, label), partial(quarantine.patch, rejected_items(items), label))
+        updates = revised_rows(_credit_revisions(credit, items, *CREDIT.key)).drop("old")
+        concurrently(
+            spark, partial(credit.patch, updates, label), partial(quarantine.patch, rejected_items(items), label)
+        )
 
     job.run(reply_items(replies), merge)
     return credit.read().drop("entry_number")
@@ -95,27 +94,26 @@ def stream_channel_report(
         spark, partial(materialize, priced), partial(_live_credit, job), partial(job.feed, REPLIES)
     )
     totals, report, quarantine = map(job.table, (CHANNEL_DAY_TOTALS, REPORT_WITH_KPIS, QUARANTINE))
-    ledger_of = partial(Ledger, sessions, job.inputs.costs, job.inputs.conversions)
+    ledger = Ledger(sessions, job.inputs.costs, job.inputs.conversions, credit.read())
 
     def current_report() -> DataFrame:
         return with_kpis(report_rows(totals.read()))
 
     if not all(table.was_written_by(credit.current().label) for table in (totals, report)):
-        totals.replace(ledger_of(credit.read()).per_channel_day().select(*CHANNEL_DAY_TOTALS.columns))
+        totals.replace(ledger.per_channel_day().select(*CHANNEL_DAY_TOTALS.columns))
         report.replace(current_report())
 
     def merge(items: DataFrame, label: str) -> None:
-        winners, stored, _ = concurrently(
+        compared = materialize(_credit_revisions(credit, items, "session_id"))
+        # The differences need the credit as it was before this batch, so the totals are committed first.
+        if not totals.was_written_by(label):
+            totals.replace(ledger.channel_days_after(totals.read(), compared), label)
+        concurrently(
             spark,
-            partial(materialize, winning_entries(items)),
-            partial(materialize, rows_matching(credit, items.select("session_id"))),
+            partial(credit.patch, revised_rows(compared).drop("old"), label),
             partial(quarantine.patch, rejected_items(items), label),
+            partial(report.replace, current_report(), label),
         )
-        updates = materialize(_credit_updates(stored, winners))
-        # The differences need the credit as it was before this batch, so the totals are committed first.
-        if not totals.was_written_by(label):
-            totals.replace(ledger_of(stored).channel_days_after(totals.read(), updates), label)
-        concurrently(spark, partial(credit.patch, updates, label), partial(report.replace, current_report(), label))
 
     job.run(reply_items(replies), merge)
     return report.read()

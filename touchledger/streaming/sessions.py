@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchledger.frames import union_all
 from touchledger.functions.numeric import is_set, or_zero, sums
 from touchledger.operators.events import session_datetime, timed_sessions
-from touchledger.operators.merge import latest_per_key, newer_rows, rows_matching
+from touchledger.operators.merge import latest_per_key, revised_rows, revisions, rows_matching
 from touchledger.scratch import materialize
 from touchledger.sources.schemas import SESSION_FEED, TableSpec
 from touchledger.sources.tables import Table
@@ -100,7 +100,7 @@ def stream_user_touch_state(
     def merge(deliveries: DataFrame, label: str) -> None:
         latest = latest_per_key(deliveries, USER_SESSIONS.key, ["feed_id"])
         stored = rows_matching(sessions, deliveries.select(*USER_SESSIONS.key))
-        changes = materialize(newer_rows(latest, stored, USER_SESSIONS.key, ["feed_id"]))
+        changes = materialize(revised_rows(revisions(stored, latest, USER_SESSIONS.key, ["feed_id"])))
         # The users follow from the sessions as they were before this batch, so they are committed first.
         users.patch(_users_after(users, sessions, changes), label)
         sessions.patch(changes.drop("old"), label)
