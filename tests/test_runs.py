@@ -85,6 +85,13 @@ def test_a_stopped_run_keeps_the_old_report_and_resumes_without_scoring_again(
             attribution_run(spark, golden_dir, output_dir=output_dir, **other_run)
 
 
+def test_another_report_style_reuses_the_credit_and_can_match_the_books(spark, golden_dir, output_dir, monkeypatch):
+    attribution_run(spark, golden_dir, output_dir=output_dir, run_id="monday")
+    monkeypatch.setattr(attribution, "model_credit", stop)
+    report = attribution_run(spark, golden_dir, output_dir=output_dir, run_id="monday", all_days=True, cost_once=True)
+    assert_rows(report.agg(F.count("*"), F.sum("cost")), [(7, 20.0)])
+
+
 def test_a_backfill_resumes_with_the_unfinished_months(spark, golden_dir, output_dir, monkeypatch):
     publish_report = AttributionRun.publish_report
     with monkeypatch.context() as patched, pytest.raises(Stopped):

@@ -19,9 +19,19 @@ from touchledger.sources.schemas import CREDIT
 
 CHANNEL_DAY = ["channel_name", "date"]
 
-Band = tuple[float, float]
 # The least and the greatest credit of a channel-day that the standard report shows.
-CREDIT_BAND: Band = (0.0, 2.0)
+CREDIT_BAND = (0.0, 2.0)
+
+
+@dataclass(frozen=True)
+class ReportStyle:
+    """Departures from the standard report: showing ``all_days`` whatever their credit, and counting ``cost_once``."""
+
+    all_days: bool = False
+    cost_once: bool = False
+
+
+MATCHING_THE_BOOKS = ReportStyle(all_days=True, cost_once=True)
 
 
 def with_cost(sessions: DataFrame, costs: DataFrame) -> DataFrame:
@@ -103,8 +113,8 @@ class Ledger:
             )
         )
 
-    def report(self, band: Band | None = CREDIT_BAND, cost_once: bool = False) -> DataFrame:
-        return report_rows(self.per_channel_day(), band, cost_once)
+    def report(self, style: ReportStyle = ReportStyle()) -> DataFrame:
+        return report_rows(self.per_channel_day(), style)
 
     def channel_days_after(self, channel_days: DataFrame, revisions: DataFrame) -> DataFrame:
         """Bring ``per_channel_day`` totals up to date by adding only what changes in the credit.
@@ -137,19 +147,19 @@ class Ledger:
         return lookup(self.credit, revenue, "conv_id", "left", spread_by="session_id")
 
 
-def omission_reason(band: Band = CREDIT_BAND) -> Column:
+def omission_reason() -> Column:
     """Why the report hides a channel-day with these totals, or null if it shows it."""
-    low, high = band
+    low, high = CREDIT_BAND
     credit = snap("ihc")
     return F.when(F.col("credit_rows") == 0, "no_credit").when(credit < low, "under").when(credit > high, "over")
 
 
-def report_rows(channel_days: DataFrame, band: Band | None = CREDIT_BAND, cost_once: bool = False) -> DataFrame:
-    """The rows of ``channel_reporting``, from the totals of channel-days. Without a band, all are kept."""
-    shown = channel_days.where(omission_reason(band).isNull()) if band else channel_days
+def report_rows(channel_days: DataFrame, style: ReportStyle = ReportStyle()) -> DataFrame:
+    """The rows of ``channel_reporting``, from the totals of channel-days."""
+    shown = channel_days if style.all_days else channel_days.where(omission_reason().isNull())
     return shown.select(
         *CHANNEL_DAY,
-        F.col("cost" if cost_once else "journey_cost").alias("cost"),
+        F.col("cost" if style.cost_once else "journey_cost").alias("cost"),
         round_cents("ihc").alias("ihc"),
         round_cents("ihc_revenue").alias("ihc_revenue"),
     )

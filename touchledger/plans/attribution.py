@@ -13,7 +13,7 @@ from touchledger.functions.calendar import DateRange, is_real_date
 from touchledger.operators.events import conversions_within, sessions_within
 from touchledger.operators.phase_model import DEFAULT_CONVERSION_TYPE, DEFAULT_RULE_SET, PhaseModel
 from touchledger.operators.replies import winning_entries
-from touchledger.operators.report import Ledger, with_cost, with_kpis
+from touchledger.operators.report import Ledger, ReportStyle, with_cost, with_kpis
 from touchledger.operators.training import outside_training
 from touchledger.plans.exchange import screen_replies
 from touchledger.plans.reports import export_report
@@ -60,13 +60,16 @@ class AttributionRun:
         output_dir: str,
         dates: DateRange = DateRange(),
         run_id: str | None = None,
+        style: ReportStyle = ReportStyle(),
     ):
         self.inputs = inputs
         self.model = model
         self.dates = dates
+        self.style = style
         self.credit = Table(inputs.spark, output_dir, _SCORED_CREDIT).create_if_absent()
         self.report = Table(inputs.spark, output_dir, REPORT).create_if_absent()
         self._label = run_id and f"{run_id} over {dates.start or ''}..{dates.end or ''} with model {model.fingerprint}"
+        self._report_label = run_id and f"{self._label} as {style}"
 
     def publish_credit(self) -> None:
         if not self.credit.was_written_by(self._label):
@@ -74,15 +77,15 @@ class AttributionRun:
                 self.credit.replace(model_credit(self.inputs, self.model, self.dates), self._label)
 
     def publish_report(self) -> None:
-        if not self.report.was_written_by(self._label):
-            # Days outside the dates have no credit and would drop out of the report anyway.
+        if not self.report.was_written_by(self._report_label):
+            # Days outside the dates have no credit, so there is nothing to report on them.
             sessions = self.inputs.sessions.where(self.dates.covers_day("event_date"))
             ledger = replace(Ledger.of(self.inputs, self.credit.read()), sessions=sessions)
-            self.report.replace(ledger.report(), self._label)
+            self.report.replace(ledger.report(self.style), self._report_label)
 
     def is_finished(self) -> bool:
         """Whether storage records that this very run has published both its tables."""
-        return self.credit.was_written_by(self._label) and self.report.was_written_by(self._label)
+        return self.credit.was_written_by(self._label) and self.report.was_written_by(self._report_label)
 
     def execute(self) -> RunSummary:
         self.publish_credit()
@@ -102,16 +105,20 @@ def attribution_run(
     rule_set: str = DEFAULT_RULE_SET,
     conversion_type: str = DEFAULT_CONVERSION_TYPE,
     run_id: str | None = None,
+    all_days: bool = False,
+    cost_once: bool = False,
 ) -> DataFrame:
     """Score all journeys outside the training set, and publish and export the channel report.
 
     Replaces the credit table, the report table and the CSV file, and returns the exported rows: cost, orders,
-    revenue, CPO and ROAS by channel and day.
+    revenue, CPO and ROAS by channel and day. ``all_days`` also shows the days outside the credit band, and
+    ``cost_once`` counts a session's cost once rather than once per journey.
     """
     dates = DateRange(start_date, end_date)
     inputs = Inputs(spark, data_dir)
     output_dir = output_dir or scratch_path(spark)
-    run = AttributionRun(inputs, load_model(inputs, rule_set, conversion_type), output_dir, dates, run_id)
+    model = load_model(inputs, rule_set, conversion_type)
+    run = AttributionRun(inputs, model, output_dir, dates, run_id, ReportStyle(all_days, cost_once))
     run.execute()
     return export_report(run.report.read(), output_dir)
 

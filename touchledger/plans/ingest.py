@@ -1,4 +1,4 @@
-"""Getting data into the input tables: CSV extracts or a database file at first, then feeds of late rows and corrections."""
+"""Getting data into the input tables: extracts or a database file at first, then late rows and corrections."""
 
 from collections.abc import Sequence
 from functools import partial

@@ -15,7 +15,9 @@ from touchledger.operators.ordered import Fold, OrderedGroups
 from touchledger.operators.replies import reply_items, winning_entries
 from touchledger.operators.report import (
     CHANNEL_DAY,
+    MATCHING_THE_BOOKS,
     Ledger,
+    ReportStyle,
     credit_details,
     credited_revenue,
     exact_kpis,
@@ -51,20 +53,35 @@ def channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_kpis(Ledger.of(Inputs(spark, data_dir)).report())
 
 
-def channel_report_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def channel_report_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    all_days: bool = False,
+    cost_once: bool = False,
+) -> DataFrame:
     """Rebuild the ``channel_reporting`` table. Days that no longer qualify vanish."""
     table = Table(spark, output_dir or scratch_path(spark), REPORT).create_if_absent()
-    return table.replace(Ledger.of(Inputs(spark, data_dir)).report())
+    return table.replace(Ledger.of(Inputs(spark, data_dir)).report(ReportStyle(all_days, cost_once)))
 
 
-def channel_report_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def channel_report_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    all_days: bool = False,
+    cost_once: bool = False,
+) -> DataFrame:
     """Export the channel report as one CSV file, with cost per order and return on ad spend."""
-    return export_report(Ledger.of(Inputs(spark, data_dir)).report(), output_dir or scratch_path(spark))
+    report = Ledger.of(Inputs(spark, data_dir)).report(ReportStyle(all_days, cost_once))
+    return export_report(report, output_dir or scratch_path(spark))
 
 
 def channel_report_cost_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every channel-day with each session's cost counted once, so that spend matches the books."""
-    return with_kpis(Ledger.of(Inputs(spark, data_dir)).report(band=None, cost_once=True))
+    return with_kpis(Ledger.of(Inputs(spark, data_dir)).report(MATCHING_THE_BOOKS))
 
 
 def channel_report_whole_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +95,7 @@ def channel_report_whole_orders(spark: SparkSession, data_dir: str) -> DataFrame
     usable = materialize(known.select("conv_id", "session_id", "ihc", "revenue"))
     totalled = OrderedGroups.of(usable, ["conv_id"], ["session_id"]).fold(total=Fold(F.sum, "ihc")).rows()
     repaired = totalled.withColumn("ihc", F.col("ihc") / F.col("total"))
-    return with_kpis(Ledger.of(inputs, repaired).report(band=None, cost_once=True))
+    return with_kpis(Ledger.of(inputs, repaired).report(MATCHING_THE_BOOKS))
 
 
 def dropped_channel_days(spark: SparkSession, data_dir: str) -> DataFrame:
