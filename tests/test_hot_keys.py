@@ -7,12 +7,14 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, session_settings
+from tests.support import assert_matches_sql, assert_rows, session_settings, stated_sql
+from touchledger.catalog import jobs
 from touchledger.frames import literal_frame
 from touchledger.operators.journeys import journey_groups
 from touchledger.operators.ordered import Fold, OrderedGroups, Span
 from touchledger.operators.skew import HotKeys
-from touchledger.session import HOT_KEY_ROWS_SETTING, parallelism
+from touchledger.session import HOT_KEY_ROWS_SETTING, HOT_KEY_SHARE_SETTING, parallelism
+from touchledger.sources.inputs import Inputs
 
 AGGREGATES = {
     F.sum: sum,
@@ -133,3 +135,13 @@ def test_no_task_gets_much_more_than_its_share_of_a_hot_key(spark):
     per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("position") == F.col("id") + 1))
     loads = [load for _, load in per_task.collect()]
     assert sum(loads) == 40_000 and max(loads) < 1.5 * 40_000 / parallelism(spark)
+
+
+@pytest.mark.parametrize(
+    "name", ["score_journeys", "assign_batches", "journeys_since_last_order", "lookback_window_sensitivity"]
+)
+def test_a_shared_device_is_split_rightly_while_small_tables_are_broadcast(spark, medium_dir, name):
+    job, inputs = jobs()[name], Inputs(spark, medium_dir)
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "1500", HOT_KEY_SHARE_SETTING: "0.05"}):
+        assert HotKeys.of(inputs.sessions, "user_id")
+        assert_matches_sql(job(spark, medium_dir), medium_dir, stated_sql(job))

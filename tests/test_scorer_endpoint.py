@@ -39,13 +39,15 @@ def test_a_second_call_sends_only_what_failed_and_a_new_export_starts_over(spark
 
     assert_rows(send_scoring_requests(spark, folder, endpoint=equal_shares()), [("ok", 1)])
     assert send_scoring_requests(spark, folder, endpoint=equal_shares()).isEmpty()
-    assert Inputs(spark, folder).replies.select("response_id").distinct().count() == 4
+    earlier_ids = {reply.response_id for reply in Inputs(spark, folder).replies.collect()}
+    assert len(earlier_ids) == 4
     attribution_run_from_responses(spark, folder, output_dir=folder)
     assert_rows(credit_sum_audit(spark, folder).groupBy("status").count(), [("ok", 7)])
 
     scoring_request_export(spark, folder, output_dir=folder)
     assert_rows(send_scoring_requests(spark, folder, endpoint=equal_shares()), [("ok", 1)])
-    assert Inputs(spark, folder).replies.count() == 1
+    [reply] = Inputs(spark, folder).replies.collect()
+    assert reply.response_id > max(earlier_ids)
 
 
 @pytest.mark.parametrize("options", [{}, {"url": "file:///etc"}, {"url": URL, "endpoint": equal_shares()}])

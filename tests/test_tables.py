@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.shop import golden_shop
 from tests.support import assert_rows
 from touchledger.frames import literal_frame
-from touchledger.plans.maintenance import ensure_tables, purge_table
+from touchledger.plans.maintenance import ensure_tables, purge_table, table_status
 from touchledger.plans.reports import channel_report_refresh
 from touchledger.scratch import materialize, scratch_path, scratch_scope, shared_root
 from touchledger.session import concurrently
@@ -139,3 +139,7 @@ def test_maintenance_creates_purges_and_lists_tables(spark, tmp_path):
     assert row_counts(purge_table(spark, folder, table=REPORT.name))[REPORT.name] == (0, 0, 1)
     with pytest.raises(ValueError):
         purge_table(spark, folder, table="session_sources")
+
+
+def test_a_table_that_was_never_counted_is_listed_without_a_count(spark, output_dir, table):
+    assert_rows(table_status(spark, output_dir).select("table_name", "row_count"), [(STOCK.name, None)])

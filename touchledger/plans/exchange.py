@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.frames import literal_frame
 from touchledger.functions.numeric import or_zero
 from touchledger.operators.batching import (
     DEFAULT_BATCH_SIZE,
@@ -104,14 +103,17 @@ def send_scoring_requests(
     if (url is None) == (endpoint is None):
         raise ValueError("give the scorer's url or an endpoint, but not both")
     scorer = with_retries(endpoint or http_endpoint(url, key_variable), attempts)
-    requests, replies = Table(spark, output_dir, REQUESTS), Table(spark, output_dir, REPLIES)
+    requests = Table(spark, output_dir, REQUESTS)
     export = f"replies to {requests.current().folders[0]}"
-    logged = replies.read() if replies.was_written_by(export) else literal_frame(spark, [], REPLIES.ddl)
-
-    answered = parse_replies(logged).where(F.col("outcome") == "ok").select("batch_id")
-    fetched = fetch_replies(requests.read().join(answered, "batch_id", "left_anti"), scorer, connections)
-    [(last_id,)] = logged.agg(or_zero(F.max("response_id"))).collect()
-    store = replies.append if replies.was_written_by(export) else replies.replace
+    replies = Table(spark, output_dir, REPLIES).create_if_absent()
+    # Ids go on rising in a new log too, since the highest one wins wherever replies are merged.
+    [(last_id,)] = replies.read().agg(or_zero(F.max("response_id"))).collect()
+
+    pending, store = requests.read(), replies.replace
+    if replies.was_written_by(export):
+        answered = parse_replies(replies.read()).where(F.col("outcome") == "ok")
+        pending, store = pending.join(answered, "batch_id", "left_anti"), replies.append
+    fetched = fetch_replies(pending, scorer, connections)
     new = store(fetched.withColumn("response_id", last_id + F.col("batch_id")), export)
     return parse_replies(new).groupBy("outcome").agg(F.count("*").alias("replies"))
 
