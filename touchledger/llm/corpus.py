@@ -1,10 +1,12 @@
 """The tables of a corpus folder, and small steps that several operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.frames import estimated_bytes
-from touchledger.scratch import materialize
+from touchledger.scratch import scratch_path, scratch_scope
 
 _SMALL_TABLE_BYTES = 64 << 20
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -23,15 +25,20 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs
 
 
-def store_and_free(rows: DataFrame) -> DataFrame:
-    """``materialize``, and have Spark free the step's shuffle files at once instead of at some later collection."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_CLEANUP_SETTING)
-    settings.set(_CLEANUP_SETTING, "true")
+def stored_alone(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a step on shared storage, and free its scratch tables and shuffle files at once.
+
+    Left alone, these would stay until the application ends or the JVM happens to collect its garbage.
+    """
+    path, before = scratch_path(spark), spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        with scratch_scope(spark):
+            rows = step()
+            rows.write.parquet(path)
     finally:
-        settings.set(_CLEANUP_SETTING, before)
+        spark.conf.set(_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def fold(folds: int) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from touchledger.frames import union_all
 from touchledger.llm.batches import chunks, gathered, offsets_of, prepare_workers, ranges, run_starts
-from touchledger.llm.corpus import row_identity, store_and_free, text_or_empty, unused_name
+from touchledger.llm.corpus import row_identity, stored_alone, text_or_empty, unused_name
 from touchledger.llm.suffix_array import permuted_lcp, suffix_array
 from touchledger.llm.words import mix
 from touchledger.scratch import materialize
@@ -31,11 +31,14 @@ from touchledger.session import parallelism
 PIECES_PER_SHARD = 1 << 14
 
 _MAX_WINDOWS_PER_PIECE = 64
+# Pieces overlap, so they outweigh their text. Shuffling them in turns keeps less on the disks at a time.
+_ROUNDS = 3
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _WINDOWS_AT_ONCE = 1 << 15
 _BYTES_AT_ONCE = 1 << 19
 # UTF-8 never uses the highest byte values, which leaves room for an end mark below and a separator above.
 _SEPARATOR = 0xFF
+_NOBODY = np.iinfo(np.int64).max
 _SPAN = "doc_id long, text_hash long, start int, end int"
 
 
@@ -55,33 +58,38 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, pieces_per_shard: int
     binary, as a cut can fall inside a character. Every row stays. A null text counts as empty. Rows with equal ids
     are not earlier than each other, and a row without an id neither loses bytes nor makes others lose any.
     """
+    if min_length < 1:
+        raise ValueError("min_length must be at least 1")
+    prepare_workers(docs.sparkSession)
     row, found, result = (unused_name(docs, name) for name in ("row", "found", "result"))
-    spans = repeated_spans(docs, min_length, pieces_per_shard)
-    # A document's list is no longer than its text.
-    lists = spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias(found))
-    lists = store_and_free(lists.select(F.struct("doc_id", "text_hash").alias(row), found))
+    spans = stored_alone(docs.sparkSession, partial(_repeated_spans, docs, min_length, pieces_per_shard))
     cut = F.arrow_udf(_cut_out, "struct<removed:array<struct<start:int,end:int>>,kept:binary>").asNondeterministic()
-    rows = docs.withColumn(row, row_identity()).join(lists, row, "left")
+    rows = docs.withColumn(row, row_identity()).join(spans.toDF(row, found), row, "left")
     rows = rows.withColumn(result, cut(text_or_empty().cast("binary"), found))
     return rows.withColumns({name: F.col(result)[name] for name in ("removed", "kept")}).drop(row, found, result)
 
 
-def repeated_spans(docs: DataFrame, min_length: int = 50, pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
-    """Spans that together cover just the bytes to remove: ``doc_id``, ``text_hash``, ``start`` and ``end``."""
-    if min_length < 1:
-        raise ValueError("min_length must be at least 1")
-    prepare_workers(docs.sparkSession)
+def _repeated_spans(docs: DataFrame, min_length: int, pieces_per_shard: int) -> DataFrame:
+    """Each document that loses bytes, with a list of spans that cover them, each as ``start * 2^32 + end``.
+
+    A window is in at most one span, so the length of a text bounds that of its list.
+    """
+    spark = docs.sparkSession
     texts = docs.select(row_identity().alias("row"), F.col("text").cast("binary")).select("row.*", "text")
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_length))
-    wanted = texts.join(_shared_starts(texts, min_length), "doc_id")
-    pieces = store_and_free(wanted.mapInArrow(partial(_extract, min_length), f"{_SPAN}, anchor long, piece binary"))
-    crowded = store_and_free(pieces.groupBy("anchor").count().where(F.col("count") > pieces_per_shard))
+    wanted = texts.join(stored_alone(spark, partial(_shared_starts, texts, min_length)), "doc_id")
+    pieces = wanted.mapInArrow(partial(_extract, min_length), f"{_SPAN}, anchor long, piece binary")
+    pieces = materialize(pieces.withColumn("round", F.pmod("anchor", F.lit(_ROUNDS))))
+    crowded = materialize(pieces.groupBy("anchor").count().where(F.col("count") > pieces_per_shard))
 
-    shards = pieces.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    spans = [shards.mapInArrow(partial(_search_shards, min_length, pieces_per_shard), _SPAN)]
-    if not crowded.isEmpty():
-        spans += _crowded_spans(pieces.join(crowded, "anchor", "left_semi"), min_length)
-    return union_all(spans)
+    spans = [] if crowded.isEmpty() else _crowded_spans(pieces.join(crowded, "anchor", "left_semi"), min_length)
+    for number in range(_ROUNDS):
+        ordinary = pieces.where(F.col("round") == number).drop("round").join(crowded, "anchor", "left_anti")
+        shards = ordinary.repartition("anchor").sortWithinPartitions("anchor")
+        spans.append(materialize(shards.mapInArrow(partial(_search_shards, min_length, pieces_per_shard), _SPAN)))
+    packed = F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("spans")
+    lists = union_all(spans).groupBy("doc_id", "text_hash").agg(packed)
+    return lists.select(F.struct("doc_id", "text_hash").alias("row"), "spans")
 
 
 def cut_pieces(data: np.ndarray, offsets: np.ndarray, min_length: int) -> Pieces:
@@ -131,46 +139,45 @@ def _shared_starts(texts: DataFrame, min_length: int) -> DataFrame:
     schema = "bucket int, tags array<int>, doc_ids array<long>, starts array<int>"
     sightings = texts.select("doc_id", "text").mapInArrow(partial(_sight, min_length, buckets), schema)
     shared = sightings.groupBy("bucket").applyInArrow(_keep_shared, "doc_id long, starts array<int>")
-    return store_and_free(shared.groupBy("doc_id").agg(F.flatten(F.collect_set("starts")).alias("starts")))
+    return shared.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def _sight(min_length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send 31 bits of each anchor, its tag, to the bucket that its other bits name.
 
-    A tag's last bit says that the batch itself has the anchor in two documents. Then one witness is enough, and the
-    others go to buckets by document, so that a very common anchor fills no bucket.
+    A tag's last bit says that the batch itself has the anchor in two rows. Then one witness is enough, and the
+    others go to buckets by row, so that a very common anchor fills no bucket.
     """
     for batch in batches:
         pieces = cut_pieces(*_bytes_of(batch["text"]), min_length)
-        order = np.argsort(pieces.anchors)
-        anchors, doc_ids = pieces.anchors[order], batch["doc_id"].to_numpy()[pieces.rows[order]]
-        shared = _in_several_documents(anchors, doc_ids)
-        routes = np.where(shared & ~run_starts(anchors), mix(doc_ids.view(np.uint64)), anchors)
-        bucket = ((routes >> 32) * buckets >> 32).astype(np.int64)
-        places = np.sort(bucket << 32 | order) & 0xFFFFFFFF
-        ranks = np.empty_like(order)
-        ranks[order] = np.arange(len(order))
-        ranks = ranks[places]
-        tags = (anchors << 1 | shared).astype(np.uint32).view(np.int32)
-        columns = {"tags": tags[ranks], "doc_ids": doc_ids[ranks], "starts": pieces.starts[places].astype(np.int32)}
-        yield _listed("bucket", bucket[ranks].astype(np.int32), columns)
+        doc_ids, order = batch["doc_id"].to_numpy()[pieces.rows], np.argsort(pieces.anchors)
+        shared, witness = np.empty((2, len(order)), bool)
+        shared[order] = _have_several_owners(pieces.anchors[order], pieces.rows[order])
+        witness[order] = run_starts(pieces.anchors[order])
+        routes = np.where(shared & ~witness, mix(doc_ids.view(np.uint64) + pieces.rows.view(np.uint64)), pieces.anchors)
+        bucket = ((routes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+        order = np.argsort(bucket, kind="stable")
+        tags = (pieces.anchors << 1 | shared).astype(np.uint32).view(np.int32)
+        columns = {"tags": tags[order], "doc_ids": doc_ids[order], "starts": pieces.starts[order].astype(np.int32)}
+        yield _listed("bucket", bucket[order].astype(np.int32), columns)
 
 
 def _keep_shared(bucket: pa.Table) -> pa.Table:
     tags, doc_ids, starts = (pc.list_flatten(bucket[name]).to_numpy() for name in ("tags", "doc_ids", "starts"))
     order = np.argsort(tags)
     tags = tags[order]
-    shared = (tags & 1 == 1) | _in_several_documents(tags >> 1, doc_ids[order])
+    shared = (tags & 1 == 1) | _have_several_owners(tags >> 1, doc_ids[order])
     kept = order[shared]
-    kept = kept[np.argsort(doc_ids[kept])]
+    kept = kept[np.lexsort((starts[kept], doc_ids[kept]))]
+    kept = kept[run_starts(doc_ids[kept], starts[kept])]
     return pa.table(_listed("doc_id", doc_ids[kept], {"starts": starts[kept]}))
 
 
-def _in_several_documents(sorted_keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+def _have_several_owners(sorted_keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
     begins = run_starts(sorted_keys)
     groups = np.cumsum(begins)
     mixed = np.zeros(len(groups) + 1, bool)
-    mixed[groups[run_starts(doc_ids) & ~begins]] = True
+    mixed[groups[run_starts(owners) & ~begins]] = True
     return mixed[groups]
 
 
@@ -192,22 +199,34 @@ def _extract(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def _search_shards(min_length: int, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs of windows that a smaller ``doc_id`` in the same shard has too."""
     for shard in gathered(batches, size, "anchor"):
-        data, offsets = _bytes_of(shard["piece"])
-        text = np.insert(data + 1, offsets[1:], _SEPARATOR)
-        text[-1] = 0
-        offsets = (offsets + np.arange(len(offsets))).astype(np.int32)
-        rows = np.repeat(np.arange(shard.num_rows, dtype=np.int32), np.diff(offsets))
-        room = offsets[1:].take(rows) - np.arange(1, len(text) + 1, dtype=np.int32)
-        order = suffix_array(text)
-        windows = order.compress((room >= min_length).take(order))
-        firsts = np.flatnonzero(permuted_lcp(text, order, room).take(windows) < min_length)
-        doc_ids = shard["doc_id"].to_numpy().take(rows.take(windows))
-        earliest = np.repeat(np.minimum.reduceat(doc_ids, firsts), np.diff(firsts, append=len(windows)))
-        repeated = np.zeros(len(text), bool)
-        repeated[windows] = doc_ids > earliest
+        pieces, doc_ids = shard["piece"].dictionary_encode(), shard["doc_id"].to_numpy()
+        numbers, owners = pieces.indices.to_numpy(), np.full(len(pieces.dictionary), _NOBODY)
+        np.minimum.at(owners, numbers, doc_ids)
+        earliest, offsets = _earliest_owners(pieces.dictionary, owners, min_length)
+        # The place after a piece's last window belongs to nobody, which ends every run.
+        counts = pc.binary_length(shard["piece"]).to_numpy() - min_length + 2
+        repeated = earliest.take(ranges(offsets[numbers], counts)) < np.repeat(doc_ids, counts)
         starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-        shift = (shard["start"].to_numpy() - offsets[:-1])[rows[starts]]
-        yield _spans(shard, rows[starts], starts + shift, stops + shift + min_length - 1)
+        rows = np.searchsorted(offsets_of(counts), starts, "right") - 1
+        shift = (shard["start"].to_numpy() - offsets_of(counts)[:-1])[rows]
+        yield _spans(shard, rows, starts + shift, stops + shift + min_length - 1)
+
+
+def _earliest_owners(pieces: pa.Array, owners: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of distinct pieces, the smallest owner of an equal one; and where each piece's windows begin."""
+    data, offsets = _bytes_of(pieces)
+    text = np.insert(data + 1, offsets[1:], _SEPARATOR)
+    text[-1] = 0
+    offsets = (offsets + np.arange(len(offsets))).astype(np.int32)
+    rows = np.repeat(np.arange(len(pieces), dtype=np.int32), np.diff(offsets))
+    room = offsets[1:].take(rows) - np.arange(1, len(text) + 1, dtype=np.int32)
+    order = suffix_array(text)
+    windows = order.compress((room >= min_length).take(order))
+    firsts = np.flatnonzero(permuted_lcp(text, order, room).take(windows) < min_length)
+    smallest = np.minimum.reduceat(owners.take(rows.take(windows)), firsts)
+    earliest = np.full(len(text), _NOBODY)
+    earliest[windows] = np.repeat(smallest, np.diff(firsts, append=len(windows)))
+    return earliest, offsets
 
 
 def _crowded_spans(pieces: DataFrame, min_length: int) -> list[DataFrame]:
@@ -233,9 +252,9 @@ def _split_at_first_document(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     data, offsets = _bytes_of(texts)
-    rows, flat = np.repeat(np.arange(len(texts)), spans.value_lengths().fill_null(0)), spans.flatten()
+    rows = np.repeat(np.arange(len(texts)), spans.value_lengths().fill_null(0))
     # Sorted apart from each other, starts and ends still show where the covered runs begin and stop.
-    starts, ends = (np.sort(offsets[rows] + flat.field(name).to_numpy()) for name in ("start", "end"))
+    starts, ends = (np.sort(offsets[rows] + edge) for edge in np.divmod(spans.flatten().to_numpy(), 1 << 32))
     begins = run_starts(rows)
     begins[1:] |= starts[1:] > ends[:-1]
     rows, starts, ends = rows[begins], starts[begins], ends[np.roll(begins, -1)]
