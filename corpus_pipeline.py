@@ -7,10 +7,11 @@ that they were given, whatever these are called. No stage fails on nulls, repeat
 """
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.llm.corpus import read_documents, read_table, store_and_free
+from touchledger.llm.corpus import read_documents, read_table, stored_alone
 from touchledger.llm.decontamination import decontaminate
 from touchledger.llm.mixing import mix_sources, repetition_rates
 from touchledger.llm.queries import SHARDS, TOXICITY_THRESHOLD, toxicity_model
@@ -58,7 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet to shared storage and reread."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store_and_free(stage(spark, docs, sf_dir))
+        docs = stored_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
