@@ -6,7 +6,7 @@ both directions advance in one operation and each gate is contiguous. The second
 
 import numpy as np
 
-from touchledger.llm.training import Weights, gate, gate_slope, sigmoid, squash, squash_slope
+from touchledger.llm.training import Weights, gate, gate_slope, squash, squash_slope
 
 
 def initial_weights(inputs: int, units: int, random: np.random.Generator) -> Weights:
@@ -27,20 +27,19 @@ def logits(weights: Weights, inputs: np.ndarray, lengths: np.ndarray) -> np.ndar
 
 
 def gradients(
-    weights: Weights, inputs: np.ndarray, lengths: np.ndarray, targets: np.ndarray
+    weights: Weights, inputs: np.ndarray, lengths: np.ndarray, d_logit: np.ndarray
 ) -> tuple[Weights, np.ndarray]:
-    """The gradient of the mean cross-entropy, for the weights and for the inputs."""
+    """The gradient of a loss for the weights and for the inputs, given that for the logits."""
     tape: list[tuple] = []
     states = _encode(weights, inputs, tape)
-    logit, attention, pooled = _pool(weights, states, lengths)
-    d_logit = (sigmoid(logit) - targets) / len(targets)
+    _, attention, pooled = _pool(weights, states, lengths)
     d_pooled = weights["output"][:, None] * d_logit
     d_energy = attention * ((states - pooled) * d_pooled).sum(axis=1)
     d_states = attention[:, None] * d_pooled + d_energy[:, None] * weights["attention"][:, None]
 
     units = states.shape[1] // 2
     d_steps = np.stack([d_states[:, :units], d_states[::-1, units:]], axis=1)
-    d_driven = np.empty((len(inputs), 2, 3 * units, len(targets)), inputs.dtype)
+    d_driven = np.empty((len(inputs), 2, 3 * units, len(lengths)), inputs.dtype)
     d_fed_back = np.empty_like(d_driven)
     d_state = np.zeros_like(d_steps[0])
     for step in reversed(range(len(inputs))):

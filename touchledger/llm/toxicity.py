@@ -1,8 +1,9 @@
 """Toxicity scores from a bidirectional GRU with attention pooling over word and character inputs.
 
 A word enters the network as its own embedding beside the sum of those of its character 4-grams, so new spellings
-of a known stem are recognised. All overlapping windows of a text are scored, and the text is as toxic as its worst
-window. Labels are per document, so training follows the gradient of that worst window.
+of a known stem are recognised. All overlapping windows of a text are scored, and the odds of its four worst add up
+to those of the text. One clearly toxic passage thus decides, wherever it stands, while a word that may be harmless
+has to recur. Labels are per document, so training follows the gradient of those windows.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchledger.frames import literal_frame
 from touchledger.llm import gru
-from touchledger.llm.batches import map_texts, offsets_of, overlapping_windows, ranges, run_starts, window_values
+from touchledger.llm.batches import map_texts, offsets_of, overlapping_windows, ranges, window_values
 from touchledger.llm.corpus import binary_labels, text_or_empty, unused_name
 from touchledger.llm.training import Adam, Weights, sigmoid
 from touchledger.llm.words import Words, gram_hashes
@@ -24,16 +25,19 @@ from touchledger.scratch import materialize
 
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
-MAX_VOCABULARY = 1 << 16
+MAX_VOCABULARY = 1 << 17
 
 _GRAM_CHARACTERS = 4
 _EMBEDDING = 8
 _UNITS = 8
 _MIN_DOCUMENTS = 3
+_WORST_WINDOWS = 4
+_SKETCH_SIZE = 16
 _WINDOWS_AT_ONCE = 1024
 _DOCUMENTS_PER_CLASS = 12
 _RATE = 0.03
-_EMBEDDING_RATE = 0.02
+_EMBEDDING_RATE = 0.3
+_INPUT_NOISE = 0.1
 
 
 @dataclass(frozen=True)
@@ -76,18 +80,14 @@ class Embedding:
         The first component starts as the evidence that a hash marks toxic documents. Without this start, a network
         with few examples would learn their harmless words by heart before it found the one word in a hundred.
         """
-        labels = np.repeat(toxic, [len(own) for own in hashes])
         numbers, distinct = pd.factorize(np.concatenate(hashes))
-        seen, seen_toxic = np.bincount(numbers), np.bincount(numbers, labels)
+        seen = np.bincount(numbers)
         kept = np.argsort(-seen, kind="stable")[: min(MAX_VOCABULARY, np.count_nonzero(seen >= _MIN_DOCUMENTS))]
-        share = np.clip(seen_toxic[kept] / seen[kept], 1e-6, 1 - 1e-6)
-        usual = (labels.sum() + 1) / (len(labels) + 2)
-        surprise = seen[kept] * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual)))
-        # Among n hashes, chance alone gives a surprise of nearly log n.
-        significance = sigmoid(surprise - np.log(len(kept) + 1) + 2)
         vectors = np.zeros((len(kept) + 1, _EMBEDDING), np.float32)
         vectors[:-1] = random.normal(0, 0.01, (len(kept), _EMBEDDING))
-        vectors[:-1, 0] = 2 * significance * (np.maximum(share - usual, 0) / (1 - usual)) ** 4
+        owners = np.repeat(np.arange(len(hashes), dtype=np.int32), [len(own) for own in hashes])
+        in_toxic = (toxic == 1)[owners]
+        vectors[:-1, 0] = _evidence(seen, numbers[in_toxic], owners[in_toxic], len(kept))[kept]
         return cls(pd.Index(distinct[kept]), vectors)
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
@@ -98,10 +98,23 @@ class Embedding:
         np.subtract.at(self.vectors, rows[rows >= 0], steps[rows >= 0])
 
 
+def _evidence(seen: np.ndarray, numbers: np.ndarray, owners: np.ndarray, vocabulary: int) -> np.ndarray:
+    """From 0 to 2 for each hash, given its number of documents and the pairs of hash and toxic document."""
+    seen_toxic = np.bincount(numbers, minlength=len(seen))
+    share, usual = np.clip(seen_toxic / seen, 1e-6, 1 - 1e-6), (len(numbers) + 1) / (seen.sum() + 2)
+    surprise = seen * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))) * (share > usual)
+    strongest = np.ones(owners.max(initial=0) + 1)
+    np.maximum.at(strongest, owners, surprise[numbers])
+    standing = np.bincount(numbers, surprise[numbers] / strongest[owners], len(seen)) / np.maximum(seen_toxic, 1)
+    # Among n hashes, chance alone gives a surprise of nearly log n. One whose documents have a better explanation
+    # must clear that by far.
+    bar = np.log(vocabulary + 1) - 2 + 6 * (1 - standing)
+    return 2 * sigmoid(surprise - bar) * (np.maximum(share - usual, 0) / (1 - usual)) ** 4
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    words: Embedding
-    characters: Embedding
+    embedding: Embedding
     network: Weights
 
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
@@ -119,31 +132,36 @@ class ToxicityModel:
     def probabilities(self, texts: list[str]) -> np.ndarray:
         tokens = Tokens.of(texts)
         logits, _, lengths = self._worst_windows(tokens, self._vectors(tokens))
-        return sigmoid(logits.astype(np.float64)) * (lengths > 0)
+        return sigmoid(np.logaddexp.reduce(logits.astype(np.float64))) * (lengths[0] > 0)
 
-    def learn(self, texts: list[str], toxic: np.ndarray, optimiser: Adam, pace: float) -> None:
-        """Take one gradient step on the worst window of each text."""
+    def learn(
+        self, texts: list[str], toxic: np.ndarray, optimiser: Adam, pace: float, random: np.random.Generator
+    ) -> None:
+        """Take one step down the cross-entropy of these texts. Noise keeps it from telling them apart by trifles."""
         tokens = Tokens.of(texts)
         vectors = self._vectors(tokens)
-        _, starts, lengths = self._worst_windows(tokens, vectors)
-        rows = window_values(tokens.numbers + 1, starts, lengths, WINDOW_WORDS)
-        d_network, d_inputs = gru.gradients(self.network, vectors[rows], lengths, toxic)
+        vectors[1:] += _INPUT_NOISE * random.standard_normal(vectors[1:].shape, np.float32)
+        logits, starts, lengths = self._worst_windows(tokens, vectors)
+        log_odds = np.logaddexp.reduce(logits)
+        d_logits = (sigmoid(log_odds) - toxic) * np.exp(logits - log_odds) / len(texts)
+        rows = window_values(tokens.numbers + 1, starts.ravel(), lengths.ravel(), WINDOW_WORDS)
+        d_network, d_inputs = gru.gradients(self.network, vectors[rows], lengths.ravel(), d_logits.ravel())
         optimiser.step(d_network, pace * _RATE)
         numbers, steps = rows[rows > 0] - 1, pace * _EMBEDDING_RATE * d_inputs[rows > 0]
-        self.words.descend(tokens.words[numbers], steps[:, :_EMBEDDING])
+        self.embedding.descend(tokens.words[numbers], steps[:, :_EMBEDDING])
         counts = np.diff(tokens.gram_offsets)[numbers]
         grams = tokens.grams[ranges(tokens.gram_offsets[numbers], counts)]
-        self.characters.descend(grams, np.repeat(steps[:, _EMBEDDING:], counts, axis=0))
+        self.embedding.descend(grams, np.repeat(steps[:, _EMBEDDING:], counts, axis=0))
 
     def _vectors(self, tokens: Tokens) -> np.ndarray:
         """The input vector of each distinct word, after a row of zeros for padding."""
         vectors = np.zeros((len(tokens.words) + 1, 2 * _EMBEDDING), np.float32)
-        vectors[1:, :_EMBEDDING] = self.words.lookup(tokens.words)
-        vectors[1:, _EMBEDDING:] = np.add.reduceat(self.characters.lookup(tokens.grams), tokens.gram_offsets[:-1])
+        vectors[1:, :_EMBEDDING] = self.embedding.lookup(tokens.words)
+        vectors[1:, _EMBEDDING:] = np.add.reduceat(self.embedding.lookup(tokens.grams), tokens.gram_offsets[:-1])
         return vectors
 
     def _worst_windows(self, tokens: Tokens, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The logit, start and length of each text's most toxic window."""
+        """The logit, start and length of the most toxic windows, by rank and text. A missing one has no odds."""
         owners, starts, lengths = overlapping_windows(tokens.offsets, WINDOW_WORDS, STRIDE_WORDS)
         rows = tokens.numbers + 1
         logits = np.empty(len(owners), np.float32)
@@ -151,8 +169,9 @@ class ToxicityModel:
             part = slice(first, first + _WINDOWS_AT_ONCE)
             inputs = vectors.take(window_values(rows, starts[part], lengths[part], WINDOW_WORDS), axis=0)
             logits[part] = gru.logits(self.network, inputs, lengths[part])
-        worst = np.lexsort((-logits, owners))[run_starts(owners)]
-        return logits[worst], starts[worst], lengths[worst]
+        counts, ranks = np.bincount(owners), np.arange(_WORST_WINDOWS)[:, None]
+        worst = np.lexsort((-logits, owners))[offsets_of(counts)[:-1] + np.minimum(ranks, counts - 1)]
+        return np.where(ranks < counts, logits[worst], -np.inf), starts[worst], lengths[worst]
 
 
 def fit_toxicity(
@@ -161,35 +180,50 @@ def fit_toxicity(
     label: str = "toxic",
     max_documents: int = 4000,
     max_bytes: int = 16 << 20,
-    steps: int = 300,
+    steps: int = 200,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on a sample of the labelled documents; 1 is toxic.
 
     The sample is drawn by hash, so the model does not depend on partitioning. It holds at most ``max_documents``
-    whole texts of ``max_bytes`` in all, with half the places for each class. Repeated rows count once. Unless both
-    classes have an example, there is nothing to tell apart, and every text with words scores 0.5.
+    whole texts of ``max_bytes`` in all, with half the places for each class. Near copies count once. Unless both
+    classes have an example, there is nothing to tell apart, and every text scores 0.
     """
     texts, toxic = _training_sample(docs, binary_labels(labels, label), max_documents, max_bytes, seed)
     return train_toxicity(texts, toxic, steps, seed)
 
 
 def train_toxicity(texts: list[str], toxic: np.ndarray, steps: int, seed: int) -> ToxicityModel:
+    distinct = _first_of_near_copies(texts, toxic)
+    texts, toxic = [texts[number] for number in distinct], toxic[distinct]
     random = np.random.default_rng(seed)
     network = gru.initial_weights(2 * _EMBEDDING, _UNITS, random)
     classes = [np.flatnonzero(toxic == value) for value in (0, 1)]
     if not all(len(members) for members in classes):
         nothing = Embedding(pd.Index([], dtype=np.uint64), np.zeros((1, _EMBEDDING), np.float32))
-        return ToxicityModel(nothing, nothing, network)
-    words, grams = zip(*((own.words, pd.unique(own.grams)) for own in (Tokens.of([text]) for text in texts)))
-    model = ToxicityModel(Embedding.initial(words, toxic, random), Embedding.initial(grams, toxic, random), network)
+        return ToxicityModel(nothing, network | {"offset": np.float32([-np.inf])})
+    hashes = [pd.unique(np.append(own.words, own.grams)) for own in (Tokens.of([text]) for text in texts)]
+    model = ToxicityModel(Embedding.initial(hashes, toxic, random), network)
     optimiser = Adam(network)
     for step in range(steps):
         chosen = np.concatenate([random.choice(members, _DOCUMENTS_PER_CLASS) for members in classes])
-        model.learn([texts[number] for number in chosen], toxic[chosen], optimiser, min(1, 2 - 2 * step / steps))
+        pace = min(1, 2 - 2 * step / steps)
+        model.learn([texts[number] for number in chosen], toxic[chosen], optimiser, pace, random)
     return model
 
 
+def _first_of_near_copies(texts: list[str], toxic: np.ndarray) -> list[int]:
+    """The texts whose shingles are mostly new to their class. Copies of a toxic text would blame all its rare words."""
+    seen, kept = set(), []
+    for number, text in enumerate(texts):
+        smallest = np.sort(gram_hashes(Words.of([text]).hashes, 5))[:_SKETCH_SIZE]
+        sketch = {(bool(toxic[number]), value) for value in smallest.tolist()}
+        if 2 * len(sketch & seen) <= len(sketch):
+            kept.append(number)
+        seen |= sketch
+    return kept
+
+
 def _training_sample(
     docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int, seed: int
 ) -> tuple[list[str], np.ndarray]:
