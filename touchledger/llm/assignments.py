@@ -28,7 +28,7 @@ _TERM = re.compile(
                                      | "(?P<double>(?:[^"\\\n]|\\.)*+)"
                                      | '(?P<single>(?:[^'\\\n]|\\.)*+)'
                                      | `(?P<template>[^`]*+)` )
-    | (?P<bare> \$\{[\w.-]++\} | [^\s,;"'`()\[\]{}<>&]++ ) (?![(\["'`])
+    | (?P<bare> \$\{[\w.-]++\} | [^\s,;"'`()\[\]{}<>&]++ ) (?P<call> (?=[(\[]) )?
     ''',
     re.VERBOSE,
 )
@@ -68,12 +68,13 @@ def _statements(text: str) -> Iterator[tuple[str, list[re.Match]]]:
             position = (link or term).end()
             if not link:
                 break
+        if terms and terms[-1].lastgroup == "call":
+            terms.pop()
+        elif terms and (terms[-1].lastgroup != "bare" or len(terms[-1][0]) <= _MAX_NESTED_WORD):
+            # The last term is read again, as it may hold assignments itself, like a connection string does.
+            position = terms[-1].start(terms[-1].lastgroup)
         if terms:
             yield announced if announced and name.lower() == "value" else name, terms
-            # The last term is read again, as it may hold assignments itself, like a connection string does.
-            last = terms[-1]
-            if last.lastgroup != "bare" or len(last[0]) <= _MAX_NESTED_WORD:
-                position = last.start(last.lastgroup)
         announced = terms[0][terms[0].lastgroup] if terms and name.lower() in ("name", "key") else None
 
 
