@@ -11,7 +11,7 @@ import pytest
 
 from tests.shop import CHANNELS, Shop
 from tests.support import assert_rows, sql_rows
-from touchledger.models import markov, mixes
+from touchledger.models import markov, mixes, shapley
 from touchledger.plans.common_sql import ORDERS, SESSIONS, journeys
 from touchledger.plans.data_driven import (
     SEGMENT_PROFILES,
@@ -23,6 +23,7 @@ from touchledger.plans.data_driven import (
     shapley_attribution,
 )
 from touchledger.plans.journeys_sql import CHANNEL_TRANSITIONS_SQL
+from touchledger.sources.inputs import Inputs
 from touchledger.sources.tables import Table
 
 
@@ -57,8 +58,7 @@ def test_removal_effects_equal_walking_each_reduced_chain(spark, awkward_dir, mo
     expected = [(channel, effect, orders * effect / sum(effects.values())) for channel, effect in effects.items()]
     assert_rows(markov_removal_attribution(spark, awkward_dir), expected)
 
-    monkeypatch.setattr(markov, "MAX_DENSE_STATES", 0)
-    monkeypatch.setattr(markov, "TILE_SIZE", 7)
+    monkeypatch.setattr(markov, "HUB_CHANNELS", 3)
     assert_rows(markov_removal_attribution(spark, awkward_dir), expected)
 
 
@@ -67,7 +67,7 @@ def test_no_channel_has_an_effect_where_nobody_converts(spark, tmp_path):
     assert_rows(markov_removal_attribution(spark, data_dir), [("Referral", 0.0, 0.0)])
 
 
-def test_shapley_values_equal_the_mean_over_all_orders_of_joining(spark, awkward_dir):
+def test_shapley_values_equal_the_mean_over_all_orders_of_joining(spark, awkward_dir, monkeypatch):
     seen = f"""
         SELECT list(channel_name), first_order IS NOT NULL FROM {SESSIONS}
         LEFT JOIN (SELECT user_id, min(conversion_datetime) AS first_order FROM {ORDERS} GROUP BY 1) USING (user_id)
@@ -87,6 +87,18 @@ def test_shapley_values_equal_the_mean_over_all_orders_of_joining(spark, awkward
             gains[channel].append(worth(frozenset(order[: place + 1])) - worth(frozenset(order[:place])))
     expected = [(channel, sum(channel in known for known, _ in users), np.mean(gains[channel])) for channel in CHANNELS]
     assert_rows(shapley_attribution(spark, awkward_dir), expected)
+    monkeypatch.setattr(shapley, "PLAYERS_PER_TASK", 3)
+    assert_rows(shapley_attribution(spark, awkward_dir), expected)
+
+
+def test_shapley_values_of_23_players(spark, tmp_path):
+    players = [f"channel {number}" for number in range(23)]
+    shop = Shop().order("c", "u", noon(1))
+    for number in (0, 20, 22):
+        shop.session(f"s{number}", "u", noon(0), players[number])
+    inputs = Inputs(spark, shop.write(tmp_path))
+    expected = [(name, *((1, 1 / 3) if number in (0, 20, 22) else (0, 0.0))) for number, name in enumerate(players)]
+    assert_rows(shapley.shapley_values(inputs.sessions, inputs.conversions, players), expected)
 
 
 def test_order_rates_equal_sharing_every_journey_by_hand(spark, awkward_dir, channel_limit):
@@ -154,15 +166,47 @@ def test_the_media_mix_finds_the_channel_that_drives_revenue(spark, tmp_path):
         )
         for channel, costs in spend.items():
             shop.session(f"{channel}{day}", "u", noon(day), channel, cost=costs[day])
-    fit = {row.channel_name: row for row in media_mix_model(spark, shop.write(tmp_path), max_channels=2).collect()}
-    assert {name: row.is_pooled for name, row in fit.items()} == {"Works": False, "Idle": False, "(other)": True}
-    assert fit["(other)"].cost == pytest.approx(spend["x"].sum() + spend["y"].sum())
+    for number in range(30):
+        shop.session(f"once{number}", "u", noon(number), f"Flyer {number}", cost=0.5)
+    fit = {row.channel_name: row for row in media_mix_model(spark, shop.write(tmp_path)).collect()}
+    assert len(fit) == 34 and fit["x"].cost == pytest.approx(spend["x"].sum())
+    assert fit["Works"].roas_low < driven.sum() / spend["Works"].sum() < fit["Works"].roas_high
+    assert fit["Works"].roas_high < 1.1 * fit["Works"].roas_low
+    assert fit["Idle"].roas_low == 0 and fit["Flyer 3"].roas_high > 10 * fit["Idle"].roas_high
+    assert fit["Works"].baseline_error > 5 * fit["Works"].holdout_error
     assert fit["Works"].carry_over == 0.6 and fit["Works"].holdout_error < 0.02
     assert fit["Works"].revenue == pytest.approx(driven.sum(), rel=0.15)
     assert fit["Idle"].revenue < 0.03 * driven.sum()
     assert 0 < fit["Works"].marginal_roas < fit["Works"].roas
 
 
+def test_the_media_mix_counts_days_without_sessions_and_refuses_too_few(spark, tmp_path):
+    shop = Shop().session("s", "u", noon(0), cost=1.0)
+    for day in range(1, 20):
+        shop.order(f"c{day}", "u", noon(day))
+    with pytest.raises(ValueError, match="at least 21 days of data, not 20"):
+        media_mix_model(spark, shop.write(tmp_path))
+    assert media_mix_model(spark, shop.order("c20", "u", noon(20)).write(tmp_path)).count() == 1
+
+
+@pytest.mark.parametrize("effect", [0, 0.1])
+def test_the_interval_covers_the_true_effect_when_ads_and_orders_come_at_random_times(spark, tmp_path, effect):
+    generator, shop, caused = random.Random(0), Shop(), 0
+    for number in range(12_000):
+        user, ad_day = f"u{number}", 14 + generator.randrange(30)
+        shop.session(f"visit{number}", user, noon(generator.randrange(28)), "Organic Traffic")
+        if generator.random() < 0.2:
+            shop.order(f"c{number}", user, noon(14 + generator.randrange(30)))
+        if generator.random() < 0.5:
+            shop.session(f"ad{number}", user, noon(ad_day), "Ad", cost=1.0)
+            if generator.random() < effect:
+                order_day = ad_day + generator.randrange(1, 30)
+                shop.order(f"extra{number}", user, noon(order_day))
+                caused += ad_day < 28 <= order_day < 44
+    [ad] = channel_incrementality(spark, shop.write(tmp_path), start_date="2023-01-16").collect()
+    assert ad.incremental_low < caused < ad.incremental_high < ad.incremental_low + 100
+
+
 def test_matching_tells_a_channel_that_works_from_one_that_reaches_loyal_users(spark, tmp_path):
     generator, shop = random.Random(0), Shop()
     for number in range(9000):
@@ -175,7 +219,7 @@ def test_matching_tells_a_channel_that_works_from_one_that_reaches_loyal_users(s
             shop.session(f"ad{number}", user, noon(21), ad, cost=1.0)
         if generator.random() < 0.05 + 0.4 * loyal + 0.2 * (ad == "Works"):
             shop.order(f"c{number}", user, noon(23)).session(f"thanks{number}", user, noon(24), "Mail", cost=1.0)
-    result = channel_incrementality(spark, shop.write(tmp_path), start_date="2023-01-16")
+    result = channel_incrementality(spark, shop.write(tmp_path), start_date="2023-01-16", exposure_days=8)
     retargeting, works = sorted(result.collect())
     assert works.matched_users == works.exposed_users == works.cost
     assert 0 < works.incremental_low < 0.2 * works.exposed_users < works.incremental_high

@@ -1,11 +1,13 @@
 """The extra orders that a channel causes, estimated by coarsened exact matching.
 
-A user is exposed to a channel if they had a session on it in the study period, before their first order in it; an
-order thus cannot cause its own exposure. They are compared with users who were not exposed, but had a like history
-before the period and a like number of sessions on other channels during it. Intent that none of this shows still
-biases the estimate, so it is a screen for where to run an experiment, not a substitute for one.
+A user is exposed to a channel if they had a session on it in the exposure window. The outcome is their orders in a
+later window, the same for all users, so neither can an order cause its own exposure, nor does its time decide who
+counts as exposed. Exposed users are compared with others who had a like history, a like number of orders before the
+outcome window, and a like number of sessions on other channels. Intent that none of this shows still biases the
+estimate, so it is a screen for where to run an experiment, not a substitute for one.
 """
 
+from itertools import accumulate
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
@@ -24,23 +26,22 @@ _TOP_ACTIVITY_BAND = 4
 _Z_95 = NormalDist().inv_cdf(0.975)
 
 
-def study_exposures(sessions: DataFrame, conversions: DataFrame, first_day: int, days: int) -> DataFrame:
+def study_exposures(
+    sessions: DataFrame, conversions: DataFrame, first_day: int, exposure_days: int, outcome_days: int
+) -> DataFrame:
     """One row per user and channel they were exposed to, or with a null channel for their other sessions.
 
-    Each row has the user's history, ``orders`` in the period, and bands of ``all_activity`` and of
+    Each row has the user's history, ``orders`` in the outcome window, and bands of ``all_activity`` and of
     ``other_activity`` apart from the row's channel. One row of each user ``stands_for_user``.
     """
-    opens, closes = first_day * SECONDS_PER_DAY, (first_day + days) * SECONDS_PER_DAY
+    opens, closes, ends = (day * SECONDS_PER_DAY for day in accumulate([first_day, exposure_days, outcome_days]))
     visited, ordered = F.col("session_second"), F.col("conversion_second")
-    buyers = conversions.where(ordered < closes).groupBy("user_id").agg(
-        F.count_if(ordered < opens).alias("earlier_orders"),
-        F.count_if(ordered >= opens).alias("orders"),
-        F.min(F.when(ordered >= opens, ordered)).alias("first_order"),
+    buyers = conversions.where(ordered < ends).groupBy("user_id").agg(
+        F.count_if(ordered < closes).alias("earlier_orders"), F.count_if(ordered >= closes).alias("orders")
     )
     channel = F.when(visited >= opens, F.col("channel_name")).alias("channel_name")
     exposures = (
         lookup(sessions.where(visited < closes), buyers, "user_id", "left", spread_by="session_id")
-        .where(F.isnull("first_order") | (visited < F.col("first_order")))
         .groupBy("user_id", "earlier_orders", "orders", channel)
         .agg(
             F.count_if(visited >= opens).alias("touches"),

@@ -3,40 +3,37 @@
 Removing a channel loses exactly the converting walks that pass through it. Their probability is that of ever
 reaching the channel times that of converting from it, and all three follow from the expected number of visits
 between states. One solve thus serves every channel.
-"""
 
-from functools import partial
+Labels are free text, so there can be any number of states, most of them rare. Spark sums the walks among the rare
+ones with sparse joins, which turns them into direct steps between the busiest states, the hubs. Only that chain of
+bounded size is inverted, and the figures of the rare states follow from it exactly.
+"""
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.frames import literal_frame, union_all
+from touchledger.frames import literal_frame
 from touchledger.functions.numeric import or_zero, sum_or_zero, sums
-from touchledger.models.tiles import Tiling
-from touchledger.operators.ordered import Fold, OrderedGroups, Span
 from touchledger.operators.transitions import CHANNEL_PREFIX, CONVERSION, START, with_probability
-from touchledger.scratch import checkpoint, materialize
-from touchledger.session import concurrently
+from touchledger.scratch import materialize
 
-# Up to this many states, the matrix is at most 32 MB and is inverted in memory.
-MAX_DENSE_STATES = 2_000
-TILE_SIZE = 1_024
+# The matrix of the hubs takes 32 MB.
+HUB_CHANNELS = 2_000
 
-_START_NUMBER, _CONVERSION_NUMBER = 0, 1
 _NEGLIGIBLE = 1e-9
 _UNFINISHED_WALKS = 1e-13
-_VISITS_DDL = "state STRING, from_start DOUBLE, from_itself DOUBLE, converts DOUBLE"
+_ENDS = ["from_state", "to_state"]
+_FIGURES_DDL = "from_start DOUBLE, from_itself DOUBLE, converts DOUBLE"
 
 
 def removal_effects(transitions: DataFrame) -> DataFrame:
     """``channel_name``, its ``removal_effect`` and its part of the ``orders``, from ``count_transitions``."""
     steps = materialize(with_probability(transitions))
     converting = F.when(F.col("to_state") == CONVERSION, F.col("transitions"))
-    [(states, orders)] = steps.agg(F.count_distinct("from_state"), sum_or_zero(converting)).collect()
-    visits = _visits_by_inversion(steps) if states <= MAX_DENSE_STATES else _visits_by_squaring(steps)
+    [(orders,)] = steps.agg(sum_or_zero(converting)).collect()
+    visits = _visits(steps)
 
     overall = visits.where(F.col("state") == START).agg(F.max("converts")).scalar()
     effect = F.try_divide(F.col("from_start") / F.col("from_itself") * F.col("converts"), overall)
@@ -48,48 +45,72 @@ def removal_effects(transitions: DataFrame) -> DataFrame:
     return channels.withColumn("orders", or_zero(F.try_divide(F.col("removal_effect") * orders, all_effects)))
 
 
-def _visits_by_inversion(steps: DataFrame) -> DataFrame:
-    """Per state: the expected visits to it from the start and from itself, and its chance to convert."""
-    edges = steps.toArrow()
-    states = sorted({START, CONVERSION, *edges["to_state"].unique().to_pylist()})
-    sources, targets = (pc.index_in(edges[end], pa.array(states)).to_numpy() for end in ("from_state", "to_state"))
-    matrix = np.eye(len(states))
-    matrix[sources, targets] -= edges["probability"].to_numpy()
-    visits = np.linalg.inv(matrix)
-    rows = zip(states, visits[states.index(START)], visits.diagonal(), visits[:, states.index(CONVERSION)])
-    return literal_frame(steps.sparkSession, rows, _VISITS_DDL)
-
-
-def _visits_by_squaring(steps: DataFrame) -> DataFrame:
-    """The same on the cluster: adding up the powers of the matrix, each product doubling the longest walk."""
-    labels = OrderedGroups.single(steps.select(F.col("from_state").alias("state")).distinct(), ["state"])
-    counted = labels.fold(number=Fold(F.sum, F.lit(1), Span.SO_FAR)).rows()
-    number = F.when(F.col("state") == START, _START_NUMBER).otherwise(F.col("number") + 1)
-    conversion = literal_frame(steps.sparkSession, [(CONVERSION, _CONVERSION_NUMBER)], "state STRING, number BIGINT")
-    states = materialize(counted.select("state", number.alias("number")).union(conversion))
-
-    tiling, placed = Tiling(TILE_SIZE), steps
-    for end, axis in (("from_state", "row"), ("to_state", "column")):
-        placed = placed.join(states.toDF(end, axis), end)
-    stride = checkpoint(tiling.pack(placed.select("row", "column", F.col("probability").alias("value"))))
-    walks = stride
-    while stride.agg(sum_or_zero("total")).first()[0] > _UNFINISHED_WALKS:
-        walks, stride = concurrently(
-            steps.sparkSession,
-            partial(checkpoint, tiling.multiply(walks, stride, walks)),
-            partial(checkpoint, tiling.multiply(stride, stride)),
-        )
-
-    row, column = F.col("tile_row"), F.col("tile_column")
-    cells = tiling.unpack(walks.where((row == 0) | (column == 0) | (row == column)))
-
-    def visits(condition: Column, state: str, name: str) -> DataFrame:
-        return cells.where(condition).select(F.col(state).alias("number"), F.col("value").alias(name))
-
-    parts = [
-        visits(F.col("row") == _START_NUMBER, "column", "from_start"),
-        visits(F.col("row") == F.col("column"), "row", "returns"),
-        visits(F.col("column") == _CONVERSION_NUMBER, "row", "converts"),
-    ]
-    totals = union_all(parts).groupBy("number").agg(*sums("from_start", "returns", "converts"))
-    return materialize(states.join(totals, "number").withColumn("from_itself", 1 + F.col("returns")))
+def _visits(steps: DataFrame) -> DataFrame:
+    """Per ``state``: the expected visits to it from the start and from itself, and its chance to convert."""
+    spark, into_channel = steps.sparkSession, F.col("to_state").startswith(CHANNEL_PREFIX)
+    traffic = steps.where(into_channel).groupBy("to_state").agg(*sums("transitions"))
+    busiest = [row.to_state for row in traffic.orderBy(F.desc("transitions"), "to_state").take(HUB_CHANNELS + 1)]
+    hubs = [START, CONVERSION, *busiest[:HUB_CHANNELS]]
+    edges = steps.where(into_channel | (F.col("to_state") == CONVERSION))
+    for end in ("from", "to"):
+        numbers = literal_frame(spark, enumerate(hubs), f"{end}_hub INT, {end}_state STRING")
+        edges = edges.join(F.broadcast(numbers), f"{end}_state", "left")
+
+    def between(source: str, target: str) -> DataFrame:
+        """The steps from hubs or rare states to hubs or rare states, the former by number and the latter by name."""
+        kinds = (F.isnotnull("from_hub") == (source == "hub")) & (F.isnotnull("to_hub") == (target == "hub"))
+        return edges.where(kinds).select(f"from_{source}", f"to_{target}", "probability").toDF(*_ENDS, "probability")
+
+    if len(busiest) <= HUB_CHANNELS:
+        return _hub_figures(spark, hubs, _expected_visits(between("hub", "hub"), len(hubs)))
+    rare = edges.where(F.isnull("to_hub")).select("to_state").distinct()
+    walks = _all_walks(rare, between("state", "state"))
+    arrivals = materialize(_product(between("hub", "state"), walks))
+    detours = _product(arrivals, between("state", "hub"))
+    visits = _expected_visits(between("hub", "hub").union(detours), len(hubs))
+    departures = _product(walks, between("state", "hub"))
+    return materialize(_hub_figures(spark, hubs, visits).union(_rare_figures(walks, arrivals, departures, visits)))
+
+
+def _expected_visits(steps: DataFrame, hubs: int) -> np.ndarray:
+    sources, targets, probabilities = (column.to_numpy() for column in steps.toArrow().columns)
+    matrix = np.eye(hubs)
+    np.subtract.at(matrix, (sources, targets), probabilities)
+    return np.linalg.inv(matrix)
+
+
+def _hub_figures(spark: SparkSession, hubs: list[str], visits: np.ndarray) -> DataFrame:
+    return literal_frame(spark, zip(hubs, visits[0], visits.diagonal(), visits[:, 1]), f"state STRING, {_FIGURES_DDL}")
+
+
+def _rare_figures(walks: DataFrame, arrivals: DataFrame, departures: DataFrame, visits: np.ndarray) -> DataFrame:
+    """A walk reaches a rare state from its last hub, and leaves it for its next. There is one row for each hub."""
+
+    def figures(key: tuple[str], links: pd.DataFrame) -> pd.DataFrame:
+        into, out_of, loop = (links[links["kind"] == kind] for kind in ("into", "out of", "loop"))
+        sources, targets = into["hub"].to_numpy(), out_of["hub"].to_numpy()
+        entering, leaving = into["probability"].to_numpy(), out_of["probability"].to_numpy()
+        returns = loop["probability"].sum() + leaving @ visits[np.ix_(targets, sources)] @ entering
+        return pd.DataFrame([(*key, visits[0, sources] @ entering, returns, leaving @ visits[targets, 1])])
+
+    links = (
+        arrivals.selectExpr("to_state AS state", "from_state AS hub", "probability", "'into' AS kind")
+        .union(departures.withColumn("kind", F.lit("out of")))
+        .union(walks.where("from_state = to_state").selectExpr("from_state", "0", "probability", "'loop'"))
+    )
+    return links.groupBy("state").applyInPandas(figures, f"state STRING, {_FIGURES_DDL}")
+
+
+def _all_walks(states: DataFrame, steps: DataFrame) -> DataFrame:
+    """The summed probability of the walks of any length, 0 included. Each round doubles the longest."""
+    walks = materialize(states.select("*", "*", F.lit(1.0)).toDF(*_ENDS, "probability"))
+    stride = materialize(steps)
+    while stride.agg(sum_or_zero("probability")).first()[0] > _UNFINISHED_WALKS:
+        walks = materialize(walks.union(_product(walks, stride)).groupBy(_ENDS).agg(*sums("probability")))
+        stride = materialize(_product(stride, stride))
+    return walks
+
+
+def _product(first: DataFrame, second: DataFrame) -> DataFrame:
+    legs = first.toDF("from_state", "via", "first").join(second.toDF("via", "to_state", "second"), "via")
+    return legs.groupBy(_ENDS).agg(F.sum(F.col("first") * F.col("second")).alias("probability"))

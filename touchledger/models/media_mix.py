@@ -1,122 +1,172 @@
 """Daily revenue explained by all channels' spend together, without following any user.
 
-Revenue is a baseline (level, trend and weekday) plus, for each channel, a non-negative multiple of its
-*pressure*: its spend carried over from day to day and passed through a saturating curve. Spark reduces sessions and
-orders to one value per day and channel. The regression on that small matrix picks carry-over and saturation by
-their error on days that it holds out in turn.
+Revenue is a baseline (level, trend and weekday) plus, for each channel, its ROAS times its *effective spend*: its
+spend carried over from day to day, passed through a saturating curve and scaled back to its total. A few months
+cannot tell dozens of effects apart, so the returns share a wide normal prior. Small channels then stay near the
+common return, with an interval that says so.
+
+Channels enter only through a days-by-days sum, so there may be any number of them. Each candidate shape of
+carry-over and saturation is tried in a task of its own, and judged by its error on days that are held out in turn.
 """
 
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import product
+from functools import partial
+from itertools import chain, product
+from statistics import NormalDist
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.frames import literal_frame
-from touchledger.functions.numeric import or_zero, snap, sum_or_zero
+from touchledger.frames import literal_frame, union_all
+from touchledger.functions.numeric import snap, sums
 from touchledger.scratch import materialize
+from touchledger.session import share_package
 
 MIN_DAYS = 21
 CARRY_OVERS = (0.0, 0.2, 0.4, 0.6, 0.8)
 # The stock of spend, in multiples of the channel's mean, at which it has half its greatest effect.
 HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0)
-RIDGE_PENALTIES = (0.01, 0.1, 1.0, 10.0)
+SHAPES = list(product(CARRY_OVERS, HALF_SATURATIONS))
 
-_STRETCHES = 5
-_MAX_SWEEPS = 1_000
-_RESULT_DDL = (
-    "channel_name STRING, is_pooled BOOLEAN, cost DOUBLE, revenue DOUBLE, roas DOUBLE, marginal_roas DOUBLE, "
-    "carry_over DOUBLE, half_saturation DOUBLE, holdout_error DOUBLE"
+RESULT_DDL = (
+    "channel_name STRING, cost DOUBLE, revenue DOUBLE, roas DOUBLE, roas_low DOUBLE, roas_high DOUBLE, "
+    "marginal_roas DOUBLE, carry_over DOUBLE, half_saturation DOUBLE, holdout_error DOUBLE, baseline_error DOUBLE"
 )
 
+_STRETCHES = 5
+_NOISE_SHARES = np.geomspace(1e-8, 2, 120)
+_Z_95 = NormalDist().inv_cdf(0.975)
+
+
+def fit_media_mix(spend: DataFrame, revenue: DataFrame) -> DataFrame:
+    """One row for every paid channel: the revenue that it accounts for, with its mean and its marginal return.
+
+    ``spend`` has ``channel_name``, ``day`` and ``cost``; ``revenue`` has ``day`` and ``revenue``. Every day of either
+    counts. No return is shown below 0, and the interval takes the chosen shape as given. ``holdout_error`` is the
+    absolute error on the held-out days as a share of their revenue. Unless it is below ``baseline_error``, that of a
+    model without spend, the data says little about any channel.
+    """
+    spark, spend = spend.sparkSession, materialize(spend)
+    share_package(spark)
+    channels = materialize(paid_channels(spend))
+    [(total_cost,)] = channels.agg(F.sum("cost")).collect()
+    if total_cost is None:
+        return literal_frame(spark, [], RESULT_DDL)
+    calendar = union_all([spend.select("day"), revenue]).groupBy("day").agg(*sums("revenue"))
+    sales = Sales(*map(np.array, zip(*sorted(calendar.collect()))), total_cost)
+    if len(sales.days) < MIN_DAYS:
+        raise ValueError(f"a media mix takes at least {MIN_DAYS} days of data, not {len(sales.days)}")
+
+    trials = channels.withColumn("shape", F.explode(F.lit(list(range(len(SHAPES))))))
+    tried = trials.repartitionById(len(SHAPES), "shape").mapInPandas(
+        partial(_try_shape, sales), "error DOUBLE, shape INT, products ARRAY<DOUBLE>, total ARRAY<DOUBLE>"
+    )
+    error, shape, products, total = tried.orderBy("error", "shape").first()
+    mix = Mix(sales, shape, np.reshape(products, (len(total), -1)), np.array(total))
+    return channels.mapInPandas(partial(mix.estimates, error), RESULT_DDL)
+
+
+def paid_channels(spend: DataFrame, *keys: str) -> DataFrame:
+    """Channels with their total ``cost`` and its ``days`` and ``amounts``, which the calendar bounds."""
+    channels = spend.groupBy(*keys, "channel_name").agg(
+        F.collect_list(F.struct("day", "cost")).alias("series"), *sums("cost")
+    )
+    series = {"days": F.col("series.day"), "amounts": F.col("series.cost")}
+    return channels.where(snap("cost") > 0).withColumns(series).drop("series")
+
 
 @dataclass(frozen=True)
-class DailySeries:
-    """Epoch ``days`` in order, their ``revenue``, and their ``spend`` with one column per channel."""
+class Sales:
+    """Epoch ``days`` in order, their ``revenue``, and the ``total_cost`` of all channels."""
 
     days: np.ndarray
     revenue: np.ndarray
-    spend: np.ndarray
+    total_cost: float
+
+    @property
+    def prior_variance(self) -> float:
+        """Of the common return, and of each channel's around it: wide enough for spend to explain all revenue."""
+        return (np.abs(self.revenue).sum() / self.total_cost) ** 2
 
     def baseline(self) -> np.ndarray:
         return np.column_stack([np.eye(7)[self.days % 7], self.days - self.days.mean()])
 
-    def pressure(self, carry_over: float, half_saturation: float) -> np.ndarray:
-        stock = np.maximum(self.spend, 0)
+    def pressure(self, channels: pd.DataFrame, shape: int) -> np.ndarray:
+        """By day and channel, from 0 to 1, how near the channel is to its greatest effect."""
+        carry_over, half_saturation = SHAPES[shape]
+        stock = np.zeros((len(self.days), len(channels)))
+        for column, (days, amounts) in enumerate(zip(channels["days"], channels["amounts"])):
+            stock[np.searchsorted(self.days, days), column] = np.maximum(amounts, 0)
         for row, gap in enumerate(np.diff(self.days), start=1):
             stock[row] += carry_over**gap * stock[row - 1]
         return stock / (stock + half_saturation * stock.mean(axis=0))
 
+    def precision(self, covariance: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """The inverse covariance of the known days' revenue apart from its baseline, with the likeliest noise."""
+        baseline = self.baseline()[known]
+        free = np.linalg.svd(baseline)[0][:, np.linalg.matrix_rank(baseline) :]
+        variances, axes = np.linalg.eigh(free.T @ covariance[np.ix_(known, known)] @ free)
+        axes = free @ axes
+        squares = (self.revenue[known] @ axes) ** 2
+        totals = np.maximum(variances, 0) + _NOISE_SHARES[:, None] * max(squares.mean(), 1e-6)
+        return axes / totals[(np.log(totals) + squares / totals).sum(axis=1).argmin()] @ axes.T
+
+    def holdout_error(self, covariance: np.ndarray) -> float:
+        """Neighbouring days share their carry-over, so whole stretches are held out rather than single days."""
+        baseline, stretches, error = self.baseline(), np.arange(len(self.days)) * _STRETCHES // len(self.days), 0.0
+        for known in (stretches != stretch for stretch in range(_STRETCHES)):
+            rest = self.revenue - covariance[:, known] @ (self.precision(covariance, known) @ self.revenue[known])
+            error += np.abs(rest - baseline @ np.linalg.lstsq(baseline[known], rest[known])[0])[~known].sum()
+        return round(float(error / (np.abs(self.revenue).sum() or 1.0)), 9)
 
-def fit_media_mix(spend: DataFrame, revenue: DataFrame, max_channels: int) -> DataFrame:
-    """The revenue that each paid channel accounts for, with its mean and its marginal return.
 
-    ``spend`` has ``channel_name``, ``day`` and ``cost``; ``revenue`` has ``day`` and ``revenue``. A few months of
-    days cannot tell many effects apart, so the channels after the ``max_channels`` dearest are pooled in one row.
-    ``holdout_error`` is the absolute error on the held-out days as a share of their revenue. Fewer than
-    ``MIN_DAYS`` days give no rows.
-    """
-    names, series = _daily_series(materialize(spend), revenue, max_channels)
-    if not names or len(series.days) < MIN_DAYS:
-        return literal_frame(spend.sparkSession, [], _RESULT_DDL)
-
-    candidates = product(CARRY_OVERS, HALF_SATURATIONS, RIDGE_PENALTIES)
-    error, carry_over, half_saturation, penalty = min((_holdout_error(series, *shape), *shape) for shape in candidates)
-    pressure = series.pressure(carry_over, half_saturation)
-    effects, _ = _regress(series.baseline(), pressure, series.revenue, penalty)
-
-    costs = series.spend.sum(axis=0)
-    earned = effects * pressure.sum(axis=0)
-    # What a channel would earn on top, per euro, if all its spend grew by a small common factor.
-    marginal = effects * (pressure * (1 - pressure)).sum(axis=0) / costs
-    rows = [
-        (name, name is None, cost, value, value / cost, margin, carry_over, half_saturation, error)
-        for name, cost, value, margin in zip(names, costs, earned, marginal)
-    ]
-    return literal_frame(spend.sparkSession, rows, _RESULT_DDL).fillna("(other)", ["channel_name"])
-
-
-def _daily_series(spend: DataFrame, revenue: DataFrame, max_channels: int) -> tuple[list[str | None], DailySeries]:
-    """The columns' channels (``None`` for the pool) and the series: calendar days times ``max_channels`` at most."""
-    paid = spend.groupBy("channel_name").agg(F.sum("cost").alias("total")).where(snap("total") > 0)
-    dearest = [row.channel_name for row in paid.orderBy(F.desc("total"), "channel_name").take(max_channels + 1)]
-    named = dearest[:max_channels]
-    members = {name: F.col("channel_name") == name for name in named}
-    if len(dearest) > max_channels:
-        members[None] = ~F.col("channel_name").isin(named) & F.isnotnull("total")
-    columns = F.array(*(sum_or_zero(F.when(member, F.col("cost"))) for member in members.values()))
-    days = spend.join(paid, "channel_name", "left").groupBy("day").agg(columns.alias("spend"))
-    rows = sorted(days.join(revenue, "day", "left").select("day", or_zero("revenue"), "spend").collect())
-    return list(members), DailySeries(*(np.array([row[field] for row in rows]) for field in range(3)))
-
-
-def _holdout_error(series: DailySeries, carry_over: float, half_saturation: float, penalty: float) -> float:
-    """Neighbouring days share their carry-over, so whole stretches are held out rather than single days."""
-    baseline, pressure, revenue = series.baseline(), series.pressure(carry_over, half_saturation), series.revenue
-    stretches = np.arange(len(revenue)) * _STRETCHES // len(revenue)
-    error = 0.0
-    for stretch in range(_STRETCHES):
-        held = stretches == stretch
-        effects, levels = _regress(baseline[~held], pressure[~held], revenue[~held], penalty)
-        error += np.abs(baseline[held] @ levels + pressure[held] @ effects - revenue[held]).sum()
-    return round(float(error / (np.abs(revenue).sum() or 1.0)), 9)
-
-
-def _regress(
-    baseline: np.ndarray, pressure: np.ndarray, revenue: np.ndarray, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Non-negative ridge effects of the pressures, by coordinate descent, and the free baseline coefficients."""
-    onto_baseline = np.linalg.pinv(baseline)
-    movement = pressure - baseline @ (onto_baseline @ pressure)
-    gram, pull = movement.T @ movement, movement.T @ revenue
-    gram += penalty * np.diag(gram.diagonal())
-    effects = np.zeros(len(pull))
-    for _ in range(_MAX_SWEEPS):
-        before = effects.copy()
-        for channel in np.flatnonzero(gram.diagonal() > 1e-12):
-            step = (pull[channel] - gram[channel] @ effects) / gram[channel, channel]
-            effects[channel] = max(0.0, effects[channel] + step)
-        if np.allclose(effects, before, rtol=1e-10):
-            break
-    return effects, onto_baseline @ (revenue - pressure @ effects)
+@dataclass(frozen=True)
+class Mix:
+    """The sums over all channels of their effective spend (``total``) and of its outer ``products``, for one shape."""
+
+    sales: Sales
+    shape: int
+    products: np.ndarray
+    total: np.ndarray
+
+    @classmethod
+    def of(cls, sales: Sales, shape: int, batches: Iterable[pd.DataFrame]) -> Mix:
+        products, total = 0.0, 0.0
+        for channels in batches:
+            effective = _effective_spend(channels, sales.pressure(channels, shape))
+            products, total = products + effective @ effective.T, total + effective.sum(axis=1)
+        return cls(sales, shape, products, total)
+
+    @property
+    def covariance(self) -> np.ndarray:
+        return self.sales.prior_variance * (self.products + np.outer(self.total, self.total))
+
+    def estimates(self, error: float, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sales = self.sales
+        precision = sales.precision(self.covariance, np.ones(len(sales.days), bool))
+        verdict = *SHAPES[self.shape], error, sales.holdout_error(np.zeros_like(self.products))
+        for channels in batches:
+            pressure = sales.pressure(channels, self.shape)
+            with_revenue = sales.prior_variance * (_effective_spend(channels, pressure) + self.total[:, None])
+            mean = sales.revenue @ precision @ with_revenue
+            variance = 2 * sales.prior_variance - (with_revenue * (precision @ with_revenue)).sum(axis=0)
+            roas, low, high = np.maximum(mean + np.outer([0, -_Z_95, _Z_95], np.sqrt(np.maximum(variance, 0))), 0)
+            # What a channel would earn on top, per euro, if all its spend grew by a small common factor.
+            marginal = roas * (pressure * (1 - pressure)).sum(axis=0) / pressure.sum(axis=0)
+            rows = zip(channels["channel_name"], channels["cost"], roas * channels["cost"], roas, low, high, marginal)
+            yield pd.DataFrame((*row, *verdict) for row in rows)
+
+
+def _effective_spend(channels: pd.DataFrame, pressure: np.ndarray) -> np.ndarray:
+    return pressure * (channels["cost"].to_numpy() / pressure.sum(axis=0))
+
+
+def _try_shape(sales: Sales, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    first = next(batches)
+    mix = Mix.of(sales, int(first["shape"][0]), chain([first], batches))
+    yield pd.DataFrame([(sales.holdout_error(mix.covariance), mix.shape, mix.products.ravel(), mix.total)])

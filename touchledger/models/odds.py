@@ -17,6 +17,8 @@ from touchledger.functions.numeric import or_zero, snap, sums
 from touchledger.scratch import materialize
 from touchledger.sources.schemas import TableSpec
 
+MAX_BROADCAST_LEVELS = 10_000
+
 _OVERALL = "overall"
 # Keeps every probability strictly between 0 and 1 in double precision.
 _MAX_LOG_ODDS = 30.0
@@ -81,13 +83,24 @@ class OddsModel:
         )
 
     def predict(self, rows: DataFrame, effects: DataFrame, name: str) -> DataFrame:
-        """``rows`` with their probability under the fitted ``effects`` as the column ``name``."""
+        """``rows`` with their probability under the fitted ``effects`` as the column ``name``.
+
+        The commonest levels of a layer are broadcast, so rows are never shuffled on a key with few values. If there
+        are further levels, those are joined, while the rows that already have their effect spread out by hash.
+        """
         log_odds = effects.where(F.col("layer") == _OVERALL).agg(F.max("effect")).scalar()
-        scored = rows
+        scored, levels = rows, dict(effects.groupBy("layer").count().collect())
         for layer in self.layers:
-            known = effects.where(F.col("layer") == layer).select("level", F.col("effect").alias(f"{layer}_effect"))
-            scored = scored.withColumn("level", self._level(layer)).join(known, "level", "left")
-            log_odds += or_zero(f"{layer}_effect")
+            known, common, rare = effects.where(F.col("layer") == layer), f"{layer}_common", f"{layer}_rare"
+            commonest = known.orderBy(F.desc("trials"), "level").limit(MAX_BROADCAST_LEVELS)
+            commonest = F.broadcast(commonest.select("level", F.col("effect").alias(common)))
+            scored, effect = scored.withColumn("level", self._level(layer)).join(commonest, "level", "left"), common
+            if levels.get(layer, 0) > MAX_BROADCAST_LEVELS:
+                open_level = F.when(F.isnull(common), F.col("level")).otherwise(F.hex(F.xxhash64(*rows.columns)))
+                others = known.select("level", F.col("effect").alias(rare))
+                scored = scored.withColumn("level", open_level).join(others, "level", "left")
+                effect = F.coalesce(common, rare)
+            log_odds += or_zero(effect)
         return scored.select(*rows.columns, _probability(log_odds).alias(name))
 
     def _level(self, layer: str) -> Column:

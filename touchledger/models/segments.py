@@ -15,7 +15,6 @@ from touchledger.scratch import materialize
 
 # The search ends once no more than this share of journeys would still change segment.
 UNSETTLED_SHARE = 0.02
-MAX_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
@@ -41,7 +40,8 @@ def segment_mixes(mixes: DataFrame, count: int) -> Segmentation:
     if count < 1:
         raise ValueError(f"at least one segment is needed, not {count}")
     proposed = _tally(_by_main_channel(materialize(mixes), count), count)
-    for _ in range(MAX_ITERATIONS):
+    # Every move lowers the total distance to the centres, so no grouping recurs and the search must end.
+    while True:
         current = _fill_empty_segments(proposed)
         centres = ChannelValues.of(_centres(current))
         proposed = _tally(materialize(_to_nearest_centre(current, centres)), count)

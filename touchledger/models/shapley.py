@@ -4,14 +4,19 @@ from collections.abc import Sequence
 from math import comb
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.frames import literal_frame
+from touchledger.functions.numeric import sums
 from touchledger.operators.events import conversion_datetime, session_datetime
+from touchledger.session import parallelism
 
-# The game has 2^players groups, which bounds what is collected whatever the number of users.
-MAX_PLAYERS = 22
+# A task takes the 2^18 groups that differ only in this many players.
+PLAYERS_PER_TASK = 18
+
+_VALUES_DDL = "channel_name STRING, users BIGINT, shapley_value DOUBLE"
 
 
 def count_channel_sets(sessions: DataFrame, conversions: DataFrame, players: Sequence[str]) -> DataFrame:
@@ -24,7 +29,7 @@ def count_channel_sets(sessions: DataFrame, conversions: DataFrame, players: Seq
         F.isnull("first_order") | (F.col("debut") < F.col("first_order"))
     )
     users = counted.groupBy("user_id").agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("player") - 1)).alias("members"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("player") - 1)).alias("members"),
         F.bool_or(F.isnotnull("first_order")).alias("bought"),
     )
     return users.groupBy("members").agg(F.count("*").alias("users"), F.count_if("bought").alias("buyers"))
@@ -33,31 +38,35 @@ def count_channel_sets(sessions: DataFrame, conversions: DataFrame, players: Seq
 def shapley_values(sessions: DataFrame, conversions: DataFrame, players: Sequence[str]) -> DataFrame:
     """``channel_name``, ``users`` and the exact ``shapley_value`` of each player.
 
-    A group's worth is the share of buyers among the users who saw no player outside the group.
+    A group's worth is the share of buyers among the users who saw no player outside the group. It adds to the value
+    of each member and takes from that of each other player, so the 2^players groups can be dealt out in blocks.
     """
     size = len(players)
-    if size > MAX_PLAYERS:
-        raise ValueError(f"exact Shapley values take at most {MAX_PLAYERS} channels, not {size}")
-    sets = count_channel_sets(sessions, conversions, players).toArrow()
-    members, users, buyers = (sets[name].to_numpy() for name in ("members", "users", "buyers"))
-    worth = _subset_sums(members, buyers, size) / np.maximum(_subset_sums(members, users, size), 1)
-
-    groups = np.arange(2**size)
-    chance_by_size = np.array([1 / (size * comb(size - 1, others)) for others in range(size)])
-    rows = []
-    for number, channel in enumerate(players):
-        bit = 1 << number
-        without = groups[groups & bit == 0]
-        value = chance_by_size[np.bitwise_count(without)] @ (worth[without | bit] - worth[without])
-        rows.append((channel, int(users[members & bit != 0].sum()), float(value)))
-    return literal_frame(sessions.sparkSession, rows, "channel_name STRING, users BIGINT, shapley_value DOUBLE")
-
-
-def _subset_sums(members: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
-    """For every bit set, the total count of the sets that lie within it."""
-    table = np.zeros(2**size, dtype=np.int64)
-    table[members] = counts
-    cube = table.reshape((2,) * size)
-    for axis in range(size):
-        cube = cube.cumsum(axis)
-    return cube.ravel()
+    within = min(size, PLAYERS_PER_TASK)
+    # By the size of a group: the chance that a given player joins just these others.
+    chance = np.array([1 / (size * comb(size - 1, others)) for others in range(size)] + [0.0])
+
+    def contributions(key: tuple[int], sets: pd.DataFrame) -> pd.DataFrame:
+        block, members = int(key[0]), sets["members"].to_numpy()
+        totals = np.stack([np.bincount(members % 2**within, sets[name], 2**within) for name in ("users", "buyers")])
+        for player in range(within):
+            halves = totals.reshape(-1, 2, 2**player)
+            halves[:, 1] += halves[:, 0]
+        groups = (block << within) + np.arange(2**within)
+        worth, sizes = totals[1] / np.maximum(totals[0], 1), np.bitwise_count(groups).astype(int)
+        gain, loss = worth * chance[sizes - 1], worth * chance[sizes]
+        own_users = sets["users"].to_numpy() * (members >> within == block)
+        return pd.DataFrame(
+            (channel, own_users @ (members >> player & 1), np.where(groups >> player & 1, gain, -loss).sum())
+            for player, channel in enumerate(players)
+        )
+
+    # A set counts in every block whose further players include its own.
+    sets = count_channel_sets(sessions, conversions, players).withColumn("block", F.shiftright("members", within))
+    for bit in range(size - within):
+        without_and_with = F.array_distinct(F.array("block", F.col("block").bitwiseOR(1 << bit)))
+        sets = sets.withColumn("block", F.explode(without_and_with))
+    blocks = sets.repartition(min(2 ** (size - within), parallelism(sessions.sparkSession)), "block").groupBy("block")
+    nothing = literal_frame(sessions.sparkSession, [(channel, 0, 0.0) for channel in players], _VALUES_DDL)
+    parts = blocks.applyInPandas(contributions, _VALUES_DDL).union(nothing)
+    return parts.groupBy("channel_name").agg(*sums("users", "shapley_value"))

@@ -59,31 +59,38 @@ def journey_segments(
     return labelled.select("conv_id", "journey_length", "segment")
 
 
-def media_mix_model(spark: SparkSession, data_dir: str, *, max_channels: int = 12) -> DataFrame:
+def media_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain daily revenue by all channels' spend, with carry-over, saturation, trend and weekday.
 
     It follows no user, which makes it a cross-check on session credit. Returns the revenue that each paid
-    channel accounts for and the return on its next euro.
+    channel accounts for, its ROAS with a 95% interval, and the return on its next euro.
     """
     inputs = Inputs(spark, data_dir)
     spend = on_real_days(daily_spend(inputs.sessions, inputs.costs))
     revenue = on_real_days(inputs.conversions.groupBy("conv_date").agg(*sums("revenue")), "conv_date")
-    return fit_media_mix(spend, revenue, max_channels)
+    return fit_media_mix(spend, revenue)
 
 
 def channel_incrementality(
-    spark: SparkSession, data_dir: str, *, start_date: str = "2023-09-01", days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_date: str = "2023-09-01",
+    exposure_days: int = 14,
+    outcome_days: int = 16,
 ) -> DataFrame:
-    """Estimate the extra paying orders that each paid channel caused in a period, with a 95% interval.
+    """Estimate the extra paying orders that each paid channel caused, with a 95% interval.
 
-    Users who saw the channel are compared with similar users who did not. A channel is paid if it had spend in
-    the period, and that ``cost`` is given beside the estimate.
+    Users who saw the channel in the ``exposure_days`` from the start are compared with similar users who did not, by
+    their orders in the ``outcome_days`` after that. Orders that follow an ad within the first window do not count, so
+    keep it short for channels that work at once. A channel is paid if it had spend in that window, and this ``cost``
+    is given beside the estimate.
     """
     first_day = day_number(start_date)
     inputs = Inputs(spark, data_dir)
     sessions = timed_sessions(inputs.sessions)
     paying_orders = timed_conversions(inputs.conversions).where(F.col("revenue") > 0)
-    in_period = sessions.where(epoch_day("event_date").between(first_day, first_day + days - 1))
+    in_period = sessions.where(epoch_day("event_date").between(first_day, first_day + exposure_days - 1))
     spend = with_cost(in_period, inputs.costs).groupBy("channel_name").agg(*sums("cost"))
-    effects = matched_effects(study_exposures(sessions, paying_orders, first_day, days))
+    effects = matched_effects(study_exposures(sessions, paying_orders, first_day, exposure_days, outcome_days))
     return spend.where(snap("cost") > 0).join(effects, "channel_name")

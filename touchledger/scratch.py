@@ -60,12 +60,3 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by
     path = scratch_path(spark)
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of rows that are too wide for Parquet's readers, which load thousands at a time."""
-    spark = rows.sparkSession
-    root = shared_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return rows.checkpoint()
