@@ -13,6 +13,7 @@ from touchledger.frames import literal_frame
 from touchledger.operators.journeys import journey_groups
 from touchledger.operators.ordered import Fold, OrderedGroups, Span
 from touchledger.operators.skew import HotKeys
+from touchledger.scratch import materialize
 from touchledger.session import HOT_KEY_ROWS_SETTING, HOT_KEY_SHARE_SETTING, parallelism
 from touchledger.sources.inputs import Inputs
 
@@ -145,3 +146,11 @@ def test_a_shared_device_is_split_rightly_while_small_tables_are_broadcast(spark
     with session_settings(spark, {HOT_KEY_ROWS_SETTING: "1500", HOT_KEY_SHARE_SETTING: "0.05"}):
         assert HotKeys.of(inputs.sessions, "user_id")
         assert_matches_sql(job(spark, medium_dir), medium_dir, stated_sql(job))
+
+
+def test_a_user_whose_few_bytes_make_a_billion_pairs_is_split_by_default(spark):
+    sessions, orders = (
+        materialize(spark.range(rows).selectExpr("'device' AS user_id", "string(id) id")) for rows in (200_000, 5_000)
+    )
+    [(session_parts, order_parts)] = HotKeys.of_pairs(sessions, orders, "user_id").grid.values()
+    assert session_parts * order_parts >= 8 * parallelism(spark)

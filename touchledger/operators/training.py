@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.operators.journeys import conversions_with_journey
-from touchledger.operators.ordered import Fold, OrderedGroups, Span
 from touchledger.scratch import materialize
 
 DEFAULT_FRACTION = 0.25
 DEFAULT_SEED = 42
 
+_BUCKET_BITS = 14
+
 
 @dataclass(frozen=True)
 class Draw:
@@ -37,15 +38,22 @@ def draw_journeys(
     """Draw an exact share of the conversions that have a journey, uniformly and without replacement.
 
     Each gets a ticket hashed from the seed and its id, and the lowest tickets win. The draw thus depends on
-    neither row order nor partitioning.
+    neither row order nor partitioning. Tickets are counted by their first bits, and only the bucket in which the
+    winners end is ranked.
     """
     candidates = conversions_with_journey(conversions, sessions)
     ticketed = candidates.withColumn("ticket", F.xxhash64(F.lit(seed).cast("long"), "conv_id"))
-    lottery = OrderedGroups.single(ticketed, ["ticket", "conv_id"])
-    population = lottery.rows().count()
-    size = sample_size(population, fraction)
-    ranked = lottery.fold(place=Fold(F.sum, F.lit(1), Span.SO_FAR)).rows()
-    return Draw(materialize(ranked.where(F.col("place") <= size).select(conversions.columns)), size, population)
+    ticketed, bucket = materialize(ticketed), F.shiftright("ticket", 64 - _BUCKET_BITS)
+    counts = sorted(ticketed.groupBy(bucket).count().collect())
+    population = sum(count for _, count in counts)
+    size = open_places = sample_size(population, fraction)
+    last = 0
+    for last, count in counts:
+        if count >= open_places:
+            break
+        open_places -= count
+    lucky = ticketed.where(bucket == last).orderBy("ticket", "conv_id").limit(open_places)
+    return Draw(ticketed.where(bucket < last).union(lucky).drop("ticket"), size, population)
 
 
 def training_ids(training: DataFrame) -> DataFrame:

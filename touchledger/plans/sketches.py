@@ -8,7 +8,7 @@ from touchledger.functions.calendar import is_real_date
 from touchledger.operators.events import timed_conversions, timed_sessions
 from touchledger.operators.journeys import journey_pairs
 from touchledger.operators.ordered import OrderedGroups
-from touchledger.scratch import scratch_path
+from touchledger.scratch import materialize, scratch_path
 from touchledger.session import parallelism
 from touchledger.sources.inputs import Inputs
 from touchledger.sources.schemas import TableSpec
@@ -20,6 +20,8 @@ SKETCH_LOG_SIZE = 14
 QUANTILE_ACCURACY = 2_000
 LAG_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
+_CHANNELS_PER_BLOCK = 16
+
 DAILY_REACH = TableSpec(
     "daily_channel_reach",
     {"channel_name": "STRING", "date": "STRING", "sessions": "BIGINT", "user_sketch": "BINARY"},
@@ -62,25 +64,27 @@ def reach_by_period(daily_reach: DataFrame) -> DataFrame:
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many users each pair of channels shares, to find where the same people are paid for twice.
 
-    Sessions are reduced to one Theta sketch per channel, and each row of the result intersects two of them.
+    Sessions are reduced to one Theta sketch per channel, and each row of the result intersects two of them. The
+    sketches meet in small blocks, spread over all tasks, so none is shuffled once per pair.
     """
     sessions = _sessions(spark, data_dir)
     sketches = sessions.groupBy("channel_name").agg(F.theta_sketch_agg(_user(), SKETCH_LOG_SIZE).alias("sketch"))
     channels = OrderedGroups.single(sketches, ["channel_name"]).numbered("number", "channels").rows()
-
-    def side(name: str) -> DataFrame:
-        return channels.select(
-            F.col("number").alias(f"number_{name}"),
-            F.col("channel_name").alias(f"channel_{name}"),
-            F.col("sketch").alias(f"sketch_{name}"),
-            F.theta_sketch_estimate("sketch").alias(f"users_{name}"),
-        )
-
-    earlier_channels = F.sequence(F.lit(1), F.col("number_b") - 1)
-    wanted = side("b").where(F.col("number_b") > 1).withColumn("number_a", F.explode(earlier_channels))
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    users_both = F.least(shared, "users_a", "users_b").alias("users_both")
-    return wanted.join(side("a"), "number_a").select("channel_a", "channel_b", "users_a", "users_b", users_both)
+    users = F.theta_sketch_estimate("sketch").alias("users")
+    member = F.struct(F.col("channel_name").alias("channel"), "sketch", users)
+    numbered = channels.groupBy(F.ceil(F.col("number") / _CHANNELS_PER_BLOCK).alias("block"))
+    blocks = materialize(numbered.agg(F.collect_list(member).alias("members")))
+
+    tasks = parallelism(spark)
+    earlier = F.explode(F.sequence(F.lit(1), "block_b")).alias("block_a")
+    meetings = blocks.toDF("block_b", "members_b").repartition(tasks).select("*", earlier)
+    meetings = meetings.repartition(tasks, "block_a").join(blocks.toDF("block_a", "members_a"), "block_a")
+    pairs = meetings.withColumn("a", F.explode("members_a")).withColumn("b", F.explode("members_b"))
+    shared = F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))
+    return pairs.where("a.channel < b.channel").select(
+        *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in ("channel", "users") for side in "ab"),
+        F.least(shared, "a.users", "b.users").alias("users_both"),
+    )
 
 
 def approx_conversion_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
