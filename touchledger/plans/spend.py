@@ -123,11 +123,13 @@ def spend_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     days = on_real_days(Ledger.of(Inputs(spark, data_dir)).per_channel_day())
     points = days.select("channel_name", snap("cost").alias("cost"), snap("ihc_revenue").alias("revenue"))
     logs = F.ln("revenue"), F.ln("cost")
+    explained = F.try_divide(F.regr_sxy(*logs) ** 2, F.regr_sxx(*logs) * F.regr_syy(*logs))
     fits = points.where((F.col("cost") > 0) & (F.col("revenue") > 0)).groupBy("channel_name").agg(
         F.count("*").alias("days"),
         F.regr_intercept(*logs).alias("intercept"),
         F.regr_slope(*logs).alias("elasticity"),
-        F.try_divide(F.regr_sxy(*logs) ** 2, F.regr_sxx(*logs) * F.regr_syy(*logs)).alias("r_squared"),
+        # Merged partial sums leave equal revenues with a variance that is not quite 0.
+        F.when(F.min("revenue") < F.max("revenue"), explained).alias("r_squared"),
         (F.min("cost") < F.max("cost")).alias("spend_varies"),
     )
     return fits.where((F.col("days") >= MIN_CURVE_DAYS) & F.col("spend_varies")).drop("spend_varies")
