@@ -36,6 +36,23 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def rows_scanned(frame: DataFrame, folder: str) -> int:
+    """Run a query, and count the rows that its scans of files under a folder have read."""
+    frame.collect()
+
+    def count(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return count(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return count(node.plan())
+        if kind == "FileSourceScanExec" and folder in node.relation().location().rootPaths().toString():
+            return node.metrics().apply("numOutputRows").value()
+        return sum(count(node.children().apply(number)) for number in range(node.children().size()))
+
+    return count(frame._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(row: Sequence) -> tuple:
     labels = [repr(value) for value in row if not isinstance(value, int | float)]
     return labels, [round(value, 6) for value in row if isinstance(value, int | float)]

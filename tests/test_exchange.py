@@ -6,7 +6,7 @@ import pytest
 
 from tests.shop import UNPAID, Shop, golden_shop, reply_body
 from tests.support import assert_rows, sql_rows
-from touchledger.operators.batching import journey_aligned_batches
+from touchledger.operators.batching import ROWS_PER_PART
 from touchledger.operators.replies import QUARANTINE
 from touchledger.plans.exchange import (
     FAILED_REPLIES,
@@ -14,7 +14,9 @@ from touchledger.plans.exchange import (
     attribution_upsert,
     classify_scoring_responses,
     flatten_scoring_responses,
+    journeys_to_resend,
     scoring_request_export,
+    send_scoring_requests,
 )
 from touchledger.plans.stages_sql import EXCLUDE_TRAINING_JOURNEYS_SQL
 from touchledger.sources.inputs import Inputs
@@ -61,11 +63,49 @@ def test_new_requests_replace_the_earlier_ones(spark, golden_dir, output_dir):
     assert_rows(Table(spark, output_dir, REQUESTS).read().select("batch_id", "row_count"), [(1, 10), (2, 1)])
 
 
-def test_aligned_batches_cut_only_journeys_too_long_for_one_request(spark, golden_dir):
-    inputs = Inputs(spark, golden_dir)
-    batched = journey_aligned_batches(inputs.sessions, inputs.conversions, batch_size=1, max_rows=3)
-    placed = batched.where("conversion_id IN ('c1', 'c2')").select("conversion_id", "batch_id")
-    assert_rows(placed, [("c1", 1), ("c1", 1), ("c2", 3), ("c2", 4), ("c2", 5), ("c2", 6)])
+def test_a_journey_of_any_length_travels_whole_in_one_request(spark, tmp_path, output_dir):
+    shop = golden_shop().order("c15", "device", "2023-09-01 00:00:00")
+    for number in range(60_000):
+        shop.session(f"d{number:05}", "device", "2023-08-01 00:00:00")
+    parts = scoring_request_export(spark, shop.write(tmp_path), output_dir=output_dir, keep_journeys_whole=True)
+    full_parts = [(1, part, ROWS_PER_PART) for part in range(1, 7)]
+    assert_rows(parts.select("batch_id", "part", "row_count"), [*full_parts, (1, 7, 2), (601, 1, 9)])
+
+    def echo_sessions(conversion_type: str, body: str) -> tuple[int, str]:
+        return 200, " ".join(row["session_id"] for row in json.loads(body)["customer_journeys"])
+
+    send_scoring_requests(spark, output_dir, endpoint=echo_sessions, batches_per_commit=100)
+    replies = dict(Inputs(spark, output_dir).replies.select("batch_id", "body").collect())
+    assert replies.keys() == {1, 601}
+    assert replies[1].split() == ["s1", "s2", *(f"d{number:05}" for number in range(60_000))]
+
+
+def test_only_journeys_that_still_lack_credit_are_requested_again(spark, tmp_path, output_dir):
+    shop = golden_shop().session("late", "u4", "2023-08-31 08:30:00").trained("c11").trained(None)
+    for conv_id in ("c9", "c10", "c11"):
+        shop.order(conv_id, "u2", "2023-09-01 00:00:00", s1=1.0)
+    shop.reply(1, reply_body(("c9", "s5", 0.0), ("c9", "s6", 1.0), ("c10", "s5", None)), batch_id=7)
+    data_dir = shop.reply(2, reply_body(("c7", "late", 0.5)), status=206, batch_id=40).write(tmp_path)
+    assert_rows(journeys_to_resend(spark, data_dir, output_dir=output_dir, batch_size=1), [("c10", 2, 2), ("c7", 2, 1)])
+    requests = {
+        request.batch_id: [row["session_id"] for row in json.loads(request.body)["customer_journeys"]]
+        for request in Table(spark, output_dir, REQUESTS).read().collect()
+    }
+    assert requests == {41: ["s5", "s6"], 43: ["s8", "late"]}
+
+
+def test_an_entry_must_be_an_object_and_its_ids_must_not(spark, tmp_path, output_dir):
+    def entry(conversion_id: object, session_id: object = "s") -> dict:
+        return {"conversion_id": conversion_id, "session_id": session_id, "ihc": 1}
+
+    nested = [entry({"a": 1}), entry("c", [1]), entry("c")]
+    disguised = [json.dumps(entry("c")), "\n" + json.dumps(entry("c")), *nested, entry('{"a":1}', '[\\":')]
+    data_dir = Shop().reply(1, json.dumps({"value": nested})).reply(2, json.dumps({"value": disguised})).write(tmp_path)
+    assert_rows(
+        flatten_scoring_responses(spark, data_dir, output_dir=output_dir).drop("batch_id", "ihc"),
+        [(1, 3, "c", "s"), (2, 5, "c", "s"), (2, 6, '{"a":1}', '[\\":')],
+    )
+    assert Table(spark, output_dir, QUARANTINE).read().count() == 6
 
 
 def test_only_one_whole_object_with_an_array_is_accepted(spark, tmp_path, output_dir):

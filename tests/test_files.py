@@ -20,7 +20,7 @@ from touchledger.sources.constraints import ConstraintViolation
 from touchledger.sources.csv_files import read_csv, write_csv, write_single_csv
 from touchledger.sources.inputs import Inputs
 from touchledger.sources.json_files import read_json_arrays, write_json_arrays
-from touchledger.sources.schemas import TRAINING, TableSpec
+from touchledger.sources.schemas import REPORT, TRAINING, TableSpec
 from touchledger.sources.tables import Table
 
 NOTES = TableSpec("notes", {"first": "STRING", "number": "INT", "amount": "DOUBLE", "last": "STRING"})
@@ -87,7 +87,7 @@ def write_extracts(folder: Path, costs: list[str], line_end: str = "\n") -> str:
 
 def test_extracts_may_have_windows_line_ends(spark, tmp_path, output_dir):
     load_extracts(
-        spark, write_extracts(tmp_path, ["s1,", "s2,1.5"], "\r\n"), output_dir=output_dir, windows_line_ends=True
+        spark, write_extracts(tmp_path, ["s1,", "s2,1.5"], "\r\n"), output_dir=output_dir
     )
     assert_rows(Inputs(spark, output_dir).costs, [("s1", None), ("s2", 1.5)])
 
@@ -136,3 +136,9 @@ def test_no_rows_are_written_as_an_empty_array(spark, output_dir):
 def test_a_missing_training_file_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         inspect_training_files(spark, str(tmp_path / "absent.json"))
+
+
+def test_a_csv_table_with_windows_line_ends_keeps_the_line_breaks_in_its_values(spark, tmp_path):
+    lines = [",".join(REPORT.columns), '"Radio\r\nSpot\n",2023-08-29,1.5,1,2', ""]
+    (tmp_path / f"{REPORT.name}.csv").write_bytes("\r\n".join(lines).encode())
+    assert_rows(Inputs(spark, str(tmp_path)).read(REPORT), [("Radio\r\nSpot\n", "2023-08-29", 1.5, 1.0, 2.0)])

@@ -9,6 +9,7 @@ from tests.shop import UNPAID, Shop
 from tests.support import assert_rows, sql_rows
 from touchledger.operators.phase_model import PHASES, Direction, PhaseModel, Rule, load_rules
 from touchledger.plans.common_sql import journeys
+from touchledger.plans.maintenance import install_standard_rules
 from touchledger.plans.phases import redistribute_closer
 from touchledger.sources.inputs import Inputs
 from touchledger.sources.schemas import RULES
@@ -89,7 +90,12 @@ def test_the_threshold_is_met_to_nine_decimals_or_the_giver_keeps_its_share(spar
     assert_rows(shares.select("session_id", "share_after"), zip(["s1", "s2"], after))
 
 
-def test_a_shop_without_rules_of_its_own_gets_the_standard_ones(spark, tmp_path):
+def test_a_shop_without_rules_of_its_own_gets_the_standard_ones_only_on_request(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match=RULES.name):
+        load_rules(Inputs(spark, str(tmp_path)).rules)
+    install_standard_rules(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="already has"):
+        install_standard_rules(spark, str(tmp_path))
     rules = load_rules(Inputs(spark, str(tmp_path)).rules)
     assert [(rule.direction, rule.receive_threshold, len(rule.channels)) for rule in rules.values()] == [
         (Direction.EARLIER, 0, 16),

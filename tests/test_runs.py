@@ -85,6 +85,25 @@ def test_a_stopped_run_keeps_the_old_report_and_resumes_without_scoring_again(
             attribution_run(spark, golden_dir, output_dir=output_dir, **other_run)
 
 
+def test_the_same_run_id_does_not_keep_a_report_after_the_data_has_changed(spark, tmp_path):
+    new_order = (1, FEED_START, "c9", "u2", "2023-09-01", "00:00:00", 500.0)
+    folder = golden_shop().add(CONVERSION_FEED, new_order).write(tmp_path)
+
+    def reported_revenue() -> float:
+        return attribution_run(spark, folder, output_dir=folder, run_id="r").agg(F.sum("ihc_revenue")).first()[0]
+
+    assert reported_revenue() == pytest.approx(360, abs=0.05)
+    for job in (rescore_after_feeds, conversion_feed_merge):
+        job(spark, folder, output_dir=folder)
+    assert reported_revenue() == pytest.approx(860, abs=0.05)
+
+
+def test_a_backfill_takes_in_orders_that_came_after_it_finished(spark, tmp_path, output_dir):
+    attribution_backfill(spark, golden_shop().write(tmp_path), output_dir=output_dir)
+    data_dir = golden_shop().order("c9", "u2", "2023-08-31 00:00:00", 500.0).write(tmp_path)
+    assert_matches_sql(attribution_backfill(spark, data_dir, output_dir=output_dir), data_dir, ATTRIBUTION_BACKFILL_SQL)
+
+
 def test_another_report_style_reuses_the_credit_and_can_match_the_books(spark, golden_dir, output_dir, monkeypatch):
     attribution_run(spark, golden_dir, output_dir=output_dir, run_id="monday")
     monkeypatch.setattr(attribution, "model_credit", stop)

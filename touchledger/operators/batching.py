@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from touchledger.operators.journeys import RECORD_INPUTS, journey_record, numbered_journeys
 from touchledger.operators.ordered import Fold, OrderedGroups, Span
 from touchledger.operators.phase_model import Rule
+from touchledger.operators.timelines import journey_lengths
+from touchledger.scratch import materialize
 
 DEFAULT_BATCH_SIZE = 100
-# A request is built and sent in one piece, so a longer journey is cut in any case.
-MAX_WHOLE_JOURNEY_ROWS = 50_000
+# The body of a batch that runs over this many rows is stored in parts, so that no task has to gather it.
+ROWS_PER_PART = 10_000
 
 
 def batch_of(row_number: Column, batch_size: int) -> Column:
@@ -22,32 +24,29 @@ def batch_of(row_number: Column, batch_size: int) -> Column:
     return F.call_function("div", row_number + (batch_size - 1), F.lit(batch_size))
 
 
-def fixed_size_batches(pairs: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Journey records with ``row_number`` and ``batch_id``, cut after every ``batch_size`` rows.
-
-    A cut may fall inside a journey; see ``journey_aligned_batches`` for a scorer that needs them whole.
-    """
-    batch_id = batch_of(F.col("row_number"), batch_size)
-    return _in_sending_order(pairs.select(journey_record())).withColumn("batch_id", batch_id)
-
-
-def journey_aligned_batches(
+def batched_records(
     sessions: DataFrame,
     conversions: DataFrame,
     batch_size: int = DEFAULT_BATCH_SIZE,
-    max_rows: int = MAX_WHOLE_JOURNEY_ROWS,
+    keep_journeys_whole: bool = False,
 ) -> DataFrame:
-    """Like ``fixed_size_batches``, but a journey of up to ``max_rows`` rows stays in the batch where it starts."""
-    rows_behind_start = F.when(F.col("journey_length") <= max_rows, F.col("position") - 1).otherwise(0)
-    batch_id = batch_of(F.col("row_number") - rows_behind_start, batch_size)
-    journeys = numbered_journeys(sessions, conversions, *RECORD_INPUTS).rows()
-    records = _in_sending_order(journeys.select(*journey_record(), "position", "journey_length"))
-    return records.withColumn("batch_id", batch_id).drop("position", "journey_length")
-
+    """Journey records with their ``row_number`` in sending order, ``batch_id``, ``part`` and ``batch_goes_on``.
 
-def _in_sending_order(records: DataFrame) -> DataFrame:
-    everything = OrderedGroups.single(records, ["conversion_id", "session_datetime", "session_id"])
-    return everything.fold(row_number=Fold(F.sum, F.lit(1), Span.SO_FAR)).rows()
+    Batches are cut after every ``batch_size`` rows, even inside a journey. With ``keep_journeys_whole``, a journey of
+    any length stays in the batch where it starts. Only one row per journey is ranked; its others follow by position.
+    """
+    starts = unsplit_batches(journey_lengths(sessions, conversions), batch_size)
+    placed = conversions.join(starts.select(F.col("conversion_id").alias("conv_id"), "first_row"), "conv_id")
+    rows = numbered_journeys(sessions, materialize(placed), *RECORD_INPUTS, "first_row").rows()
+    row_number = F.col("first_row") + F.col("position") - 1
+    batch_id = batch_of(F.col("first_row") if keep_journeys_whole else row_number, batch_size)
+    return rows.select(
+        *journey_record(),
+        row_number.alias("row_number"),
+        batch_id.alias("batch_id"),
+        batch_of(row_number - (batch_id - 1) * batch_size, max(batch_size, ROWS_PER_PART)).alias("part"),
+        (F.lit(keep_journeys_whole) & (F.col("position") < F.col("journey_length"))).alias("batch_goes_on"),
+    )
 
 
 def unsplit_batches(lengths: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -64,7 +63,10 @@ def unsplit_batches(lengths: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) ->
 
 
 def scoring_requests(batched: DataFrame, rules: Mapping[str, Rule], conversion_type: str) -> DataFrame:
-    """One JSON request per batch of numbered journey records: its rows in order, and the redistribution rules."""
+    """The JSON request for each batch of ``batched_records``: its rows in order, and the redistribution rules.
+
+    There is one row per ``part``, from 1. A request is the bodies of its parts in order; most have only one.
+    """
     settings = {
         phase: {
             "direction": rule.direction,
@@ -73,16 +75,18 @@ def scoring_requests(batched: DataFrame, rules: Mapping[str, Rule], conversion_t
         }
         for phase, rule in rules.items()
     }
-    record = F.struct(*batched.drop("row_number", "batch_id").columns).alias("record")
-    batches = batched.groupBy("batch_id").agg(
-        F.sort_array(F.collect_list(F.struct("row_number", record)))["record"].alias("records")
+    record = F.struct(*batched.drop("row_number", "batch_id", "part", "batch_goes_on").columns).alias("record")
+    batches = batched.groupBy("batch_id", "part").agg(
+        F.sort_array(F.collect_list(F.struct("row_number", F.to_json(record).alias("text"))))["text"].alias("records"),
+        F.min_by(F.struct("conversion_id", "session_id"), "row_number").alias("first"),
+        F.max_by("batch_goes_on", "row_number").alias("goes_on"),
     )
     body = F.concat(
-        F.lit('{"customer_journeys":'),
-        F.to_json("records"),
-        F.lit(f',"redistribution_parameter":{json.dumps(settings)}}}'),
+        F.when(F.col("part") == 1, '{"customer_journeys":[').otherwise(""),
+        F.array_join("records", ","),
+        F.when(F.col("goes_on"), ",").otherwise(f'],"redistribution_parameter":{json.dumps(settings)}}}'),
     )
-    first = F.get("records", 0)
+    first = F.col("first")
     return batches.select(
         "batch_id",
         F.lit(conversion_type).alias("conv_type_id"),
@@ -90,4 +94,5 @@ def scoring_requests(batched: DataFrame, rules: Mapping[str, Rule], conversion_t
         first["conversion_id"].alias("first_conversion_id"),
         first["session_id"].alias("first_session_id"),
         body.alias("body"),
+        "part",
     )

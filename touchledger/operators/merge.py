@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.frames import will_be_broadcast
 from touchledger.operators.skew import lookup
 from touchledger.sources.schemas import TableSpec
 from touchledger.sources.tables import Table
 
+# A longer list would slow the planning down, and touch most pages anyway.
+MAX_PUSHED_VALUES = 2_000
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key, the row with the highest ``version``. Rows that tie must be copies of each other.
@@ -29,15 +33,28 @@ def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
     return _packed(old, key, "old").join(_packed(new, key, "new"), list(key), "full")
 
 
+def scan_filter(stored: DataFrame, wanted: DataFrame, column: str) -> Column:
+    """A condition that keeps at least the rows with a wanted value, and that reaches the scan of ``stored``.
+
+    If that is clustered by the column, only the pages with these values are read. A join must still follow, since
+    the condition keeps all rows when the values are many or the table is small.
+    """
+    if will_be_broadcast(stored):
+        return F.lit(True)
+    values = [value for (value,) in wanted.select(column).distinct().take(MAX_PUSHED_VALUES + 1)]
+    return F.col(column).isin(values) if len(values) <= MAX_PUSHED_VALUES else F.lit(True)
+
+
 def rows_matching(table: Table, keys: DataFrame) -> DataFrame:
     """The table's rows that agree with a row of ``keys``, which has the table's whole key or any one column.
 
-    While the keys are few, the table is scanned but not shuffled.
+    While the keys are few, the table is not shuffled, and only parts are read if it is clustered by one of them.
     """
-    wanted = keys.distinct()
-    if rest_of_key := [name for name in table.spec.key if name not in keys.columns]:
-        return table.read(lambda rows: lookup(rows, wanted, *keys.columns, "left_semi", spread_by=rest_of_key[-1]))
-    return table.read(lambda rows: rows.join(wanted, keys.columns, "left_semi"))
+    wanted, order = keys.distinct(), table.spec.clustered_by
+    near = scan_filter(table.read(), keys, order) if order in keys.columns else F.lit(True)
+    if rest := [name for name in table.spec.key if name not in keys.columns]:
+        return table.read(lambda rows: lookup(rows.where(near), wanted, *keys.columns, "left_semi", spread_by=rest[-1]))
+    return table.read(lambda rows: rows.where(near).join(wanted, keys.columns, "left_semi"))
 
 
 def revisions(stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -51,19 +68,21 @@ def revised_rows(compared: DataFrame) -> DataFrame:
     return compared.where(F.isnotnull("new")).select("*", "new.*").drop("new")
 
 
-def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], remember: Sequence[str] = ()) -> DataFrame:
-    """The stored rows with whole rows replaced or added by ``updates``. The key is unique on both sides.
+def upsert(table: Table, updates: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
+    """Replace or add whole rows by their key. Only ``updates`` are checked and written; the table is not even read.
 
-    ``origin`` tells whether a row was inserted, replaced or kept. Each column in ``remember`` also appears as
-    ``previous_<column>`` with its stored value.
+    Returns a lazy view of all merged rows, whose ``origin`` tells whether they were inserted, replaced or kept. Each
+    column in ``remember`` also appears as ``previous_<column>`` with its stored value.
     """
-    old, new = F.col("old"), F.col("new")
-    current = F.coalesce(new, old)
-    return side_by_side(stored, updates.select(stored.columns), key).select(
-        *(name if name in key else current[name].alias(name) for name in stored.columns),
-        *(old[name].alias(f"previous_{name}") for name in remember),
-        F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise("replaced").alias("origin"),
+    stored, key = table.read(), list(table.spec.key)
+    written = table.merge(updates.select(stored.columns))
+    replaced = _packed(stored.join(written, key, "left_semi"), key, "old")
+    changed = written.join(replaced, key, "left").select(
+        *stored.columns,
+        *(F.col("old")[name].alias(f"previous_{name}") for name in remember),
+        F.when(F.isnull("old"), "inserted").otherwise("replaced").alias("origin"),
     )
+    return changed.union(stored.join(written, key, "left_anti").select(*stored.columns, *remember, F.lit("kept")))
 
 
 def missing_values(required: Sequence[str]) -> Column:

@@ -5,7 +5,7 @@ failed reply adds nothing and removes nothing. Repeated replies are dropped afte
 shuffle by id has to carry the bodies.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.frames import estimated_bytes
@@ -28,6 +28,10 @@ QUARANTINE = TableSpec(
 _BODY_SCHEMA = "ARRAY<STRUCT<value: ARRAY<STRING>, end_of_body: STRING>>"
 _ENTRY_SCHEMA = "conversion_id STRING, session_id STRING, ihc DOUBLE"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Read as text, a string that begins with a bracket cannot be told from an object or array. The few bodies that may
+# hold such a string are read a second time, with all string values emptied.
+_MAY_MISLEAD = r'"\s*[{\[\\]'
+_KEY_OR_STRING_VALUE = r'("(?:[^"\\]++|\\.)*+"\s*:)|(")(?:[^"\\]++|\\.)*+"'
 _BYTES_WORTH_A_SPLIT = 32 * 2**20
 
 
@@ -63,10 +67,13 @@ def reply_items(replies: DataFrame) -> DataFrame:
     ``reason`` is null for a usable entry. Otherwise it says what is wrong, and ``content`` holds the entry or
     the body. Repeated replies give repeated rows.
     """
-    exploded = parse_replies(replies).select(
+    emptied = F.regexp_replace("body", _KEY_OR_STRING_VALUE, "$1$2$2")
+    outline = F.when(F.col("body").rlike(_MAY_MISLEAD), emptied)
+    exploded = parse_replies(replies).withColumn("outline", outline).select(
         "response_id",
         "batch_id",
         "outcome",
+        "outline",
         F.when(F.isnull("entries"), F.col("body")).alias("failed_body"),
         F.posexplode_outer("entries").alias("index", "text"),
     )
@@ -74,6 +81,7 @@ def reply_items(replies: DataFrame) -> DataFrame:
     items = exploded.where(failed | F.isnotnull("index"))
     # As a generator, the parse is not copied into every later filter on its fields.
     fields = items.select("*", F.inline(F.array(F.from_json("text", _ENTRY_SCHEMA, _STRICT_JSON))))
+    fields = fields.withColumns({name: _if_scalar(name) for name in ("conversion_id", "session_id")})
     reason = F.when(failed, F.col("outcome")).otherwise(missing_values(["conversion_id", "session_id", "ihc"]))
     return fields.select(
         "response_id",
@@ -87,6 +95,13 @@ def reply_items(replies: DataFrame) -> DataFrame:
     )
 
 
+def _if_scalar(name: str) -> Column:
+    """An id, or null if it is an object or array, or was found in an entry that is itself only a string."""
+    path = F.format_string(f"$.value[%d].{name}", "index")
+    shape = F.when(F.isnull("outline"), F.col(name)).otherwise(F.call_function("get_json_object", "outline", path))
+    return F.when(~shape.startswith("{") & ~shape.startswith("["), F.col(name))
+
+
 def usable_entries(items: DataFrame) -> DataFrame:
     return items.where(F.isnull("reason")).drop("reason", "content")
 

@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 
 from touchledger.frames import union_all
 from touchledger.functions.numeric import or_zero, ratio_or_zero, round_cents, snap, sums
+from touchledger.operators.events import conversion_datetime, session_datetime
 from touchledger.operators.skew import HotKeys, lookup
+from touchledger.operators.timelines import journey_lengths
 from touchledger.scratch import materialize
 from touchledger.sources.inputs import Inputs
 from touchledger.sources.schemas import CREDIT
 
 CHANNEL_DAY = ["channel_name", "date"]
+MEASURES = ("cost", "ihc", "ihc_revenue")
 
 # The least and the greatest credit of a channel-day that the standard report shows.
 CREDIT_BAND = (0.0, 2.0)
+CHANGE_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,19 @@ def credit_details(credit: DataFrame, sessions: DataFrame, conversions: DataFram
     return HotKeys.of(credit, "session_id").lookup(with_conversion, sessions, how, spread_by="conv_id")
 
 
+def credit_coverage(credit: DataFrame, sessions: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Per journey: ``conv_id``, ``journey_length``, its ``stored_rows`` and the ``credited_rows`` that lie in it.
+
+    Credit rows are unique, so these counts tell what a journey lacks without building it.
+    """
+    buyers = conversions.withColumnRenamed("user_id", "buyer_id")
+    in_journey = (F.col("user_id") == F.col("buyer_id")) & (session_datetime() < conversion_datetime())
+    tallies = credit_details(credit, sessions, buyers, "left").groupBy("conv_id").agg(
+        F.count("*").alias("stored_rows"), F.count_if(in_journey).alias("credited_rows")
+    )
+    return journey_lengths(sessions, conversions).join(tallies, "conv_id", "left").fillna(0)
+
+
 def credited_revenue() -> Column:
     return (F.col("ihc") * F.col("revenue")).alias("ihc_revenue")
 
@@ -87,6 +104,13 @@ class Ledger:
             "cost",
         )
 
+    def entry_totals(self) -> DataFrame:
+        """The ``entries`` of every channel-day: their different ``conversions``, credit, revenue and cost."""
+        valued = self.entries().select("*", credited_revenue())
+        return valued.groupBy(CHANNEL_DAY).agg(
+            F.count_distinct("conversion_id").alias("conversions"), *sums("ihc", "ihc_revenue", "cost")
+        )
+
     def per_session(self) -> DataFrame:
         """Every session with ``date``, ``cost``, ``credit_rows``, ``ihc`` and ``ihc_revenue``, none of them null.
 
@@ -165,6 +189,11 @@ def report_rows(channel_days: DataFrame, style: ReportStyle = ReportStyle()) ->
     )
 
 
+def figures_moved(old: Column, new: Column) -> Column:
+    """Whether two editions of a report row, given as structs, differ by more than noise."""
+    return F.greatest(*(F.abs(new[name] - old[name]) for name in MEASURES)) > CHANGE_TOLERANCE
+
+
 def exact_kpis() -> dict[str, Column]:
     """Cost per order and return on ad spend. Either is 0 where its divisor is, so a free channel has ROAS 0."""
     return {"cpo": ratio_or_zero("cost", "ihc"), "roas": ratio_or_zero("ihc_revenue", "cost")}

@@ -21,7 +21,7 @@ from touchledger.plans.training import load_model
 from touchledger.scratch import materialize, scratch_path, scratch_scope
 from touchledger.session import concurrently
 from touchledger.sources.inputs import Inputs
-from touchledger.sources.schemas import CONVERSIONS, CREDIT, REPORT, REPORT_WITH_KPIS, SESSIONS, TRAINING
+from touchledger.sources.schemas import CONVERSIONS, COSTS, CREDIT, REPORT, REPORT_WITH_KPIS, SESSIONS, TRAINING
 from touchledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -49,8 +49,9 @@ class AttributionRun:
     """Publishes credit and then the report under ``output_dir``.
 
     Each step replaces its table in one commit, so a run that stops leaves complete tables behind. The commits
-    carry ``run_id``: started again with the same id, dates and model, the run skips the steps that it had finished.
-    Without an id, every step is done afresh.
+    carry ``run_id``: started again with the same id, dates, model and input tables, the run skips the steps that it
+    had finished. A report counts as finished only for the credit that it was built on. Without an id, every step is
+    done afresh.
     """
 
     def __init__(
@@ -68,8 +69,15 @@ class AttributionRun:
         self.style = style
         self.credit = Table(inputs.spark, output_dir, _SCORED_CREDIT).create_if_absent()
         self.report = Table(inputs.spark, output_dir, REPORT).create_if_absent()
-        self._label = run_id and f"{run_id} over {dates.start or ''}..{dates.end or ''} with model {model.fingerprint}"
-        self._report_label = run_id and f"{self._label} as {style}"
+        self._label = run_id and (
+            f"{run_id} over {dates.start or ''}..{dates.end or ''} with model {model.fingerprint} "
+            f"on inputs {inputs.version(SESSIONS, CONVERSIONS, TRAINING)}"
+        )
+
+    @property
+    def _report_label(self) -> str | None:
+        credit = ", ".join(self.credit.current().folders)
+        return self._label and f"{self._label} and costs {self.inputs.version(COSTS)} from {credit} as {self.style}"
 
     def publish_credit(self) -> None:
         if not self.credit.was_written_by(self._label):
@@ -194,7 +202,7 @@ def attribution_backfill(
     """Run attribution for every month that has orders, and return all the monthly reports.
 
     Each month has its own tables under ``months/<YYYY-MM>``, whose commits record that this ``run_id`` finished
-    it. After a stop, the same call goes on with the other months; a new id redoes them all.
+    it. After a stop, the same call goes on with the other months. A new id or a changed input redoes them all.
     """
     inputs = Inputs(spark, data_dir)
     output_dir = output_dir or scratch_path(spark)
@@ -241,6 +249,6 @@ def _monthly_inputs(inputs: Inputs, months: Sequence[str]) -> dict[str, Inputs]:
 
     def inputs_of(month: str) -> Inputs:
         tables = {name: rows.where(F.col("month") == month).drop("month") for name, rows in staged.items()}
-        return replace(inputs, given={**tables, TRAINING.name: inputs.training.limit(0)})
+        return inputs.with_tables({**tables, TRAINING.name: inputs.training.limit(0)})
 
     return {month: inputs_of(month) for month in months}

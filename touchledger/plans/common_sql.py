@@ -127,7 +127,8 @@ REPLY_ENTRIES = f"""(
            try_cast(json_extract_string(entry, '$.ihc') AS DOUBLE) AS ihc
     FROM (SELECT response_id, batch_id, unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_number
           FROM (SELECT *, json_extract(document, '$.value[*]') AS entries FROM {PARSED_REPLIES} WHERE accepted))
-    WHERE conv_id IS NOT NULL AND session_id IS NOT NULL
+    WHERE json_type(entry, '$.conversion_id') NOT IN ('NULL', 'OBJECT', 'ARRAY')
+      AND json_type(entry, '$.session_id') NOT IN ('NULL', 'OBJECT', 'ARRAY')
       AND json_type(entry, '$.ihc') IN ('DOUBLE', 'BIGINT', 'UBIGINT'))"""
 
 WINNING_ENTRIES = f"""(

@@ -10,12 +10,10 @@ from touchledger.functions.numeric import or_zero
 from touchledger.operators.batching import (
     DEFAULT_BATCH_SIZE,
     batch_of,
-    fixed_size_batches,
-    journey_aligned_batches,
+    batched_records,
     scoring_requests,
     unsplit_batches,
 )
-from touchledger.operators.journeys import journey_pairs
 from touchledger.operators.merge import upsert
 from touchledger.operators.phase_model import DEFAULT_CONVERSION_TYPE, DEFAULT_RULE_SET, load_rules
 from touchledger.operators.replies import (
@@ -27,6 +25,7 @@ from touchledger.operators.replies import (
     usable_entries,
     winning_entries,
 )
+from touchledger.operators.report import credit_coverage
 from touchledger.operators.timelines import journey_lengths
 from touchledger.operators.training import outside_training
 from touchledger.scratch import materialize, scratch_path, scratch_scope
@@ -47,8 +46,9 @@ REQUESTS = TableSpec(
         "first_conversion_id": "STRING",
         "first_session_id": "STRING",
         "body": "STRING",
+        "part": "BIGINT",
     },
-    key=("batch_id",),
+    key=("batch_id", "part"),
 )
 
 FAILED_REPLIES = TableSpec(
@@ -71,18 +71,49 @@ def scoring_request_export(
 ) -> DataFrame:
     """Cut the journeys outside the training set into batches and publish one JSON request for each.
 
-    With ``keep_journeys_whole``, a batch runs over rather than end inside a journey that fits one request.
+    With ``keep_journeys_whole``, a batch runs over rather than end inside a journey, however long that is. A very
+    long request then takes several rows, which the added column ``part`` puts in order.
     """
     inputs = Inputs(spark, data_dir)
     rules = load_rules(inputs.rules, rule_set)
     table = Table(spark, output_dir or scratch_path(spark), REQUESTS)
     with scratch_scope(spark):
         conversions = outside_training(inputs.conversions, inputs.training)
-        if keep_journeys_whole:
-            batched = journey_aligned_batches(inputs.sessions, conversions, batch_size)
-        else:
-            batched = fixed_size_batches(journey_pairs(inputs.sessions, conversions), batch_size)
-        return table.replace(scoring_requests(batched, rules, conversion_type))
+        batched = batched_records(inputs.sessions, conversions, batch_size, keep_journeys_whole)
+        requests = table.replace(scoring_requests(batched, rules, conversion_type))
+    return requests if keep_journeys_whole else requests.drop("part")
+
+
+def journeys_to_resend(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    rule_set: str = DEFAULT_RULE_SET,
+    conversion_type: str = DEFAULT_CONVERSION_TYPE,
+) -> DataFrame:
+    """List the journeys in which a session lacks credit even after the replies, and publish requests for only those.
+
+    Training journeys are left out. The requests take the place of earlier ones. They keep every journey whole, and
+    their batch ids follow the highest in the reply log, so that no old reply can pass for an answer to them.
+    """
+    inputs = Inputs(spark, data_dir)
+    rules = load_rules(inputs.rules, rule_set)
+    answered = usable_entries(reply_items(inputs.replies)).select(*CREDIT.key)
+    credited = materialize(inputs.credit.select(*CREDIT.key).union(answered).distinct())
+    journeys = credit_coverage(credited, inputs.sessions, outside_training(inputs.conversions, inputs.training))
+    missing = (F.col("journey_length") - F.col("credited_rows")).alias("missing_rows")
+    lacking = materialize(journeys.select("conv_id", "journey_length", missing).where("missing_rows > 0"))
+
+    table = Table(spark, output_dir or scratch_path(spark), REQUESTS)
+    [(last_batch,)] = inputs.replies.agg(F.greatest(F.max("batch_id"), F.lit(0))).collect()
+    with scratch_scope(spark):
+        conversions = inputs.conversions.join(lacking, "conv_id", "left_semi")
+        batched = batched_records(inputs.sessions, conversions, batch_size, keep_journeys_whole=True)
+        renumbered = batched.withColumn("batch_id", F.col("batch_id") + last_batch)
+        table.replace(scoring_requests(renumbered, rules, conversion_type))
+    return lacking.toDF("conversion_id", "journey_rows", "missing_rows")
 
 
 def send_scoring_requests(
@@ -93,12 +124,14 @@ def send_scoring_requests(
     key_variable: str | None = None,
     connections: int = 4,
     attempts: int = 3,
+    batches_per_commit: int = 10_000,
     endpoint: Endpoint | None = None,
 ) -> DataFrame:
     """Send the exported requests that have no usable reply yet to a scorer, and log what it answers.
 
     The scorer is at ``url``, or is your own ``endpoint``. Calling this again sends only the batches that failed, and
-    a new export starts a new log. Returns the number of new replies per outcome.
+    a new export starts a new log. Replies are committed as they come, so a failure repeats at most
+    ``batches_per_commit`` calls. Returns the number of new replies per outcome.
     """
     if (url is None) == (endpoint is None):
         raise ValueError("give the scorer's url or an endpoint, but not both")
@@ -109,12 +142,16 @@ def send_scoring_requests(
     # Ids go on rising in a new log too, since the highest one wins wherever replies are merged.
     [(last_id,)] = replies.read().agg(or_zero(F.max("response_id"))).collect()
 
-    pending, store = requests.read(), replies.replace
+    pending = requests.read()
     if replies.was_written_by(export):
         answered = parse_replies(replies.read()).where(F.col("outcome") == "ok")
-        pending, store = pending.join(answered, "batch_id", "left_anti"), replies.append
-    fetched = fetch_replies(pending, scorer, connections)
-    new = store(fetched.withColumn("response_id", last_id + F.col("batch_id")), export)
+        pending = pending.join(materialize(answered.select("batch_id")), "batch_id", "left_anti")
+    firsts = pending.select(F.col("batch_id") - F.col("batch_id") % batches_per_commit).distinct()
+    for (first,) in sorted(firsts.collect()) or [(0,)]:
+        some = pending.where(F.col("batch_id").between(first, first + batches_per_commit - 1))
+        store = replies.append if replies.was_written_by(export) else replies.replace
+        store(fetch_replies(some, scorer, connections).withColumn("response_id", last_id + F.col("batch_id")), export)
+    new = replies.read().where(F.col("response_id") > last_id)
     return parse_replies(new).groupBy("outcome").agg(F.count("*").alias("replies"))
 
 
@@ -182,7 +219,8 @@ def batches_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the scorer's replies into the credit table: insert new pairs, replace known ones, keep the rest.
 
-    An absent table starts as a copy of the stored credit, if any. Returns the merged rows with their ``origin``.
+    An absent table starts as a copy of the stored credit, if any. After that, only the change is written.
+    Returns the merged rows with their ``origin``.
     """
     inputs = Inputs(spark, data_dir)
     output_dir = output_dir or scratch_path(spark)
@@ -193,4 +231,4 @@ def attribution_upsert(spark: SparkSession, data_dir: str, *, output_dir: str |
             partial(table.create_if_absent, inputs.find(CREDIT)),
             partial(screen_replies, inputs.replies, output_dir),
         )
-        return table.replace(upsert(table.read(), winning_entries(items), CREDIT.key))
+        return upsert(table, winning_entries(items))

@@ -31,3 +31,8 @@ SELECT batch_id, count(*) AS attempts, max(response_id) AS last_response_id,
 FROM {PARSED_REPLIES} GROUP BY batch_id HAVING NOT bool_or(accepted)"""
 
 ATTRIBUTION_UPSERT_SQL = f"SELECT conv_id, session_id, ihc, origin FROM {MERGED_CREDIT}"
+
+JOURNEYS_TO_RESEND_SQL = f"""
+SELECT conv_id AS conversion_id, count(*) AS journey_rows, count(*) - count(ihc) AS missing_rows
+FROM {journeys(f"NOT {IN_TRAINING}")} LEFT JOIN {MERGED_CREDIT} USING (conv_id, session_id)
+GROUP BY conv_id HAVING missing_rows > 0"""

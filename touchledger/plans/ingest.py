@@ -30,16 +30,13 @@ from touchledger.sources.tables import Table
 SOURCE_TABLES = (SESSIONS, CONVERSIONS, COSTS)
 
 
-def load_extracts(
-    spark: SparkSession, extracts_dir: str, *, output_dir: str | None = None, windows_line_ends: bool = False
-) -> DataFrame:
+def load_extracts(spark: SparkSession, extracts_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Fill the session, conversion and cost tables from CSV extracts without changing a value.
 
     Each extract is a file or folder named ``<table>.csv``. A repeated key or a missing required value in any of
     them refuses the whole load. Returns the number of rows per table.
     """
-    line_end = "\r\n" if windows_line_ends else "\n"
-    extracts = [(spec, read_csv(spark, f"{extracts_dir}/{spec.name}.csv", spec, line_end)) for spec in SOURCE_TABLES]
+    extracts = [(spec, read_csv(spark, f"{extracts_dir}/{spec.name}.csv", spec)) for spec in SOURCE_TABLES]
     return _load_together(spark, extracts, output_dir or scratch_path(spark))
 
 
@@ -63,6 +60,14 @@ def _load_together(spark: SparkSession, contents: Sequence[tuple[TableSpec, Data
     return literal_frame(spark, counts, "table_name STRING, row_count BIGINT")
 
 
+def quarantine_incomplete(deliveries: DataFrame, spec: TableSpec, feed: TableSpec, output_dir: str) -> None:
+    """Publish the deliveries that lack a value which their table requires, with the reason."""
+    columns = {**feed.columns, "reason": "STRING"}
+    quarantine = TableSpec(f"{feed.name}_quarantine", columns, ("feed_id",), tuple(spec.columns))
+    rejected = deliveries.withColumn("reason", missing_values(spec.required)).where(F.isnotnull("reason"))
+    Table(deliveries.sparkSession, output_dir, quarantine).replace(rejected.distinct())
+
+
 def merge_feed(
     inputs: Inputs, spec: TableSpec, feed: TableSpec, output_dir: str | None, remember: Sequence[str] = ()
 ) -> DataFrame:
@@ -73,16 +78,13 @@ def merge_feed(
     """
     spark = inputs.spark
     output_dir = output_dir or scratch_path(spark)
-    table = Table(spark, output_dir, spec)
-    quarantine = Table(
+    table, deliveries = Table(spark, output_dir, spec), inputs.read(feed)
+    concurrently(
         spark,
-        output_dir,
-        TableSpec(f"{feed.name}_quarantine", {**feed.columns, "reason": "STRING"}, ("feed_id",), tuple(spec.columns)),
+        partial(table.create_if_absent, inputs.find(spec)),
+        partial(quarantine_incomplete, deliveries, spec, feed, output_dir),
     )
-    deliveries = inputs.read(feed).withColumn("reason", missing_values(spec.required))
-    rejected = deliveries.where(F.isnotnull("reason")).distinct()
-    concurrently(spark, partial(table.create_if_absent, inputs.find(spec)), partial(quarantine.replace, rejected))
-    return table.replace(upsert(table.read(), winning_deliveries(deliveries, spec), spec.key, remember))
+    return upsert(table, winning_deliveries(deliveries, spec), remember)
 
 
 def session_feed_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

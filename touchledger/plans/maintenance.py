@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.filesystem import Location
 from touchledger.frames import literal_frame
-from touchledger.sources.schemas import CREDIT, REPORT
+from touchledger.sources.inputs import Inputs
+from touchledger.sources.schemas import CREDIT, REPORT, RULES
+from touchledger.sources.standard_rules import STANDARD_RULES
 from touchledger.sources.tables import Table
 from touchledger.sources.versions import VersionedFolder
 
@@ -32,6 +34,13 @@ def ensure_tables(spark: SparkSession, output_dir: str) -> DataFrame:
     return table_status(spark, output_dir)
 
 
+def install_standard_rules(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Publish the standard redistribution rules in a folder that has none. Check that they name your channels."""
+    if Inputs(spark, output_dir).find(RULES) is not None:
+        raise ValueError(f"{output_dir} already has a table {RULES.name}")
+    return Table(spark, output_dir, RULES).replace(literal_frame(spark, STANDARD_RULES, RULES.ddl))
+
+
 def purge_table(spark: SparkSession, output_dir: str, *, table: str = CREDIT.name) -> DataFrame:
     """Withdraw all rows of the credit or the report table. Their files stay until they are expired."""
     specs = {spec.name: spec for spec in (CREDIT, REPORT)}

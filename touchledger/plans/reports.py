@@ -1,8 +1,7 @@
 """The channel report on the stored credit: publishing it, exporting it and looking behind it."""
 
 import logging
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,11 +15,12 @@ from touchledger.operators.replies import reply_items, winning_entries
 from touchledger.operators.report import (
     CHANNEL_DAY,
     MATCHING_THE_BOOKS,
+    MEASURES,
     Ledger,
     ReportStyle,
     credit_details,
-    credited_revenue,
     exact_kpis,
+    figures_moved,
     omission_reason,
     report_rows,
     with_kpis,
@@ -37,15 +37,12 @@ log = logging.getLogger(__name__)
 EXPORT_FOLDER = "exports"
 EXPORT_FILE = "channel_reporting.csv"
 
-_MEASURES = ("cost", "ihc", "ihc_revenue")
-_CHANGE_TOLERANCE = 1e-6
-
 
 def export_report(report: DataFrame, output_dir: str) -> DataFrame:
     """Write the report with its KPIs as one CSV file in place of the last one, and return the file's rows."""
     path = write_single_csv(with_kpis(report), f"{output_dir}/{EXPORT_FOLDER}", EXPORT_FILE, CHANNEL_DAY)
     log.info("exported the channel report to %s", path)
-    return read_csv(report.sparkSession, path, REPORT_WITH_KPIS)
+    return read_csv(report.sparkSession, path, REPORT_WITH_KPIS, line_end="\n")
 
 
 def channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +71,19 @@ def channel_report_export(
     all_days: bool = False,
     cost_once: bool = False,
 ) -> DataFrame:
-    """Export the channel report as one CSV file, with cost per order and return on ad spend."""
+    """Build the channel report and export it as one CSV file, with cost per order and return on ad spend."""
     report = Ledger.of(Inputs(spark, data_dir)).report(ReportStyle(all_days, cost_once))
     return export_report(report, output_dir or scratch_path(spark))
 
 
+def export_published_report(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Export the ``channel_reporting`` table as it was published, with CPO and ROAS added.
+
+    No other table is read, so the file shows what the table's readers see, whatever has been merged since.
+    """
+    return export_report(Inputs(spark, tables_dir).read(REPORT), output_dir or scratch_path(spark))
+
+
 def channel_report_cost_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every channel-day with each session's cost counted once, so that spend matches the books."""
     return with_kpis(Ledger.of(Inputs(spark, data_dir)).report(MATCHING_THE_BOOKS))
@@ -101,7 +106,7 @@ def channel_report_whole_orders(spark: SparkSession, data_dir: str) -> DataFrame
 def dropped_channel_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the channel-days that the report's credit band hides, with the reason and what goes missing."""
     judged = Ledger.of(Inputs(spark, data_dir)).per_channel_day().withColumn("reason", omission_reason())
-    return judged.where(F.isnotnull("reason")).select(*CHANNEL_DAY, "reason", "sessions", *_MEASURES)
+    return judged.where(F.isnotnull("reason")).select(*CHANNEL_DAY, "reason", "sessions", *MEASURES)
 
 
 def attributed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +120,7 @@ def daily_channel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = inputs.sessions.groupBy("channel_name", F.col("event_date").alias("date")).agg(
         F.count("*").alias("visits")
     )
-    totals = Ledger.of(inputs).entries().select("*", credited_revenue()).groupBy(CHANNEL_DAY).agg(
-        F.count_distinct("conversion_id").alias("conversions"), *sums("ihc", "ihc_revenue", "cost")
-    )
-    return visits.join(totals, CHANNEL_DAY, "left")
+    return visits.join(Ledger.of(inputs).entry_totals(), CHANNEL_DAY, "left")
 
 
 def channel_report_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -136,9 +138,8 @@ def channel_report_changes(spark: SparkSession, data_dir: str, *, output_dir: st
         after = table.replace(report_rows(ledger.channel_days_after(totals, revisions)))
 
     old, new = F.col("old"), F.col("new")
-    moved = reduce(or_, (F.abs(new[name] - old[name]) > _CHANGE_TOLERANCE for name in _MEASURES))
-    change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(moved, "updated")
-    figures = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in _MEASURES for side in ("old", "new")]
+    change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(figures_moved(old, new), "updated")
+    figures = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in MEASURES for side in ("old", "new")]
     compared = side_by_side(before, after, CHANNEL_DAY).select(*CHANNEL_DAY, change.alias("change"), *figures)
     return compared.where(F.isnotnull("change"))
 
@@ -157,10 +158,10 @@ def channel_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     days = on_real_days(Ledger.of(Inputs(spark, data_dir)).per_channel_day()).select("*", F.inline(periods))
     per_channel = ["grain", "period", "channel_name"]
     totals = days.groupingSets([per_channel, ["grain", "period"]], *per_channel).agg(
-        (F.grouping("channel_name") == 1).alias("is_total"), *sums("sessions", *_MEASURES)
+        (F.grouping("channel_name") == 1).alias("is_total"), *sums("sessions", *MEASURES)
     )
     label = F.coalesce("channel_name", F.lit("(all)")).alias("channel_name")
-    return totals.select("grain", "period", "is_total", label, "sessions", *_MEASURES).withColumns(exact_kpis())
+    return totals.select("grain", "period", "is_total", label, "sessions", *MEASURES).withColumns(exact_kpis())
 
 
 def rolling_channel_kpis(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:
@@ -172,7 +173,7 @@ def rolling_channel_kpis(spark: SparkSession, data_dir: str, *, days: int = 7) -
     by_day = Window.partitionBy("channel_name").orderBy("day")
     last_quiet_day = F.coalesce(F.lead("day").over(by_day) - 1, "day")
     stretches = active.select(
-        "channel_name", F.col("day").alias("active_day"), last_quiet_day.alias("until"), *_MEASURES
+        "channel_name", F.col("day").alias("active_day"), last_quiet_day.alias("until"), *MEASURES
     )
     calendar = stretches.withColumn("day", F.explode(F.sequence("active_day", "until")))
 
@@ -180,6 +181,6 @@ def rolling_channel_kpis(spark: SparkSession, data_dir: str, *, days: int = 7) -
         on_that_day = F.when(F.col("day") == F.col("active_day"), F.col(name)).otherwise(0.0)
         return F.sum(on_that_day).over(by_day.rowsBetween(1 - days, 0))
 
-    rolled = calendar.withColumns({name: rolling(name) for name in _MEASURES}).withColumns(exact_kpis())
+    rolled = calendar.withColumns({name: rolling(name) for name in MEASURES}).withColumns(exact_kpis())
     previous_roas = F.lag("roas", days).over(by_day).alias("previous_roas")
-    return rolled.select("channel_name", day_text(F.col("day")).alias("date"), *_MEASURES, "cpo", "roas", previous_roas)
+    return rolled.select("channel_name", day_text(F.col("day")).alias("date"), *MEASURES, "cpo", "roas", previous_roas)

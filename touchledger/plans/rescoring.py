@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from touchledger.frames import union_all
 from touchledger.functions.numeric import or_zero
-from touchledger.operators.events import conversion_datetime, session_datetime
 from touchledger.operators.merge import rows_matching, winning_deliveries
-from touchledger.operators.phase_model import DEFAULT_RULE_SET
-from touchledger.operators.report import credit_details
+from touchledger.operators.phase_model import DEFAULT_RULE_SET, PhaseModel
+from touchledger.operators.report import credit_coverage
 from touchledger.operators.skew import lookup
-from touchledger.operators.timelines import journey_lengths
 from touchledger.operators.training import outside_training
 from touchledger.plans.audits import credit_sum_audit
 from touchledger.plans.training import load_model
@@ -29,7 +27,8 @@ def rescore_stale_journeys(
     """Update the credit table by scoring only the journeys that are new or whose sessions have changed.
 
     A conversion whose stored rows name exactly its journey keeps them. Every other journey is scored whole, and
-    rows that belong to no journey outside the training set go. ``origin`` is kept, rescored or new.
+    rows that belong to no journey outside the training set go. Only that change is written. Returns all rows
+    with their ``origin``: kept, rescored or new.
     """
     inputs = Inputs(spark, data_dir)
     table = Table(spark, output_dir or scratch_path(spark), CREDIT)
@@ -41,24 +40,18 @@ def rescore_stale_journeys(
     origins = materialize(_journey_origins(inputs, stored))
     is_kept = F.col("origin") == "kept"
     stale = inputs.conversions.join(origins.where(~is_kept), "conv_id")
-    kept = lookup(stored, origins.where(is_kept), "conv_id", spread_by="session_id")
-    return table.replace(kept.unionByName(model.score(inputs.sessions, stale, "origin")))
+    scored = materialize(model.score(inputs.sessions, stale, "origin"))
+    outdated = lookup(stored, origins.where(is_kept), "conv_id", "left_anti", spread_by="session_id")
+    table.patch(scored.drop("origin"), replacing=outdated)
+    return lookup(stored, origins.where(is_kept), "conv_id", spread_by="session_id").unionByName(scored)
 
 
 def _journey_origins(inputs: Inputs, stored: DataFrame) -> DataFrame:
-    """``conv_id`` and ``origin`` of every journey to score, decided by counting rather than by building it.
-
-    Stored rows are unique, so they equal a journey if all of them lie in it and they are as many.
-    """
-    buyers = inputs.conversions.withColumnRenamed("user_id", "buyer_id")
-    in_journey = (F.col("user_id") == F.col("buyer_id")) & (session_datetime() < conversion_datetime())
-    tallies = credit_details(stored, inputs.sessions, buyers, "left").groupBy("conv_id").agg(
-        F.count("*").alias("stored_rows"), F.count_if(in_journey).alias("matching_rows")
-    )
-    lengths = journey_lengths(inputs.sessions, outside_training(inputs.conversions, inputs.training))
-    complete = (F.col("stored_rows") == F.col("journey_length")) & (F.col("matching_rows") == F.col("journey_length"))
-    origin = F.when(F.isnull("stored_rows"), "new").when(complete, "kept").otherwise("rescored")
-    return lengths.join(tallies, "conv_id", "left").select("conv_id", origin.alias("origin"))
+    """``conv_id`` and ``origin`` of every journey to score."""
+    journeys = credit_coverage(stored, inputs.sessions, outside_training(inputs.conversions, inputs.training))
+    complete = (F.col("stored_rows") == F.col("journey_length")) & (F.col("credited_rows") == F.col("journey_length"))
+    origin = F.when(F.col("stored_rows") == 0, "new").when(complete, "kept").otherwise("rescored")
+    return journeys.select("conv_id", origin.alias("origin"))
 
 
 def rescore_after_feeds(
@@ -79,14 +72,26 @@ def rescore_after_feeds(
             partial(materialize, winning_deliveries(inputs.read(SESSION_FEED), SESSIONS)),
             partial(materialize, winning_deliveries(inputs.read(CONVERSION_FEED), CONVERSIONS)),
         )
-        changes = [(inputs.sessions, new_sessions, "session_id"), (inputs.conversions, new_orders, "conv_id")]
-        users = materialize(union_all(_old_and_new_owners(*change) for change in changes).distinct())
-        sessions, orders = concurrently(spark, *(partial(_merged_rows_of, users, *change) for change in changes))
-        outdated = rows_matching(table, orders.select("conv_id"))
-        table.patch(model.score(sessions, outside_training(orders, inputs.training)), replacing=outdated)
+        rescore_users(table, inputs, model, new_sessions, new_orders)
     return table.read()
 
 
+def rescore_users(
+    credit: Table,
+    inputs: Inputs,
+    model: PhaseModel,
+    new_sessions: DataFrame,
+    new_orders: DataFrame,
+    label: str | None = None,
+) -> None:
+    """Replace the credit of the users whom some rows concern that are yet to be merged into ``inputs``."""
+    changes = [(inputs.sessions, new_sessions, "session_id"), (inputs.conversions, new_orders, "conv_id")]
+    users = materialize(union_all(_old_and_new_owners(*change) for change in changes).distinct())
+    sessions, orders = concurrently(inputs.spark, *(partial(_merged_rows_of, users, *change) for change in changes))
+    outdated = rows_matching(credit, orders.select("conv_id"))
+    credit.patch(model.score(sessions, outside_training(orders, inputs.training)), label, replacing=outdated)
+
+
 def _old_and_new_owners(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     return stored.join(delivered, key, "left_semi").unionByName(delivered).select("user_id")
 

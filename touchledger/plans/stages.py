@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchledger.functions import calendar
 from touchledger.functions.calendar import DateRange
 from touchledger.operators import events
-from touchledger.operators.batching import DEFAULT_BATCH_SIZE, fixed_size_batches
+from touchledger.operators.batching import DEFAULT_BATCH_SIZE, batched_records
 from touchledger.operators.journeys import conversions_with_journey, journey_pairs, journey_record
 from touchledger.operators.ordered import Fold, OrderedGroups, Span
 from touchledger.operators.replies import reply_items, winning_entries
@@ -133,8 +133,8 @@ def exclude_training_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_batches(spark: SparkSession, data_dir: str, *, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Show the scoring request in which each journey row travels."""
     inputs = Inputs(spark, data_dir)
-    pairs = journey_pairs(inputs.sessions, outside_training(inputs.conversions, inputs.training))
-    return fixed_size_batches(pairs, batch_size).select("conversion_id", "session_id", "row_number", "batch_id")
+    batched = batched_records(inputs.sessions, outside_training(inputs.conversions, inputs.training), batch_size)
+    return batched.select("conversion_id", "session_id", "row_number", "batch_id")
 
 
 def attribution_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,22 +163,23 @@ def channel_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the different orders that credit each channel-day."""
-    return daily_channel_metrics(spark, data_dir).select(*CHANNEL_DAY, "conversions")
+    return Ledger.of(Inputs(spark, data_dir)).entry_totals().select(*CHANNEL_DAY, "conversions")
 
 
 def attributed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up the credit of each channel-day."""
-    return daily_channel_metrics(spark, data_dir).select(*CHANNEL_DAY, "ihc")
+    return Ledger.of(Inputs(spark, data_dir)).per_channel_day().select(*CHANNEL_DAY, "ihc")
 
 
 def attributed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up the revenue that each channel-day earns by its credit."""
-    return daily_channel_metrics(spark, data_dir).select(*CHANNEL_DAY, "ihc_revenue")
+    return Ledger.of(Inputs(spark, data_dir)).per_channel_day().select(*CHANNEL_DAY, "ihc_revenue")
 
 
 def channel_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up the cost of each channel-day as the report does, once per credit row."""
-    return daily_channel_metrics(spark, data_dir).select(*CHANNEL_DAY, "cost")
+    days = Ledger.of(Inputs(spark, data_dir)).per_channel_day()
+    return days.select(*CHANNEL_DAY, F.col("journey_cost").alias("cost"))
 
 
 def attribution_band_filter(spark: SparkSession, data_dir: str) -> DataFrame:

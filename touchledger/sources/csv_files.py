@@ -26,8 +26,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, lineSep="\n").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, spec: TableSpec, line_end: str = "\n") -> DataFrame:
-    """Read a file or folder with the declared schema. A wrong header or an unreadable value is an error."""
+def read_csv(spark: SparkSession, path: str, spec: TableSpec, line_end: str | None = None) -> DataFrame:
+    """Read a file or folder with the declared schema. A wrong header or an unreadable value is an error.
+
+    Unless it is given, the line end is that of the first header. Left to detect it, Spark would also rewrite the
+    line breaks within values.
+    """
+    if line_end is None:
+        header = spark.read.text(path, lineSep="\n").first()
+        line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     # Spark turns every field that equals nullValue into null, quoted or not, so it must equal no real text.
     reader = spark.read.schema(spec.ddl).options(**_DIALECT, lineSep=line_end, nullValue=uuid4().hex)
     return reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)

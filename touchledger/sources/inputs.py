@@ -1,25 +1,24 @@
 """The input tables of a data folder, each read with its declared schema."""
 
-import logging
+from __future__ import annotations
+
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.filesystem import Location
-from touchledger.frames import literal_frame
+from touchledger.frames import union_all
 from touchledger.sources import schemas
 from touchledger.sources.csv_files import read_csv
 from touchledger.sources.json_files import read_json_arrays
 from touchledger.sources.schemas import TableSpec
-from touchledger.sources.standard_rules import STANDARD_RULES
 from touchledger.sources.tables import Table
 from touchledger.sources.versions import VersionedFolder
 
-log = logging.getLogger(__name__)
-
 TRAINING_SET_FOLDER = "training_set"
 CATALOG_PREFIX = "catalog:"
 
@@ -37,6 +36,19 @@ class Inputs:
     spark: SparkSession
     data_dir: str
     given: Mapping[str, DataFrame] = field(default_factory=dict)
+    _versions: dict[tuple[str, ...], str] = field(default_factory=dict, repr=False, compare=False)
+
+    def with_tables(self, given: Mapping[str, DataFrame]) -> Inputs:
+        """The same folder and versions, with stand-ins for some tables."""
+        return replace(self, given={**self.given, **given})
+
+    def version(self, *specs: TableSpec) -> str:
+        """A text that changes whenever one of these stored tables does. It takes a listing of files, but no scan."""
+        names = tuple(spec.name for spec in specs)
+        if names not in self._versions:
+            marks = self._catalog_files(names) if self._database else self._folder_marks(names)
+            self._versions[names] = sha256(repr(marks).encode()).hexdigest()[:16]
+        return self._versions[names]
 
     def find(self, spec: TableSpec) -> DataFrame | None:
         """The table, or ``None`` if there is none of that name."""
@@ -60,6 +72,22 @@ class Inputs:
             raise FileNotFoundError(f"there is no table {spec.name} in {self.data_dir}")
         return rows
 
+    def _catalog_files(self, names: tuple[str, ...]) -> list:
+        return [sorted(self.spark.table(f"{self._database}.{name}").inputFiles()) for name in names]
+
+    def _folder_marks(self, names: tuple[str, ...]) -> list:
+        """Published folders are never changed, so their names will do. Plain files add their size and time."""
+        marks, listings = [], []
+        for name in (*names, TRAINING_SET_FOLDER) if schemas.TRAINING.name in names else names:
+            published = VersionedFolder(self.spark, f"{self.data_dir}/{name}")
+            marks.append(published.version and published.version.folders)
+            for path in (published.path + suffix for suffix in (".parquet", ".csv", ".json")):
+                if Location(self.spark, path).exists():
+                    listings.append(self.spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+        if listings:
+            marks += union_all(listings).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return marks
+
     @property
     def _database(self) -> str | None:
         location = str(self.data_dir)
@@ -87,12 +115,7 @@ class Inputs:
 
     @cached_property
     def rules(self) -> DataFrame:
-        """The shop's own redistribution rules, or else the standard ones."""
-        own = self.find(schemas.RULES)
-        if own is not None:
-            return own
-        log.info("there is no table %s in %s, so the standard rules apply", schemas.RULES.name, self.data_dir)
-        return literal_frame(self.spark, STANDARD_RULES, schemas.RULES.ddl)
+        return self.read(schemas.RULES)
 
     @cached_property
     def training(self) -> DataFrame:

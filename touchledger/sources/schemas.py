@@ -11,7 +11,8 @@ class TableSpec:
     """A table's name, its columns with their SQL types, and its constraints.
 
     Every column outside ``nullable`` is required. ``replaced_by`` names the columns whose rows a patch
-    replaces together, where that is less than the whole key.
+    replaces together, where that is less than the whole key. Rows are stored in the order of ``clustered_by``, so
+    that a filter on that column skips most of the data.
     """
 
     name: str
@@ -19,6 +20,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     nullable: tuple[str, ...] = ()
     replaced_by: tuple[str, ...] = ()
+    clustered_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -52,12 +54,14 @@ SESSIONS = TableSpec(
         "impression_interaction": "INT",
     },
     key=("session_id",),
+    clustered_by="event_date",
 )
 
 CONVERSIONS = TableSpec(
     "conversions",
     {"conv_id": "STRING", "user_id": "STRING", "conv_date": "STRING", "conv_time": "STRING", "revenue": "DOUBLE"},
     key=("conv_id",),
+    clustered_by="conv_date",
 )
 
 COSTS = TableSpec("session_costs", {"session_id": "STRING", "cost": "DOUBLE"}, key=("session_id",), nullable=("cost",))

@@ -5,10 +5,13 @@ import time
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from http.client import HTTPException
+from itertools import batched, groupby
+from operator import itemgetter
 from urllib import error, parse, request
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +24,7 @@ KEY_HEADER = "x-api-key"
 # No reply, too many requests and trouble at the scorer may pass; a refusal of the request itself will not.
 PASSING_FAILURES = (None, 429, 500, 502, 503, 504)
 
+_REPLIES_AT_ONCE = 100
 _REPLY_DDL = "batch_id BIGINT, status_code INT, body STRING, received_at TIMESTAMP_NTZ"
 
 
@@ -72,12 +76,15 @@ def fetch_replies(requests: DataFrame, endpoint: Endpoint, connections: int) ->
     """
     schema = to_arrow_schema(StructType.fromDDL(_REPLY_DDL))
 
-    def call(batch_id: int, conv_type_id: str, body: str) -> dict:
-        values = (batch_id, *endpoint(conv_type_id, body), datetime.now(UTC).replace(tzinfo=None))
-        return dict(zip(schema.names, values))
-
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([call(**row) for row in batch.to_pylist()], schema)
+        parts = (row for batch in batches for row in batch.to_pylist())
+        replies = (call(*key, own) for key, own in groupby(parts, itemgetter("batch_id", "conv_type_id")))
+        for some in batched(replies, _REPLIES_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
+
+    def call(batch_id: int, conv_type_id: str, parts: Iterator[dict]) -> dict:
+        reply = endpoint(conv_type_id, "".join(part["body"] for part in parts))
+        return dict(zip(schema.names, (batch_id, *reply, datetime.now(UTC).replace(tzinfo=None))))
 
-    return requests.select("batch_id", "conv_type_id", "body").repartition(connections).mapInArrow(call_all, _REPLY_DDL)
+    dealt = requests.repartitionById(connections, (F.col("batch_id") % connections).cast("int"))
+    return dealt.sortWithinPartitions("batch_id", "part").mapInArrow(call_all, _REPLY_DDL)

@@ -15,4 +15,5 @@ def run_query(
     """
     definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     body = text.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {definitions} SELECT * FROM (\n{body}\n)", args=dict(parameters), **tables)
+    prefix = f"WITH {definitions} " if tables else ""
+    return spark.sql(f"{prefix}SELECT * FROM (\n{body}\n)", args=dict(parameters), **tables)

@@ -1,5 +1,6 @@
 """Keyed Parquet tables that are checked before they are published."""
 
+import dataclasses
 import logging
 from collections.abc import Callable, Sequence
 from typing import Self
@@ -39,9 +40,13 @@ class Table(VersionedFolder):
             if initial_rows is None:
                 self.purge()
             else:
-                self.commit(Version([self._write(self._conform(initial_rows))]))
+                self.copy_from(initial_rows)
         return self
 
+    def copy_from(self, rows: DataFrame, label: str | None = None) -> None:
+        """Replace all rows by those of a source that needs no checks."""
+        self.commit(Version([self._write_rows(rows, whole=True)], label=label))
+
     def purge(self) -> None:
         """Publish a version without rows."""
         self.commit(Version(row_count=0))
@@ -59,7 +64,7 @@ class Table(VersionedFolder):
 
     def stage(self, rows: DataFrame, label: str | None = None) -> Version:
         """Write ``rows`` and check their key and required columns. Readers see nothing until the commit."""
-        folder = self._write(self._conform(rows))
+        folder = self._write_rows(rows, whole=True)
         return Version([folder], label=label, row_count=require_integrity(self._scan([folder]), self.spec))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -79,7 +84,7 @@ class Table(VersionedFolder):
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` to a table without a key, such as a log. Returns them as stored."""
         before = self.current()
-        folder = self._write(self._conform(rows))
+        folder = self._write_rows(rows)
         self.commit(Version([*before.folders, folder], before.removals, label))
         return self._scan([folder])
 
@@ -89,10 +94,26 @@ class Table(VersionedFolder):
         Only the change is written, and the caller answers for unique keys. Repeating the last patch, as told by
         ``label``, does nothing.
         """
-        if self.was_written_by(label):
-            return
+        if not self.was_written_by(label):
+            self._commit_patch(self._write_rows(rows), label, replacing)
+
+    def merge(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Like ``patch``, but ``rows`` are checked first. Returns them as stored."""
+        folder = self._write_rows(rows)
+        count = require_integrity(self._scan([folder]), self.spec)
+        if count:
+            self._commit_patch(folder, label)
+        else:
+            self.relabel(label)
+        log.info("merged %d rows into %s", count, self.path)
+        return self._scan([folder])
+
+    def relabel(self, label: str | None) -> None:
+        """Record a step that had nothing to change."""
+        self.commit(dataclasses.replace(self.current(), label=label))
+
+    def _commit_patch(self, folder: str, label: str | None, replacing: DataFrame | None = None) -> None:
         before = self.current()
-        folder = self._write(self._conform(rows))
         removals = dict(before.removals)
         if before.folders:
             removals[folder] = folder if replacing is None else self._write(replacing.select(self._patch_key))
@@ -107,7 +128,7 @@ class Table(VersionedFolder):
         if estimated_bytes(self._scan(patches)) >= estimated_bytes(self._scan([base])):
             self.replace(self.read(), version.label)
             return
-        merged = self._write(self._rows_of(Version(patches, version.removals)))
+        merged = self._write_rows(self._rows_of(Version(patches, version.removals)))
         keys = self._write(self._scan(list(version.removals.values())).select(self._patch_key).distinct())
         self.commit(Version([base, merged], {merged: keys}, version.label))
 
@@ -128,6 +149,14 @@ class Table(VersionedFolder):
         declared = [F.col(name).cast(sql_type) for name, sql_type in self.spec.columns.items()]
         return rows.select(*declared, *(name for name in rows.columns if name not in self.spec.columns))
 
+    def _write_rows(self, rows: DataFrame, whole: bool = False) -> str:
+        """Sorted files let Parquet's statistics skip pages. The ``whole`` table also gets one range per file."""
+        rows = self._conform(rows)
+        if self.spec.clustered_by:
+            order = list(dict.fromkeys([self.spec.clustered_by, *self.spec.key]))
+            rows = (rows.repartitionByRange(*order) if whole else rows).sortWithinPartitions(order)
+        return self._write(rows)
+
     def _write(self, rows: DataFrame) -> str:
         folder = self.new_folder()
         rows.write.parquet(self.path_of(folder))

@@ -28,6 +28,7 @@ DELIVERIES = TableSpec(
     },
     key=("is_session", "feed_id"),
     nullable=("channel_name", "cost"),
+    clustered_by="session_id",
 )
 MATCHES = TableSpec(
     "session_cost_matches",

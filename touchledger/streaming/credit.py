@@ -1,24 +1,38 @@
 """Credit and the channel report, kept current as replies and orders arrive."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.operators.journeys import journey_groups
-from touchledger.operators.merge import latest_per_key, revised_rows, revisions, rows_matching
+from touchledger.operators.merge import latest_per_key, revised_rows, revisions, rows_matching, scan_filter
 from touchledger.operators.ordered import Fold
 from touchledger.operators.replies import ENTRY_VERSION, QUARANTINE, rejected_items, reply_items, winning_entries
 from touchledger.operators.report import Ledger, credited_revenue, report_rows, with_cost, with_kpis
 from touchledger.scratch import materialize
 from touchledger.session import concurrently
-from touchledger.sources.schemas import CONVERSION_FEED, CONVERSIONS, CREDIT, REPLIES, REPORT_WITH_KPIS, TableSpec
+from touchledger.sources.schemas import (
+    CONVERSION_FEED,
+    CONVERSIONS,
+    COSTS,
+    CREDIT,
+    REPLIES,
+    REPORT_WITH_KPIS,
+    SESSIONS,
+    TableSpec,
+)
 from touchledger.sources.tables import Table
 from touchledger.streaming.runner import StreamJob
 
 # The credit table, with the entry that set each row. Batch jobs read it as the plain credit table.
 LIVE_CREDIT = TableSpec(
-    CREDIT.name, {**CREDIT.columns, "response_id": "BIGINT", "entry_number": "INT"}, CREDIT.key, nullable=ENTRY_VERSION
+    CREDIT.name,
+    {**CREDIT.columns, "response_id": "BIGINT", "entry_number": "INT"},
+    CREDIT.key,
+    nullable=ENTRY_VERSION,
+    clustered_by="session_id",
 )
 CHANNEL_DAY_TOTALS = TableSpec(
     "channel_day_totals",
@@ -36,10 +50,24 @@ ORDER_CREDIT = TableSpec(
     "live_order_credit", {**CREDIT.columns, "ihc_revenue": "DOUBLE"}, CREDIT.key, replaced_by=("conv_id",)
 )
 
+# Copies of the inputs, in the order in which a batch looks their rows up.
+_PRICED_SESSIONS = TableSpec(
+    "priced_sessions",
+    {"session_id": "STRING", "channel_name": "STRING", "event_date": "STRING", "cost": "DOUBLE"},
+    clustered_by="session_id",
+)
+_ORDER_REVENUE = TableSpec("order_revenue", {"conv_id": "STRING", "revenue": "DOUBLE"}, clustered_by="conv_id")
+_SESSIONS_BY_USER = TableSpec(
+    "sessions_by_user",
+    dict.fromkeys(("user_id", "session_id", "event_date", "event_time"), "STRING"),
+    SESSIONS.key,
+    clustered_by="user_id",
+)
+
 
 def _live_credit(job: StreamJob) -> Table:
     """Rows that were stored without an entry read as having none."""
-    job.table(CREDIT, job.inputs.find(CREDIT))
+    job.table(replace(CREDIT, clustered_by=LIVE_CREDIT.clustered_by), job.inputs.find(CREDIT))
     return job.table(LIVE_CREDIT)
 
 
@@ -86,28 +114,42 @@ def stream_channel_report(
 
     The report is built in full at the start, unless the tables are as the last batch left them. After that, each
     batch adds its differences to the unrounded totals of the channel-days, from which the report is published
-    again. Sessions, costs and orders must stand still meanwhile.
+    again. Changes to sessions, costs and orders reach the report at the next start.
     """
     job = StreamJob(spark, "channel_report", data_dir, output_dir, inbox_dir, every)
-    priced = with_cost(job.inputs.sessions, job.inputs.costs).select("session_id", "channel_name", "event_date", "cost")
-    sessions, credit, replies = concurrently(
-        spark, partial(materialize, priced), partial(_live_credit, job), partial(job.feed, REPLIES)
+    inputs = job.inputs
+    sessions, orders, credit, replies = concurrently(
+        spark,
+        partial(job.lookup_table, _PRICED_SESSIONS, with_cost(inputs.sessions, inputs.costs), SESSIONS, COSTS),
+        partial(job.lookup_table, _ORDER_REVENUE, inputs.conversions, CONVERSIONS),
+        partial(_live_credit, job),
+        partial(job.feed, REPLIES),
     )
     totals, report, quarantine = map(job.table, (CHANNEL_DAY_TOTALS, REPORT_WITH_KPIS, QUARANTINE))
-    ledger = Ledger(sessions, job.inputs.costs, job.inputs.conversions, credit.read())
+    ledger = Ledger(sessions, inputs.costs, orders, credit.read())
+
+    def on_these_inputs(label: str | None) -> str | None:
+        return label and f"{label} on {inputs.version(SESSIONS, COSTS)} and {inputs.version(CONVERSIONS)}"
 
     def current_report() -> DataFrame:
         return with_kpis(report_rows(totals.read()))
 
-    if not all(table.was_written_by(credit.current().label) for table in (totals, report)):
+    last_batch = credit.current().label
+    if not (totals.was_written_by(on_these_inputs(last_batch)) and report.was_written_by(last_batch)):
         totals.replace(ledger.per_channel_day().select(*CHANNEL_DAY_TOTALS.columns))
         report.replace(current_report())
 
     def merge(items: DataFrame, label: str) -> None:
         compared = materialize(_credit_revisions(credit, items, "session_id"))
         # The differences need the credit as it was before this batch, so the totals are committed first.
-        if not totals.was_written_by(label):
-            totals.replace(ledger.channel_days_after(totals.read(), compared), label)
+        if not totals.was_written_by(on_these_inputs(label)):
+            changed = compared.where(F.isnotnull("new"))
+            concerned = replace(
+                ledger,
+                sessions=sessions.where(scan_filter(sessions, changed, "session_id")),
+                conversions=orders.where(scan_filter(orders, changed, "conv_id")),
+            )
+            totals.replace(concerned.channel_days_after(totals.read(), compared), on_these_inputs(label))
         concurrently(
             spark,
             partial(credit.patch, revised_rows(compared).drop("old"), label),
@@ -133,10 +175,11 @@ def stream_conversion_journeys(
     also by none.
     """
     job = StreamJob(spark, "conversion_journeys", data_dir, output_dir, inbox_dir, every)
-    credit = job.table(ORDER_CREDIT)
+    credit, sessions = job.table(ORDER_CREDIT), job.lookup_table(_SESSIONS_BY_USER, job.inputs.sessions, SESSIONS)
 
     def attribute(orders: DataFrame, label: str) -> None:
-        journeys = journey_groups(job.inputs.sessions, orders, "revenue").fold(length=Fold(F.sum, F.lit(1))).rows()
+        theirs = sessions.where(scan_filter(sessions, orders, "user_id"))
+        journeys = journey_groups(theirs, orders, "revenue").fold(length=Fold(F.sum, F.lit(1))).rows()
         shared = journeys.withColumn("ihc", 1 / F.col("length")).select(*CREDIT.columns, credited_revenue())
         credit.patch(shared, label, replacing=orders)
 

@@ -58,6 +58,13 @@ class StreamJob:
     def table(self, spec: TableSpec, initial_rows: DataFrame | None = None) -> Table:
         return Table(self.spark, self.output_dir, spec).create_if_absent(initial_rows)
 
+    def lookup_table(self, spec: TableSpec, rows: DataFrame, *sources: TableSpec) -> DataFrame:
+        """A copy of ``rows``, clustered as ``spec`` says. It is made anew only when one of its sources has changed."""
+        table, label = Table(self.spark, self._state_dir, spec), f"inputs {self.inputs.version(*sources)}"
+        if not table.was_written_by(label):
+            table.copy_from(rows.select(*spec.columns), label)
+        return table.read()
+
     def feed(self, spec: TableSpec) -> DataFrame:
         """The deliveries of one feed as a stream with the declared schema."""
         reader, tasks = self.spark.readStream.schema(spec.ddl), parallelism(self.spark)

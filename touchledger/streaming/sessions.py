@@ -24,6 +24,7 @@ HOURLY_TRAFFIC = TableSpec(
     "hourly_channel_traffic",
     {"channel_name": "STRING", "hour_start": "STRING", "sessions": "BIGINT", **dict.fromkeys(_TRAFFIC_FLAGS, "BIGINT")},
     key=("channel_name", "hour_start"),
+    clustered_by="hour_start",
 )
 
 _TOUCH = "STRUCT<seen: STRING, session_id: STRING, channel: STRING>"
@@ -31,11 +32,13 @@ USER_SESSIONS = TableSpec(
     "user_sessions",
     {"user_id": "STRING", "session_id": "STRING", "feed_id": "BIGINT", "touch": _TOUCH, "closer": "INT"},
     key=("user_id", "session_id"),
+    clustered_by="user_id",
 )
 USER_TOUCHES = TableSpec(
     "user_touch_state",
     {"user_id": "STRING", "sessions": "BIGINT", "closer_sessions": "BIGINT", "first": _TOUCH, "last": _TOUCH},
     key=("user_id",),
+    clustered_by="user_id",
 )
 
 BURSTS = TableSpec(
@@ -50,6 +53,7 @@ BURSTS = TableSpec(
     },
     key=("user_id", "burst_start"),
     replaced_by=("user_id",),
+    clustered_by="user_id",
 )
 
 
