@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.shop import Shop
 from tests.support import assert_rows
-from touchledger.operators.scorers import per_journey, position_based
+from touchledger.operators.scorers import in_chunks
 from touchledger.plans.heuristics import (
     custom_scorer,
     journeys_since_last_order,
@@ -14,7 +14,8 @@ from touchledger.plans.heuristics import (
     lookback_window_sensitivity,
     time_decay_attribution,
 )
-from touchledger.plans.journeys import customer_journeys, journeys_by_parameters, parameterized_query
+from touchledger.plans.journeys import customer_journeys
+from touchledger.plans.own_queries import journeys_by_parameters, parameterized_query
 
 
 def test_a_journey_holds_all_strictly_earlier_sessions(spark, golden_dir):
@@ -86,26 +87,27 @@ def test_a_lookback_window_includes_its_very_first_second(spark, tmp_path):
 @pytest.fixture
 def by_position_in_pandas():
     def score(journey):
-        size = len(journey)
+        size, positions = journey["journey_length"][0], journey["position"]
+        assert journey["conversion_id"].nunique() == 1 and (positions.diff()[1:] == 1).all()
         credit = [1 / size] * size if size <= 2 else [0.4, *[0.2 / (size - 2)] * (size - 2), 0.4]
-        return journey.assign(ihc=credit, remark="not a credit field")
+        return journey.assign(ihc=[credit[position - 1] for position in positions], remark="not a credit field")
 
     return score
 
 
-@pytest.mark.parametrize("limits", [{}, {"max_rows": 5, "long_journeys": position_based}])
-def test_a_plain_function_gets_each_journey_whole_and_in_order(spark, awkward_dir, by_position_in_pandas, limits):
-    scored = custom_scorer(spark, awkward_dir, scorer=per_journey(by_position_in_pandas, **limits))
+@pytest.mark.parametrize("limits", [{}, {"rows_per_call": 5}])
+def test_one_plain_function_scores_journeys_of_every_length(spark, awkward_dir, by_position_in_pandas, limits):
+    scored = custom_scorer(spark, awkward_dir, scorer=in_chunks(by_position_in_pandas, **limits))
     assert_rows(scored, custom_scorer(spark, awkward_dir))
 
 
-def test_a_journey_is_never_scored_in_pieces(spark, golden_dir, by_position_in_pandas):
-    with pytest.raises(PySparkException, match="journey c2 has over 3 rows"):
-        custom_scorer(spark, golden_dir, scorer=per_journey(by_position_in_pandas, max_rows=3)).collect()
+def test_no_call_gets_more_rows_than_allowed(spark, golden_dir):
+    sizes = custom_scorer(spark, golden_dir, scorer=in_chunks(lambda rows: rows.assign(ihc=len(rows)), rows_per_call=3))
+    assert_rows(sizes.where("conversion_id = 'c2'").select("ihc"), [(3.0,), (3.0,), (3.0,), (1.0,)])
 
 
 def test_scorer_output_without_credit_is_refused(spark, golden_dir):
     with pytest.raises(ValueError, match="lacks ihc"):
         custom_scorer(spark, golden_dir, scorer=lambda journeys: journeys)
     with pytest.raises(PySparkException, match="lacks ihc"):
-        custom_scorer(spark, golden_dir, scorer=per_journey(lambda journey: journey)).collect()
+        custom_scorer(spark, golden_dir, scorer=in_chunks(lambda journey: journey)).collect()

@@ -5,23 +5,40 @@ from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tests.shop import FEED_START, golden_shop, reply_body
 from tests.support import assert_rows, session_settings
 from touchledger.functions.calendar import DateRange
+from touchledger.models import odds
 from touchledger.operators.merge import rows_matching
 from touchledger.plans.attribution import model_credit
+from touchledger.plans.exchange import attribution_upsert
 from touchledger.plans.heuristics import (
     attribution_model_comparison,
     journeys_since_last_order,
     last_non_direct_attribution,
 )
-from touchledger.plans.journeys import parameterized_query
+from touchledger.plans.ingest import conversion_feed_merge, cost_restatement, session_feed_merge
+from touchledger.plans.own_queries import parameterized_query
+from touchledger.plans.predictions import conversion_propensity
 from touchledger.plans.reports import channel_report
+from touchledger.plans.rescoring import rescore_stale_journeys
 from touchledger.plans.sketches import approx_audience_overlap
 from touchledger.plans.stages import attribution_records
 from touchledger.plans.training import load_model
 from touchledger.sources.inputs import Inputs
-from touchledger.sources.schemas import CONVERSIONS, CREDIT, RULES, SESSIONS, TRAINING
+from touchledger.sources.schemas import (
+    CONVERSION_FEED,
+    CONVERSIONS,
+    COST_FEED,
+    COSTS,
+    CREDIT,
+    RULES,
+    SESSION_FEED,
+    SESSIONS,
+    TRAINING,
+)
 from touchledger.sources.tables import Table
 
 
@@ -70,8 +87,36 @@ def test_timeline_jobs_never_join_orders_with_sessions(spark, small_dir, plan_of
     assert shuffle_keys(plan).count("user_id") == 1 and "Join [user_id" not in plan
 
 
-def test_channel_pairs_come_from_an_equi_join(spark, small_dir, plan_of):
-    assert not re.search("Cartesian|NestedLoop", plan_of(approx_audience_overlap(spark, small_dir)))
+def test_channel_pairs_come_from_an_equi_join_in_several_tasks(spark, large_dir, plan_of):
+    pairs = approx_audience_overlap(spark, large_dir)
+    assert not re.search("Cartesian|NestedLoop", plan_of(pairs))
+    assert len(set(pairs.select(F.spark_partition_id()).collect())) > 1
+
+
+@pytest.mark.parametrize(
+    ("job", "spec"),
+    [
+        (attribution_upsert, CREDIT),
+        (rescore_stale_journeys, CREDIT),
+        (session_feed_merge, SESSIONS),
+        (conversion_feed_merge, CONVERSIONS),
+        (cost_restatement, COSTS),
+    ],
+)
+def test_a_merge_writes_only_the_change_and_has_no_full_outer_join(spark, tmp_path, plan_of, job, spec):
+    shop = golden_shop().order("c9", "u3", "2023-09-01 00:00:00").reply(1, reply_body(("c1", "s1", 0.1)))
+    for feed, table in ((SESSION_FEED, SESSIONS), (CONVERSION_FEED, CONVERSIONS), (COST_FEED, COSTS)):
+        shop.add(feed, (1, FEED_START, *shop.rows[table.name][0]))
+    folder = shop.write(tmp_path)
+    assert "FullOuter" not in plan_of(job(spark, folder, output_dir=folder))
+    assert spark.read.parquet(f"{folder}/{spec.name}/data-*").count() == 1
+
+
+def test_predictions_are_shuffled_only_for_levels_too_rare_to_broadcast(spark, small_dir, plan_of, monkeypatch):
+    broadcast = conversion_propensity(spark, small_dir)
+    assert "level" not in shuffle_keys(plan_of(broadcast))
+    monkeypatch.setattr(odds, "MAX_BROADCAST_LEVELS", 3)
+    assert_rows(conversion_propensity(spark, small_dir), broadcast)
 
 
 def test_each_body_and_each_entry_is_parsed_once(spark, small_dir, plan_of):

@@ -15,10 +15,12 @@ from touchledger.plans import (
     ingest,
     journeys,
     maintenance,
+    own_queries,
     phases,
     predictions,
     reports,
     rescoring,
+    schedule,
     sketches,
     spend,
     stages,
@@ -33,10 +35,12 @@ JOB_MODULES = (
     training,
     attribution,
     rescoring,
+    schedule,
     reports,
     exchange,
     audits,
     journeys,
+    own_queries,
     phases,
     heuristics,
     data_driven,

@@ -5,9 +5,10 @@ A job's options are its keyword parameters, so the two never drift apart.
 
 import argparse
 import inspect
+import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 
@@ -23,6 +24,8 @@ _OPTION_KINDS = {
     float: {"type": float},
     bool: {"action": "store_true"},
     Sequence[int]: {"type": int, "nargs": "+"},
+    float | None: {"type": float},
+    Mapping[str, object] | None: {"type": json.loads, "metavar": "JSON_OBJECT"},
 }
 
 
@@ -42,8 +45,11 @@ def _add_job(commands, name: str, job: Job) -> None:
     for option in options:
         if option.annotation in _OPTION_KINDS:
             kind = {"type": _date} if option.name.endswith("_date") else _OPTION_KINDS[option.annotation]
-            hint = "default: %(default)s" if option.default else None
-            command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, help=hint, **kind)
+            if option.default is option.empty:
+                default = {"required": True}
+            else:
+                default = {"default": option.default, "help": "default: %(default)s" if option.default else None}
+            command.add_argument(f"--{option.name.replace('_', '-')}", **default, **kind)
     result = command.add_argument_group("result")
     result.add_argument("--save-to", metavar="NEW_FOLDER", help="write the result there instead of showing it")
     result.add_argument("--save-as", choices=["parquet", "csv", "json"], default="parquet")

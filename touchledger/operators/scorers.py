@@ -12,7 +12,7 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 ENDS_SHARE = 0.4
 MIDDLE_SHARE = 0.2
-MAX_ROWS_PER_CALL = 1_000_000
+ROWS_PER_CALL = 100_000
 
 _CREDIT_COLUMNS = {"conversion_id": "STRING", "session_id": "STRING", "ihc": "DOUBLE"}
 
@@ -22,7 +22,7 @@ def apply_scorer(sessions: DataFrame, conversions: DataFrame, scorer: Scorer) ->
 
     The scorer gets every row of every journey: the nine journey fields, the row's ``position`` and the
     ``journey_length``. Written with DataFrame operations, it scores journeys that no single task could hold.
-    ``per_journey`` makes a scorer of a plain function that wants one journey at a time.
+    ``in_chunks`` makes a scorer of a plain function of pandas frames.
     """
     journeys = numbered_journeys(sessions, conversions, *RECORD_INPUTS).rows()
     return _credit_rows(scorer(journeys.select(*journey_record(), "position", "journey_length")))
@@ -36,15 +36,11 @@ def position_based(journeys: DataFrame) -> DataFrame:
     return journeys.withColumn("ihc", credit)
 
 
-def per_journey(
-    function: Callable[[pd.DataFrame], pd.DataFrame],
-    long_journeys: Scorer | None = None,
-    max_rows: int = MAX_ROWS_PER_CALL,
-) -> Scorer:
-    """A scorer that calls ``function`` with each journey, whole and in order, as a pandas frame.
+def in_chunks(function: Callable[[pd.DataFrame], pd.DataFrame], rows_per_call: int = ROWS_PER_CALL) -> Scorer:
+    """A scorer that calls ``function`` with consecutive rows of one journey, in order, as a pandas frame.
 
-    Such a frame must fit a Python worker. Journeys of more than ``max_rows`` rows go to ``long_journeys``
-    instead; without that, the job stops rather than score one in pieces.
+    A long journey takes several calls, in several tasks. So that one rule scores every length, the function must
+    go by ``position`` and ``journey_length``, not by the frame's own size.
     """
     names = list(_CREDIT_COLUMNS)
 
@@ -55,16 +51,9 @@ def per_journey(
             raise ValueError(f"the scorer's output lacks {', '.join(missing)}")
         return credit[names]
 
-    def in_pandas(journeys: DataFrame) -> DataFrame:
-        schema = ", ".join(f"{name} {sql_type}" for name, sql_type in _CREDIT_COLUMNS.items())
-        return journeys.groupBy("conversion_id").applyInPandas(call, schema)
-
     def scorer(journeys: DataFrame) -> DataFrame:
-        fits = F.col("journey_length") <= max_rows
-        if long_journeys is None:
-            refusal = F.format_string(f"journey %s has over {max_rows} rows; pass long_journeys", "conversion_id")
-            return in_pandas(journeys.where(F.assert_true(fits, refusal).isNull()))
-        return in_pandas(journeys.where(fits)).unionByName(_credit_rows(long_journeys(journeys.where(~fits))))
+        schema = ", ".join(f"{name} {sql_type}" for name, sql_type in _CREDIT_COLUMNS.items())
+        return journeys.groupBy("conversion_id", F.ceil(F.col("position") / rows_per_call)).applyInPandas(call, schema)
 
     return scorer
 

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchledger.frames import union_all
-from touchledger.functions.calendar import DateRange
 from touchledger.operators.events import timed_conversions, timed_sessions
-from touchledger.operators.journeys import RECORD_INPUTS, journey_groups, journey_pairs, journey_record
+from touchledger.operators.journeys import RECORD_INPUTS, journey_groups, journey_record
 from touchledger.operators.ordered import Fold, OrderedGroups, Span
 from touchledger.operators.timelines import (
     buyer_timelines,
@@ -18,19 +16,9 @@ from touchledger.operators.timelines import (
 from touchledger.operators.transitions import count_transitions, with_probability
 from touchledger.scratch import materialize
 from touchledger.sources.inputs import Inputs
-from touchledger.sources.stored_queries import run_query
 
 PATH_SEPARATOR = " > "
 
-# A session precedes its order, so each bound needs testing on only one of the two.
-JOURNEYS_BETWEEN_DATES = """
-SELECT conversion_id, session_id, channel_label, impression_interaction, holder_engagement, closer_engagement,
-       conversion, session_datetime, timestamp
-FROM journeys
-WHERE event_date >= coalesce(:start_date, '0001-01-01')
-  AND conv_date <= coalesce(:end_date, '9999-12-31')
-"""
-
 
 def customer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every order's journey: all earlier sessions of the buyer, each with its position."""
@@ -39,54 +27,6 @@ def customer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.fold(position=Fold(F.sum, F.lit(1), Span.SO_FAR)).rows().select(*journey_record(), "position")
 
 
-def parameterized_query(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    query: str = JOURNEYS_BETWEEN_DATES,
-    start_date: str | None = None,
-    end_date: str | None = None,
-) -> DataFrame:
-    """Run a SELECT of your own with the optional parameters ``:start_date`` and ``:end_date``.
-
-    It can read ``session_sources``, ``conversions`` and ``journeys``. The last holds the journey rows with real
-    dates and times, with ``user_id``, ``event_date``, ``conv_date`` and ``revenue`` beside the nine fields.
-    """
-    dates = DateRange(start_date, end_date)
-    return _run_between(spark, query, _query_tables(Inputs(spark, data_dir)), dates)
-
-
-def journeys_by_parameters(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    query: str = JOURNEYS_BETWEEN_DATES,
-    start_date: str = "2023-08-29",
-    end_date: str = "2023-09-01",
-) -> DataFrame:
-    """Run a stored journey query from a date, until a date and between both, to see what each bound cuts off."""
-    variants = {
-        "from": DateRange(start_date, None),
-        "until": DateRange(None, end_date),
-        "between": DateRange(start_date, end_date),
-    }
-    tables = _query_tables(Inputs(spark, data_dir))
-    return union_all(
-        _run_between(spark, query, tables, dates).select(F.lit(variant).alias("variant"), "*")
-        for variant, dates in variants.items()
-    )
-
-
-def _query_tables(inputs: Inputs) -> dict[str, DataFrame]:
-    pairs = journey_pairs(timed_sessions(inputs.sessions), timed_conversions(inputs.conversions))
-    journeys = pairs.select(*journey_record(), "user_id", "event_date", "conv_date", "revenue")
-    return {"session_sources": inputs.sessions, "conversions": inputs.conversions, "journeys": journeys}
-
-
-def _run_between(spark: SparkSession, query: str, tables: dict[str, DataFrame], dates: DateRange) -> DataFrame:
-    return run_query(spark, query, tables, {"start_date": dates.start, "end_date": dates.end})
-
-
 def journey_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show orders, revenue and time to purchase by the number of sessions before the order."""
     inputs = Inputs(spark, data_dir)

@@ -4,14 +4,6 @@ from touchledger.plans.common_sql import IS_TIMED, JOURNEY_FIELDS, ORDERS, SESSI
 
 CUSTOMER_JOURNEYS_SQL = f"SELECT {JOURNEY_FIELDS}, p AS position FROM {journeys()}"
 
-PARAMETERIZED_QUERY_SQL = f"SELECT {JOURNEY_FIELDS} FROM {journeys(IS_TIMED)}"
-
-JOURNEYS_BY_PARAMETERS_SQL = f"""
-SELECT variant, {JOURNEY_FIELDS}
-FROM (SELECT *, unnest(['from', 'until', 'between']) AS variant FROM {journeys(IS_TIMED)})
-WHERE (variant = 'until' OR least(event_date, conv_date) >= '2023-08-29')
-  AND (variant = 'from' OR greatest(event_date, conv_date) <= '2023-09-01')"""
-
 JOURNEY_LENGTH_PROFILE_SQL = f"""
 SELECT coalesce(n, 0) AS journey_length, count(*) AS conversions, sum(revenue) AS revenue,
        avg(seconds) AS mean_seconds, median(seconds::DOUBLE) AS median_seconds
