@@ -67,7 +67,7 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([\x20-]?[0-9])+", is_card),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     ]
-    return [(kind, *hit.span()) for kind, pattern, holds in rules for hit in re.finditer(pattern, text) if holds(hit[0])]
+    return [(kind, *hit.span()) for kind, shape, holds in rules for hit in re.finditer(shape, text) if holds(hit[0])]
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:

@@ -39,7 +39,7 @@ def test_the_mix_meets_its_targets_in_one_order_whatever_the_partitioning(spark)
     assert np.var([counts[number] for number in range(3600)]) == pytest.approx(2050 / 3600, rel=0.15)
 
     def order(seed: int) -> list[int]:
-        return [row.doc_id for row in mix_sources(documents(spark, ROWS[::-1], 7), rates, seed).select("doc_id").collect()]
+        return [row.doc_id for row in mix_sources(documents(spark, ROWS[::-1], 7), rates, seed).collect()]
 
     assert order(0) == [row.doc_id for row in mixed] != order(1)
 

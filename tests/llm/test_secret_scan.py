@@ -13,7 +13,7 @@ from touchledger.llm.queries import secrets
 from touchledger.llm.secret_scan import literal_scores, scan_secrets, secret_spans
 from touchledger.llm.spans import redact
 
-FRAGMENTS = ["TOKEN", "api_key", "toKen", "=", ": ", " ", '"', "'", "AKIA", "0123456789abcdef", "X7", "\n", "+", "${", "}"]
+FRAGMENTS = ["TOKEN", "api_key", "to\u212aen", "AKIA", "0123456789abcdef", "X7", ": ", "${", *"= \"'\n+}"]
 
 
 def literals(text: str) -> list[str]:

@@ -18,7 +18,8 @@ def assert_even_runs(rows: list, shards: int) -> None:
     counts.update(row.shard for row in rows)
     assert len(counts) == shards and max(counts.values()) - min(counts.values()) <= 1
     ordered = sorted((row.shard, row.slot, row.curve_index) for row in rows)
-    assert [place[:2] for place in ordered] == [(shard, slot) for shard in range(shards) for slot in range(counts[shard])]
+    gapless = [(shard, slot) for shard in range(shards) for slot in range(counts[shard])]
+    assert [place[:2] for place in ordered] == gapless
     assert [place[2] for place in ordered] == sorted(row.curve_index for row in rows)
 
 

@@ -37,7 +37,8 @@ def test_the_grid_join_loses_no_link_and_invents_none(spark, distance, block):
     values |= {chance.getrandbits(14) << 40 for _ in range(60)}
     signed = [value - 2**64 * (value >= 2**63) for value in values]
     links = near_links(literal_frame(spark, zip(signed), "fingerprint long"), distance, block).collect()
-    assert brute_force.smallest_reachable(signed, links) == brute_force.hamming_groups(dict(zip(signed, signed)), distance)
+    expected = brute_force.hamming_groups(dict(zip(signed, signed)), distance)
+    assert brute_force.smallest_reachable(signed, links) == expected
 
 
 def test_components_are_found_when_no_task_sees_more_than_a_few_links(spark):

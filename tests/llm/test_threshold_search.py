@@ -37,7 +37,8 @@ def test_shards_and_blocks_merge_to_the_exact_answer(spark):
     frame = literal_frame(spark, rows, "vec_id long, vector array<long>")
     expected = []
     for query, asked in vectors.items():
-        scores = {other: min(max(sum(map(int.__mul__, asked, own)), -(2**63)), 2**63 - 1) for other, own in vectors.items()}
+        products = {other: sum(map(int.__mul__, asked, own)) for other, own in vectors.items()}
+        scores = {other: min(max(product, -(2**63)), 2**63 - 1) for other, product in products.items()}
         best = sorted(scores.keys() - {query}, key=lambda other: (-scores[other], other))[:4]
         expected += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
     assert_rows(top_k(frame, frame.withColumn("shard", frame.vec_id), k=4, components=200), expected)

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.batches import map_texts, offsets_of, ranges
+from touchledger.llm.batches import map_texts, offsets_of
 from touchledger.llm.corpus import unused_name
 from touchledger.llm.words import Words, gram_hashes
 from touchledger.scratch import materialize
@@ -109,7 +109,8 @@ class HammingIndex:
             places, ends = offsets.take(keys), offsets.take(keys + 1)
             while len(asking):
                 stored = entries.take(places)
-                near = np.flatnonzero(np.bitwise_count(self._values.take(stored) ^ queries.take(asking)) <= self._radius)
+                distances = np.bitwise_count(self._values.take(stored) ^ queries.take(asking))
+                near = np.flatnonzero(distances <= self._radius)
                 pairs.update(zip(asking[near].tolist(), stored[near].tolist()))
                 places += 1
                 more = np.flatnonzero(places < ends)

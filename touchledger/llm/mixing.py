@@ -41,7 +41,8 @@ def repetition_rates(
     if weights is None:
         sizes = sizes.withColumn("weight", F.pow("size", smoothing))
     else:
-        given = literal_frame(docs.sparkSession, zip(weights, map(float, weights.values())), "name string, given double")
+        pairs = [(source, float(weight)) for source, weight in weights.items()]
+        given = literal_frame(docs.sparkSession, pairs, "name string, given double")
         sizes = sizes.join(given, sizes.source.eqNullSafe(given.name), "left")
         sizes = sizes.select("source", "size", F.coalesce("given", F.lit(0.0)).alias("weight"))
     sizes = materialize(sizes)

@@ -1,6 +1,6 @@
 """Each operator with its production parameters, applied to the whole tables of a corpus folder.
 
-The results are compact: they name documents, and give counts and digests in place of texts.
+Most results are compact: they name documents, and give counts and digests in place of texts.
 """
 
 from collections.abc import Sequence
@@ -49,9 +49,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The copies of a mix as large as the corpus, in order, with sources weighted by the root of their size."""
+    """The documents of a mix as large as the corpus, in order, with sources weighted by the root of their size."""
     docs = read_table(spark, sf_dir, "documents")
-    return mix_sources(docs, repetition_rates(docs)).select("doc_id", "source", "copy", "shuffle_key")
+    return mix_sources(docs, repetition_rates(docs))
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,7 +109,8 @@ def curve_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", *DIMENSIONS, (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
     )
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return shard_by_curve(docs, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve_index")
+    sharded = shard_by_curve(docs, SHARDS)
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve_index")
 
 
 def _toxicity_holdout() -> Column:

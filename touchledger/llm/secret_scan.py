@@ -15,9 +15,10 @@ from touchledger.llm.spans import SPANS_TYPE, Span, not_covered
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "literal")
 
+_ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 # Each base pattern with the group that must have a least length, and that length.
 _BASE_PATTERNS = {
-    "assign": (re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""), 2, 8),
+    "assign": (re.compile(_ASSIGN), 2, 8),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     "hex": (re.compile(r"[0-9a-f]{32,}"), 0, 32),
 }

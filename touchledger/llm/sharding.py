@@ -58,7 +58,8 @@ def write_shards(sharded: DataFrame, path: str, dimensions: Sequence[str] = DIME
     sharded.sortWithinPartitions("shard", "slot").write.parquet(f"{path}/shards", partitionBy="shard")
     sharded.limit(0).write.parquet(f"{path}/schema")
     extremes = [pick(name).alias(f"{pick.__name__}_{name}") for name in dimensions for pick in (F.min, F.max)]
-    _all_shards(spark, path).groupBy("shard").agg(F.count("*").alias("rows"), *extremes).write.parquet(f"{path}/manifest")
+    manifest = _all_shards(spark, path).groupBy("shard").agg(F.count("*").alias("rows"), *extremes)
+    manifest.write.parquet(f"{path}/manifest")
     return spark.read.parquet(f"{path}/manifest")
 
 

@@ -119,7 +119,7 @@ def _visits(points: DataFrame, grids: int) -> DataFrame:
 
 
 def unary_counts(fingerprints: np.ndarray) -> np.ndarray:
-    """Each segment's bit count as 00, 01 or 11, so that the differing bits of two values are their Manhattan distance."""
+    """Each segment's bit count as 00, 01 or 11, so that differing bits count the Manhattan distance."""
     low, high = fingerprints & _LOW_BITS, fingerprints >> 1 & _LOW_BITS
     return low | high | (low & high) << 1
 

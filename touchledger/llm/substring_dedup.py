@@ -261,7 +261,8 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
     kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     sizes = np.diff(offsets) - np.bincount(rows, ends - starts, len(texts)).astype(np.int64)
-    runs = pa.StructArray.from_arrays([(edge - offsets[rows]).astype("i4") for edge in (starts, ends)], ["start", "end"])
+    edges = [(edge - offsets[rows]).astype(np.int32) for edge in (starts, ends)]
+    runs = pa.StructArray.from_arrays(edges, ["start", "end"])
     removed = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(offsets))), runs)
     return pa.StructArray.from_arrays([removed, _binary(kept, sizes)], ["removed", "kept"])
 

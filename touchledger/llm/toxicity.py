@@ -102,7 +102,8 @@ def _evidence(seen: np.ndarray, numbers: np.ndarray, owners: np.ndarray, vocabul
     """From 0 to 2 for each hash, given its number of documents and the pairs of hash and toxic document."""
     seen_toxic = np.bincount(numbers, minlength=len(seen))
     share, usual = np.clip(seen_toxic / seen, 1e-6, 1 - 1e-6), (len(numbers) + 1) / (seen.sum() + 2)
-    surprise = seen * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))) * (share > usual)
+    surprise = seen * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual)))
+    surprise[share < usual] = 0
     strongest = np.ones(owners.max(initial=0) + 1)
     np.maximum.at(strongest, owners, surprise[numbers])
     standing = np.bincount(numbers, surprise[numbers] / strongest[owners], len(seen)) / np.maximum(seen_toxic, 1)
