@@ -54,6 +54,12 @@ def test_removal_equals_a_table_of_all_windows(spark, length, pieces_per_shard):
     assert_rows(found, [(doc_id, own, brute_force.without(text, own)) for (doc_id, text), own in zip(rows, runs)])
 
 
+def test_texts_with_one_id_lose_only_their_own_repeats(spark):
+    long, short = prose(1, 400), prose(2, 20)
+    result = remove_repeats(documents(spark, [(1, long), (2, long), (2, short)]))
+    assert_rows(result.selectExpr("doc_id", "string(kept)"), [(1, long), (2, ""), (2, short)])
+
+
 def test_the_summary_describes_what_is_kept(spark, small_dir):
     rows = read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     expected = []

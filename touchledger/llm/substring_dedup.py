@@ -186,8 +186,9 @@ def _extract(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     parts = (batch[part] for batch in batches for part in chunks(np.diff(_bytes_of(batch["text"])[1]), _BYTES_AT_ONCE))
     for texts in parts:
         data, offsets = _bytes_of(texts["text"])
-        wanted = np.zeros(len(data), bool)
-        wanted[np.repeat(offsets[:-1], texts["starts"].value_lengths()) + texts["starts"].flatten().to_numpy()] = True
+        wanted, origins = np.zeros(len(data), bool), np.repeat(offsets[:-1], texts["starts"].value_lengths())
+        # Texts with one id share their starts, which at worst sends some pieces in vain.
+        wanted.put(origins + texts["starts"].flatten().to_numpy(), True, mode="clip")
         pieces = cut_pieces(data, offsets, min_length)
         chosen = np.flatnonzero(wanted[offsets[pieces.rows] + pieces.starts])
         for first in range(0, len(chosen), PIECES_PER_SHARD):
