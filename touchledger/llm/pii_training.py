@@ -6,14 +6,17 @@ shown in other common spellings and beside harmless numbers, so that the tagger
 
 import random
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchledger.llm import lstm_crf
-from touchledger.llm.batches import map_texts
+from touchledger.llm.batches import map_texts, prepare_workers
 from touchledger.llm.corpus import text_or_empty
 from touchledger.llm.pii import SYMBOLS, TAGS, WINDOW, Tagger, first_tag, symbols_of
 from touchledger.llm.pii_patterns import KINDS, base_spans, digits_of
@@ -38,6 +41,9 @@ class Example(NamedTuple):
     after: str
 
 
+_EXCERPTS = pa.schema(dict.fromkeys(Example._fields, pa.string()))
+
+
 def pattern_labels(docs: DataFrame, documents: int = 8000, seed: int = 0) -> DataFrame:
     """About that many documents, drawn by hash, with their base spans as labels in ``spans``."""
     one_in = -(-docs.count() // documents) or 1
@@ -70,25 +76,27 @@ def train_tagger(examples: list[Example], steps: int, seed: int) -> Tagger:
 
 
 def _examples(labelled: DataFrame, max_examples: int, seed: int) -> list[Example]:
-    by_start = F.array_sort(F.transform("spans", lambda span: F.struct(span["start"], span["end"], span["kind"])))
-    rows = labelled.select(text_or_empty().alias("text"), by_start.alias("spans"))
-
-    def excerpt(span, place):
-        # The surroundings stop at the neighbouring spans, which would otherwise pass for plain text.
-        low = F.greatest(span["start"] - WINDOW, F.get("spans", place - 1)["end"], F.lit(0))
-        high = F.least(span["end"] + WINDOW, F.get("spans", place + 1)["start"])
-        cuts = {"before": (low, span["start"]), "value": (span["start"], span["end"]), "after": (span["end"], high)}
-        parts = [F.substr("text", start + 1, end - start).alias(name) for name, (start, end) in cuts.items()]
-        return F.struct(span["kind"].alias("kind"), *parts)
-
-    middle = (F.length("text") / 2).cast("int")
-    no_span = F.struct(middle.alias("start"), middle.alias("end"), F.lit(None).cast("string").alias("kind"))
-    rows = rows.withColumn("spans", F.when(F.size("spans") > 0, F.col("spans")).otherwise(F.array(no_span)))
-    excerpts = rows.select(F.inline(F.transform("spans", excerpt)))
-    usable = F.col("kind").isNull() | (F.col("kind").isin(*KINDS) & F.length("value").between(1, WINDOW))
-    drawn = excerpts.where(usable).orderBy(F.xxhash64(*Example._fields, F.lit(seed))).limit(max_examples)
-    # Stored first, or the best rows of every task would travel to one place.
-    return sorted((Example(*row) for row in materialize(drawn).collect()), key=repr)
+    prepare_workers(labelled.sparkSession)
+    rows = labelled.select(text_or_empty().alias("text"), "spans")
+    excerpts = rows.mapInArrow(_excerpts, from_arrow_schema(_EXCERPTS))
+    drawn = materialize(excerpts.orderBy(F.xxhash64(*Example._fields, F.lit(seed))).limit(max_examples))
+    return sorted((Example(*row) for row in drawn.collect()), key=repr)
+
+
+def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        examples = [example._asdict() for row in batch.to_pylist() for example in _examples_in(**row)]
+        yield pa.RecordBatch.from_pylist(examples, _EXCERPTS)
+
+
+def _examples_in(text: str, spans: list[dict] | None) -> Iterator[Example]:
+    """The surroundings stop at the neighbouring spans, which would otherwise pass for plain text."""
+    places = sorted((span["start"], span["end"], span["kind"]) for span in spans or [])
+    places = [(0, 0, None), *(places or [(len(text) // 2, len(text) // 2, None)]), (len(text), len(text), None)]
+    for (_, low, _), (start, end, kind), (high, _, _) in zip(places, places[1:], places[2:]):
+        if kind is None or kind in KINDS and 0 < end - start <= WINDOW:
+            before, after = text[max(low, start - WINDOW) : start], text[end : min(high, end + WINDOW)]
+            yield Example(kind, before, text[start:end], after)
 
 
 def _varied(example: Example, chance: random.Random) -> Example:
