@@ -16,6 +16,8 @@ from touchledger.sources.schemas import (
     COST_FEED,
     COSTS,
     CREDIT,
+    MARKET_REVENUE,
+    MARKET_SPEND,
     REPLIES,
     RULES,
     SESSION_FEED,
@@ -24,7 +26,10 @@ from touchledger.sources.schemas import (
     TableSpec,
 )
 
-TABLES = (SESSIONS, CONVERSIONS, COSTS, CREDIT, TRAINING, REPLIES, RULES, SESSION_FEED, CONVERSION_FEED, COST_FEED)
+TABLES = (
+    *(SESSIONS, CONVERSIONS, COSTS, CREDIT, TRAINING, REPLIES, RULES),
+    *(SESSION_FEED, CONVERSION_FEED, COST_FEED, MARKET_SPEND, MARKET_REVENUE),
+)
 
 UNPAID = ["Direct Traffic", "Organic Traffic"]
 CHANNELS = [*UNPAID, "Paid Search Brand", "Social Ads", "Video Ads", "Referral", "Display Ads"]

@@ -18,12 +18,14 @@ from touchledger.plans.data_driven import (
     channel_incrementality,
     channel_order_rates,
     journey_segments,
+    market_media_mix,
     markov_removal_attribution,
     media_mix_model,
     shapley_attribution,
 )
 from touchledger.plans.journeys_sql import CHANNEL_TRANSITIONS_SQL
 from touchledger.sources.inputs import Inputs
+from touchledger.sources.schemas import MARKET_REVENUE, MARKET_SPEND
 from touchledger.sources.tables import Table
 
 
@@ -189,6 +191,26 @@ def test_the_media_mix_counts_days_without_sessions_and_refuses_too_few(spark, t
     assert media_mix_model(spark, shop.order("c20", "u", noon(20)).write(tmp_path)).count() == 1
 
 
+def test_each_market_gets_its_own_shape_and_returns(spark, tmp_path):
+    generator, shop, truth = np.random.default_rng(0), Shop(), {}
+    for market, carry_over, days in [(1, 0.2, 200), (2, 0.8, 200), (3, 0.4, 15)]:
+        spend = generator.gamma(2, 50, days)
+        stock = np.convolve(spend, carry_over ** np.arange(days))[:days]
+        driven = 1000 * market * stock / (stock + stock.mean())
+        truth[market] = np.delete(driven, 9).sum() / spend.sum()
+        for day in range(days):
+            booking = 1000 * market + day, market, noon(day)[:10]
+            shop.add(MARKET_SPEND, (*booking, "Radio", spend[day]))
+            if day != 9:
+                shop.add(MARKET_REVENUE, (*booking, 500 + driven[day] + generator.normal(0, 5)))
+    shop.add(MARKET_SPEND, (1, 1, "2023-02-30", "Radio", 1e9), (2, 1, noon(3)[:10], "Free", None))
+    shop.add(MARKET_SPEND, (3, 1, noon(201)[:10], "Too late", 5.0)).add(MARKET_REVENUE, (1, 4, noon(0)[:10], 1.0))
+    fast, too_late, slow, young = sorted(market_media_mix(spark, shop.write(tmp_path)).collect())
+    assert (fast.carry_over, slow.carry_over) == (0.2, 0.8)
+    assert [fast.roas, slow.roas] == pytest.approx([truth[1], truth[2]], rel=0.02)
+    assert too_late.roas_low == 0 and young.cost > 0 and young.roas is None
+
+
 @pytest.mark.parametrize("effect", [0, 0.1])
 def test_the_interval_covers_the_true_effect_when_ads_and_orders_come_at_random_times(spark, tmp_path, effect):
     generator, shop, caused = random.Random(0), Shop(), 0

@@ -5,13 +5,13 @@ spend carried over from day to day, passed through a saturating curve and scaled
 cannot tell dozens of effects apart, so the returns share a wide normal prior. Small channels then stay near the
 common return, with an interval that says so.
 
-Channels enter only through a days-by-days sum, so there may be any number of them. Each candidate shape of
-carry-over and saturation is tried in a task of its own, and judged by its error on days that are held out in turn.
+Channels enter only through a summary with at most one column per day, so there may be any number of them. Each
+candidate shape of carry-over and saturation is judged by its error on days that are held out in turn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, product
@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchledger.frames import literal_frame, union_all
 from touchledger.functions.numeric import snap, sums
@@ -39,6 +40,7 @@ RESULT_DDL = (
 )
 
 _STRETCHES = 5
+_TINY = 1e-100
 _NOISE_SHARES = np.geomspace(1e-8, 2, 120)
 _Z_95 = NormalDist().inv_cdf(0.975)
 
@@ -53,7 +55,7 @@ def fit_media_mix(spend: DataFrame, revenue: DataFrame) -> DataFrame:
     """
     spark, spend = spend.sparkSession, materialize(spend)
     share_package(spark)
-    channels = materialize(paid_channels(spend))
+    channels = materialize(_paid_channels(spend))
     [(total_cost,)] = channels.agg(F.sum("cost")).collect()
     if total_cost is None:
         return literal_frame(spark, [], RESULT_DDL)
@@ -64,14 +66,37 @@ def fit_media_mix(spend: DataFrame, revenue: DataFrame) -> DataFrame:
 
     trials = channels.withColumn("shape", F.explode(F.lit(list(range(len(SHAPES))))))
     tried = trials.repartitionById(len(SHAPES), "shape").mapInPandas(
-        partial(_try_shape, sales), "error DOUBLE, shape INT, products ARRAY<DOUBLE>, total ARRAY<DOUBLE>"
+        partial(_try_shape, sales), "error DOUBLE, shape INT, factor ARRAY<DOUBLE>, total ARRAY<DOUBLE>"
     )
-    error, shape, products, total = tried.orderBy("error", "shape").first()
-    mix = Mix(sales, shape, np.reshape(products, (len(total), -1)), np.array(total))
+    error, shape, factor, total = tried.orderBy("error", "shape").first()
+    mix = Mix(sales, shape, np.reshape(factor, (len(total), -1)), np.array(total))
     return channels.mapInPandas(partial(mix.estimates, error), RESULT_DDL)
 
 
-def paid_channels(spend: DataFrame, *keys: str) -> DataFrame:
+def fit_market_mixes(spend: DataFrame, revenue: DataFrame) -> DataFrame:
+    """``fit_media_mix`` for each ``market_id`` by itself, in a task that gets only the market's daily totals.
+
+    Only days with a revenue row count, but spend on the days between still carries over. The channels of a market
+    with fewer than ``MIN_DAYS`` such days have their cost and no estimates.
+    """
+    share_package(spend.sparkSession)
+    columns = ["market_id", *StructType.fromDDL(RESULT_DDL).names]
+
+    def fit(key: tuple[int], channels: pd.DataFrame, booked: pd.DataFrame) -> pd.DataFrame:
+        if channels.empty or len(booked) < MIN_DAYS:
+            return channels.reindex(columns=columns)
+        booked = booked.sort_values("day")
+        sales = Sales(booked["day"].to_numpy(), booked["revenue"].to_numpy(), channels["cost"].sum())
+        mixes = [Mix.of(sales, shape, [channels]) for shape in range(len(SHAPES))]
+        error, shape = min((sales.holdout_error(mix.effects), mix.shape) for mix in mixes)
+        [estimates] = mixes[shape].estimates(error, [channels])
+        return estimates.set_axis(columns[1:], axis=1).assign(market_id=key[0])
+
+    markets = _paid_channels(spend, "market_id").groupBy("market_id").cogroup(revenue.groupBy("market_id"))
+    return markets.applyInPandas(fit, f"market_id BIGINT, {RESULT_DDL}")
+
+
+def _paid_channels(spend: DataFrame, *keys: str) -> DataFrame:
     """Channels with their total ``cost`` and its ``days`` and ``amounts``, which the calendar bounds."""
     channels = spend.groupBy(*keys, "channel_name").agg(
         F.collect_list(F.struct("day", "cost")).alias("series"), *sums("cost")
@@ -101,72 +126,86 @@ class Sales:
         carry_over, half_saturation = SHAPES[shape]
         stock = np.zeros((len(self.days), len(channels)))
         for column, (days, amounts) in enumerate(zip(channels["days"], channels["amounts"])):
-            stock[np.searchsorted(self.days, days), column] = np.maximum(amounts, 0)
+            # Spend first shows on the next day that counts, and after the last one not at all.
+            shown = days <= self.days[-1]
+            rows = np.searchsorted(self.days, days[shown])
+            left = np.maximum(amounts[shown], 0) * carry_over ** (self.days[rows] - days[shown])
+            stock[:, column] = np.bincount(rows, left, len(self.days))
         for row, gap in enumerate(np.diff(self.days), start=1):
             stock[row] += carry_over**gap * stock[row - 1]
-        return stock / (stock + half_saturation * stock.mean(axis=0))
+        return stock / np.maximum(stock + half_saturation * stock.mean(axis=0), _TINY)
+
+    def precision(self, effects: np.ndarray, known: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """Applies the inverse covariance of the known days' revenue apart from its baseline, at the likeliest noise.
 
-    def precision(self, covariance: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """The inverse covariance of the known days' revenue apart from its baseline, with the likeliest noise."""
+        The covariance that spend causes is ``effects @ effects.T``.
+        """
         baseline = self.baseline()[known]
-        free = np.linalg.svd(baseline)[0][:, np.linalg.matrix_rank(baseline) :]
-        variances, axes = np.linalg.eigh(free.T @ covariance[np.ix_(known, known)] @ free)
-        axes = free @ axes
-        squares = (self.revenue[known] @ axes) ** 2
-        totals = np.maximum(variances, 0) + _NOISE_SHARES[:, None] * max(squares.mean(), 1e-6)
-        return axes / totals[(np.log(totals) + squares / totals).sum(axis=1).argmin()] @ axes.T
-
-    def holdout_error(self, covariance: np.ndarray) -> float:
+        onto_baseline = np.linalg.pinv(baseline)
+
+        def beyond_baseline(values: np.ndarray) -> np.ndarray:
+            return values - baseline @ (onto_baseline @ values)
+
+        free, revenue = len(baseline) - np.linalg.matrix_rank(baseline), beyond_baseline(self.revenue[known])
+        axes, spreads, _ = np.linalg.svd(beyond_baseline(effects[known]), full_matrices=False)
+        axes, variances = beyond_baseline(axes[:, :free]), spreads[:free] ** 2
+        noises = _NOISE_SHARES * max(revenue @ revenue / free, 1e-6)
+        explained = variances / (variances + noises[:, None])
+        misfit = (revenue @ revenue - explained @ (revenue @ axes) ** 2) / noises
+        best = np.argmin(misfit + free * np.log(noises) + np.log1p(variances / noises[:, None]).sum(axis=1))
+        return lambda values: (beyond_baseline(values) - (axes * explained[best]) @ (axes.T @ values)) / noises[best]
+
+    def holdout_error(self, effects: np.ndarray) -> float:
         """Neighbouring days share their carry-over, so whole stretches are held out rather than single days."""
         baseline, stretches, error = self.baseline(), np.arange(len(self.days)) * _STRETCHES // len(self.days), 0.0
         for known in (stretches != stretch for stretch in range(_STRETCHES)):
-            rest = self.revenue - covariance[:, known] @ (self.precision(covariance, known) @ self.revenue[known])
+            rest = self.revenue - effects @ (self.precision(effects, known)(self.revenue[known]) @ effects[known])
             error += np.abs(rest - baseline @ np.linalg.lstsq(baseline[known], rest[known])[0])[~known].sum()
         return round(float(error / (np.abs(self.revenue).sum() or 1.0)), 9)
 
 
 @dataclass(frozen=True)
 class Mix:
-    """The sums over all channels of their effective spend (``total``) and of its outer ``products``, for one shape."""
+    """For one shape, the ``total`` of all channels' effective spend and a ``factor`` of its summed outer products."""
 
     sales: Sales
     shape: int
-    products: np.ndarray
+    factor: np.ndarray
     total: np.ndarray
 
     @classmethod
     def of(cls, sales: Sales, shape: int, batches: Iterable[pd.DataFrame]) -> Mix:
-        products, total = 0.0, 0.0
+        factor, total = np.zeros((len(sales.days), 0)), np.zeros(len(sales.days))
         for channels in batches:
             effective = _effective_spend(channels, sales.pressure(channels, shape))
-            products, total = products + effective @ effective.T, total + effective.sum(axis=1)
-        return cls(sales, shape, products, total)
+            factor, total = np.linalg.qr(np.hstack([factor, effective]).T, "r").T, total + effective.sum(axis=1)
+        return cls(sales, shape, factor, total)
 
     @property
-    def covariance(self) -> np.ndarray:
-        return self.sales.prior_variance * (self.products + np.outer(self.total, self.total))
+    def effects(self) -> np.ndarray:
+        return np.sqrt(self.sales.prior_variance) * np.column_stack([self.factor, self.total])
 
     def estimates(self, error: float, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sales = self.sales
-        precision = sales.precision(self.covariance, np.ones(len(sales.days), bool))
-        verdict = *SHAPES[self.shape], error, sales.holdout_error(np.zeros_like(self.products))
+        weigh = sales.precision(self.effects, np.ones(len(sales.days), bool))
+        fit = *SHAPES[self.shape], error, sales.holdout_error(np.zeros((len(sales.days), 1)))
         for channels in batches:
             pressure = sales.pressure(channels, self.shape)
             with_revenue = sales.prior_variance * (_effective_spend(channels, pressure) + self.total[:, None])
-            mean = sales.revenue @ precision @ with_revenue
-            variance = 2 * sales.prior_variance - (with_revenue * (precision @ with_revenue)).sum(axis=0)
+            mean = weigh(sales.revenue) @ with_revenue
+            variance = 2 * sales.prior_variance - (with_revenue * weigh(with_revenue)).sum(axis=0)
             roas, low, high = np.maximum(mean + np.outer([0, -_Z_95, _Z_95], np.sqrt(np.maximum(variance, 0))), 0)
             # What a channel would earn on top, per euro, if all its spend grew by a small common factor.
-            marginal = roas * (pressure * (1 - pressure)).sum(axis=0) / pressure.sum(axis=0)
+            marginal = roas * (pressure * (1 - pressure)).sum(axis=0) / np.maximum(pressure.sum(axis=0), _TINY)
             rows = zip(channels["channel_name"], channels["cost"], roas * channels["cost"], roas, low, high, marginal)
-            yield pd.DataFrame((*row, *verdict) for row in rows)
+            yield pd.DataFrame((*row, *fit) for row in rows)
 
 
 def _effective_spend(channels: pd.DataFrame, pressure: np.ndarray) -> np.ndarray:
-    return pressure * (channels["cost"].to_numpy() / pressure.sum(axis=0))
+    return pressure * (channels["cost"].to_numpy() / np.maximum(pressure.sum(axis=0), _TINY))
 
 
 def _try_shape(sales: Sales, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     first = next(batches)
     mix = Mix.of(sales, int(first["shape"][0]), chain([first], batches))
-    yield pd.DataFrame([(sales.holdout_error(mix.covariance), mix.shape, mix.products.ravel(), mix.total)])
+    yield pd.DataFrame([(sales.holdout_error(mix.effects), mix.shape, mix.factor.ravel(), mix.total)])

@@ -7,7 +7,7 @@ from touchledger.functions.calendar import day_number, epoch_day
 from touchledger.functions.numeric import snap, sums
 from touchledger.models.incrementality import matched_effects, study_exposures
 from touchledger.models.markov import removal_effects
-from touchledger.models.media_mix import fit_media_mix
+from touchledger.models.media_mix import fit_market_mixes, fit_media_mix
 from touchledger.models.mixes import distinct_mixes, journey_mixes
 from touchledger.models.order_rates import order_rates
 from touchledger.models.segments import segment_mixes
@@ -19,7 +19,7 @@ from touchledger.operators.skew import lookup
 from touchledger.operators.transitions import count_transitions
 from touchledger.scratch import materialize, scratch_path
 from touchledger.sources.inputs import Inputs
-from touchledger.sources.schemas import TableSpec
+from touchledger.sources.schemas import MARKET_REVENUE, MARKET_SPEND, TableSpec
 from touchledger.sources.tables import Table
 
 SEGMENT_PROFILES = TableSpec(
@@ -71,6 +71,14 @@ def media_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_media_mix(spend, revenue)
 
 
+def market_media_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the media mix of every sales region that tracks no sessions, from its daily books of spend and revenue."""
+    inputs = Inputs(spark, data_dir)
+    spend = on_real_days(inputs.read(MARKET_SPEND), "spend_date").groupBy("market_id", "channel_name", "day")
+    revenue = on_real_days(inputs.read(MARKET_REVENUE), "revenue_date").groupBy("market_id", "day")
+    return fit_market_mixes(spend.agg(*sums("cost")), revenue.agg(*sums("revenue")))
+
+
 def channel_incrementality(
     spark: SparkSession,
     data_dir: str,

@@ -116,6 +116,19 @@ RULES = TableSpec(
     key=("rule_set", "phase"),
 )
 
+MARKET_SPEND = TableSpec(
+    "market_spend",
+    {"spend_id": "BIGINT", "market_id": "BIGINT", "spend_date": "STRING", "channel_name": "STRING", "cost": "DOUBLE"},
+    key=("spend_id",),
+    nullable=("cost",),
+)
+
+MARKET_REVENUE = TableSpec(
+    "market_revenue",
+    {"revenue_id": "BIGINT", "market_id": "BIGINT", "revenue_date": "STRING", "revenue": "DOUBLE"},
+    key=("revenue_id",),
+)
+
 SESSION_FEED = _feed_of(SESSIONS, "session_feed")
 CONVERSION_FEED = _feed_of(CONVERSIONS, "conversion_feed")
 COST_FEED = _feed_of(COSTS, "cost_feed")
