@@ -33,7 +33,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     described = materialize(with_statistics(read_documents(spark, sf_dir)).select("doc_id", "statistics"))
     held_out = fold(5) == 0
     model = fit_quality(described, read_table(spark, sf_dir, "labels").where(~held_out))
-    return _verdicts(model.score(described), held_out, QUALITY_THRESHOLD)
+    return _predictions(model.score(described), held_out, QUALITY_THRESHOLD)
 
 
 def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
@@ -45,7 +45,7 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document's toxicity, and mark those whose labels are ``held_out`` of training."""
     scored = toxicity_model(spark, sf_dir).score(read_documents(spark, sf_dir))
-    return _verdicts(scored, _toxicity_holdout(), TOXICITY_THRESHOLD)
+    return _predictions(scored, _toxicity_holdout(), TOXICITY_THRESHOLD)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def _toxicity_holdout() -> Column:
     return fold(3) == 1
 
 
-def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
