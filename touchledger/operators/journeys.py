@@ -32,15 +32,21 @@ def _pair_up(hot: HotKeys, sessions: DataFrame, conversions: DataFrame) -> DataF
     return hot.pair_up(sessions, conversions, left_id="session_id", right_id="conv_id").where(_precedes())
 
 
+def hot_users(sessions: DataFrame, conversions: DataFrame) -> HotKeys:
+    """The users whose journeys are too much for one task. They also serve for any subset of these rows."""
+    return HotKeys.of_pairs(sessions, conversions, "user_id")
+
+
 def journey_pairs(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """One row per journey and session, in no order, with all columns of both and their two datetimes."""
-    hot = HotKeys.of_pairs(sessions, conversions, "user_id")
-    return _pair_up(hot, *_with_datetimes(sessions, conversions))
+    return _pair_up(hot_users(sessions, conversions), *_with_datetimes(sessions, conversions))
 
 
-def journey_groups(sessions: DataFrame, conversions: DataFrame, *columns: str) -> OrderedGroups:
+def journey_groups(
+    sessions: DataFrame, conversions: DataFrame, *columns: str, hot: HotKeys | None = None
+) -> OrderedGroups:
     """Journeys as groups ordered by session time and id, holding their ids and the given ``columns``."""
-    hot = HotKeys.of_pairs(sessions, conversions, "user_id")
+    hot = hot_users(sessions, conversions) if hot is None else hot
     sessions, conversions = _with_datetimes(sessions, conversions)
     kept = list(dict.fromkeys([*_JOURNEY_KEY, *_JOURNEY_ORDER, *columns]))
     ordinary = hot.others(sessions).join(hot.others(conversions), "user_id").where(_precedes()).select(kept)
@@ -48,9 +54,11 @@ def journey_groups(sessions: DataFrame, conversions: DataFrame, *columns: str) -
     return OrderedGroups.from_parts(ordinary, heavy, _JOURNEY_KEY, _JOURNEY_ORDER)
 
 
-def numbered_journeys(sessions: DataFrame, conversions: DataFrame, *columns: str) -> OrderedGroups:
+def numbered_journeys(
+    sessions: DataFrame, conversions: DataFrame, *columns: str, hot: HotKeys | None = None
+) -> OrderedGroups:
     """``journey_groups`` with each session's ``position``, from 1, and the ``journey_length``."""
-    return journey_groups(sessions, conversions, *columns).numbered("position", "journey_length")
+    return journey_groups(sessions, conversions, *columns, hot=hot).numbered("position", "journey_length")
 
 
 def journey_record() -> list[Column]:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.numeric import is_set, or_zero, snap
 from touchledger.operators.journeys import numbered_journeys
 from touchledger.operators.ordered import Fold, OrderedGroups, Span
+from touchledger.operators.skew import HotKeys
 from touchledger.sources.schemas import FLAGS
 
 PHASES = ("initializer", "holder", "closer")
@@ -162,9 +163,11 @@ class PhaseModel:
         settings = [(self.weights[phase], *astuple(self.rules[phase])) for phase in PHASES]
         return hashlib.sha256(json.dumps(settings).encode()).hexdigest()[:16]
 
-    def score(self, sessions: DataFrame, conversions: DataFrame, *columns: str) -> DataFrame:
+    def score(
+        self, sessions: DataFrame, conversions: DataFrame, *columns: str, hot: HotKeys | None = None
+    ) -> DataFrame:
         """``conv_id``, ``session_id``, ``ihc`` and further ``columns`` for every conversion's whole journey."""
-        journeys = numbered_journeys(sessions, conversions, *MODEL_INPUTS, *columns).stored()
+        journeys = numbered_journeys(sessions, conversions, *MODEL_INPUTS, *columns, hot=hot).stored()
         credited = redistribute(with_phase_shares(journeys), self.rules).rows()
         earned = sum(F.col(f"{phase}_credit") * self.weights[phase] for phase in PHASES)
         at_stake = sum(F.when(F.col(f"{phase}_total") > 0, self.weights[phase]).otherwise(0.0) for phase in PHASES)

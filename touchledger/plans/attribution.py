@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from touchledger.frames import literal_frame, union_all
 from touchledger.functions.calendar import DateRange, is_real_date
 from touchledger.operators.events import conversions_within, sessions_within
+from touchledger.operators.journeys import hot_users
 from touchledger.operators.phase_model import DEFAULT_CONVERSION_TYPE, DEFAULT_RULE_SET, PhaseModel
 from touchledger.operators.replies import winning_entries
 from touchledger.operators.report import Ledger, ReportStyle, with_cost, with_kpis
@@ -33,8 +34,10 @@ _MAX_MONTHS_WITHOUT_STAGING = 4
 
 def model_credit(inputs: Inputs, model: PhaseModel, dates: DateRange = DateRange()) -> DataFrame:
     """Credit and ``revenue`` for the journeys outside the training set. The dates limit orders and sessions."""
-    conversions = outside_training(conversions_within(inputs.conversions, dates), inputs.training)
-    return model.score(sessions_within(inputs.sessions, dates), conversions, "revenue")
+    sessions, conversions = sessions_within(inputs.sessions, dates), conversions_within(inputs.conversions, dates)
+    # Looked for before the training set is taken out, which would otherwise be joined twice.
+    hot = hot_users(sessions, conversions)
+    return model.score(sessions, outside_training(conversions, inputs.training), "revenue", hot=hot)
 
 
 @dataclass(frozen=True)
