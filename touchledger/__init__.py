@@ -4,4 +4,4 @@ From sessions, their costs and orders, the library builds each order's journey,
 sessions that led to it, and reports what every channel cost and earned.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

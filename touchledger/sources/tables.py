@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.filesystem import Location
-from touchledger.frames import estimated_bytes, literal_frame, union_all
+from touchledger.frames import estimated_bytes, literal_frame
+from touchledger.functions.numeric import or_zero
 from touchledger.sources.constraints import require_integrity
 from touchledger.sources.schemas import TableSpec
 from touchledger.sources.versions import Version, VersionedFolder
@@ -18,6 +19,9 @@ log = logging.getLogger(__name__)
 
 MAX_PATCHES = 16
 
+# Rows and removed keys that were added to a table carry the number of their commit. Those of its first folder lack it.
+_COMMIT = "_commit"
+
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
@@ -116,7 +120,7 @@ class Table(VersionedFolder):
         before = self.current()
         removals = dict(before.removals)
         if before.folders:
-            removals[folder] = folder if replacing is None else self._write(replacing.select(self._patch_key))
+            removals[folder] = folder if replacing is None else self._write_keys(replacing)
         self.commit(Version([*before.folders, folder], removals, label))
         if len(removals) >= MAX_PATCHES:
             self._compact()
@@ -129,21 +133,17 @@ class Table(VersionedFolder):
             self.replace(self.read(), version.label)
             return
         merged = self._write_rows(self._rows_of(Version(patches, version.removals)))
-        keys = self._write(self._scan(list(version.removals.values())).select(self._patch_key).distinct())
+        keys = self._write_keys(self._scan(list(version.removals.values())).select(self._patch_key).distinct())
         self.commit(Version([base, merged], {merged: keys}, version.label))
 
     def _rows_of(self, version: Version, narrow: Narrowing | None = None) -> DataFrame:
         narrow = narrow or (lambda rows: rows)
         if not version.removals:
             return narrow(self._scan(version.folders))
-        age = {folder: F.lit(number) for number, folder in enumerate(version.folders)}
-        rows = narrow(union_all(self._scan([folder]).withColumn("_added", age[folder]) for folder in version.folders))
-        removed = union_all(
-            self._scan([keys]).select(*self._patch_key, age[folder].alias("_removed"))
-            for folder, keys in version.removals.items()
-        )
-        superseded = [*(rows[name] == removed[name] for name in self._patch_key), rows["_added"] < removed["_removed"]]
-        return rows.join(removed, superseded, "left_anti").drop("_added")
+        rows = narrow(self._scan(version.folders, numbered=True))
+        removed = self._scan(list(version.removals.values()), numbered=True)
+        same_key = [rows[name] == removed[name] for name in self._patch_key]
+        return rows.join(removed, [*same_key, or_zero(rows[_COMMIT]) < removed[_COMMIT]], "left_anti").drop(_COMMIT)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         declared = [F.col(name).cast(sql_type) for name, sql_type in self.spec.columns.items()]
@@ -155,14 +155,21 @@ class Table(VersionedFolder):
         if self.spec.clustered_by:
             order = list(dict.fromkeys([self.spec.clustered_by, *self.spec.key]))
             rows = (rows.repartitionByRange(*order) if whole else rows).sortWithinPartitions(order)
-        return self._write(rows)
+        return self._write(rows if whole else self._numbered(rows))
+
+    def _write_keys(self, rows: DataFrame) -> str:
+        return self._write(self._numbered(rows.select(self._patch_key)))
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_COMMIT, F.lit(self._number + 1).cast("long"))
 
     def _write(self, rows: DataFrame) -> str:
         folder = self.new_folder()
         rows.write.parquet(self.path_of(folder))
         return folder
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], numbered: bool = False) -> DataFrame:
         if not folders:
             return literal_frame(self.spark, [], self.spec.ddl)
-        return self.spark.read.schema(self.spec.ddl).parquet(*map(self.path_of, folders))
+        ddl = f"{self.spec.ddl}, {_COMMIT} BIGINT" if numbered else self.spec.ddl
+        return self.spark.read.schema(ddl).parquet(*map(self.path_of, folders))

@@ -26,7 +26,7 @@ DELIVERIES = TableSpec(
         "channel_name": "STRING",
         "cost": "DOUBLE",
     },
-    key=("is_session", "feed_id"),
+    key=("session_id", "is_session", "feed_id"),
     nullable=("channel_name", "cost"),
     clustered_by="session_id",
 )
