@@ -1,7 +1,7 @@
 """The attribution run on a daily schedule, with a history of every report that it has published."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from touchledger.operators.merge import latest_per_key
 from touchledger.operators.phase_model import DEFAULT_RULE_SET
 from touchledger.operators.report import CHANNEL_DAY, Ledger, figures_moved, with_kpis
 from touchledger.plans.attribution import model_credit
-from touchledger.plans.ingest import quarantine_incomplete
+from touchledger.plans.ingest import SOURCE_TABLES, quarantine_incomplete
 from touchledger.plans.reports import export_report
 from touchledger.plans.rescoring import rescore_users
 from touchledger.plans.training import load_model
@@ -32,11 +32,11 @@ REPORT_HISTORY = TableSpec(
     key=("run_date", *CHANNEL_DAY),
 )
 
-_FEEDS = [
-    (schemas.SESSIONS, schemas.SESSION_FEED),
-    (schemas.CONVERSIONS, schemas.CONVERSION_FEED),
-    (schemas.COSTS, schemas.COST_FEED),
-]
+_FEEDS = {
+    schemas.SESSIONS.name: schemas.SESSION_FEED,
+    schemas.CONVERSIONS.name: schemas.CONVERSION_FEED,
+    schemas.COSTS.name: schemas.COST_FEED,
+}
 _LABEL = "daily run of "
 
 
@@ -64,11 +64,9 @@ def scheduled_daily_runs(
 ) -> DataFrame:
     """Catch up with ``daily_run`` for the first date and every later one with a delivery, and return all reports."""
     day_number(first_date)
-    inputs = Inputs(spark, data_dir)
-    runs = DailyRuns(inputs, output_dir or scratch_path(spark), rule_set)
-    received = union_all(inputs.read(feed).select(_received_date()) for _, feed in _FEEDS)
-    later = received.where(F.col("received_date") > first_date).distinct().collect()
-    for (run_date,) in [(first_date,), *sorted(later)]:
+    runs = DailyRuns(Inputs(spark, data_dir), output_dir or scratch_path(spark), rule_set)
+    later = {date for dates in runs.delivery_dates.values() for date in dates if date > first_date}
+    for run_date in [first_date, *sorted(later)]:
         runs.advance_to(run_date)
     return runs.history.read()
 
@@ -84,8 +82,9 @@ class DailyRuns:
         self.inputs = inputs
         self.output_dir = output_dir
         self.model = load_model(inputs, rule_set)
-        self.merged = [Table(inputs.spark, output_dir, spec) for spec, _ in _FEEDS]
-        concurrently(inputs.spark, *(partial(table.create_if_absent, inputs.find(table.spec)) for table in self.merged))
+        self.merged = {spec.name: Table(inputs.spark, output_dir, spec) for spec in SOURCE_TABLES}
+        copies = [partial(table.create_if_absent, inputs.find(table.spec)) for table in self.merged.values()]
+        self.delivery_dates, *_ = concurrently(inputs.spark, partial(_delivery_dates, inputs), *copies)
         self.credit, self.report, self.history = (
             Table(inputs.spark, output_dir, spec).create_if_absent()
             for spec in (schemas.CREDIT, schemas.REPORT, REPORT_HISTORY)
@@ -96,34 +95,61 @@ class DailyRuns:
         for date in (_reached(self.credit), run_date):
             if date > _reached(self.history):
                 with scratch_scope(self.inputs.spark):
-                    self.take_deliveries(date)
-                    self.publish_report(date)
+                    self._run(date)
                 log.info("finished the run of %s", date)
 
-    def take_deliveries(self, date: str) -> None:
-        """The credit comes first, while the tables still show whom a corrected row used to belong to."""
+    def _run(self, date: str) -> None:
         spark, label = self.inputs.spark, _LABEL + date
-        received = [self.inputs.read(feed).where(_received_date() <= date) for _, feed in _FEEDS]
-        news = concurrently(spark, *(partial(_new_winners, *pair) for pair in zip(self.merged, received)))
-
+        behind = [
+            name
+            for name, table in self.merged.items()
+            if any(_reached(table) < received <= date for received in self.delivery_dates.get(name, []))
+        ]
+        news = dict(zip(behind, concurrently(spark, *(partial(self._new_winners, name, date) for name in behind))))
+        before = {name: table.read() for name, table in self.merged.items()}
+        after = {
+            name: before[name].join(rows, list(self.merged[name].spec.key), "left_anti").unionByName(rows)
+            for name, rows in news.items()
+        }
+        old, new = self.inputs.with_tables(before), self.inputs.with_tables(before | after)
+        # The credit comes first, while the tables still show whom a corrected row used to belong to.
+        quarantines = [partial(self._quarantine, name, date) for name in behind]
+        concurrently(spark, partial(self._update_credit, date, old, new, news), *quarantines)
+        merges = [partial(self.merged[name].merge, rows, label) for name, rows in news.items()]
+        report, *_ = concurrently(spark, partial(self._publish_report, new, label), *merges)
+        self.history.append(self._edition(report, date), label)
+
+    def _received(self, name: str, date: str) -> DataFrame:
+        return self.inputs.read(_FEEDS[name]).where(_received_date() <= date)
+
+    def _new_winners(self, name: str, date: str) -> DataFrame:
+        """The rows that a table lacks. A delivery loses to one with a higher id, even if that came earlier."""
+        table = self.merged[name]
+        complete = self._received(name, date).dropna(subset=table.spec.required)
+        winners = latest_per_key(complete, table.spec.key, ["feed_id"])
+        return materialize(winners.where(_received_date() > _reached(table)).select(*table.spec.columns))
+
+    def _quarantine(self, name: str, date: str) -> None:
+        quarantine_incomplete(self._received(name, date), self.merged[name].spec, _FEEDS[name], self.output_dir)
+
+    def _update_credit(self, date: str, old: Inputs, new: Inputs, news: Mapping[str, DataFrame]) -> None:
+        """Score everyone at first and after a change of model, and otherwise only the users with new rows."""
+        label, sources = _LABEL + date + self._basis, (schemas.SESSIONS, schemas.CONVERSIONS)
         if not (self.credit.current().label or "").endswith(self._basis):
-            self.credit.replace(model_credit(self._tables(news), self.model).drop("revenue"), label + self._basis)
-        elif _reached(self.credit) < date:
-            sessions, orders, _ = news
-            if sessions.isEmpty() and orders.isEmpty():
-                self.credit.relabel(label + self._basis)
-            else:
-                rescore_users(self.credit, self._tables(), self.model, sessions, orders, label + self._basis)
-
-        steps = [partial(table.merge, rows, label) for table, rows in zip(self.merged, news)]
-        for deliveries, (spec, feed) in zip(received, _FEEDS):
-            steps.append(partial(quarantine_incomplete, deliveries, spec, feed, self.output_dir))
-        concurrently(spark, *steps, at_once=len(steps))
-
-    def publish_report(self, date: str) -> None:
-        label = _LABEL + date
-        report = self.report.replace(Ledger.of(self._tables(), self.credit.read()).report(), label)
+            self.credit.replace(model_credit(new, self.model).drop("revenue"), label)
+        elif _reached(self.credit) < date and any(spec.name in news for spec in sources):
+            sessions, orders = (news.get(spec.name, old.read(spec).limit(0)) for spec in sources)
+            rescore_users(self.credit, old, self.model, sessions, orders, label)
+        else:
+            self.credit.relabel(label)
+
+    def _publish_report(self, tables: Inputs, label: str) -> DataFrame:
+        report = self.report.replace(Ledger.of(tables, self.credit.read()).report(), label)
         export_report(report, self.output_dir)
+        return report
+
+    def _edition(self, report: DataFrame, date: str) -> DataFrame:
+        """The report's rows for the history. One that the last edition lacks starts anew."""
         previous = self.history.read().where(F.col("run_date") == _reached(self.history))
         rows = with_kpis(report).join(previous.select(*CHANNEL_DAY, F.struct("*").alias("old")), CHANNEL_DAY, "left")
         unchanged = ~figures_moved(F.col("old"), F.struct(*schemas.REPORT.columns))
@@ -132,14 +158,13 @@ class DailyRuns:
             "inserted_date": F.coalesce("old.inserted_date", F.lit(date)),
             "updated_date": F.when(unchanged, F.col("old.updated_date")).otherwise(date),
         }
-        self.history.append(rows.withColumns(dates).drop("old"), label)
+        return rows.withColumns(dates).drop("old")
 
-    def _tables(self, news: Sequence[DataFrame] = ()) -> Inputs:
-        """The merged tables as they are, or as they will be with these new rows."""
-        tables = {table.spec.name: table.read() for table in self.merged}
-        for (spec, _), rows in zip(_FEEDS, news):
-            tables[spec.name] = tables[spec.name].join(rows, list(spec.key), "left_anti").unionByName(rows)
-        return self.inputs.with_tables(tables)
+
+def _delivery_dates(inputs: Inputs) -> dict[str, list[str]]:
+    """For each table, the days on which anything was delivered for it; the calendar bounds their number."""
+    received = [inputs.read(feed).select(F.lit(name).alias("table"), _received_date()) for name, feed in _FEEDS.items()]
+    return dict(union_all(received).groupBy("table").agg(F.collect_set("received_date")).collect())
 
 
 def _received_date() -> Column:
@@ -150,9 +175,3 @@ def _reached(table: Table) -> str:
     """The date of the last run that committed to the table; empty if another job has written since, or none has."""
     label = table.current().label or ""
     return label.removeprefix(_LABEL).partition(" ")[0] if label.startswith(_LABEL) else ""
-
-
-def _new_winners(table: Table, received: DataFrame) -> DataFrame:
-    """The rows that a table lacks. A delivery loses to one with a higher id, even if that came on an earlier day."""
-    winners = latest_per_key(received.dropna(subset=table.spec.required), table.spec.key, ["feed_id"])
-    return materialize(winners.where(_received_date() > _reached(table)).select(*table.spec.columns))
