@@ -12,7 +12,7 @@ from touchledger.frames import literal_frame
 from touchledger.llm.components import connected_components
 from touchledger.llm.corpus import read_table
 from touchledger.llm.queries import near_duplicate_groups
-from touchledger.llm.simhash import drop_near_duplicates, fingerprint, near_links, unary_counts
+from touchledger.llm.simhash import drop_near_duplicates, fingerprint, near_links, simhash_groups, unary_counts
 
 
 @pytest.mark.parametrize("text", ["", " \x0b", "One", "ÉA b", "a b c d", "a b\x1cc \x0c d e", "x y z " * 9])
@@ -60,6 +60,14 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "text"), {copies[0], *odd_rows()} - set(without_words))
 
 
+def test_a_group_with_a_third_of_all_rows_is_the_same_when_salted(spark, eager_splitting):
+    original = prose(1, 1000)
+    rows = [(number, f"{original} {prose(number, number % 8)}") for number in range(100)]
+    rows += [(number, prose(number, 20)) for number in range(100, 300)]
+    groups = brute_force.hamming_groups({doc_id: fingerprint(text) for doc_id, text in rows}, 3)
+    assert_rows(simhash_groups(documents(spark, rows)).select("doc_id", "component_id"), groups.items())
+
+
 def test_the_groups_of_a_corpus_are_those_of_all_pairs(spark, small_dir):
     texts = read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     fingerprints = {doc_id: brute_force.simhash(text) for doc_id, text in texts}

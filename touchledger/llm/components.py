@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from touchledger.llm.batches import gathered, prepare_workers
 from touchledger.llm.words import mix
+from touchledger.operators.skew import lookup
 from touchledger.scratch import materialize
 
 LINKS_PER_TASK = 250_000
@@ -35,7 +36,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     labels = rounds.pop() if rounds else links.toDF("node", "component")
     for earlier in reversed(rounds):
-        joined = earlier.join(labels.toDF("component", "final"), "component", "left")
+        joined = lookup(earlier, labels.toDF("component", "final"), "component", "left", spread_by="node")
         labels = materialize(joined.select("node", F.coalesce("final", "component").alias("component")))
     return labels
 

@@ -6,7 +6,8 @@ moves the point by one step, so the Manhattan distance of two points is a lower
 The dimensions are shared among ``max_distance // 2 + 1`` grids. Two points within range are at most one step apart
 in one of these, so each point visits its own cell and the next higher one along each axis. Pairs that meet in a cell
 must pass the Manhattan bound and then the exact distance. Only distinct fingerprints take part, crowded cells are
-cut into tiles, and a task returns a spanning forest of its links instead of all of them.
+cut into tiles, and a task returns a spanning forest of its links instead of all of them. The joins that hand a
+large group its id are salted.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from xxhash import xxh64_intdigest
 from touchledger.llm.batches import chunks, gathered, map_texts, prepare_workers, ranges
 from touchledger.llm.components import connected_components, unite
 from touchledger.llm.corpus import row_identity, unused_name
+from touchledger.operators.skew import lookup
 from touchledger.scratch import materialize
 
 SEED = 42
@@ -59,12 +61,12 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     points = materialize(marked.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
     components = connected_components(near_links(points, max_distance)).withColumnRenamed("node", "fingerprint")
 
-    # Each join has stored tables on both sides, which lets adaptive execution split the rows of a large group.
     linked = materialize(points.join(components, "fingerprint"))
     heads = materialize(linked.groupBy("component").agg(F.min("first").alias("head")))
-    settled = points.join(linked.join(heads, "component").select("fingerprint", "head"), "fingerprint", "left")
+    led = lookup(linked, heads, "component", spread_by="fingerprint").select("fingerprint", "head")
+    settled = points.join(led, "fingerprint", "left")
     settled = materialize(settled.select("fingerprint", F.coalesce("head", "first")["row"].alias("head")))
-    return marked.join(settled, "fingerprint").select(
+    return lookup(marked, settled, "fingerprint", spread_by="row").select(
         "row.*",
         "fingerprint",
         F.col("head.doc_id").alias("component_id"),
