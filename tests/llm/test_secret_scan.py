@@ -88,6 +88,12 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     assert sorted(map(tuple, cleaned.select("doc_id", "text").collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_bytes_that_are_not_text_stop_no_scan(spark):
+    # Deliberately corrupted for the test.
+    docs = spark.sql("SELECT concat(string(X'FF'), ' pwd=k9!vQ2zr') AS text")
+    assert scan_secrets(docs).select("spans").first().spans == [("literal", 6, 14, False)]
+
+
 def test_the_summary_digests_the_base_spans(spark, medium_dir):
     rows = secrets(spark, medium_dir).join(read_table(spark, medium_dir, "documents"), "doc_id", "right").collect()
     for row in rows:

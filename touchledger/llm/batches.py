@@ -29,7 +29,7 @@ def map_texts(
 ) -> Column:
     """A column with one result of ``function`` per ``text`` of ``docs``; null counts as empty.
 
-    The function gets whole texts, about ``chunk_bytes`` at a time.
+    The function gets whole texts, about ``chunk_bytes`` at a time. Bytes that are not UTF-8 arrive as U+FFFD.
     """
     prepare_workers(docs.sparkSession)
     spark_type = DataType.fromDDL(returns)
@@ -40,7 +40,7 @@ def map_texts(
         return pa.concat_arrays([pa.array(function(texts[part].to_pylist()), arrow_type) for part in parts])
 
     # Otherwise the optimizer copies the call into every filter on its result.
-    return F.arrow_udf(apply, spark_type).asNondeterministic()(text_or_empty())
+    return F.arrow_udf(apply, spark_type).asNondeterministic()(F.make_valid_utf8(text_or_empty()))
 
 
 def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -77,7 +77,7 @@ def train_tagger(examples: list[Example], steps: int, seed: int) -> Tagger:
 
 def _examples(labelled: DataFrame, max_examples: int, seed: int) -> list[Example]:
     prepare_workers(labelled.sparkSession)
-    rows = labelled.select(text_or_empty().alias("text"), "spans")
+    rows = labelled.select(F.make_valid_utf8(text_or_empty()).alias("text"), "spans")
     excerpts = rows.mapInArrow(_excerpts, from_arrow_schema(_EXCERPTS))
     drawn = materialize(excerpts.orderBy(F.xxhash64(*Example._fields, F.lit(seed))).limit(max_examples))
     return sorted((Example(*row) for row in drawn.collect()), key=repr)

@@ -10,10 +10,12 @@ from functools import cache
 
 import numpy as np
 
-from touchledger.llm.batches import offsets_of, ranges
+from touchledger.llm.batches import chunks, offsets_of, ranges
 
 BASIC_PLANE = 0x10000
 
+_LETTERS_AT_ONCE = 1 << 14
+
 
 class Kind(IntEnum):
     """Classes of characters. Those up to ``DIGIT`` make words."""
@@ -85,10 +87,12 @@ class Words:
         inside = kinds_of(points) <= Kind.DIGIT.value
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         starts, lengths = edges[::2], edges[1::2] - edges[::2]
-        terms = ranges(np.ones_like(starts), lengths).view(np.uint64)
-        terms <<= 21
-        terms |= points[inside]
-        hashes = mix(np.add.reduceat(mix(terms), offsets_of(lengths)[:-1]))
+        letters, firsts, hashes = points[inside], offsets_of(lengths), np.empty(len(starts), np.uint64)
+        for part in chunks(lengths, _LETTERS_AT_ONCE):
+            # A word's hash sums one term for each letter and its place; a code point has 21 bits.
+            places = ranges(np.ones_like(lengths[part]), lengths[part]).view(np.uint64)
+            terms = mix(places << 21 | letters[firsts[part.start] : firsts[part.stop]])
+            hashes[part] = mix(np.add.reduceat(terms, firsts[part] - firsts[part.start]))
         return cls(points, starts, lengths, hashes, np.searchsorted(starts, text_offsets))
 
     @property
