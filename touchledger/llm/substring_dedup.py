@@ -138,8 +138,9 @@ def _shared_starts(texts: DataFrame, min_length: int) -> DataFrame:
     buckets = max(total // _TEXT_BYTES_PER_BUCKET, parallelism(texts.sparkSession))
     schema = "bucket int, tags array<int>, doc_ids array<long>, starts array<int>"
     sightings = texts.select("doc_id", "text").mapInArrow(partial(_sight, min_length, buckets), schema)
-    shared = sightings.groupBy("bucket").applyInArrow(_keep_shared, "doc_id long, starts array<int>")
-    return shared.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    dealt = sightings.repartitionById(buckets, "bucket").groupBy("bucket")
+    shared = dealt.applyInArrow(_keep_shared, "doc_id long, start int")
+    return shared.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
 
 
 def _sight(min_length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +160,9 @@ def _sight(min_length: int, buckets: int, batches: Iterator[pa.RecordBatch]) ->
         order = np.argsort(bucket, kind="stable")
         tags = (pieces.anchors << 1 | shared).astype(np.uint32).view(np.int32)
         columns = {"tags": tags[order], "doc_ids": doc_ids[order], "starts": pieces.starts[order].astype(np.int32)}
-        yield _listed("bucket", bucket[order].astype(np.int32), columns)
+        offsets = np.append(np.flatnonzero(run_starts(bucket[order])), len(order))
+        lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
+        yield pa.record_batch({"bucket": bucket[order[offsets[:-1]]].astype(np.int32), **lists})
 
 
 def _keep_shared(bucket: pa.Table) -> pa.Table:
@@ -167,10 +170,8 @@ def _keep_shared(bucket: pa.Table) -> pa.Table:
     order = np.argsort(tags)
     tags = tags[order]
     shared = (tags & 1 == 1) | _have_several_owners(tags >> 1, doc_ids[order])
-    kept = order[shared]
-    kept = kept[np.lexsort((starts[kept], doc_ids[kept]))]
-    kept = kept[run_starts(doc_ids[kept], starts[kept])]
-    return pa.table(_listed("doc_id", doc_ids[kept], {"starts": starts[kept]}))
+    kept = np.sort(order[shared])
+    return pa.table({"doc_id": doc_ids[kept], "start": starts[kept]})
 
 
 def _have_several_owners(sorted_keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -273,14 +274,6 @@ def _spans(source: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: n
     return pa.record_batch({**owners, "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
 
 
-def _listed(name: str, sorted_keys: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row per key, with a list of its values in each column."""
-    firsts = np.flatnonzero(run_starts(sorted_keys))
-    offsets = np.append(firsts, len(sorted_keys))
-    lists = {column: pa.ListArray.from_arrays(offsets, values) for column, values in columns.items()}
-    return pa.record_batch({name: sorted_keys[firsts], **lists})
-
-
 def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Binary values end to end, without a copy, and their offsets."""
     values = values.cast(pa.large_binary())
