@@ -73,6 +73,7 @@ def test_spellings_that_the_patterns_miss_are_added(tagger, kind, value):
 
 def test_harmless_numbers_are_left_alone(tagger):
     numbers = ["4111111111111112", "1.2.3", "999.1.1.1", "2023-08-29", "12:30", "1,250,000", "3.14159"]
+    numbers += ["378282246310005f", "37828224b6310005"]
     assert not any(tagger.spans([f"{prose(3, 20)} {number} {prose(4, 20)}" for number in numbers]))
 
 

@@ -66,7 +66,7 @@ class Tagger:
         results = []
         for text, tagged in zip(texts, self.tag(texts)):
             base = base_spans(text)
-            added = [span for span in not_covered(tagged, base) if is_plausible(span.kind, text[span.start : span.end])]
+            added = [span for span in not_covered(tagged, base) if is_plausible(span, text)]
             results.append(sorted(base + added, key=lambda span: (KINDS.index(span.kind), span.start, span.end)))
         return results
 

@@ -17,9 +17,13 @@ _NUMBERS = {
 }
 _MIN_BASE_DIGITS = {"ip": 4, "card": 16, "phone": 8}
 _DIGITS = re.compile(r"[0-9]+")
-_AT_SIGN = re.compile(r"\w ?(?:@|\[at]|\(at\)) ?\w", re.IGNORECASE)
-_DOT = re.compile(r"\w(?:\.| ?\[dot] ?| ?\(dot\) ?)\w", re.IGNORECASE)
-_PHONE = re.compile(r"[+(]?[0-9]++(?:[ ().-]{1,2}[0-9]++)+")
+# The wider spellings in which a tagged value is believed.
+_SPELLINGS = {
+    "email": re.compile(r"(?i)[\w.%+-]++ ?(?:@|\[at]|\(at\)) ?[\w-]++(?:(?:\.| ?\[dot] ?| ?\(dot\) ?)[\w-]++)++"),
+    "ip": re.compile(r"[0-9]++(?:(?:\.|\[\.])[0-9]++){3}"),
+    "card": _NUMBERS["card"],
+    "phone": re.compile(r"(?=(?:\D*+\d){9})(?!(?:\d++\.){3})[+(]?[0-9]++(?:[ ().-]{1,2}[0-9]++)++"),
+}
 
 
 def base_spans(text: str) -> list[Span]:
@@ -32,14 +36,11 @@ def base_spans(text: str) -> list[Span]:
     return spans
 
 
-def is_plausible(kind: str, value: str) -> bool:
-    """Whether a value in any spelling can be of this kind. A tagger sees shapes, but cannot do the arithmetic."""
-    if kind == "email":
-        sign = _AT_SIGN.search(value)
-        return bool(sign and _DOT.search(value, sign.end() - 1))
-    if kind == "phone" and not (_PHONE.fullmatch(value) and len(digits_of(value)) >= 9 and value.count(".") != 3):
-        return False
-    return _checks_out(kind, value)
+def is_plausible(span: Span, text: str) -> bool:
+    """Whether a span is a whole value that can be of its kind. A tagger sees shapes, but cannot do the arithmetic."""
+    value, neighbours = text[span.start : span.end], text[span.start - 1 : span.start] + text[span.end : span.end + 1]
+    is_whole = not any(map(str.isalnum, neighbours)) and _SPELLINGS[span.kind].fullmatch(value)
+    return bool(is_whole) and (span.kind == "email" or _checks_out(span.kind, value))
 
 
 def digits_of(value: str) -> str:
@@ -49,7 +50,7 @@ def digits_of(value: str) -> str:
 def _checks_out(kind: str, value: str) -> bool:
     if kind == "ip":
         parts = [part.lstrip("0") for part in _DIGITS.findall(value)]
-        return len(parts) == value.count(".") + 1 == 4 and all((len(part), part) <= (3, "255") for part in parts)
+        return all((len(part), part) <= (3, "255") for part in parts)
     digits = digits_of(value)
     return 8 <= len(digits) <= 15 if kind == "phone" else 13 <= len(digits) <= 19 and _passes_luhn(digits)
 
