@@ -145,6 +145,16 @@ def test_segments_are_settled_and_tighter_than_main_channels(spark, small_dir, o
     )
 
 
+def test_the_search_for_segments_goes_on_until_it_is_settled(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("touchledger.models.segments.UNSETTLED_SHARE", 0)
+    paths, found = journey_channels(awkward_dir), journey_segments(spark, awkward_dir).collect()
+    channels = {channel for path in paths.values() for channel in path}
+    points = np.array([[paths[conv_id].count(name) / length for name in channels] for conv_id, length, _ in found])
+    segments = np.array([row.segment for row in found])
+    distances = np.array([((points - points[segments == own].mean(axis=0)) ** 2).sum(axis=1) for own in range(6)])
+    assert np.allclose(distances[segments, np.arange(len(points))], distances.min(axis=0))
+
+
 @pytest.mark.parametrize("different_mixes", [2, 7])
 def test_segments_are_all_used_even_if_one_channel_leads_every_journey(spark, tmp_path, different_mixes):
     shop = Shop().session("first", "u", noon(0), "Video Ads")

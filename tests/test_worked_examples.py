@@ -2,15 +2,33 @@
 
 from datetime import date, timedelta
 
-from tests.shop import Shop, golden_shop
+from tests.shop import FEED_START, Shop, golden_shop
 from tests.support import assert_rows, session_settings
 from touchledger.plans.attribution import attribution_run_date_range
-from touchledger.plans.audits import revenue_reconciliation
-from touchledger.plans.customers import acquisition_cohort_value, engagement_funnel
-from touchledger.plans.journeys import journey_length_profile
+from touchledger.plans.audits import orphan_references, revenue_reconciliation
+from touchledger.plans.customers import (
+    acquisition_cohort_value,
+    engagement_funnel,
+    new_vs_repeat_credit,
+    view_through_credit,
+)
+from touchledger.plans.exchange import split_journeys, whole_journey_batches
+from touchledger.plans.ingest import feed_lateness
+from touchledger.plans.journeys import (
+    channel_pair_lift,
+    channel_transitions,
+    journey_length_profile,
+    top_conversion_paths,
+)
 from touchledger.plans.phases import channel_roles
-from touchledger.plans.reports import channel_period_rollup, rolling_channel_kpis
-from touchledger.plans.spend import spend_anomalies, spend_response_curves
+from touchledger.plans.reports import (
+    channel_period_rollup,
+    channel_report_whole_orders,
+    daily_channel_metrics,
+    rolling_channel_kpis,
+)
+from touchledger.plans.spend import spend_anomalies, spend_response_curves, unconverted_spend
+from touchledger.sources.schemas import CONVERSION_FEED, COSTS, CREDIT
 
 
 def day(number: int) -> str:
@@ -114,3 +132,58 @@ def test_equal_revenues_explain_nothing_however_their_sums_are_merged(spark, tmp
             shop.order(name, "u", at, 7.3 + channel, **{name: 1})
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_rows(spend_response_curves(spark, shop.write(tmp_path)).select("r_squared"), [(None,)] * 150)
+
+
+def test_paths_pairs_and_transitions_of_a_user_who_returns_to_a_channel(spark, tmp_path):
+    shop = Shop().order("c1", "u", f"{day(3)} 10:00:00", 5.0).order("c2", "u", f"{day(9)} 10:00:00", -2.0)
+    for number, channel in enumerate("BABA"):
+        shop.session(f"s{number}", "u", f"{day(number)} 10:00:00", channel)
+    shop.session("gone", "v", f"{day(0)} 10:00:00", "B").session("lone", "w", f"{day(0)} 10:00:00", "C")
+    data_dir = shop.order("c3", "w", f"{day(1)} 10:00:00").write(tmp_path)
+    assert_rows(top_conversion_paths(spark, data_dir), [("B > A", 1, 2, 3.0, 3.5), ("C", 2, 1, 10.0, 1.0)])
+    assert_rows(channel_pair_lift(spark, data_dir), [("A", "B", 2, 2, 2, 3.0, 1.5)])
+    from_b = channel_transitions(spark, data_dir).where("from_state = 'channel:B'").drop("from_state")
+    assert_rows(from_b, [(state, 1, 1 / 3) for state in ("channel:A", "conversion", "exit")])
+
+
+def test_a_journey_stays_in_the_batch_of_its_first_row(spark, golden_dir):
+    placed = whole_journey_batches(spark, golden_dir, batch_size=3).where("conversion_id <= 'c3'")
+    assert_rows(placed, [("c1", 2, 1, 1), ("c2", 4, 3, 1), ("c3", 1, 7, 3)])
+    assert_rows(split_journeys(spark, golden_dir, batch_size=3), [("c2", 4, 1, 2, 200.0)])
+
+
+def test_a_credit_row_can_lack_both_its_ends_or_lie_outside_its_journey(spark, tmp_path):
+    shop = golden_shop().add(CREDIT, ("x", "y", 1.0), ("c1", "s3", 0.1)).add(COSTS, ("y", 1.0))
+    issues = [("credit_without_session", "x", "y"), ("credit_without_conversion", "x", "y")]
+    issues += [("cost_without_session", None, "y"), ("training_without_conversion", "z", None)]
+    found = orphan_references(spark, shop.trained("z").trained("z").trained(None).write(tmp_path))
+    assert_rows(found, [*issues, ("credit_outside_journey", "c1", "s3")])
+
+
+def test_a_view_is_recent_for_exactly_a_day_and_an_uncredited_order_can_be_the_first(spark, tmp_path):
+    shop = Shop().session("s", "u", f"{day(0)} 10:00:00", flags="i").order("a", "u", f"{day(0)} 10:00:00")
+    shop.order("b", "u", f"{day(0)} 10:00:00", s=0.1).order("c", "u", f"{day(1)} 10:00:00", s=0.2)
+    data_dir = shop.order("d", "u", f"{day(1)} 10:00:01", s=0.4).write(tmp_path)
+    views = view_through_credit(spark, data_dir).drop("channel_name")
+    assert_rows(views, [("recent_view", 1, 1, 0.2, 2.0), ("other_view", 1, 2, 0.5, 5.0)])
+    assert_rows(new_vs_repeat_credit(spark, data_dir), [("Referral", "repeat", 3, 1, 0.7, 7.0)])
+
+
+def test_spend_in_the_second_of_the_last_order_is_unconverted(spark, tmp_path):
+    shop = Shop().session("a", "u", f"{day(0)} 09:59:59", cost=3.0).session("b", "u", f"{day(0)} 10:00:00", cost=1.0)
+    shop.session("free", "u", f"{day(1)} 10:00:00").order("refund", "u", f"{day(0)} 10:00:00", -5.0)
+    days = unconverted_spend(spark, shop.write(tmp_path)).drop("channel_name")
+    assert_rows(days, [(day(0), 2, 4.0, 1, 1.0, 0.25), (day(1), 1, 0.0, 1, 0.0, None)])
+
+
+def test_lateness_counts_each_dated_delivery_once_and_can_be_negative(spark, tmp_path):
+    dates = [(1, "2023-09-03"), (2, "2023-08-31"), (2, "2023-08-31"), (3, "2023-08-31"), (4, "2023-9-1"), (5, None)]
+    shop = Shop().add(CONVERSION_FEED, *((number, FEED_START, "c", None, text, "", 1.0) for number, text in dates))
+    assert_rows(feed_lateness(spark, shop.write(tmp_path)).drop("feed"), [(-1, 1, 1 / 3), (2, 2, 1.0)])
+
+
+def test_an_order_scored_in_pieces_counts_twice_until_it_is_repaired(spark, tmp_path):
+    shop = Shop().session("a", "u", f"{day(0)} 10:00:00", cost=4.0).session("b", "u", f"{day(0)} 11:00:00")
+    data_dir = shop.order("c", "u", f"{day(1)} 10:00:00", 20.0, a=1.0, b=1.0, unknown=0.5).write(tmp_path)
+    assert_rows(daily_channel_metrics(spark, data_dir), [("Referral", day(0), 2, 1, 2.0, 40.0, 4.0)])
+    assert_rows(channel_report_whole_orders(spark, data_dir), [("Referral", day(0), 4.0, 1.0, 20.0, 4.0, 5.0)])
