@@ -34,7 +34,7 @@ def check(spark: SparkSession, name: str, data_dir: str, settings: dict[str, str
 def checks(request, spark, small_dir, awkward_dir, empty_dir) -> Iterator[dict[tuple[str, str], Future]]:
     setups = {"shop": (small_dir, {}), "awkward": (awkward_dir, EAGER_SPLITTING), "empty": (empty_dir, {})}
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(data, name): pool.submit(check, spark.newSession(), name, *setups[data]) for data, name in selected}
     pool.shutdown(cancel_futures=True)
 

@@ -25,6 +25,7 @@ from touchledger.operators.report import (
     report_rows,
     with_kpis,
 )
+from touchledger.operators.skew import lookup
 from touchledger.scratch import materialize, scratch_path, scratch_scope
 from touchledger.session import concurrently
 from touchledger.sources.csv_files import read_csv, write_single_csv
@@ -129,11 +130,14 @@ def channel_report_changes(spark: SparkSession, data_dir: str, *, output_dir: st
     ledger = Ledger.of(inputs)
     table = Table(spark, output_dir or scratch_path(spark), REPORT).create_if_absent()
     with scratch_scope(spark):
-        totals, revisions = concurrently(
+        totals, winners = concurrently(
             spark,
             partial(materialize, ledger.per_channel_day()),
-            partial(materialize, side_by_side(inputs.credit, winning_entries(reply_items(inputs.replies)), CREDIT.key)),
+            partial(materialize, winning_entries(reply_items(inputs.replies))),
         )
+        sessions = winners.select("session_id").distinct()
+        concerned = lookup(inputs.credit, sessions, "session_id", "left_semi", spread_by="conv_id")
+        revisions = materialize(side_by_side(concerned, winners, CREDIT.key))
         before = table.replace(report_rows(totals))
         after = table.replace(report_rows(ledger.channel_days_after(totals, revisions)))
 
