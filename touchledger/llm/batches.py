@@ -92,6 +92,15 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of keys of up to 32 bits. NumPy's own is fast only for those of up to 16."""
+    if keys.itemsize <= 2:
+        return keys.argsort(kind="stable")
+    packed = keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return packed.view(np.int64) & 0xFFFFFFFF
+
+
 def overlapping_windows(offsets: np.ndarray, size: int, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows that cover sequences laid end to end: the sequence, start and length of each.
 

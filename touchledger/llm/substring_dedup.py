@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.frames import union_all
-from touchledger.llm.batches import chunks, gathered, offsets_of, prepare_workers, ranges, run_starts
+from touchledger.llm.batches import chunks, gathered, offsets_of, prepare_workers, ranges, run_starts, stable_order
 from touchledger.llm.corpus import row_identity, stored_alone, text_or_empty, unused_name
 from touchledger.llm.suffix_array import permuted_lcp, suffix_array
 from touchledger.llm.words import mix
@@ -135,10 +135,11 @@ def _anchors(data: np.ndarray, min_length: int) -> np.ndarray:
 def _shared_starts(texts: DataFrame, min_length: int) -> DataFrame:
     """Per ``doc_id``, the ``starts`` of the pieces whose anchor may occur in another document."""
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(total // _TEXT_BYTES_PER_BUCKET, parallelism(texts.sparkSession))
+    tasks = parallelism(texts.sparkSession)
+    buckets = tasks * (total // (tasks * _TEXT_BYTES_PER_BUCKET) + 1)
     schema = "bucket int, tags array<int>, doc_ids array<long>, starts array<int>"
     sightings = texts.select("doc_id", "text").mapInArrow(partial(_sight, min_length, buckets), schema)
-    dealt = sightings.repartitionById(buckets, "bucket").groupBy("bucket")
+    dealt = sightings.repartitionById(tasks, "bucket").groupBy("bucket")
     shared = dealt.applyInArrow(_keep_shared, "doc_id long, start int")
     return shared.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
 
@@ -151,13 +152,13 @@ def _sight(min_length: int, buckets: int, batches: Iterator[pa.RecordBatch]) ->
     """
     for batch in batches:
         pieces = cut_pieces(*_bytes_of(batch["text"]), min_length)
-        doc_ids, order = batch["doc_id"].to_numpy()[pieces.rows], np.argsort(pieces.anchors)
+        doc_ids, order = batch["doc_id"].to_numpy()[pieces.rows], stable_order(pieces.anchors.astype(np.uint32))
         shared, witness = np.empty((2, len(order)), bool)
         shared[order] = _have_several_owners(pieces.anchors[order], pieces.rows[order])
         witness[order] = run_starts(pieces.anchors[order])
         routes = np.where(shared & ~witness, mix(doc_ids.view(np.uint64) + pieces.rows.view(np.uint64)), pieces.anchors)
         bucket = ((routes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
+        order = stable_order(bucket)
         tags = (pieces.anchors << 1 | shared).astype(np.uint32).view(np.int32)
         columns = {"tags": tags[order], "doc_ids": doc_ids[order], "starts": pieces.starts[order].astype(np.int32)}
         offsets = np.append(np.flatnonzero(run_starts(bucket[order])), len(order))
@@ -167,7 +168,7 @@ def _sight(min_length: int, buckets: int, batches: Iterator[pa.RecordBatch]) ->
 
 def _keep_shared(bucket: pa.Table) -> pa.Table:
     tags, doc_ids, starts = (pc.list_flatten(bucket[name]).to_numpy() for name in ("tags", "doc_ids", "starts"))
-    order = np.argsort(tags)
+    order = stable_order(tags.view(np.uint32))
     tags = tags[order]
     shared = (tags & 1 == 1) | _have_several_owners(tags >> 1, doc_ids[order])
     kept = np.sort(order[shared])
@@ -233,7 +234,7 @@ def _earliest_owners(pieces: pa.Array, owners: np.ndarray, min_length: int) -> t
 
 def _crowded_spans(pieces: DataFrame, min_length: int) -> list[DataFrame]:
     """Settle whole pieces against their first document, then the single windows of the pieces that remain."""
-    later_pieces, first_pieces = _split_at_first_document(pieces)
+    later_pieces, first_pieces = _split_at_first_document(materialize(pieces))
     last_offset = F.length("piece") - min_length
     windows = first_pieces.withColumn("offset", F.explode(F.sequence(F.lit(0), last_offset))).withColumns(
         {

@@ -5,7 +5,7 @@ A text is an array of unsigned integers that ends in its only 0.
 
 import numpy as np
 
-from touchledger.llm.batches import offsets_of
+from touchledger.llm.batches import offsets_of, stable_order
 
 _PENDING = -1
 _MIN_LOOKAHEAD = 1024
@@ -24,18 +24,31 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
     # Any order of the leftmost-smaller suffixes sorts the substrings that reach from each of them to the next.
     order = inducer.induce(leftmost)
-    ranked = order.compress(is_leftmost.take(order))
-    slot = np.empty(len(text), np.int32)
-    slot[leftmost] = np.arange(len(leftmost))
-    numbers = slot.take(ranked)
+    return inducer.induce(_break_ties(text, leftmost, order.compress(is_leftmost.take(order))))
+
+
+def _break_ties(text: np.ndarray, leftmost: np.ndarray, ranked: np.ndarray) -> np.ndarray:
+    """The leftmost-smaller suffixes in order, given that of their substrings: by recursion on the substrings' names."""
+    numbers = np.empty(len(text), np.int32)
+    numbers[leftmost] = np.arange(len(leftmost))
+    numbers = numbers.take(ranked).astype(np.intp)
     lengths = (np.diff(leftmost, append=leftmost[-1]) + 1).take(numbers)
-    differs = common_prefixes(text, ranked[:-1], ranked[1:], lengths[1:]) < np.maximum(lengths[:-1], lengths[1:])
+    differs = common_prefixes(text, ranked[:-1], ranked[1:], lengths[1:]) < lengths[1:]
     differs |= lengths[:-1] != lengths[1:]
-    if not differs.all():
-        names = np.empty(len(leftmost), np.min_scalar_type(np.count_nonzero(differs)))
-        names[numbers] = offsets_of(differs)
-        ranked = leftmost.take(suffix_array(names))
-    return inducer.induce(ranked)
+    begins = np.append(True, differs)
+    tied = ~(begins & np.append(differs, True))
+    if tied.any():
+        # No comparison reads past a unique name, so of a run of these only the first is needed.
+        is_tied = np.empty_like(tied)
+        is_tied[numbers] = tied
+        is_needed = np.append((is_tied | np.roll(is_tied, 1))[:-1], True)
+        ranks = np.cumsum(begins & is_needed.take(numbers)) - 1
+        names = np.empty(len(leftmost), np.min_scalar_type(ranks[-1]))
+        names[numbers] = ranks
+        needed = np.flatnonzero(is_needed)
+        order = needed.take(suffix_array(names.take(needed)))
+        ranked[tied] = leftmost.take(order.compress(is_tied.take(order)))
+    return ranked
 
 
 def permuted_lcp(text: np.ndarray, order: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -73,24 +86,29 @@ class _Inducer:
     """Sorts all suffixes from the leftmost-smaller ones. A bucket holds the larger suffixes of a symbol first."""
 
     def __init__(self, text: np.ndarray, smaller: np.ndarray):
-        counts = np.bincount(2 * text.astype(np.intp) + smaller, minlength=2 * int(text.max()) + 2)
+        kinds = 2 * text.astype(np.intp) + smaller
+        counts = np.bincount(kinds, minlength=2 * int(text.max()) + 2)
+        starts = offsets_of(counts)
         self._text = text
-        self._buckets = offsets_of(counts)[::2]
-        self._smaller_slots = np.repeat(np.arange(len(counts)) % 2 == 1, counts)
-        # For each suffix, the symbol before it if a suffix of that class starts there, else 0.
-        self._larger_before = np.roll(text * ~smaller, 1)
-        self._smaller_before = np.roll(text * smaller, 1)
+        self._buckets = starts[::2]
+        self._smaller_slots = np.repeat(np.tile([False, True], len(counts) // 2), counts)
+        # A suffix that is the only one of its symbol and class has its slot already.
+        alone = (counts == 1).take(kinds)
+        self._settled = np.full(len(text), _PENDING, np.int32)
+        self._settled[starts.take(kinds[alone])] = np.flatnonzero(alone)
+        # For each suffix, the symbol before it if a suffix of that class starts there and needs a slot, else 0.
+        self._larger_before = np.roll(text * (~smaller & ~alone), 1)
+        self._smaller_before = np.roll(text * (smaller & ~alone), 1)
 
     def induce(self, seeds: np.ndarray) -> np.ndarray:
         # Position 0 induces nothing, so it can stand in the slots that the first sweep must pass over.
-        slots = self._smaller_slots.astype(np.int32) + _PENDING
+        slots = self._settled * ~self._smaller_slots
         tails = len(slots) - self._buckets[1:]
         _append(slots[::-1], tails.copy(), seeds[::-1], self._text.take(seeds[::-1]))
         _sweep(slots, self._buckets[:-1].copy(), self._larger_before)
-        mirrored = np.where(self._smaller_slots, _PENDING, slots)[::-1].copy()
-        mirrored[-1] = len(slots) - 1
+        mirrored = np.where(self._smaller_slots, self._settled, slots)[::-1].copy()
         _sweep(mirrored, tails, self._smaller_before)
-        return mirrored[::-1].copy()
+        return mirrored[::-1].astype(np.intp)
 
 
 def _sweep(slots: np.ndarray, heads: np.ndarray, symbol_before: np.ndarray) -> None:
@@ -113,15 +131,10 @@ def _sweep(slots: np.ndarray, heads: np.ndarray, symbol_before: np.ndarray) -> N
 
 def _append(slots: np.ndarray, heads: np.ndarray, positions: np.ndarray, symbols: np.ndarray) -> None:
     """Put positions at the heads of their symbols' buckets, in the order given."""
-    places = np.arange(len(symbols))
-    if symbols.itemsize <= 2:
-        order = symbols.argsort(kind="stable")
-    else:
-        # NumPy's stable sort is a radix sort only for narrow types; for wide ones, sorting unique keys is faster.
-        order = np.sort(symbols.astype(np.int64) << 32 | places) & 0xFFFFFFFF
+    order = stable_order(symbols)
     symbols = symbols.take(order)
     edges = np.concatenate(([0], (symbols[1:] != symbols[:-1]).nonzero()[0] + 1, [len(symbols)]))
     buckets, counts = symbols.take(edges[:-1]), edges[1:] - edges[:-1]
     starts = heads.take(buckets)
-    slots[(starts - edges[:-1]).repeat(counts) + places] = positions.take(order)
+    slots[(starts - edges[:-1]).repeat(counts) + np.arange(len(order))] = positions.take(order)
     heads.put(buckets, starts + counts)
