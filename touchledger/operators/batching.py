@@ -77,20 +77,19 @@ def scoring_requests(batched: DataFrame, rules: Mapping[str, Rule], conversion_t
     }
     record = F.struct(*batched.drop("row_number", "batch_id", "part", "batch_goes_on").columns).alias("record")
     batches = batched.groupBy("batch_id", "part").agg(
-        F.sort_array(F.collect_list(F.struct("row_number", F.to_json(record).alias("text"))))["text"].alias("records"),
-        F.min_by(F.struct("conversion_id", "session_id"), "row_number").alias("first"),
-        F.max_by("batch_goes_on", "row_number").alias("goes_on"),
+        F.sort_array(F.collect_list(F.struct("row_number", "batch_goes_on", record))).alias("rows")
     )
+    goes_on = F.element_at("rows", -1)["batch_goes_on"]
     body = F.concat(
         F.when(F.col("part") == 1, '{"customer_journeys":[').otherwise(""),
-        F.array_join("records", ","),
-        F.when(F.col("goes_on"), ",").otherwise(f'],"redistribution_parameter":{json.dumps(settings)}}}'),
+        F.btrim(F.to_json("rows.record"), F.lit("[]")),
+        F.when(goes_on, ",").otherwise(f'],"redistribution_parameter":{json.dumps(settings)}}}'),
     )
-    first = F.col("first")
+    first = F.get("rows", 0)["record"]
     return batches.select(
         "batch_id",
         F.lit(conversion_type).alias("conv_type_id"),
-        F.size("records").cast("long").alias("row_count"),
+        F.size("rows").cast("long").alias("row_count"),
         first["conversion_id"].alias("first_conversion_id"),
         first["session_id"].alias("first_session_id"),
         body.alias("body"),

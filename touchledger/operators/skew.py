@@ -30,10 +30,10 @@ _PARTS_PER_HOT_KEY = 32
 # Expected sample rows of a key that is just hot. Pairs need more, as the sampled factor may be small.
 _ROW_SAMPLES = 128
 _PAIR_SAMPLES = 8_192
-# Inputs that cannot make up one hot key are not worth sampling. For pairs, an error in the size of a row counts
-# twice over, so rows are taken to be as small as they can get.
+# An input that is smaller than one hot key is not worth sampling. A join of two such can still be huge, unless one
+# side has only a few rows for any key.
 _TYPICAL_ROW_BYTES = 24
-_LEAST_ROW_BYTES = 2
+_MODEST_FAN_OUT = 32
 # A broadcast join leaves a hot key's rows spread over the scan's tasks, which can bear this many matches for each.
 _HARMLESS_FAN_OUT = 4
 
@@ -44,15 +44,24 @@ def _parts_for(spark: SparkSession, rows: float) -> int:
     return max(1, min(wanted, _PARTS_PER_TASK * parallelism(spark), MAX_PARTS))
 
 
-def _heaviest(key: str, sides: Sequence[DataFrame], samples: int, row_bytes: int) -> list[Row]:
+def _is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) < hot_key_rows(rows.sparkSession) * _TYPICAL_ROW_BYTES
+
+
+def _join_stays_small(left: DataFrame, right: DataFrame, key: str) -> bool:
+    """Tells by one task over a small side, which costs far less than sampling both."""
+    if not (_is_small(left) and _is_small(right)):
+        return False
+    return right.coalesce(1).groupBy(key).count().where(F.col("count") > _MODEST_FAN_OUT).isEmpty()
+
+
+def _heaviest(key: str, sides: Sequence[DataFrame], samples: int) -> list[Row]:
     """The hot keys with their row count on each side. A key's work is the product of those counts.
 
     Only the first side is sampled. A sample of the second would miss the few rows that double or triple the work.
     """
     spark = sides[0].sparkSession
     threshold = hot_key_rows(spark)
-    if math.prod(estimated_bytes(side) / row_bytes for side in sides) < threshold:
-        return []
     rate = min(1.0, samples / threshold)
     first, *others = (side.select(key, F.lit(number).alias("side")) for number, side in enumerate(sides))
     sample = union_all([first.sample(rate, seed=0), *others])
@@ -90,7 +99,7 @@ class HotKeys:
     def of(cls, rows: DataFrame, key: str) -> HotKeys:
         """The keys with very many rows. This scans ``key``, so pass rows that are cheap to read."""
         spark = rows.sparkSession
-        found = _heaviest(key, [rows], _ROW_SAMPLES, _TYPICAL_ROW_BYTES)
+        found = [] if _is_small(rows) else _heaviest(key, [rows], _ROW_SAMPLES)
         grid = {value: (_parts_for(spark, count), 1) for value, count in found}
         return cls(spark, key, dict(rows.dtypes)[key], grid)
 
@@ -99,7 +108,8 @@ class HotKeys:
         """The keys that yield very many rows in a many-to-many join, cut so that the least is copied."""
         spark = left.sparkSession
         grid, fan_out = {}, 1
-        for value, left_rows, right_rows in _heaviest(key, [left, right], _PAIR_SAMPLES, _LEAST_ROW_BYTES):
+        found = [] if _join_stays_small(left, right, key) else _heaviest(key, [left, right], _PAIR_SAMPLES)
+        for value, left_rows, right_rows in found:
             cells = _parts_for(spark, left_rows * right_rows)
             left_parts = min(cells, math.ceil(math.sqrt(cells * left_rows / right_rows)))
             grid[value] = (left_parts, math.ceil(cells / left_parts))
