@@ -138,7 +138,9 @@ def _shared_starts(texts: DataFrame, min_length: int) -> DataFrame:
     tasks = parallelism(texts.sparkSession)
     buckets = tasks * (total // (tasks * _TEXT_BYTES_PER_BUCKET) + 1)
     schema = "bucket int, tags array<int>, doc_ids array<long>, starts array<int>"
-    sightings = texts.select("doc_id", "text").mapInArrow(partial(_sight, min_length, buckets), schema)
+    # Where a sighting goes depends on its batch, so a retried task must form the same batches again.
+    in_order = texts.sortWithinPartitions("doc_id", "text_hash").select("doc_id", "text")
+    sightings = in_order.mapInArrow(partial(_sight, min_length, buckets), schema)
     dealt = sightings.repartitionById(tasks, "bucket").groupBy("bucket")
     shared = dealt.applyInArrow(_keep_shared, "doc_id long, start int")
     return shared.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
