@@ -26,10 +26,10 @@ def randomised(weights: dict, random: np.random.Generator) -> dict:
 def test_the_gru_gradient_is_that_of_its_logits():
     random = np.random.default_rng(0)
     weights = randomised(gru.initial_weights(3, 2, random), random)
-    inputs, lengths, pull = random.normal(size=(5, 3, 3)), np.array([5, 2, 0]), random.normal(size=3)
-    d_weights, d_inputs = gru.gradients(weights, inputs, lengths, pull)
+    inputs, cores, pull = random.normal(size=(5, 4, 3)), np.array([[0, 0, 0, 1], [5, 2, 0, 4]]), random.normal(size=4)
+    d_weights, d_inputs = gru.gradients(weights, inputs, cores, pull)
     for values, gradient in [(inputs, d_inputs), *((weights[name], d_weights[name]) for name in weights)]:
-        assert_gradient(lambda: gru.logits(weights, inputs, lengths) @ pull, values, gradient)
+        assert_gradient(lambda: gru.logits(weights, inputs, cores) @ pull, values, gradient)
 
 
 def test_the_tagger_gradient_is_that_of_its_loss():

@@ -33,6 +33,25 @@ def test_an_unseen_spelling_is_caught_anywhere_in_a_long_text(model):
     assert clean < 0.3 and min(toxic) > 0.7
 
 
+def test_a_word_that_may_be_harmless_has_to_recur_but_a_clear_insult_does_not():
+    def holding(seed: int, word: str, times: int) -> str:
+        return f" {word} ".join(prose(10 * seed + part, 160 // (times + 1) + seed % 9) for part in range(times + 1))
+
+    kinds = [("grmblz", 3, 1), ("snrkvq", 3, 1), ("snrkvq", 3, 1), ("snrkvq", 1, 0), *[("", 0, 0)] * 6]
+    texts = [holding(seed, *kinds[seed % 10][:2]) for seed in range(400)]
+    model = toxicity.train_toxicity(texts, np.float32([label for *_, label in kinds] * 40), steps=400, seed=0)
+    for word, times, toxic in [("grmblz", 1, True), ("snrkvq", 3, True), ("snrkvq", 1, False)]:
+        scores = model.probabilities([holding(seed, word, times) for seed in range(500, 540)])
+        assert np.mean((scores >= 0.7) == toxic) >= 0.95
+
+
+def test_every_word_is_attended_in_exactly_one_window():
+    offsets = np.cumsum([0, 0, 1, 31, 32, 33, 0, 56, 57, 500, 0])
+    windows = toxicity.Windows.over(offsets)
+    attended = [place for first, end in (windows.starts + windows.cores).T for place in range(first, end)]
+    assert attended == list(range(offsets[-1]))
+
+
 def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
     texts = [insulting(301), "", prose(302, 5), prose(303, 200)]
     assert model.probabilities(texts) == pytest.approx([model.probabilities([text])[0] for text in texts], abs=1e-6)

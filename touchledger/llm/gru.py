@@ -21,25 +21,25 @@ def initial_weights(inputs: int, units: int, random: np.random.Generator) -> Wei
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
 
-def logits(weights: Weights, inputs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """One logit per window. Positions beyond a window's length get no attention."""
-    return _pool(weights, _encode(weights, inputs), lengths)[0]
+def logits(weights: Weights, inputs: np.ndarray, cores: np.ndarray) -> np.ndarray:
+    """One logit per window. Attention goes to the positions from ``cores[0]`` up to ``cores[1]``, at least one."""
+    return _pool(weights, _encode(weights, inputs), cores)[0]
 
 
 def gradients(
-    weights: Weights, inputs: np.ndarray, lengths: np.ndarray, d_logit: np.ndarray
+    weights: Weights, inputs: np.ndarray, cores: np.ndarray, d_logit: np.ndarray
 ) -> tuple[Weights, np.ndarray]:
     """The gradient of a loss for the weights and for the inputs, given that for the logits."""
     tape: list[tuple] = []
     states = _encode(weights, inputs, tape)
-    _, attention, pooled = _pool(weights, states, lengths)
+    _, attention, pooled = _pool(weights, states, cores)
     d_pooled = weights["output"][:, None] * d_logit
     d_energy = attention * ((states - pooled) * d_pooled).sum(axis=1)
     d_states = attention[:, None] * d_pooled + d_energy[:, None] * weights["attention"][:, None]
 
     units = states.shape[1] // 2
     d_steps = np.stack([d_states[:, :units], d_states[::-1, units:]], axis=1)
-    d_driven = np.empty((len(inputs), 2, 3 * units, len(lengths)), inputs.dtype)
+    d_driven = np.empty((len(inputs), 2, 3 * units, len(d_logit)), inputs.dtype)
     d_fed_back = np.empty_like(d_driven)
     d_state = np.zeros_like(d_steps[0])
     for step in reversed(range(len(inputs))):
@@ -83,9 +83,9 @@ def _encode(weights: Weights, inputs: np.ndarray, tape: list[tuple] | None = Non
     return states
 
 
-def _pool(weights: Weights, states: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    energy = weights["attention"] @ states
-    energy[np.arange(len(states))[:, None] >= np.maximum(lengths, 1)] = -np.inf
+def _pool(weights: Weights, states: np.ndarray, cores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    energy, places = weights["attention"] @ states, np.arange(len(states))[:, None]
+    energy[(places < cores[0]) | (places >= np.maximum(cores[1], cores[0] + 1))] = -np.inf
     attention = np.exp(energy - energy.max(axis=0))
     attention /= attention.sum(axis=0)
     pooled = np.einsum("tw,tuw->uw", attention, states)

@@ -1,14 +1,15 @@
 """Toxicity scores from a bidirectional GRU with attention pooling over word and character inputs.
 
-A word enters the network as its own embedding beside the sum of those of its character 4-grams, so new spellings
-of a known stem are recognised. All overlapping windows of a text are scored, and the odds of its four worst add up
-to those of the text. One clearly toxic passage thus decides, wherever it stands, while a word that may be harmless
-has to recur. Labels are per document, so training follows the gradient of those windows.
+A word enters the network as its own embedding beside the sum of those of its character 4-grams and beginnings, so
+new spellings of a known stem are recognised. All overlapping windows of a text are scored, and the evidence of its
+four worst adds up to its log odds. One clearly toxic passage thus decides, wherever it stands, while a word that may
+be harmless has to recur. Labels are per document, so training follows the gradient of those windows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from touchledger.frames import literal_frame
 from touchledger.llm import gru
-from touchledger.llm.batches import map_texts, offsets_of, overlapping_windows, ranges, window_values
+from touchledger.llm.batches import chunks, map_texts, offsets_of, overlapping_windows, ranges, window_values
 from touchledger.llm.corpus import binary_labels, text_or_empty, unused_name
 from touchledger.llm.training import Adam, Weights, sigmoid
 from touchledger.llm.words import Words, gram_hashes
@@ -28,21 +29,28 @@ STRIDE_WORDS = 24
 MAX_VOCABULARY = 1 << 17
 
 _GRAM_CHARACTERS = 4
+_STEM_CHARACTERS = 8
 _EMBEDDING = 8
 _UNITS = 8
 _MIN_DOCUMENTS = 3
 _WORST_WINDOWS = 4
+_LOG_ODDS_WITHOUT_EVIDENCE = -6
 _SKETCH_SIZE = 16
 _WINDOWS_AT_ONCE = 1024
+_CHARACTERS_AT_ONCE = 1 << 19
 _DOCUMENTS_PER_CLASS = 12
 _RATE = 0.03
 _EMBEDDING_RATE = 0.3
 _INPUT_NOISE = 0.1
+# This share of toxic examples is judged by its worst window alone, so that a clear insult need not recur.
+_LONE_WINDOW_SHARE = 0.04
+# Added to a clean example's score to give its weight in the draw, so that easy ones still turn up.
+_LEAST_WEIGHT = 0.02
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """Texts as numbers of their distinct words, with the hash and the character 4-grams of each such word."""
+    """Texts as numbers of their distinct words, with the hash and the character grams of each such word."""
 
     numbers: np.ndarray
     offsets: np.ndarray
@@ -63,7 +71,50 @@ class Tokens:
         spelled = np.zeros(places[-1], np.uint64)
         spelled[ranges(places[:-1] + 1, lengths)] = words.points[ranges(words.starts[example], lengths)]
         grams = gram_hashes(spelled, _GRAM_CHARACTERS)[ranges(places[:-1], counts)]
-        return cls(numbers, words.offsets, distinct, grams, offsets_of(counts))
+        return cls(numbers, words.offsets, distinct, *_with_stems(grams, counts))
+
+
+def _with_stems(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 4-grams of each word followed by its longer beginnings, and the offsets of the words in these.
+
+    Each 4-gram of a stem may be common in harmless words, while the stem as a whole is not.
+    """
+    firsts, stems = offsets_of(counts)[:-1], np.clip(counts - 2, 0, _STEM_CHARACTERS - _GRAM_CHARACTERS + 1)
+    offsets, sums = offsets_of(counts + stems), np.cumsum(grams)
+    before = np.repeat(sums[firsts] - grams[firsts], stems)
+    joined = np.empty(offsets[-1], np.uint64)
+    joined[ranges(offsets[:-1], counts)] = grams
+    joined[ranges(offsets[:-1] + counts, stems)] = sums[ranges(firsts + 1, stems)] - before
+    return joined, offsets
+
+
+class Windows(NamedTuple):
+    """Overlapping stretches of words. Neighbours read their overlap as context, and each attends to half of it.
+
+    These ``cores`` hold every word once, so a word in an overlap is not mistaken for two.
+    """
+
+    owners: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    cores: np.ndarray
+
+    @classmethod
+    def over(cls, offsets: np.ndarray) -> Windows:
+        owners, starts, lengths = overlapping_windows(offsets, WINDOW_WORDS, STRIDE_WORDS)
+        shared = (starts + lengths)[:-1] - starts[1:]
+        cores = np.stack([np.zeros_like(lengths), lengths])
+        cores[0, 1:] += shared // 2
+        cores[1, :-1] -= shared - shared // 2
+        return cls(owners, starts, lengths, cores)
+
+    def take(self, chosen: np.ndarray | slice) -> Windows:
+        return Windows(*(values[..., chosen] for values in self))
+
+    def rows(self, tokens: Tokens) -> np.ndarray:
+        """The number of each word, by position and window; -1 stands for padding."""
+        numbers = window_values(tokens.numbers, self.starts, self.lengths, WINDOW_WORDS)
+        return np.where(np.arange(WINDOW_WORDS)[:, None] < self.lengths, numbers, -1)
 
 
 @dataclass(frozen=True)
@@ -117,6 +168,7 @@ def _evidence(seen: np.ndarray, numbers: np.ndarray, owners: np.ndarray, vocabul
 class ToxicityModel:
     embedding: Embedding
     network: Weights
+    prior_log_odds: float = _LOG_ODDS_WITHOUT_EVIDENCE
 
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
         """Add the probability that each whole text is toxic, without a shuffle.
@@ -132,8 +184,8 @@ class ToxicityModel:
 
     def probabilities(self, texts: list[str]) -> np.ndarray:
         tokens = Tokens.of(texts)
-        logits, _, lengths = self._worst_windows(tokens, self._vectors(tokens))
-        return sigmoid(np.logaddexp.reduce(logits.astype(np.float64))) * (lengths[0] > 0)
+        logits, _ = self._worst_windows(tokens, self._vectors(tokens))
+        return sigmoid(self._log_odds(logits.astype(np.float64))) * (np.diff(tokens.offsets) > 0)
 
     def learn(
         self, texts: list[str], toxic: np.ndarray, optimiser: Adam, pace: float, random: np.random.Generator
@@ -141,38 +193,41 @@ class ToxicityModel:
         """Take one step down the cross-entropy of these texts. Noise keeps it from telling them apart by trifles."""
         tokens = Tokens.of(texts)
         vectors = self._vectors(tokens)
-        vectors[1:] += _INPUT_NOISE * random.standard_normal(vectors[1:].shape, np.float32)
-        logits, starts, lengths = self._worst_windows(tokens, vectors)
-        log_odds = np.logaddexp.reduce(logits)
-        d_logits = (sigmoid(log_odds) - toxic) * np.exp(logits - log_odds) / len(texts)
-        rows = window_values(tokens.numbers + 1, starts.ravel(), lengths.ravel(), WINDOW_WORDS)
-        d_network, d_inputs = gru.gradients(self.network, vectors[rows], lengths.ravel(), d_logits.ravel())
+        vectors[:-1] += _INPUT_NOISE * random.standard_normal(vectors[:-1].shape, np.float32)
+        logits, worst = self._worst_windows(tokens, vectors)
+        logits[1:, (random.random(len(texts)) < _LONE_WINDOW_SHARE) & (toxic == 1)] = -np.inf
+        d_logits = (sigmoid(self._log_odds(logits)) - toxic) * sigmoid(logits) / len(texts)
+        rows = worst.rows(tokens)
+        d_network, d_inputs = gru.gradients(self.network, vectors[rows], worst.cores, d_logits.ravel())
         optimiser.step(d_network, pace * _RATE)
-        numbers, steps = rows[rows > 0] - 1, pace * _EMBEDDING_RATE * d_inputs[rows > 0]
+        numbers, steps = rows[rows >= 0], pace * _EMBEDDING_RATE * d_inputs[rows >= 0]
         self.embedding.descend(tokens.words[numbers], steps[:, :_EMBEDDING])
         counts = np.diff(tokens.gram_offsets)[numbers]
         grams = tokens.grams[ranges(tokens.gram_offsets[numbers], counts)]
         self.embedding.descend(grams, np.repeat(steps[:, _EMBEDDING:], counts, axis=0))
 
     def _vectors(self, tokens: Tokens) -> np.ndarray:
-        """The input vector of each distinct word, after a row of zeros for padding."""
+        """The input vector of each distinct word, and a last row of zeros for padding."""
         vectors = np.zeros((len(tokens.words) + 1, 2 * _EMBEDDING), np.float32)
-        vectors[1:, :_EMBEDDING] = self.embedding.lookup(tokens.words)
-        vectors[1:, _EMBEDDING:] = np.add.reduceat(self.embedding.lookup(tokens.grams), tokens.gram_offsets[:-1])
+        vectors[:-1, :_EMBEDDING] = self.embedding.lookup(tokens.words)
+        vectors[:-1, _EMBEDDING:] = np.add.reduceat(self.embedding.lookup(tokens.grams), tokens.gram_offsets[:-1])
         return vectors
 
-    def _worst_windows(self, tokens: Tokens, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The logit, start and length of the most toxic windows, by rank and text. A missing one has no odds."""
-        owners, starts, lengths = overlapping_windows(tokens.offsets, WINDOW_WORDS, STRIDE_WORDS)
-        rows = tokens.numbers + 1
-        logits = np.empty(len(owners), np.float32)
-        for first in range(0, len(owners), _WINDOWS_AT_ONCE):
+    def _worst_windows(self, tokens: Tokens, vectors: np.ndarray) -> tuple[np.ndarray, Windows]:
+        """The logits of the most toxic windows by rank and text, and those windows. A missing one is no evidence."""
+        windows = Windows.over(tokens.offsets)
+        logits = np.empty(len(windows.owners), np.float32)
+        for first in range(0, len(logits), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
-            inputs = vectors.take(window_values(rows, starts[part], lengths[part], WINDOW_WORDS), axis=0)
-            logits[part] = gru.logits(self.network, inputs, lengths[part])
-        counts, ranks = np.bincount(owners), np.arange(_WORST_WINDOWS)[:, None]
-        worst = np.lexsort((-logits, owners))[offsets_of(counts)[:-1] + np.minimum(ranks, counts - 1)]
-        return np.where(ranks < counts, logits[worst], -np.inf), starts[worst], lengths[worst]
+            some = windows.take(part)
+            logits[part] = gru.logits(self.network, vectors.take(some.rows(tokens), axis=0), some.cores)
+        counts, ranks = np.bincount(windows.owners), np.arange(_WORST_WINDOWS)[:, None]
+        worst = np.lexsort((-logits, windows.owners))[offsets_of(counts)[:-1] + np.minimum(ranks, counts - 1)]
+        return np.where(ranks < counts, logits[worst], -np.inf), windows.take(worst.ravel())
+
+    def _log_odds(self, logits: np.ndarray) -> np.ndarray:
+        """Evidence is never negative, so harmless windows cannot excuse a toxic one."""
+        return self.prior_log_odds + np.logaddexp(0, logits).sum(axis=0)
 
 
 def fit_toxicity(
@@ -181,7 +236,7 @@ def fit_toxicity(
     label: str = "toxic",
     max_documents: int = 4000,
     max_bytes: int = 16 << 20,
-    steps: int = 200,
+    steps: int = 400,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on a sample of the labelled documents; 1 is toxic.
@@ -202,17 +257,26 @@ def train_toxicity(texts: list[str], toxic: np.ndarray, steps: int, seed: int) -
     classes = [np.flatnonzero(toxic == value) for value in (0, 1)]
     if not all(len(members) for members in classes):
         nothing = Embedding(pd.Index([], dtype=np.uint64), np.zeros((1, _EMBEDDING), np.float32))
-        return ToxicityModel(nothing, network | {"offset": np.float32([-np.inf])})
+        return ToxicityModel(nothing, network, -np.inf)
     hashes = [pd.unique(np.append(own.words, own.grams)) for own in (Tokens.of([text]) for text in texts)]
     model = ToxicityModel(Embedding.initial(hashes, toxic, random), network)
-    optimiser = Adam(network)
+    optimiser, chances = Adam(network), [None, None]
     for step in range(steps):
-        chosen = np.concatenate([random.choice(members, _DOCUMENTS_PER_CLASS) for members in classes])
+        if step == steps // 4:
+            chances[0] = _chances_by_score(model, [texts[number] for number in classes[0]])
+        chosen = np.concatenate([random.choice(own, _DOCUMENTS_PER_CLASS, p=p) for own, p in zip(classes, chances)])
         pace = min(1, 2 - 2 * step / steps)
         model.learn([texts[number] for number in chosen], toxic[chosen], optimiser, pace, random)
     return model
 
 
+def _chances_by_score(model: ToxicityModel, clean: list[str]) -> np.ndarray:
+    """Favours the few clean texts that look toxic. Only they can teach which words may be harmless."""
+    parts = chunks(np.array([len(text) for text in clean]), _CHARACTERS_AT_ONCE)
+    weights = _LEAST_WEIGHT + np.concatenate([model.probabilities(clean[part]) for part in parts])
+    return weights / weights.sum()
+
+
 def _first_of_near_copies(texts: list[str], toxic: np.ndarray) -> list[int]:
     """The texts whose shingles are mostly new to their class. Copies of a toxic text would blame all its rare words."""
     seen, kept = set(), []
