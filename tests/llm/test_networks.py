@@ -52,6 +52,19 @@ def test_decoding_finds_the_likeliest_of_all_paths(seed):
     assert lstm_crf.decode(weights, symbols)[:, 0].tolist() == paths[chances.argmax()].tolist()
 
 
+@pytest.mark.parametrize("sharpness", [1, 40], ids=["close calls", "overflow"])
+def test_windows_settled_by_the_sum_over_paths_decode_as_they_would_in_full(monkeypatch, sharpness):
+    random = np.random.default_rng(0)
+    emissions = random.normal(size=(50, 3, 400))
+    emissions[:, 0] += np.linspace(-2, 14, 400)
+    emissions, weights = np.float32(sharpness * emissions), {"transition": np.float32(random.normal(size=(3, 3)))}
+    monkeypatch.setattr(lstm_crf, "_encode", lambda *_: None)
+    monkeypatch.setattr(lstm_crf, "_emissions", lambda *_: emissions)
+    assert 0.1 < lstm_crf._is_background(emissions, weights["transition"]).mean() < 0.9
+    in_full = lstm_crf._viterbi(emissions.copy(), weights["transition"])
+    assert np.array_equal(lstm_crf.decode(weights, np.zeros((50, 400), int)), in_full)
+
+
 def test_windows_overlap_and_reach_the_end_of_each_sequence():
     windows = np.column_stack(overlapping_windows(offsets_of([0, 3, 4, 9]), size=4, stride=3))
     assert windows.tolist() == [[0, 0, 0], [1, 0, 3], [2, 3, 4], [3, 7, 4], [3, 10, 4], [3, 12, 4]]

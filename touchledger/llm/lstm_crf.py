@@ -6,7 +6,12 @@ direction, unit and window, so that both directions advance in one operation. Th
 
 import numpy as np
 
-from touchledger.llm.training import Weights, gate, gate_slope, squash, squash_slope
+from touchledger.llm.training import Weights, gate_slope, squash, squash_slope
+
+# Adding this to every term keeps products clear of underflow, and can only favour the other paths.
+_LEAST_ODDS = 1e-11
+# All paths against the background one: below 2 it holds the majority, and the rest is room for rounding.
+_SETTLED_ODDS = 1.9
 
 
 def initial_weights(symbols: int, tags: int, width: int, units: int, random: np.random.Generator) -> Weights:
@@ -23,18 +28,37 @@ def initial_weights(symbols: int, tags: int, width: int, units: int, random: np.
 
 def decode(weights: Weights, symbols: np.ndarray) -> np.ndarray:
     """The most likely tags of every window, by the Viterbi algorithm."""
-    best = _emissions(weights, _encode(weights, symbols))
-    transition = weights["transition"]
+    emissions = _emissions(weights, _encode(weights, symbols))
+    contested = np.flatnonzero(~_is_background(emissions, weights["transition"]))
+    tags = np.zeros(symbols.shape, np.uint8)
+    if len(contested):
+        tags[:, contested] = _viterbi(emissions.take(contested, axis=2), weights["transition"])
+    return tags
+
+
+def _is_background(emissions: np.ndarray, transition: np.ndarray) -> np.ndarray:
+    """Whether the path of only background is likelier than all others together, and so must be the best.
+
+    Summing over paths takes matrix products, at a fraction of the cost of maximising. An overflow answers no.
+    """
+    odds = emissions - emissions[:, :1]
+    with np.errstate(over="ignore", invalid="ignore"):
+        np.exp(odds, out=odds)
+        odds += _LEAST_ODDS
+        moves = np.exp(transition - transition[0, 0]).T.copy() + _LEAST_ODDS
+        for step in range(1, len(odds)):
+            odds[step] *= moves @ odds[step - 1]
+        return odds[-1].sum(axis=0) < _SETTLED_ODDS
+
+
+def _viterbi(best: np.ndarray, transition: np.ndarray) -> np.ndarray:
+    """The best path through these emissions, which are overwritten."""
     for step in range(1, len(best)):
         best[step] += (best[step - 1, :, None] + transition[..., None]).max(axis=0)
-    # A path that ends in the background and can never enter it from another tag needs no tracing.
-    enters = ((best[:-1] + transition[:, :1]).max(axis=1) > best[:-1, 0] + transition[0, 0]).any(axis=0)
-    tagged = np.flatnonzero(enters | (best[-1].argmax(axis=0) > 0))
-    best = best[..., tagged]
-    tags = np.zeros(symbols.shape, np.uint8)
-    tags[-1, tagged] = following = best[-1].argmax(axis=0)
+    tags = np.empty((len(best), best.shape[2]), np.uint8)
+    tags[-1] = following = best[-1].argmax(axis=0)
     for step in reversed(range(len(best) - 1)):
-        tags[step, tagged] = following = (best[step] + transition[:, following]).argmax(axis=0)
+        tags[step] = following = (best[step] + transition[:, following]).argmax(axis=0)
     return tags
 
 
@@ -81,15 +105,19 @@ def _encode(weights: Weights, symbols: np.ndarray, tape: list[tuple] | None = No
     frames[0, :, :units], frames[:, :, -1] = 0, 1
     frames[:-1, 0, units:-1], frames[:-1, 1, units:-1] = embedded, embedded[::-1]
     cell = np.zeros((2, units, windows), embedded.dtype)
+    # With the gate as the first index, every operation below runs over contiguous memory.
+    by_gate = np.stack(np.split(weights["gates"], 4, axis=1))
     for step in range(size):
-        driven = weights["gates"] @ frames[step]
-        gates, proposal, previous = gate(driven[:, :-units]), squash(driven[:, -units:]), cell
-        cell = gates[:, :units] * proposal
-        cell += gates[:, units:-units] * previous
+        admit, keep, emit, proposal = squashed = squash(by_gate @ frames[step])
+        gates, previous = squashed[:-1], cell
+        gates *= 0.5
+        gates += 0.5
+        cell = admit * proposal
+        cell += keep * previous
         shown = squash(cell)
-        np.multiply(gates[:, -units:], shown, out=frames[step + 1, :, :units])
+        frames[step + 1, :, :units] = emit * shown
         if tape is not None:
-            tape.append((gates, proposal, previous, shown))
+            tape.append((np.concatenate(gates, axis=1), proposal, previous, shown))
     return frames
 
 

@@ -11,7 +11,7 @@ _MAX_NORM = 5.0
 
 def squash(values: np.ndarray) -> np.ndarray:
     """``x / sqrt(1 + x²)``, which is shaped like tanh at a fifth of the cost."""
-    scale = values * values
+    scale = np.square(values)
     scale += 1
     return np.divide(values, np.sqrt(scale, out=scale), out=scale)
 
