@@ -1,6 +1,7 @@
 """Slow, literal versions of what the operators compute. They share no code with them."""
 
 import re
+from collections import Counter
 from itertools import combinations
 
 from xxhash import xxh64_intdigest
@@ -76,3 +77,23 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     spans += [("access", *hit.span()) for hit in re.finditer("AKIA[A-Z0-9]+", text) if len(hit[0]) >= 16]
     spans += [("hex", *hit.span()) for hit in re.finditer("[0-9a-f]+", text) if len(hit[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
+
+
+def leaks(text: str, items: list[tuple[int, str]], threshold: float = 0.8) -> list[tuple[int, float, int]]:
+    """Id, similarity and first word of each item's best passage, from trying the passage at every word."""
+
+    def shingles(words: list[str], size: int) -> Counter:
+        weights = Counter()
+        for shingle in zip(*(words[place:] for place in range(size))):
+            weights[shingle] += sum(map(len, shingle))
+        return weights
+
+    found, words = [], re.findall(r"[^\W_]+", text.casefold())
+    for item_id, item in items:
+        own = re.findall(r"[^\W_]+", item.casefold())
+        size = min(len(own), 5)
+        wanted = shingles(own, size)
+        held = [(wanted & shingles(words[start : start + len(own)], size)).total() for start in range(len(words) + 1)]
+        if max(held) / wanted.total() >= threshold:
+            found.append((item_id, max(held) / wanted.total(), held.index(max(held))))
+    return sorted(found)

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tests.llm import brute_force
 from tests.llm.samples import assert_keeps_columns, documents, odd_rows, prose
 from tests.support import assert_rows
 from touchledger.frames import literal_frame
@@ -53,6 +54,31 @@ def test_exact_and_edited_copies_are_found_and_fragments_are_not(spark, benchmar
     assert found == expected | {401: [], 402: [], 403: []}
 
 
+def assert_equals_a_full_scan(spark, texts: list[str], items: list[str], **limits) -> list[list[tuple]]:
+    numbered = list(enumerate(items))
+    benchmark = literal_frame(spark, numbered, "item_id long, text string")
+    found = find_leaks(documents(spark, list(enumerate(texts))), benchmark, **limits).select("doc_id", "leaks")
+    expected = [brute_force.leaks(text, numbered) for text in texts]
+    assert [leaks for _, leaks in sorted(found.collect())] == expected
+    return expected
+
+
+def test_every_copy_just_above_the_threshold_is_found(spark):
+    items, texts = [prose(7000 + size, size) for size in range(32, 60, 4)], []
+    for words in map(str.split, items):
+        copies = [copy for cut in range(4, 12) for copy in (words[cut:], words[:-cut])]
+        copies += [[*words[:place], "changed", *words[place + gone :]] for place in (9, 20) for gone in (0, 1, 2)]
+        texts += [" ".join([prose(seed, 12), *copy, prose(seed + 50, 12)]) for seed, copy in enumerate(copies)]
+    expected = assert_equals_a_full_scan(spark, texts, items)
+    assert sum(similarity < 0.9 for leaks in expected for _, similarity, _ in leaks) > 50 and [] in expected
+
+
+def test_a_repeated_shingle_counts_only_as_often_as_the_item_has_it(spark):
+    random = np.random.default_rng(0)
+    texts = [" ".join(random.choice(["a", "bcd"], size, p=[0.7, 0.3])) for size in [*range(1, 21), *range(0, 90, 2)]]
+    assert_equals_a_full_scan(spark, texts[20:], texts[:20])
+
+
 def test_odd_rows_stay_and_an_empty_benchmark_removes_nothing(spark, benchmark):
     docs = documents(spark, [(1, ITEMS[9]), *odd_rows()]).withColumnRenamed("head", "leaks")
     kept = decontaminate(docs, benchmark)

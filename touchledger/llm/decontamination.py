@@ -1,26 +1,24 @@
-"""Finding benchmark items inside documents, by SimHash over sliding windows of the items' size.
+"""Finding benchmark items inside documents, through an index of the items' word shingles.
 
-Every window of a document gets a fingerprint over its word pairs. The items' fingerprints are indexed by four blocks
-of 16 bits, each with its near values, so that a lookup returns every fingerprint within the radius (multi-index
-hashing, Norouzi et al., 2012). A candidate counts if the passage holds enough of the item's word shingles, each
-weighted by its length. Case and punctuation are ignored throughout.
+A passage of at most an item's length counts if it holds enough of the item's word shingles, each weighted by its
+length. Case and punctuation are ignored throughout.
 
-Window sizes are rounded down to four per doubling, and every stretch of that size in an item is indexed. The work
-per word thus grows with the logarithm of the longest item, not with the number of different lengths.
+Every shingle of a document is looked up, and one sweep over those that it shares with an item scores all passages.
+So none that reaches the threshold is missed, which no radius around a passage's SimHash could promise.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.batches import map_texts, offsets_of
+from touchledger.llm.batches import chunks, map_texts, offsets_of, ranges, run_starts
 from touchledger.llm.corpus import unused_name
 from touchledger.llm.words import Words, gram_hashes
 from touchledger.scratch import materialize
@@ -30,18 +28,17 @@ LEAKS_TYPE = "array<struct<item_id:long,similarity:double,first_word:long>>"
 
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
-_WINDOWS_AT_ONCE = 1 << 14
+_MATCHES_AT_ONCE = 1 << 18
+# An entry is a distinct shingle of an item: its hash, its words, its letters and how often the item has it, then the
+# word at which the item's last shingle begins and the weight of all its shingles.
+_ENTRY_FIELDS = ("shingle", "size", "weight", "repeats", "reach", "total")
+_ENTRY_BYTES = 128
 
 
 @dataclass(frozen=True)
 class Matching:
-    """When a passage counts as a copy of an item.
+    """When a passage counts as a copy of an item. An item with fewer words than a shingle is one shingle."""
 
-    The default radius admits a changed word in every thirty or so. A benchmark of many thousand items is searched
-    far faster with a radius of 7 or 3, which still finds every unchanged copy.
-    """
-
-    radius: int = 11
     shingle_words: int = 5
     threshold: float = 0.8
 
@@ -60,9 +57,9 @@ def find_leaks(
     once. Of several copies in a text, the most similar is reported, and of those the first.
     """
     docs = docs.withColumn(column, F.array().cast(LEAKS_TYPE))
-    for number, items in enumerate(_item_blocks(benchmark, matching.radius, index_bytes)):
+    for number, index in enumerate(_indexes(benchmark, matching, index_bytes)):
         docs = materialize(docs) if number else docs
-        found = map_texts(docs, BenchmarkIndex(items, matching).leaks, LEAKS_TYPE, 1 << 19)
+        found = map_texts(docs, index.leaks, LEAKS_TYPE, 1 << 19)
         docs = docs.withColumn(column, F.sort_array(F.concat(column, found)))
     return docs
 
@@ -74,16 +71,127 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 
 
 @dataclass(frozen=True)
-class Item:
-    item_id: int | None
-    hashes: np.ndarray
-    lengths: np.ndarray
+class Sieve:
+    """Passes all the benchmark's shingles, which have these ``sizes``, and few others: each has set one of ``bits``."""
+
+    sizes: list[int]
+    bits: np.ndarray
+
+    def occurrences(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The text and hash of each text's distinct shingles that pass, and offsets into their rising positions."""
+        words, found = Words.of(texts), []
+        owners = words.owners
+        for size in self.sizes:
+            hashes = gram_hashes(words.hashes, size).view(np.int64)
+            starts = np.flatnonzero(self.bits.take((hashes >> 6) % len(self.bits)) >> (hashes & 63) & 1)
+            starts = starts[owners[starts] == owners[starts + size - 1]]
+            found.append(np.stack([starts - words.offsets[owners[starts]], hashes[starts], owners[starts]]))
+        found = np.hstack(found)
+        positions, shingles, owners = found[:, np.lexsort(found)]
+        firsts = np.flatnonzero(run_starts(owners, shingles))
+        return owners[firsts], shingles[firsts], np.append(firsts, len(positions)), positions
+
+
+@dataclass(frozen=True)
+class BenchmarkIndex:
+    """The columns of the ``entries``, in the order of their hashes, and the id of each one's item."""
+
+    entries: dict[str, np.ndarray]
+    item_ids: list[int | None]
+    sieve: Sieve
+    threshold: float
 
-    @property
-    def window(self) -> int:
-        """The number of words, rounded down to three significant bits."""
-        dropped = max(len(self.hashes).bit_length() - 3, 0)
-        return len(self.hashes) >> dropped << dropped
+    def leaks(self, texts: list[str]) -> list[list[tuple]]:
+        owners, shingles, offsets, positions = self.sieve.occurrences(texts)
+        found, counts = [[] for _ in texts], np.diff(offsets)
+        for shared, stored, firsts in self._candidates(owners, shingles, counts):
+            entries = {name: values[stored] for name, values in self.entries.items()}
+            places = positions[ranges(offsets[shared], counts[shared])]
+            for first, similarity, start in zip(firsts, *_best_passages(entries, firsts, counts[shared], places)):
+                if similarity >= self.threshold:
+                    found[owners[shared[first]]].append((self.item_ids[stored[first]], float(similarity), int(start)))
+        return found
+
+    def _candidates(self, owners: np.ndarray, shingles: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+        """Batches of the pairs of text and item that share enough weight, wherever in the text it lies.
+
+        A batch has the numbers of the shared shingles, those of their entries, and where each pair begins in both.
+        """
+        known, item, weight, repeats, total = map(self.entries.get, ("shingle", "item", "weight", "repeats", "total"))
+        begins = np.searchsorted(known, shingles)
+        matches = np.searchsorted(known, shingles, "right") - begins
+        for part in _whole_runs(run_starts(owners), matches):
+            shared, stored = np.arange(part.start, part.stop).repeat(matches[part]), ranges(begins[part], matches[part])
+            order = np.lexsort((item[stored], owners[shared]))
+            shared, stored = shared[order], stored[order]
+            new_pair = run_starts(owners[shared], item[stored])
+            pairs = np.cumsum(new_pair) - 1
+            held = np.bincount(pairs, weight[stored] * np.minimum(repeats[stored], counts[shared]))
+            enough = held[pairs] / total[stored] >= self.threshold
+            shared, stored, new_pair = shared[enough], stored[enough], new_pair[enough]
+            for batch in _whole_runs(new_pair, counts[shared]):
+                yield shared[batch], stored[batch], np.flatnonzero(new_pair[batch])
+
+
+def _whole_runs(starts: np.ndarray, sizes: np.ndarray) -> Iterator[slice]:
+    """``chunks`` that part no run."""
+    edges = np.append(np.flatnonzero(starts), len(starts))
+    for part in chunks(np.diff(offsets_of(sizes)[edges]), _MATCHES_AT_ONCE):
+        yield slice(edges[part.start], edges[part.stop])
+
+
+def _best_passages(
+    entries: dict[str, np.ndarray], firsts: np.ndarray, counts: np.ndarray, positions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For pairs of text and item, the greatest similarity of a passage and the first word at which one has it.
+
+    Each pair's shared ``entries`` begin at one of ``firsts``, and each entry has ``counts`` of the ``positions``.
+    """
+    pairs = np.searchsorted(firsts, np.arange(len(counts)), "right").repeat(counts)
+    weights, repeats, reach = (entries[name].repeat(counts) for name in ("weight", "repeats", "reach"))
+    # A shingle adds to the passages that hold it, unless they already hold it as often as the item does.
+    earlier = positions.take(np.arange(len(positions)) - repeats, mode="clip")
+    earlier[ranges(np.zeros_like(counts), counts) < repeats] = -1
+    starts = np.concatenate([np.maximum(positions - reach, earlier + 1), positions + 1])
+    pairs, changes = np.tile(pairs, 2), np.concatenate([weights, -weights])
+    # Losses come before gains, so that no sum on the way exceeds a passage's. Each pair's changes add up to 0.
+    order = np.lexsort((changes, starts, pairs))
+    pairs, starts, held = pairs[order], starts[order], np.cumsum(changes[order])
+    best = np.lexsort((-held, pairs))[run_starts(pairs)]
+    return held[best] / entries["total"][firsts], starts[best]
+
+
+def _item_entries(shingle_words: int, texts: list[str]) -> list[list[tuple]]:
+    words, found = Words.of(texts), [[] for _ in texts]
+    for own, (first, end) in zip(found, pairwise(words.offsets.tolist())):
+        if size := min(shingle_words, end - first):
+            hashes = gram_hashes(words.hashes[first:end], size).view(np.int64)
+            letters = offsets_of(words.lengths[first:end])
+            weights = letters[size:] - letters[:-size]
+            shingles, places, repeats = np.unique(hashes, return_index=True, return_counts=True)
+            columns = np.broadcast_arrays(shingles, size, weights[places], repeats, len(hashes) - 1, weights.sum())
+            own += zip(*(column.tolist() for column in columns))
+    return found
+
+
+def _indexes(benchmark: DataFrame, matching: Matching, index_bytes: int) -> Iterator[BenchmarkIndex]:
+    """The distinct items with words, fetched a partition at a time, in indexes of about that size."""
+
+    def index_of(rows: list[tuple]) -> BenchmarkIndex:
+        *columns, item_ids = zip(*sorted(rows))
+        entries, bits = dict(zip((*_ENTRY_FIELDS, "item"), map(np.array, columns))), np.zeros(len(rows), np.int64)
+        np.bitwise_or.at(bits, (entries["shingle"] >> 6) % len(bits), 1 << (entries["shingle"] & 63))
+        return BenchmarkIndex(entries, item_ids, Sieve(np.unique(entries["size"]).tolist(), bits), matching.threshold)
+
+    block = []
+    distinct = materialize(benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct())
+    for number, (item_id, text) in enumerate(distinct.toLocalIterator()):
+        block += [(*entry, number, item_id) for entry in _item_entries(matching.shingle_words, [text])[0]]
+        if block and len(block) * _ENTRY_BYTES >= index_bytes:
+            yield index_of(block)
+            block = []
+    if block:
+        yield index_of(block)
 
 
 class HammingIndex:
@@ -118,49 +226,6 @@ class HammingIndex:
         return pairs
 
 
-class BenchmarkIndex:
-    def __init__(self, items: list[Item], matching: Matching):
-        self._items, self._matching = items, matching
-        fingerprints, self._stretches = defaultdict(list), defaultdict(list)
-        for number, item in enumerate(items):
-            (own,) = window_fingerprints(item.hashes, [item.window])
-            fingerprints[item.window].append(own)
-            self._stretches[item.window] += [(number, offset) for offset in range(len(own))]
-        self._indexes = {size: HammingIndex(np.concatenate(own), matching.radius) for size, own in fingerprints.items()}
-
-    def leaks(self, texts: list[str]) -> list[list[tuple]]:
-        words = Words.of(texts)
-        best: list[dict[int, tuple]] = [{} for _ in texts]
-        for owner, number, start in sorted(self._candidates(words)):
-            item, known = self._items[number], best[owner].get(number, (None, 0.0))[1]
-            if known == 1:
-                continue
-            first = max(start, words.offsets[owner])
-            passage = slice(first, min(start + len(item.hashes), words.offsets[owner + 1]))
-            similarity = self._similarity(item, words.hashes[passage], words.lengths[passage])
-            if similarity >= self._matching.threshold and similarity > known:
-                best[owner][number] = item.item_id, similarity, int(first - words.offsets[owner])
-        return [list(own.values()) for own in best]
-
-    def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
-        """The text, the item and the word at which the item would begin, for all windows within the radius."""
-        found, owners, sizes = set(), words.owners, list(self._indexes)
-        for origin in range(0, len(owners), _WINDOWS_AT_ONCE):
-            part = words.hashes[origin : origin + _WINDOWS_AT_ONCE + max(sizes) - 1]
-            for size, fingerprints in zip(sizes, window_fingerprints(part, sizes)):
-                for window, stored in self._indexes[size].search(fingerprints[:_WINDOWS_AT_ONCE]):
-                    start, (number, offset) = origin + window, self._stretches[size][stored]
-                    if owners[start] == owners[start + size - 1]:
-                        found.add((int(owners[start]), number, start - offset))
-        return found
-
-    def _similarity(self, item: Item, hashes: np.ndarray, lengths: np.ndarray) -> float:
-        """The share of the item's shingle weight that the passage has too. A shorter item is one shingle."""
-        size = min(self._matching.shingle_words, len(item.hashes))
-        wanted = _shingle_weights(item.hashes, item.lengths, size)
-        return (wanted & _shingle_weights(hashes, lengths, size)).total() / wanted.total()
-
-
 def window_fingerprints(hashes: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
     """For each size, the SimHash over the word pairs of every window. A single word's is its own hash."""
     counter = np.min_scalar_type(max(sizes))
@@ -176,13 +241,6 @@ def window_fingerprints(hashes: np.ndarray, sizes: list[int]) -> Iterator[np.nda
             yield hashes
 
 
-def _shingle_weights(hashes: np.ndarray, lengths: np.ndarray, size: int) -> Counter:
-    words, letters, weights = hashes.tolist(), offsets_of(lengths).tolist(), Counter()
-    for start in range(len(words) - size + 1):
-        weights[tuple(words[start : start + size])] += letters[start + size] - letters[start]
-    return weights
-
-
 def _blocks_of(values: np.ndarray) -> np.ndarray:
     return values.view(np.uint16).reshape(-1, _BLOCKS).T
 
@@ -192,21 +250,3 @@ def _block_flips(radius: int) -> list[np.ndarray]:
     """For each block, the masks of all changes within its part of the radius."""
     masks = np.arange(_BLOCK_VALUES, dtype=np.uint16)
     return [masks[np.bitwise_count(masks) < (radius + _BLOCKS - block) // _BLOCKS] for block in range(_BLOCKS)]
-
-
-def _item_blocks(benchmark: DataFrame, radius: int, index_bytes: int) -> Iterator[list[Item]]:
-    """The distinct items with words, fetched a partition at a time, in lists whose index has about that size."""
-    bytes_per_stretch = 4 * sum(map(len, _block_flips(radius))) + 512
-    block, size = [], 0
-    distinct = materialize(benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct())
-    for item_id, text in distinct.toLocalIterator():
-        words = Words.of([text])
-        item = Item(item_id, words.hashes, words.lengths)
-        if len(item.hashes):
-            block.append(item)
-            size += 2 * item.hashes.nbytes + (len(item.hashes) - item.window + 1) * bytes_per_stretch
-        if size >= index_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
