@@ -79,6 +79,13 @@ def test_a_repeated_shingle_counts_only_as_often_as_the_item_has_it(spark):
     assert_equals_a_full_scan(spark, texts[20:], texts[:20])
 
 
+def test_a_document_shorter_than_the_item_is_compared_with_it(spark):
+    items = [prose(8000 + size, size) for size in (40, 50)]
+    forty, fifty = map(str.split, items)
+    texts = [" ".join(words) for words in (forty[1:], forty[:-1], fifty[:47], forty[:20], forty[20:])]
+    assert list(map(len, assert_equals_a_full_scan(spark, texts, items))) == [1, 1, 1, 0, 0]
+
+
 def test_odd_rows_stay_and_an_empty_benchmark_removes_nothing(spark, benchmark):
     docs = documents(spark, [(1, ITEMS[9]), *odd_rows()]).withColumnRenamed("head", "leaks")
     kept = decontaminate(docs, benchmark)

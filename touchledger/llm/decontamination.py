@@ -54,7 +54,8 @@ def find_leaks(
 
     The documents are not shuffled. The items travel to them in indexes of about ``index_bytes``, one pass for each.
     Every row is kept. Null texts and texts without words match nothing, on either side, and repeated items count
-    once. Of several copies in a text, the most similar is reported, and of those the first.
+    once. Of several copies in a text, the most similar is reported, and of those the first. A text that is
+    shorter than an item is compared with it as a whole.
     """
     docs = docs.withColumn(column, F.array().cast(LEAKS_TYPE))
     for number, index in enumerate(_indexes(benchmark, matching, index_bytes)):
