@@ -67,6 +67,20 @@ def test_names_placeholders_and_prose_are_left_alone(text):
     assert literals(text) == []
 
 
+@pytest.mark.parametrize("length", [150, 300, 30_000])
+@pytest.mark.parametrize("outer", ["url=https://host.example/db.json?auth=", "JAVA_OPTS=-Ddb.credentials="])
+def test_a_secret_inside_an_unquoted_value_is_found_at_any_length(outer, length):
+    # Made up for the test.
+    text = outer + "k9vQ2z" * (length // 6)
+    assert secret_spans(text) == [("literal", len(outer), len(text), False)]
+
+
+@pytest.mark.parametrize("unit", ["a=", "a=$part/", "name=value="])
+def test_a_secret_is_found_below_any_number_of_nested_assignments(unit):
+    # Made up for the test.
+    assert literals(f'part = "x7Gq"\n{unit * 30_000}pwd=2LmP$part/9') == ["x7Gq", "2LmP", "/9"]
+
+
 def test_hostile_input_takes_linear_time_and_memory():
     doubling = 'v0 = "aB3$"\n' + "".join(f"v{n + 1} = v{n} + v{n}\n" for n in range(3000)) + "pwd = v3000"
     assert literals(doubling) == ["aB3$"]

@@ -3,13 +3,17 @@
 It knows ``name = value`` with the usual operators, quoted and indexed keys, type annotations, XML elements,
 ``#define`` and ``ENV`` lines, ``("name", value)`` arguments and ``name``/``value`` pairs. A value is a chain of
 string literals, bare words and references to other names, which are resolved to the assignments that define them.
+A value of any length may hold assignments itself, as a URL or a connection string does.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-_MAX_NESTED_WORD = 256
+_STRING_PREFIX = len("rb")
+_NAME = re.compile(r"[\w$.-]++")
 _MARKS = ("=", ":", "<", "(", "#define", "ENV", "ARG")
 _TARGET = re.compile(
     r"""
@@ -38,61 +42,126 @@ _INTERPOLATION = re.compile(r"[$#]?\{\{? ?([\w.-]++) ?\}\}?|\$(\w++)")
 
 @dataclass(eq=False)
 class Assignment:
-    """A name, where its own literals lie in the text, and the assignments whose values flow into it."""
+    """A name, where its own literals lie in the text, and the assignments whose values flow into it.
+
+    ``tail`` is the source that holds the further literals of a nested value.
+    """
 
     name: str
     literals: list[tuple[int, int]] = field(default_factory=list)
     sources: list["Assignment"] = field(default_factory=list)
     quoted: bool = False
+    tail: "Assignment | None" = None
+
+
+class _Term(NamedTuple):
+    """Where a part of a value lies. Its ``kind`` is a group of ``_TERM``, or ``rest`` for the end of a bare word."""
+
+    kind: str
+    start: int
+    end: int
+
+
+class _Word:
+    """A bare word whose references are resolved once for all the values that begin inside it.
+
+    Each of the nameless ``tails`` stands for the word from one reference on.
+    """
+
+    def __init__(self, text: str, term: _Term, scope: dict[str, Assignment]):
+        references = list(_references(text, term, scope))
+        self.end, self.tails = term.end, [Assignment("") for _ in references]
+        self._stops = [*(start for start, _, _ in references), term.end]
+        for tail, (_, end, sources) in zip(self.tails, references):
+            tail.sources += sources
+            self.add_rest(end, tail)
+
+    def add_rest(self, start: int, assignment: Assignment) -> None:
+        number = bisect_left(self._stops, start)
+        assignment.literals += [(start, self._stops[number])] if start < self._stops[number] else []
+        if number < len(self.tails):
+            assignment.tail = self.tails[number]
+            assignment.sources.append(assignment.tail)
 
 
 def parse_assignments(text: str) -> list[Assignment]:
-    """All assignments in order. A reference means the name's latest earlier assignment, or else its first."""
+    """All assignments in order. A reference means the name's latest earlier assignment, or else its first.
+
+    What several nested values share comes before them, as assignments without a name.
+    """
     statements = list(_statements(text)) if any(mark in text for mark in _MARKS) else []
-    assignments = [Assignment(name) for name, _ in statements]
-    scope = {_variable(assignment.name): assignment for assignment in reversed(assignments)}
-    for assignment, (_, terms) in zip(assignments, statements):
+    named, assignments, word = [Assignment(name) for name, _ in statements], [], None
+    scope = {_variable(assignment.name): assignment for assignment in reversed(named)}
+    for assignment, (_, terms) in zip(named, statements):
         for term in terms:
-            _resolve(term, assignment, scope)
+            if term.kind != "rest":
+                _resolve(text, term, assignment, scope)
+                continue
+            if not word or word.end != term.end:
+                word = _Word(text, term, scope)
+                assignments += reversed(word.tails)
+            word.add_rest(term.start, assignment)
+        assignments.append(assignment)
         scope[_variable(assignment.name)] = assignment
     return assignments
 
 
-def _statements(text: str) -> Iterator[tuple[str, list[re.Match]]]:
-    position, announced = 0, None
+def _statements(text: str) -> Iterator[tuple[str, list[_Term]]]:
+    position, word_end, announced = 0, 0, None
     while target := _TARGET.search(text, position):
-        name, position, terms = target[target.lastgroup], target.end(), []
-        while term := _TERM.match(text, position):
-            terms.append(term)
-            link = _CONCATENATION.match(text, term.end())
-            position = (link or term).end()
-            if not link:
-                break
-        if terms and terms[-1].lastgroup == "call":
-            terms.pop()
-        elif terms and (terms[-1].lastgroup != "bare" or len(terms[-1][0]) <= _MAX_NESTED_WORD):
-            # The last term is read again, as it may hold assignments itself, like a connection string does.
-            position = terms[-1].start(terms[-1].lastgroup)
+        name, position = target[target.lastgroup], target.end()
+        # A value inside a bare word ends with it. Only the innermost can be a name or a string's prefix instead.
+        if position + _STRING_PREFIX < word_end and not _NAME.fullmatch(text, position, word_end):
+            terms = [_Term("rest", position, word_end)]
+        else:
+            terms, position = _value(text, position)
+            if terms and terms[-1].kind == "bare":
+                word_end = terms[-1].end
         if terms:
-            yield announced if announced and name.lower() == "value" else name, terms
-        announced = terms[0][terms[0].lastgroup] if terms and name.lower() in ("name", "key") else None
+            paired = announced and name.lower() == "value"
+            label = text[announced.start : min(announced.end, target.start())] if paired else ""
+            yield label or name, terms
+        announced = terms[0] if terms and name.lower() in ("name", "key") else None
+
+
+def _value(text: str, position: int) -> tuple[list[_Term], int]:
+    """The terms that begin at ``position``, and where to look for the next assignment."""
+    terms = []
+    while term := _TERM.match(text, position):
+        terms.append(_Term(term.lastgroup, *term.span(term.lastgroup)))
+        link = _CONCATENATION.match(text, term.end())
+        position = (link or term).end()
+        if not link:
+            break
+    if terms and terms[-1].kind == "call":
+        return terms[:-1], position
+    # The last term is read again, as it may hold assignments itself, like a connection string does.
+    return terms, terms[-1].start if terms else position
 
 
-def _resolve(term: re.Match, assignment: Assignment, scope: dict[str, Assignment]) -> None:
+def _resolve(text: str, term: _Term, assignment: Assignment, scope: dict[str, Assignment]) -> None:
     """Add a term to its assignment, as references and the literal text between them."""
-    start, end = term.span(term.lastgroup)
-    if term.lastgroup == "bare" and (source := scope.get(_variable(term["bare"]))):
+    kind, start, end = term
+    if kind == "bare" and (source := scope.get(_variable(text[start:end]))):
         assignment.sources.append(source)
         return
-    assignment.quoted |= term.lastgroup != "bare"
-    for reference in _INTERPOLATION.finditer(term.string, start, end):
+    assignment.quoted |= kind != "bare"
+    for stop, after, sources in _references(text, term, scope):
+        assignment.sources += sources
+        assignment.literals += [(start, stop)] if start < stop else []
+        start = after
+    assignment.literals += [(start, end)] if start < end else []
+
+
+def _references(text: str, term: _Term, scope: dict[str, Assignment]) -> Iterator[tuple[int, int, list[Assignment]]]:
+    """The start and end of each reference within a term, with the assignment that defines it, if there is one."""
+    _, start, end = term
+    for reference in _INTERPOLATION.finditer(text, start, end):
         source = scope.get(_variable(reference[reference.lastindex]))
         # An unknown $word within a literal is more likely part of a password than a variable.
         if source or reference.lastindex == 1 or reference.span() == (start, end):
-            assignment.sources += [source] if source else []
-            assignment.literals += [(start, reference.start())] if start < reference.start() else []
+            yield *reference.span(), [source] if source else []
             start = reference.end()
-    assignment.literals += [(start, end)] if start < end else []
 
 
 def _variable(name: str) -> str:

@@ -4,6 +4,8 @@ Constants are propagated, so in ``a = "x7Gq"; b = a + "2LmP"; db_password = b``
 """
 
 import re
+from collections.abc import Iterable
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -85,8 +87,14 @@ def literal_scores(text: str) -> dict[tuple[int, int], float]:
     literals = {
         own: [place for place in own.literals if not _PLACEHOLDER.fullmatch(text, *place)] for own in assignments
     }
-    values = {own: _value_of("".join(text[start:end] for start, end in literals[own]), own.quoted) for own in literals}
+    classes = _classes_by_place(text, chain.from_iterable(literals.values()))
+    heads = {own: _value_of(text, literals[own], classes, own.quoted) for own in literals}
+    values: dict[Assignment, _Value] = {}
+    # A reference to a later assignment sees all its literals, but not yet its sources.
+    for own in assignments:
+        values[own] = heads[own].then(values[own.tail]) if own.tail else heads[own]
     for assignment in assignments:
+        values[assignment] = heads[assignment]
         for source in assignment.sources:
             values[assignment] = values[assignment].then(values[source])
 
@@ -111,6 +119,24 @@ def sensitivity(name: str) -> float:
     return max(_SENSITIVITY.get(word, 0.0) for word in [*words, *map(str.__add__, words, words[1:])])
 
 
-def _value_of(literal: str, quoted: bool) -> _Value:
-    classes = sum(1 << number for number, pattern in enumerate(_CLASSES) if pattern.search(literal))
-    return _Value(min(len(literal), _CONVINCING_LENGTH), classes, quoted)
+def _value_of(text: str, places: list[tuple[int, int]], classes: dict[tuple[int, int], int], quoted: bool) -> _Value:
+    """The value of the literals end to end. A class may show only where two of them meet."""
+    value, last = _Value(quoted=quoted), ""
+    for start, end in places:
+        seam = _classes_of(last + text[start]) if last else 0
+        value, last = value.then(_Value(end - start, classes[start, end] | seam)), text[end - 1]
+    return value
+
+
+def _classes_by_place(text: str, places: Iterable[tuple[int, int]]) -> dict[tuple[int, int], int]:
+    """Nested literals share their end, so each is read only as far as the first character of the next shorter one."""
+    classes, read = {}, {}
+    for start, end in sorted(places, reverse=True):
+        stop, known = read.get(end, (end, 0))
+        classes[start, end] = known | _classes_of(text[start:stop])
+        read[end] = start + 1, classes[start, end]
+    return classes
+
+
+def _classes_of(literal: str) -> int:
+    return sum(1 << number for number, pattern in enumerate(_CLASSES) if pattern.search(literal))
