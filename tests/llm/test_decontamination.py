@@ -40,7 +40,7 @@ def test_sliding_fingerprints_equal_a_vote_in_each_window(sizes):
         assert found.tolist() == np.packbits(votes).view(np.uint64).tolist()
 
 
-@pytest.mark.parametrize("limits", [{}, {"index_bytes": 10_000}], ids=["one pass", "several passes"])
+@pytest.mark.parametrize("limits", [{}, {"index_bytes": 10_000}], ids=["broadcast", "joined"])
 def test_exact_and_edited_copies_are_found_and_fragments_are_not(spark, benchmark, limits):
     edited = ITEMS[61].split()
     edited[30] = "changed"
@@ -86,6 +86,31 @@ def test_a_document_shorter_than_the_item_is_compared_with_it(spark):
     assert list(map(len, assert_equals_a_full_scan(spark, texts, items))) == [1, 1, 1, 0, 0]
 
 
+def test_a_large_benchmark_is_joined_without_being_fetched(spark, monkeypatch):
+    frame = type(spark.range(0))
+    to_arrow = frame.toArrow
+
+    def few_rows(rows):
+        table = to_arrow(rows)
+        assert table.nbytes <= 1000
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", few_rows)
+    monkeypatch.setattr(frame, "toLocalIterator", lambda rows: pytest.fail("the benchmark was fetched"))
+    random = np.random.default_rng(1)
+    texts = [" ".join(random.choice(["a", "bcd"], size, p=[0.7, 0.3])) for size in [*range(1, 21), *range(0, 90, 2)]]
+    assert_equals_a_full_scan(spark, texts[20:], texts[:20], index_bytes=1000)
+
+
+def test_joining_and_broadcasting_agree_on_null_and_repeated_ids(spark, benchmark):
+    benchmark = benchmark.union(literal_frame(spark, [(None, ITEMS[4]), (9, ITEMS[23])], "item_id long, text string"))
+    docs = documents(spark, [(1, ITEMS[9]), (1, ITEMS[9]), (1, ITEMS[4]), (None, ITEMS[23]), *odd_rows()])
+    joined, broadcast = find_leaks(docs, benchmark, index_bytes=10_000), find_leaks(docs, benchmark)
+    assert_keeps_columns(joined, docs, "leaks")
+    rows = sorted(joined.collect(), key=repr)
+    assert rows == sorted(broadcast.collect(), key=repr) and sum(len(row.leaks) for row in rows) == 6
+
+
 def test_odd_rows_stay_and_an_empty_benchmark_removes_nothing(spark, benchmark):
     docs = documents(spark, [(1, ITEMS[9]), *odd_rows()]).withColumnRenamed("head", "leaks")
     kept = decontaminate(docs, benchmark)

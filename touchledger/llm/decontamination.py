@@ -11,16 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.llm.batches import chunks, map_texts, offsets_of, ranges, run_starts
-from touchledger.llm.corpus import unused_name
+from touchledger.llm.corpus import row_identity, unused_name
 from touchledger.llm.words import Words, gram_hashes
+from touchledger.operators.skew import lookup
 from touchledger.scratch import materialize
 
 INDEX_BYTES = 64 << 20
@@ -29,10 +31,15 @@ LEAKS_TYPE = "array<struct<item_id:long,similarity:double,first_word:long>>"
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 _MATCHES_AT_ONCE = 1 << 18
+_TEXT_BYTES_AT_ONCE = 1 << 19
 # An entry is a distinct shingle of an item: its hash, its words, its letters and how often the item has it, then the
 # word at which the item's last shingle begins and the weight of all its shingles.
 _ENTRY_FIELDS = ("shingle", "size", "weight", "repeats", "reach", "total")
+_ENTRIES_TYPE = f"array<struct<{','.join(f'{name}:long' for name in _ENTRY_FIELDS)}>>"
+# Above the 104 bytes of those fields, the item's number, a word of the sieve and the item's id as a Python object.
 _ENTRY_BYTES = 128
+_SHINGLES_TYPE = "array<struct<shingle:long,positions:array<long>>>"
+_PAIRS_DDL = "row struct<doc_id:long,text_hash:long>, item_id long, similarity double, first_word long"
 
 
 @dataclass(frozen=True)
@@ -52,17 +59,28 @@ def find_leaks(
 ) -> DataFrame:
     """Add the benchmark items that each whole text holds: ``item_id``, ``similarity`` and ``first_word``, by item.
 
-    The documents are not shuffled. The items travel to them in indexes of about ``index_bytes``, one pass for each.
+    If the items' index fits in ``index_bytes``, it travels to the documents, which are not shuffled. Otherwise the
+    shingles of both sides are joined, with the same result.
+
     Every row is kept. Null texts and texts without words match nothing, on either side, and repeated items count
     once. Of several copies in a text, the most similar is reported, and of those the first. A text that is
     shorter than an item is compared with it as a whole.
     """
-    docs = docs.withColumn(column, F.array().cast(LEAKS_TYPE))
-    for number, index in enumerate(_indexes(benchmark, matching, index_bytes)):
-        docs = materialize(docs) if number else docs
-        found = map_texts(docs, index.leaks, LEAKS_TYPE, 1 << 19)
-        docs = docs.withColumn(column, F.sort_array(F.concat(column, found)))
-    return docs
+    entries, nothing = _entries_of(benchmark, matching.shingle_words), F.array().cast(LEAKS_TYPE)
+    count, sizes = entries.agg(F.count("*"), F.collect_set("size")).first()
+    if not count:
+        return docs.withColumn(column, nothing)
+    room = max(index_bytes // _ENTRY_BYTES, 1)
+    sieve = Sieve.of(entries, sizes, min(count, room))
+    if count <= room:
+        index = BenchmarkIndex.of(entries, sieve, matching.threshold)
+        return docs.withColumn(column, F.sort_array(map_texts(docs, index.leaks, LEAKS_TYPE, _TEXT_BYTES_AT_ONCE)))
+
+    docs = docs.withColumn(column, nothing)
+    row, leaks = unused_name(docs, "row"), unused_name(docs, "found")
+    found = materialize(_joined_leaks(docs, entries, sieve, matching.threshold)).toDF(row, leaks)
+    joined = docs.join(found, row_identity() == F.col(row), "left")
+    return joined.withColumn(column, F.coalesce(leaks, nothing)).drop(row, leaks)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -78,6 +96,22 @@ class Sieve:
     sizes: list[int]
     bits: np.ndarray
 
+    @classmethod
+    def of(cls, entries: DataFrame, sizes: list[int], slots: int) -> Sieve:
+        by_slot = entries.groupBy(F.pmod(F.shiftright("shingle", 6), F.lit(slots)).alias("slot"))
+        filled = by_slot.agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63))) AS bits")).toArrow()
+        bits = np.zeros(slots, np.int64)
+        bits[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(sizes, bits)
+
+    def shingles(self, texts: list[str]) -> list[list[tuple]]:
+        """The ``occurrences`` by text, as pairs of hash and positions."""
+        owners, shingles, offsets, positions = (values.tolist() for values in self.occurrences(texts))
+        found = [[] for _ in texts]
+        for owner, shingle, (first, end) in zip(owners, shingles, pairwise(offsets)):
+            found[owner].append((shingle, positions[first:end]))
+        return found
+
     def occurrences(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The text and hash of each text's distinct shingles that pass, and offsets into their rising positions."""
         words, found = Words.of(texts), []
@@ -102,6 +136,12 @@ class BenchmarkIndex:
     sieve: Sieve
     threshold: float
 
+    @classmethod
+    def of(cls, entries: DataFrame, sieve: Sieve, threshold: float) -> BenchmarkIndex:
+        table = entries.orderBy("shingle").toArrow()
+        columns = {name: table[name].to_numpy() for name in ("item", *_ENTRY_FIELDS)}
+        return cls(columns, table["item_id"].to_pylist(), sieve, threshold)
+
     def leaks(self, texts: list[str]) -> list[list[tuple]]:
         owners, shingles, offsets, positions = self.sieve.occurrences(texts)
         found, counts = [[] for _ in texts], np.diff(offsets)
@@ -175,24 +215,35 @@ def _item_entries(shingle_words: int, texts: list[str]) -> list[list[tuple]]:
     return found
 
 
-def _indexes(benchmark: DataFrame, matching: Matching, index_bytes: int) -> Iterator[BenchmarkIndex]:
-    """The distinct items with words, fetched a partition at a time, in indexes of about that size."""
-
-    def index_of(rows: list[tuple]) -> BenchmarkIndex:
-        *columns, item_ids = zip(*sorted(rows))
-        entries, bits = dict(zip((*_ENTRY_FIELDS, "item"), map(np.array, columns))), np.zeros(len(rows), np.int64)
-        np.bitwise_or.at(bits, (entries["shingle"] >> 6) % len(bits), 1 << (entries["shingle"] & 63))
-        return BenchmarkIndex(entries, item_ids, Sieve(np.unique(entries["size"]).tolist(), bits), matching.threshold)
-
-    block = []
-    distinct = materialize(benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct())
-    for number, (item_id, text) in enumerate(distinct.toLocalIterator()):
-        block += [(*entry, number, item_id) for entry in _item_entries(matching.shingle_words, [text])[0]]
-        if block and len(block) * _ENTRY_BYTES >= index_bytes:
-            yield index_of(block)
-            block = []
-    if block:
-        yield index_of(block)
+def _entries_of(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """The entries of all distinct items. The number ``item`` tells apart those with a null or repeated ``item_id``."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
+    own = map_texts(items, partial(_item_entries, shingle_words), _ENTRIES_TYPE, _TEXT_BYTES_AT_ONCE)
+    items = items.select("item_id", F.monotonically_increasing_id().alias("item"), own.alias("entries"))
+    return materialize(items.select("item_id", "item", F.inline("entries")))
+
+
+def _joined_leaks(docs: DataFrame, entries: DataFrame, sieve: Sieve, threshold: float) -> DataFrame:
+    """The identity and the leaks of each distinct document that has any."""
+    passed = map_texts(docs, sieve.shingles, _SHINGLES_TYPE, _TEXT_BYTES_AT_ONCE)
+    shingles = docs.select(row_identity().alias("row"), passed.alias("passed")).select("row", F.inline("passed"))
+    shared = lookup(materialize(shingles.distinct()), entries, "shingle", spread_by="row")
+    pairs = shared.groupBy("row", "item", "item_id").agg(
+        (F.sum(F.col("weight") * F.least("repeats", F.size("positions"))) / F.max("total")).alias("at_most"),
+        F.collect_list(F.struct(*_ENTRY_FIELDS, "positions")).alias("shared"),
+    )
+    scored = pairs.where(F.col("at_most") >= threshold).mapInArrow(_score_pairs, _PAIRS_DDL)
+    leaks = F.sort_array(F.collect_list(F.struct("item_id", "similarity", "first_word")))
+    return scored.where(F.col("similarity") >= threshold).groupBy("row").agg(leaks.alias("leaks"))
+
+
+def _score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pairs in batches:
+        shared = pairs["shared"].flatten()
+        entries, positions = {name: shared.field(name).to_numpy() for name in _ENTRY_FIELDS}, shared.field("positions")
+        firsts, counts = offsets_of(pairs["shared"].value_lengths())[:-1], positions.value_lengths().to_numpy()
+        best = _best_passages(entries, firsts, counts, positions.flatten().to_numpy())
+        yield pa.record_batch([pairs["row"], pairs["item_id"], *best], ["row", "item_id", "similarity", "first_word"])
 
 
 class HammingIndex:
