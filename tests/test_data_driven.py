@@ -11,7 +11,8 @@ import pytest
 
 from tests.shop import CHANNELS, Shop
 from tests.support import assert_rows, sql_rows
-from touchledger.models import markov, mixes, shapley
+from touchledger.frames import literal_frame
+from touchledger.models import markov, media_mix, mixes, shapley
 from touchledger.plans.common_sql import ORDERS, SESSIONS, journeys
 from touchledger.plans.data_driven import (
     SEGMENT_PROFILES,
@@ -24,6 +25,7 @@ from touchledger.plans.data_driven import (
     shapley_attribution,
 )
 from touchledger.plans.journeys_sql import CHANNEL_TRANSITIONS_SQL
+from touchledger.session import parallelism
 from touchledger.sources.inputs import Inputs
 from touchledger.sources.schemas import MARKET_REVENUE, MARKET_SPEND
 from touchledger.sources.tables import Table
@@ -192,6 +194,27 @@ def test_the_media_mix_finds_the_channel_that_drives_revenue(spark, tmp_path):
     assert 0 < fit["Works"].marginal_roas < fit["Works"].roas
 
 
+def test_the_media_mix_merges_summaries_and_equals_a_fit_in_one_task(spark, monkeypatch):
+    tasks, try_shape = parallelism(spark), media_mix._try_shape
+
+    def from_few_rows(sales, batches):
+        batches = list(batches)
+        if sum(map(len, batches)) > tasks:
+            raise AssertionError("a shape got more than one row from each task")
+        return try_shape(sales, iter(batches))
+
+    monkeypatch.setattr(media_mix, "_try_shape", from_few_rows)
+    costs = np.random.default_rng(0).gamma(2, 50, (40 * tasks, 30))
+    rows = [(1, f"Flyer {number}", day, float(cost)) for (number, day), cost in np.ndenumerate(costs)]
+    spend = literal_frame(spark, rows, "market_id long, channel_name string, day int, cost double")
+    rows = [(1, day, float(amount)) for day, amount in enumerate(3 * costs[::2].sum(axis=0))]
+    revenue = literal_frame(spark, rows, "market_id long, day int, revenue double")
+    merged = sorted(media_mix.fit_media_mix(spend, revenue).collect())
+    whole = sorted(media_mix.fit_market_mixes(spend, revenue).drop("market_id").collect())
+    assert [row[0] for row in merged] == [row[0] for row in whole]
+    np.testing.assert_allclose([row[1:] for row in merged], [row[1:] for row in whole], rtol=1e-6, atol=1e-6)
+
+
 def test_the_media_mix_counts_days_without_sessions_and_refuses_too_few(spark, tmp_path):
     shop = Shop().session("s", "u", noon(0), cost=1.0)
     for day in range(1, 20):

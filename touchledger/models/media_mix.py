@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import chain, product
 from statistics import NormalDist
 
@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from touchledger.frames import literal_frame, union_all
 from touchledger.functions.numeric import snap, sums
 from touchledger.scratch import materialize
-from touchledger.session import share_package
+from touchledger.session import parallelism, share_package
 
 MIN_DAYS = 21
 CARRY_OVERS = (0.0, 0.2, 0.4, 0.6, 0.8)
@@ -39,6 +39,7 @@ RESULT_DDL = (
     "marginal_roas DOUBLE, carry_over DOUBLE, half_saturation DOUBLE, holdout_error DOUBLE, baseline_error DOUBLE"
 )
 
+_SUMMARY_DDL = "shape INT, factor ARRAY<DOUBLE>, total ARRAY<DOUBLE>"
 _STRETCHES = 5
 _TINY = 1e-100
 _NOISE_SHARES = np.geomspace(1e-8, 2, 120)
@@ -64,10 +65,9 @@ def fit_media_mix(spend: DataFrame, revenue: DataFrame) -> DataFrame:
     if len(sales.days) < MIN_DAYS:
         raise ValueError(f"a media mix takes at least {MIN_DAYS} days of data, not {len(sales.days)}")
 
-    trials = channels.withColumn("shape", F.explode(F.lit(list(range(len(SHAPES))))))
-    tried = trials.repartitionById(len(SHAPES), "shape").mapInPandas(
-        partial(_try_shape, sales), "error DOUBLE, shape INT, factor ARRAY<DOUBLE>, total ARRAY<DOUBLE>"
-    )
+    shares = channels.repartition(parallelism(spark), "channel_name")
+    summaries = shares.mapInPandas(partial(_summarise, sales), _SUMMARY_DDL).repartitionById(len(SHAPES), "shape")
+    tried = summaries.mapInPandas(partial(_try_shape, sales), f"error DOUBLE, {_SUMMARY_DDL}")
     error, shape, factor, total = tried.orderBy("error", "shape").first()
     mix = Mix(sales, shape, np.reshape(factor, (len(total), -1)), np.array(total))
     return channels.mapInPandas(partial(mix.estimates, error), RESULT_DDL)
@@ -175,11 +175,15 @@ class Mix:
 
     @classmethod
     def of(cls, sales: Sales, shape: int, batches: Iterable[pd.DataFrame]) -> Mix:
-        factor, total = np.zeros((len(sales.days), 0)), np.zeros(len(sales.days))
-        for channels in batches:
-            effective = _effective_spend(channels, sales.pressure(channels, shape))
-            factor, total = np.linalg.qr(np.hstack([factor, effective]).T, "r").T, total + effective.sum(axis=1)
-        return cls(sales, shape, factor, total)
+        empty = cls(sales, shape, np.zeros((len(sales.days), 0)), np.zeros(len(sales.days)))
+        return reduce(cls.with_channels, batches, empty)
+
+    def with_channels(self, channels: pd.DataFrame) -> Mix:
+        effective = _effective_spend(channels, self.sales.pressure(channels, self.shape))
+        return self.with_summary(effective, effective.sum(axis=1))
+
+    def with_summary(self, factor: np.ndarray, total: np.ndarray) -> Mix:
+        return Mix(self.sales, self.shape, np.linalg.qr(np.hstack([self.factor, factor]).T, "r").T, self.total + total)
 
     @property
     def effects(self) -> np.ndarray:
@@ -205,7 +209,19 @@ def _effective_spend(channels: pd.DataFrame, pressure: np.ndarray) -> np.ndarray
     return pressure * (channels["cost"].to_numpy() / np.maximum(pressure.sum(axis=0), _TINY))
 
 
+def _summarise(sales: Sales, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For every shape, the factor and total of one task's channels. The calendar bounds their size."""
+    mixes = [Mix.of(sales, shape, []) for shape in range(len(SHAPES))]
+    for channels in batches:
+        mixes = [mix.with_channels(channels) for mix in mixes]
+    if mixes[0].factor.size:
+        yield pd.DataFrame((mix.shape, mix.factor.ravel(), mix.total) for mix in mixes)
+
+
 def _try_shape(sales: Sales, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     first = next(batches)
-    mix = Mix.of(sales, int(first["shape"][0]), chain([first], batches))
+    mix = Mix.of(sales, int(first["shape"][0]), [])
+    for summaries in chain([first], batches):
+        for factor, total in zip(summaries["factor"], summaries["total"]):
+            mix = mix.with_summary(factor.reshape(len(total), -1), total)
     yield pd.DataFrame([(sales.holdout_error(mix.effects), mix.shape, mix.factor.ravel(), mix.total)])
