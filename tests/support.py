@@ -7,7 +7,8 @@ from importlib import import_module
 from importlib.util import find_spec
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.shop import TABLES
 from touchledger.catalog import Job
@@ -53,6 +54,36 @@ def rows_scanned(frame: DataFrame, folder: str) -> int:
     return count(frame._jdf.queryExecution().executedPlan())
 
 
+def rows_shuffled(frame: DataFrame) -> int:
+    """Run a query, and count the rows that its exchanges have written."""
+    frame.collect()
+
+    def count(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return count(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return count(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(count(node.children().apply(number)) for number in range(node.children().size()))
+
+    return count(frame._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def shuffles_of_writes() -> Iterator[list[int]]:
+    """``rows_shuffled`` of everything that is written as Parquet inside the block."""
+    write, counts = DataFrameWriter.parquet, []
+
+    def measured_write(writer, *arguments, **options):
+        counts.append(rows_shuffled(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", measured_write)
+        yield counts
+
+
 def _sort_key(row: Sequence) -> tuple:
     labels = [repr(value) for value in row if not isinstance(value, int | float)]
     return labels, [round(value, 6) for value in row if isinstance(value, int | float)]

@@ -50,6 +50,18 @@ def test_runs_resume_after_a_stop_and_record_when_rows_came_and_changed(spark, d
     assert export.splitlines()[1:] == ["Referral,2023-09-01,2.0,1.0,25.0,2.0,12.5"]
 
 
+def test_no_run_is_stored_before_the_previous_report_is_published(spark, data_dir, output_dir, monkeypatch):
+    def stop_before_the_history(table, rows, label):
+        raise RuntimeError("the cluster is gone")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(Table, "append", stop_before_the_history)
+        scheduled_daily_runs(spark, data_dir, output_dir=output_dir)
+
+    resumed = daily_run(spark, data_dir, run_date="2023-09-30", output_dir=output_dir)
+    assert_rows(resumed.select("run_date", "ihc_revenue", "inserted_date", "updated_date"), HISTORY[:1])
+
+
 def test_a_malformed_run_date_is_refused_before_anything_is_written(spark, data_dir, output_dir):
     with pytest.raises(ValueError):
         daily_run(spark, data_dir, run_date="2023-10-1", output_dir=output_dir)

@@ -25,6 +25,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the optimizer broadcasts one side of a join."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer finds these rows small enough to broadcast in a join."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)

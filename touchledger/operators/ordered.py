@@ -68,7 +68,7 @@ class OrderedGroups:
     """Rows grouped by ``keys`` and ordered by ``order``, which are text or integers and never null.
 
     ``whole`` holds the groups that fit a task and ``sliced`` the rest, if there are any. The slices are
-    ``dealt_out`` to the tasks by the first fold that needs them sorted.
+    ``dealt_out`` to the tasks by the first fold that needs them sorted, by their ``position`` if that is stored.
     """
 
     keys: Sequence[str]
@@ -76,6 +76,7 @@ class OrderedGroups:
     whole: DataFrame
     sliced: DataFrame | None = None
     dealt_out: bool = False
+    position: str | None = None
 
     @classmethod
     def of(
@@ -131,16 +132,21 @@ class OrderedGroups:
         """Add each row's position in its group, from 1, and the size of the group."""
         return self.fold(**{position: Fold(F.sum, F.lit(1), Span.SO_FAR), size: Fold(F.sum, F.lit(1))})
 
-    def stored(self) -> OrderedGroups:
-        """Write the hot rows down as they are, or every further fold sorts them again for the earlier ones."""
-        return self if self.sliced is None else replace(self, sliced=materialize(self.sliced), dealt_out=False)
+    def stored(self, position: str | None = None) -> OrderedGroups:
+        """Write the hot rows down as they are, or every further fold sorts them again for the earlier ones.
+
+        Given the ``position`` of numbered rows, those folds need not shuffle and compare the columns of ``order``.
+        """
+        if self.sliced is None:
+            return self
+        return replace(self, sliced=materialize(self.sliced), dealt_out=False, position=position)
 
     def rows(self) -> DataFrame:
         rows = self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(SLICE))
         return rows.drop(_ALL)
 
     def _fold_slices(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
-        one_slice = [SLICE, *self.keys]
+        one_slice, order = [SLICE, *self.keys], [self.position] if self.position else self.order
         subtotals, carried, results = [], {}, {}
         for name, fold in folds.items():
             carry = f"_carried_{name}"
@@ -150,7 +156,7 @@ class OrderedGroups:
             if fold.span is Span.ALL:
                 results[name] = F.col(carry)
             else:
-                results[name] = _COMBINE[fold.aggregate](fold.over(one_slice, self.order), F.col(carry))
+                results[name] = _COMBINE[fold.aggregate](fold.over(one_slice, order), F.col(carry))
         # Stored, or each further fold would hold the plan of this one twice.
         carries = materialize(self.sliced.groupBy(one_slice).agg(*subtotals).withColumns(carried))
         return sliced.join(carries, one_slice).withColumns(results).drop(*carried)

@@ -167,7 +167,7 @@ class PhaseModel:
         self, sessions: DataFrame, conversions: DataFrame, *columns: str, hot: HotKeys | None = None
     ) -> DataFrame:
         """``conv_id``, ``session_id``, ``ihc`` and further ``columns`` for every conversion's whole journey."""
-        journeys = numbered_journeys(sessions, conversions, *MODEL_INPUTS, *columns, hot=hot).stored()
+        journeys = numbered_journeys(sessions, conversions, *MODEL_INPUTS, *columns, hot=hot).stored("position")
         credited = redistribute(with_phase_shares(journeys), self.rules).rows()
         earned = sum(F.col(f"{phase}_credit") * self.weights[phase] for phase in PHASES)
         at_stake = sum(F.when(F.col(f"{phase}_total") > 0, self.weights[phase]).otherwise(0.0) for phase in PHASES)

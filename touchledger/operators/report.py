@@ -6,6 +6,7 @@ A session counts on its own date, not on that of the order. Labels and dates are
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,16 @@ from pyspark.sql import functions as F
 from touchledger.frames import union_all
 from touchledger.functions.numeric import or_zero, ratio_or_zero, round_cents, snap, sums
 from touchledger.operators.events import conversion_datetime, session_datetime
+from touchledger.operators.sifting import sift, with_keys
 from touchledger.operators.skew import HotKeys, lookup
 from touchledger.operators.timelines import journey_lengths
 from touchledger.scratch import materialize
+from touchledger.session import concurrently
 from touchledger.sources.inputs import Inputs
 from touchledger.sources.schemas import CREDIT
 
 CHANNEL_DAY = ["channel_name", "date"]
+SESSION_PLACE = ("channel_name", "event_date")
 MEASURES = ("cost", "ihc", "ihc_revenue")
 
 # The least and the greatest credit of a channel-day that the standard report shows.
@@ -140,6 +144,25 @@ class Ledger:
     def report(self, style: ReportStyle = ReportStyle()) -> DataFrame:
         return report_rows(self.per_channel_day(), style)
 
+    def shown_part(self) -> Ledger:
+        """The part that yields the same standard report, without the channel-days that their credit hides anyway.
+
+        The credit must carry its sessions' ``SESSION_PLACE``, so that it is summed per channel-day before any join.
+        """
+        low, high = CREDIT_BAND
+        totals = self.credit.groupBy(*SESSION_PLACE).agg(*sums("ihc"))
+        # Close cases are left to the report, which adds up in another order.
+        days = materialize(totals.where(F.col("ihc").between(low - CHANGE_TOLERANCE, high + CHANGE_TOLERANCE)))
+
+        def on_these_days(rows: DataFrame) -> DataFrame:
+            same_place = [rows[name].eqNullSafe(days[name]) for name in SESSION_PLACE]
+            return materialize(sift(rows, days, *SESSION_PLACE).join(days, same_place, "left_semi"))
+
+        placed = self.sessions.select("session_id", *SESSION_PLACE)
+        steps = (partial(on_these_days, rows) for rows in (placed, self.credit))
+        sessions, credit = concurrently(days.sparkSession, *steps)
+        return replace(self, sessions=sessions, costs=with_keys(self.costs, sessions, "session_id"), credit=credit)
+
     def channel_days_after(self, channel_days: DataFrame, revisions: DataFrame) -> DataFrame:
         """Bring ``per_channel_day`` totals up to date by adding only what changes in the credit.
 

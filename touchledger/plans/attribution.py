@@ -32,12 +32,14 @@ _SCORED_CREDIT = replace(CREDIT, columns={**CREDIT.columns, "revenue": "DOUBLE"}
 _MAX_MONTHS_WITHOUT_STAGING = 4
 
 
-def model_credit(inputs: Inputs, model: PhaseModel, dates: DateRange = DateRange()) -> DataFrame:
-    """Credit and ``revenue`` for the journeys outside the training set. The dates limit orders and sessions."""
+def model_credit(
+    inputs: Inputs, model: PhaseModel, dates: DateRange = DateRange(), columns: tuple[str, ...] = ("revenue",)
+) -> DataFrame:
+    """Credit and ``columns`` for the journeys outside the training set. The dates limit orders and sessions."""
     sessions, conversions = sessions_within(inputs.sessions, dates), conversions_within(inputs.conversions, dates)
     # Looked for before the training set is taken out, which would otherwise be joined twice.
     hot = hot_users(sessions, conversions)
-    return model.score(sessions, outside_training(conversions, inputs.training), "revenue", hot=hot)
+    return model.score(sessions, outside_training(conversions, inputs.training), *columns, hot=hot)
 
 
 @dataclass(frozen=True)

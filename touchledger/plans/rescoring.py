@@ -1,15 +1,18 @@
 """Holding the stored credit against the model, and bringing it up to date without scoring everything again."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.frames import union_all
+from touchledger.frames import broadcast_limit, union_all
 from touchledger.functions.numeric import or_zero
+from touchledger.operators.journeys import conversions_with_journey
 from touchledger.operators.merge import rows_matching, winning_deliveries
 from touchledger.operators.phase_model import DEFAULT_RULE_SET, PhaseModel
 from touchledger.operators.report import credit_coverage
+from touchledger.operators.sifting import sift, with_keys, without_keys
 from touchledger.operators.skew import lookup
 from touchledger.operators.training import outside_training
 from touchledger.plans.audits import credit_sum_audit
@@ -18,7 +21,9 @@ from touchledger.scratch import materialize, scratch_path, scratch_scope
 from touchledger.session import concurrently
 from touchledger.sources.inputs import Inputs
 from touchledger.sources.schemas import CONVERSION_FEED, CONVERSIONS, CREDIT, SESSION_FEED, SESSIONS
-from touchledger.sources.tables import Table
+from touchledger.sources.tables import MAX_PATCHES, Table
+
+_CREDIT_KEY_BYTES = 24
 
 
 def rescore_stale_journeys(
@@ -59,7 +64,8 @@ def rescore_after_feeds(
 ) -> DataFrame:
     """Carry delivered sessions and orders into the credit table by rescoring only the users whom they concern.
 
-    Unlike ``rescore_stale_journeys``, this also catches a corrected channel or flag, and writes only what it scores.
+    Unlike ``rescore_stale_journeys``, this also catches a corrected channel or flag. A small change is written as a
+    patch, and a large one as a new version of the table.
     Run it before the feeds are merged, while the tables still show whom a corrected row used to belong to.
     """
     inputs = Inputs(spark, data_dir)
@@ -72,7 +78,8 @@ def rescore_after_feeds(
             partial(materialize, winning_deliveries(inputs.read(SESSION_FEED), SESSIONS)),
             partial(materialize, winning_deliveries(inputs.read(CONVERSION_FEED), CONVERSIONS)),
         )
-        rescore_users(table, inputs, model, new_sessions, new_orders)
+        store = rescore_users(table, inputs, model, new_sessions, new_orders)
+        store()
     return table.read()
 
 
@@ -83,23 +90,55 @@ def rescore_users(
     new_sessions: DataFrame,
     new_orders: DataFrame,
     label: str | None = None,
-) -> None:
-    """Replace the credit of the users whom some rows concern that are yet to be merged into ``inputs``."""
-    changes = [(inputs.sessions, new_sessions, "session_id"), (inputs.conversions, new_orders, "conv_id")]
-    users = materialize(union_all(_old_and_new_owners(*change) for change in changes).distinct())
-    sessions, orders = concurrently(inputs.spark, *(partial(_merged_rows_of, users, *change) for change in changes))
-    outdated = rows_matching(credit, orders.select("conv_id"))
-    credit.patch(model.score(sessions, outside_training(orders, inputs.training)), label, replacing=outdated)
+    *,
+    credit_is_current: bool = False,
+) -> Callable[[], None]:
+    """Score the users whom some rows concern that are yet to be merged into ``inputs``.
+
+    Returns the step that replaces their credit; any further columns of that table come from the journeys.
+    ``credit_is_current`` says that it holds what ``model`` gives for ``inputs``. Journeys that no row enters or
+    leaves would then score as before, and are kept.
+    """
+    columns = ["session_id", "user_id", "event_date", "event_time"]
+    replaced = materialize(with_keys(inputs.sessions, new_sessions, "session_id").select(columns))
+    changed = replaced.union(new_sessions.select(columns))
+    if credit_is_current:
+        concerned = conversions_with_journey(sift(inputs.conversions, changed, "user_id"), changed)
+    else:
+        concerned = _orders_of_owners(inputs.conversions, changed, new_orders)
+    orders = materialize(concerned.join(new_orders, "conv_id", "left_anti").unionByName(new_orders))
+
+    merged = without_keys(inputs.sessions, replaced, "session_id").unionByName(new_sessions)
+    sessions, to_score, outdated = concurrently(
+        inputs.spark,
+        lambda: materialize(sift(merged, orders, "user_id")),
+        lambda: materialize(outside_training(orders, inputs.training)),
+        partial(_rows_to_patch, credit, orders),
+    )
+    scored = model.score(sessions, to_score, *(name for name in credit.spec.columns if name not in CREDIT.columns))
+    if outdated is None:
+        kept = without_keys(credit.read(), orders, "conv_id", spread_by="session_id")
+        return partial(credit.copy_from, scored.unionByName(kept), label)
+    return partial(credit.patch, scored, label, replacing=outdated)
 
 
-def _old_and_new_owners(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    return stored.join(delivered, key, "left_semi").unionByName(delivered).select("user_id")
+def _orders_of_owners(stored: DataFrame, changed_sessions: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """The stored orders of everyone who owns a delivered session or order, or used to."""
+    changed = [changed_sessions, stored.join(new_orders, "conv_id", "left_semi"), new_orders]
+    users = materialize(union_all(rows.select("user_id") for rows in changed).distinct())
+    return lookup(stored, users, "user_id", "left_semi", spread_by="conv_id")
 
 
-def _merged_rows_of(users: DataFrame, stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """The rows that a table will hold for these users once the deliveries are merged."""
-    theirs = lookup(stored, users, "user_id", "left_semi", spread_by=key)
-    return materialize(theirs.join(delivered, key, "left_anti").unionByName(delivered))
+def _rows_to_patch(credit: Table, orders: DataFrame) -> DataFrame | None:
+    """The credit of these orders, or ``None`` if it is so much that the table is better written anew.
+
+    Once the keys that patches remove are too many to broadcast, every reader has to shuffle the whole table.
+    """
+    most = max(broadcast_limit(credit.spark), 0) // (MAX_PATCHES * _CREDIT_KEY_BYTES)
+    if orders.count() > most:
+        return None
+    outdated = rows_matching(credit, orders.select("conv_id"))
+    return outdated if outdated.count() <= most else None
 
 
 def scorer_agreement(spark: SparkSession, data_dir: str, *, rule_set: str = DEFAULT_RULE_SET) -> DataFrame:

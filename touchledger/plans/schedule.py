@@ -1,7 +1,8 @@
 """The attribution run on a daily schedule, with a history of every report that it has published."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from touchledger.functions.calendar import day_number
 from touchledger.operators.merge import latest_per_key
 from touchledger.operators.phase_model import DEFAULT_RULE_SET
 from touchledger.operators.report import CHANNEL_DAY, Ledger, figures_moved, with_kpis
+from touchledger.operators.sifting import sift
 from touchledger.plans.attribution import model_credit
 from touchledger.plans.ingest import SOURCE_TABLES, quarantine_incomplete
 from touchledger.plans.reports import export_report
@@ -32,6 +34,10 @@ REPORT_HISTORY = TableSpec(
     key=("run_date", *CHANNEL_DAY),
 )
 
+# Stored beside the credit, so that a report need not join all of it with the sessions and orders again.
+_DETAILS = {"channel_name": "STRING", "event_date": "STRING", "revenue": "DOUBLE"}
+_DETAILED_CREDIT = replace(schemas.CREDIT, columns={**schemas.CREDIT.columns, **_DETAILS}, nullable=tuple(_DETAILS))
+
 _FEEDS = {
     schemas.SESSIONS.name: schemas.SESSION_FEED,
     schemas.CONVERSIONS.name: schemas.CONVERSION_FEED,
@@ -66,8 +72,7 @@ def scheduled_daily_runs(
     day_number(first_date)
     runs = DailyRuns(Inputs(spark, data_dir), output_dir or scratch_path(spark), rule_set)
     later = {date for dates in runs.delivery_dates.values() for date in dates if date > first_date}
-    for run_date in [first_date, *sorted(later)]:
-        runs.advance_to(run_date)
+    runs.advance_to(first_date, *later)
     return runs.history.read()
 
 
@@ -82,23 +87,35 @@ class DailyRuns:
         self.inputs = inputs
         self.output_dir = output_dir
         self.model = load_model(inputs, rule_set)
-        self.merged = {spec.name: Table(inputs.spark, output_dir, spec) for spec in SOURCE_TABLES}
-        copies = [partial(table.create_if_absent, inputs.find(table.spec)) for table in self.merged.values()]
+        # Runs look rows up by id and by user, so the copies keep the order of the input rather than being sorted.
+        unsorted = [Table(inputs.spark, output_dir, replace(spec, clustered_by=None)) for spec in SOURCE_TABLES]
+        copies = [partial(table.create_if_absent, inputs.find(table.spec)) for table in unsorted]
         self.delivery_dates, *_ = concurrently(inputs.spark, partial(_delivery_dates, inputs), *copies)
+        self.merged = {spec.name: Table(inputs.spark, output_dir, spec) for spec in SOURCE_TABLES}
         self.credit, self.report, self.history = (
             Table(inputs.spark, output_dir, spec).create_if_absent()
-            for spec in (schemas.CREDIT, schemas.REPORT, REPORT_HISTORY)
+            for spec in (_DETAILED_CREDIT, schemas.REPORT, REPORT_HISTORY)
+        )
+        self._basis = (
+            f" with model {self.model.fingerprint} and training set {inputs.version(schemas.TRAINING)},"
+            f" keeping {', '.join(_DETAILS)}"
         )
-        self._basis = f" with model {self.model.fingerprint} and training set {inputs.version(schemas.TRAINING)}"
-
-    def advance_to(self, run_date: str) -> None:
-        for date in (_reached(self.credit), run_date):
-            if date > _reached(self.history):
-                with scratch_scope(self.inputs.spark):
-                    self._run(date)
-                log.info("finished the run of %s", date)
 
-    def _run(self, date: str) -> None:
+    def advance_to(self, *run_dates: str) -> None:
+        """Finish a stopped run, and do those of the later dates. Each is prepared while the one before publishes."""
+        spark, begun = self.inputs.spark, _reached(self.credit)
+        due = {date for date in (begun, *run_dates) if date >= begun and date > _reached(self.history)}
+        publishing = []
+        for date in sorted(due):
+            with scratch_scope(spark):
+                *_, store = concurrently(spark, *publishing, partial(self._prepare, date))
+                store()
+            publishing = [partial(self._publish, date)]
+        for publish in publishing:
+            publish()
+
+    def _prepare(self, date: str) -> Callable[[], None]:
+        """Work out a run's changes without committing any. Returns the step that stores them."""
         spark, label = self.inputs.spark, _LABEL + date
         behind = [
             name
@@ -112,12 +129,17 @@ class DailyRuns:
             for name, rows in news.items()
         }
         old, new = self.inputs.with_tables(before), self.inputs.with_tables(before | after)
-        # The credit comes first, while the tables still show whom a corrected row used to belong to.
-        quarantines = [partial(self._quarantine, name, date) for name in behind]
-        concurrently(spark, partial(self._update_credit, date, old, new, news), *quarantines)
-        merges = [partial(self.merged[name].merge, rows, label) for name, rows in news.items()]
-        report, *_ = concurrently(spark, partial(self._publish_report, new, label), *merges)
-        self.history.append(self._edition(report, date), label)
+        store_credit = self._prepare_credit(date, old, new, news)
+
+        def store() -> None:
+            # The credit comes first, while the tables still show whom a corrected row used to belong to.
+            concurrently(spark, store_credit, *(partial(self._quarantine, name, date) for name in behind))
+            concurrently(spark, *(partial(self.merged[name].merge, rows, label) for name, rows in news.items()))
+            for table in self.merged.values():
+                if not _was_left_by_a_run(table):
+                    table.relabel(_LABEL)
+
+        return store
 
     def _received(self, name: str, date: str) -> DataFrame:
         return self.inputs.read(_FEEDS[name]).where(_received_date() <= date)
@@ -126,27 +148,36 @@ class DailyRuns:
         """The rows that a table lacks. A delivery loses to one with a higher id, even if that came earlier."""
         table = self.merged[name]
         complete = self._received(name, date).dropna(subset=table.spec.required)
-        winners = latest_per_key(complete, table.spec.key, ["feed_id"])
-        return materialize(winners.where(_received_date() > _reached(table)).select(*table.spec.columns))
+        is_new = _received_date() > _reached(table)
+        winners = latest_per_key(sift(complete, complete.where(is_new), *table.spec.key), table.spec.key, ["feed_id"])
+        return materialize(winners.where(is_new).select(*table.spec.columns))
 
     def _quarantine(self, name: str, date: str) -> None:
         quarantine_incomplete(self._received(name, date), self.merged[name].spec, _FEEDS[name], self.output_dir)
 
-    def _update_credit(self, date: str, old: Inputs, new: Inputs, news: Mapping[str, DataFrame]) -> None:
-        """Score everyone at first and after a change of model, and otherwise only the users with new rows."""
+    def _prepare_credit(
+        self, date: str, old: Inputs, new: Inputs, news: Mapping[str, DataFrame]
+    ) -> Callable[[], object]:
+        """Score everyone at first, with another model or after another job, and otherwise only what has new rows."""
         label, sources = _LABEL + date + self._basis, (schemas.SESSIONS, schemas.CONVERSIONS)
-        if not (self.credit.current().label or "").endswith(self._basis):
-            self.credit.replace(model_credit(new, self.model).drop("revenue"), label)
-        elif _reached(self.credit) < date and any(spec.name in news for spec in sources):
+        same_tables = all(_was_left_by_a_run(self.merged[spec.name]) for spec in sources)
+        if not (same_tables and (self.credit.current().label or "").endswith(self._basis)):
+            sessions = materialize(sift(new.sessions, new.conversions, "user_id"))
+            buyers = new.with_tables({schemas.SESSIONS.name: sessions})
+            return partial(self.credit.replace, model_credit(buyers, self.model, columns=tuple(_DETAILS)), label)
+        if _reached(self.credit) < date and any(spec.name in news for spec in sources):
             sessions, orders = (news.get(spec.name, old.read(spec).limit(0)) for spec in sources)
-            rescore_users(self.credit, old, self.model, sessions, orders, label)
-        else:
-            self.credit.relabel(label)
-
-    def _publish_report(self, tables: Inputs, label: str) -> DataFrame:
-        report = self.report.replace(Ledger.of(tables, self.credit.read()).report(), label)
+            return rescore_users(self.credit, old, self.model, sessions, orders, label, credit_is_current=True)
+        return partial(self.credit.relabel, label)
+
+    def _publish(self, date: str) -> None:
+        label = _LABEL + date
+        tables = self.inputs.with_tables({name: table.read() for name, table in self.merged.items()})
+        with scratch_scope(tables.spark):
+            report = self.report.replace(Ledger.of(tables, self.credit.read()).shown_part().report(), label)
         export_report(report, self.output_dir)
-        return report
+        self.history.append(self._edition(report, date), label)
+        log.info("finished the run of %s", date)
 
     def _edition(self, report: DataFrame, date: str) -> DataFrame:
         """The report's rows for the history. One that the last edition lacks starts anew."""
@@ -171,6 +202,10 @@ def _received_date() -> Column:
     return F.col("received_at").cast("date").cast("string").alias("received_date")
 
 
+def _was_left_by_a_run(table: Table) -> bool:
+    return (table.current().label or "").startswith(_LABEL)
+
+
 def _reached(table: Table) -> str:
     """The date of the last run that committed to the table; empty if another job has written since, or none has."""
     label = table.current().label or ""
