@@ -6,9 +6,11 @@ from datetime import datetime
 import pytest
 
 from tests.shop import Shop
-from tests.support import assert_matches_sql, assert_rows, session_settings, shuffles_of_writes
+from tests.support import assert_matches_sql, assert_rows, rows_shuffled, session_settings, shuffles_of_writes
 from touchledger.operators import sifting
 from touchledger.operators.sifting import with_keys, without_keys
+from touchledger.plans.rescoring import rescore_after_feeds
+from touchledger.plans.rescoring_sql import RESCORE_AFTER_FEEDS_SQL
 from touchledger.plans.schedule import daily_run, scheduled_daily_runs
 from touchledger.plans.schedule_sql import SCHEDULED_DAILY_RUNS_SQL
 from touchledger.sources.schemas import CONVERSION_FEED, COST_FEED, SESSION_FEED, SESSIONS
@@ -52,6 +54,13 @@ def test_sifted_joins_are_exact_however_full_the_filter_is(spark, as_if_large, m
     assert_rows(without_keys(rows, keys, "key"), rows.join(keys, "key", "left_anti"))
 
 
+def test_rescoring_a_few_users_shuffles_neither_the_inputs_nor_the_credit(spark, as_if_large, history_dir):
+    with shuffles_of_writes() as shuffled:
+        credit = rescore_after_feeds(spark, history_dir)
+    assert_matches_sql(credit, history_dir, RESCORE_AFTER_FEEDS_SQL)
+    assert 0 < sum(shuffled) + rows_shuffled(credit) < HISTORY / 5
+
+
 def test_a_daily_run_does_not_shuffle_the_history(spark, as_if_large, history_dir, output_dir):
     daily_run(spark, history_dir, run_date="2023-09-30", output_dir=output_dir)
     with shuffles_of_writes() as shuffled:

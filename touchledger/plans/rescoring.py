@@ -65,8 +65,8 @@ def rescore_after_feeds(
     """Carry delivered sessions and orders into the credit table by rescoring only the users whom they concern.
 
     Unlike ``rescore_stale_journeys``, this also catches a corrected channel or flag. A small change is written as a
-    patch, and a large one as a new version of the table.
-    Run it before the feeds are merged, while the tables still show whom a corrected row used to belong to.
+    patch, and a large one as a new version of the table. Run it before the feeds are merged, while the tables still
+    show whom a corrected row used to belong to.
     """
     inputs = Inputs(spark, data_dir)
     table = Table(spark, output_dir or scratch_path(spark), CREDIT)
@@ -124,9 +124,9 @@ def rescore_users(
 
 def _orders_of_owners(stored: DataFrame, changed_sessions: DataFrame, new_orders: DataFrame) -> DataFrame:
     """The stored orders of everyone who owns a delivered session or order, or used to."""
-    changed = [changed_sessions, stored.join(new_orders, "conv_id", "left_semi"), new_orders]
+    changed = [changed_sessions, with_keys(stored, new_orders, "conv_id"), new_orders]
     users = materialize(union_all(rows.select("user_id") for rows in changed).distinct())
-    return lookup(stored, users, "user_id", "left_semi", spread_by="conv_id")
+    return lookup(sift(stored, users, "user_id"), users, "user_id", "left_semi", spread_by="conv_id")
 
 
 def _rows_to_patch(credit: Table, orders: DataFrame) -> DataFrame | None:
